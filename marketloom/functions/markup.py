@@ -33,24 +33,26 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # For each start tag, the open elements that it ends where their end tags were left out.
 _ENDS = {
-    "a": {"a"},
-    **dict.fromkeys(("td", "th"), {"td", "th"}),
-    "tr": {"td", "th", "tr"},
-    **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}),
+    "a": ("a",),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ("td", "th", "tr", "thead", "tbody", "tfoot")),
 }
+# The element that a cell or row belongs to.
+_OWNERS = {"td": "tr", "th": "tr", "tr": "table"}
 
 
+@dataclass(slots=True, eq=False)
 class _Element:
     """An element, whose content is the text nodes from ``start`` up to ``end``."""
 
-    __slots__ = ("tag", "attributes", "parent", "start", "end")
-
-    def __init__(self, tag: str, attributes: str, parent: "_Element | None", start: int, end: int):
-        self.tag = tag
-        self.attributes = attributes
-        self.parent = parent
-        self.start = start
-        self.end = end
+    tag: str
+    attributes: str
+    start: int
+    end: int
+    parent: "_Element | None"
+    owner: "_Element | None"
+    outer_namesake: "_Element | None"
 
     def attribute(self, name: str) -> str:
         return next(("".join(value) for key, *value in _ATTRIBUTE.findall(self.attributes) if key.lower() == name), "")
@@ -58,46 +60,31 @@ class _Element:
     def has_class(self, name: str) -> bool:
         return name in self.attributes and name in self.attribute("class").split()
 
-    def enclosing(self, tag: str) -> "_Element | None":
-        element = self.parent
-        while element and element.tag != tag:
-            element = element.parent
-        return element
-
 
 def _parse(body: str) -> tuple[list[_Element], list[str]]:
     """A page's elements in the order in which they start, and its text nodes."""
     pieces = _MARKUP.split(body)
     texts = [_decode(text) if "&" in text else text for text in pieces[::3]]
-    root = current = _Element("", "", None, 0, len(texts))
-    elements = []
+    elements, innermost, current, end = [], defaultdict(type(None)), None, len(texts)
     for index, (tag, attributes) in enumerate(zip(pieces[1::3], pieces[2::3]), 1):
         if tag is None:
             continue
         tag = tag.lower()
-        if tag[0] == "/":
-            current = _close(current, (tag[1:],), index)
-        elif tag not in _VOID:
-            while tag in _ENDS and (outer := _close(current, _ENDS[tag], index)) is not current:
-                current = outer
-            current = _Element(tag, attributes, current, index, root.end)
+        is_end_tag = tag[0] == "/"
+        for name in (tag[1:],) if is_end_tag else _ENDS.get(tag, ()):
+            # Nothing inside a table can end an element outside it.
+            if (ended := innermost[name]) and ended.start >= (innermost["table"] or ended).start:
+                while current is not ended.parent:
+                    current.end = index
+                    innermost[current.tag] = current.outer_namesake
+                    current = current.parent
+        if not is_end_tag and tag not in _VOID:
+            current = _Element(tag, attributes, index, end, current, innermost[_OWNERS.get(tag)], innermost[tag])
+            innermost[tag] = current
             elements.append(current)
     return elements, texts
 
 
-def _close(current: _Element, tags, index: int) -> _Element:
-    """End the innermost open element among ``tags``, looking no further out than the open table."""
-    target = current
-    while target.tag not in tags:
-        if target.tag == "table" or target.parent is None:
-            return current
-        target = target.parent
-    while current is not target.parent:
-        current.end = index
-        current = current.parent
-    return current
-
-
 def _decode(text: str) -> str:
     try:
         return html.unescape(text)
@@ -120,11 +107,11 @@ def read_table(body: str, container_id: str, key_header: str) -> list[list[str]]
         if not container.start <= element.start < container.end:
             continue
         if element.tag in ("td", "th"):
-            cells[element.enclosing("tr")].append(" ".join("".join(texts[element.start : element.end]).split()))
+            cells[element.owner].append(" ".join("".join(texts[element.start : element.end]).split()))
         elif element.tag == "table":
             tables[element] = []
-        elif element.tag == "tr" and (table := element.enclosing("table")) in tables:
-            tables[table].append(cells[element])
+        elif element.owner in tables:
+            tables[element.owner].append(cells[element])
     for rows in tables.values():
         if len(rows) > 2 or (len(rows) == 2 and key_header in map(str.lower, rows[0])):
             return rows

@@ -80,7 +80,7 @@ def risk_profile(daily: DataFrame) -> DataFrame:
 
 
 def missing_stretches(daily: DataFrame, benchmark: str) -> DataFrame:
-    """The runs of the benchmark's trading days that lie between two consecutive priced dates of a ticker.
+    """The runs of the benchmark's trading days on which a ticker has no price, between its first and last prices.
 
     The trading calendar is one date per day at most, so it travels as a literal and is searched, not joined: the work
     grows with the bars that exist, not with the days that are missing.
@@ -89,19 +89,25 @@ def missing_stretches(daily: DataFrame, benchmark: str) -> DataFrame:
     trading_days = priced.where(F.col("ticker") == benchmark.upper()).agg(F.collect_set("bar_date")).first()[0]
     calendar, length = constant_array(sorted(trading_days), "date"), len(trading_days)
 
-    previous = F.lag("bar_date").over(Window.partitionBy("ticker").orderBy("bar_date"))
-    jumps = priced.withColumn("previous", previous).where(F.datediff("bar_date", "previous") > 1)
+    days = Window.partitionBy("ticker").orderBy("bar_date")
+    jumps = priced.withColumn("previous", F.lag("bar_date").over(days)).where(F.datediff("bar_date", "previous") > 1)
     start, end = F.col("start"), F.col("end")
-    located = jumps.select(
-        "ticker",
-        count_at_most(calendar, length, F.col("previous")).alias("start"),
-        count_at_most(calendar, length, F.date_sub("bar_date", 1)).alias("end"),
-    )
-    return located.where(end > start).select(
-        "ticker",
-        F.get(calendar, start).alias("gap_start"),
-        F.get(calendar, end - 1).alias("gap_end"),
-        (end - start).cast("long").alias("missing_days"),
+    skipped = jumps.withColumns(
+        {
+            "start": count_at_most(calendar, length, F.col("previous")),
+            "end": count_at_most(calendar, length, F.date_sub("bar_date", 1)),
+        }
+    ).where(end > start)
+    # A price on a day without trading does not end a gap, so stretches with no priced trading day between them join.
+    return (
+        skipped.withColumn("days_not_skipped", end - F.sum(end - start).over(days))
+        .groupBy("ticker", "days_not_skipped")
+        .agg(
+            F.get(calendar, F.min(start)).alias("gap_start"),
+            F.get(calendar, F.max(end) - 1).alias("gap_end"),
+            F.sum(end - start).alias("missing_days"),
+        )
+        .drop("days_not_skipped")
     )
 
 
