@@ -35,11 +35,16 @@ def last_per_key(entries: Column, key: str) -> Column:
     return bind(F.sort_array(numbered), ends_of_runs)["entry"]
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of a sorted array's ``length`` elements are at most ``value``, by binary search."""
-    steps = F.lit([1 << power for power in range(length.bit_length(), -1, -1)])
+def count_leading(items: Column, max_length: int, holds: Callable[[Column], Column]) -> Column:
+    """How many elements a test ``holds`` for, by binary search. Those elements must come first in the array."""
+    steps = F.lit([1 << power for power in range(max_length.bit_length(), -1, -1)])
     return F.aggregate(
         steps,
         F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
+        lambda found, step: F.when(holds(F.get(items, found + step - 1)), found + step).otherwise(found),
     )
+
+
+def count_at_most(ascending: Column, length: int, value: Column) -> Column:
+    """How many of a sorted array's ``length`` elements are at most ``value``."""
+    return count_leading(ascending, length, lambda element: element <= value)

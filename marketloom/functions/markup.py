@@ -6,6 +6,7 @@ on Arrow batches. It only finds the texts; naming, typing and choosing among the
 
 import html
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,7 +23,8 @@ _MARKUP = re.compile(
         !--.*?(?:-->|\Z)
       | script(?=[\s/>]).*?(?:</script\s*>|\Z)
       | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-      | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+) >  # a tag and its attributes
+      | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+) >  # a tag and its attributes,
+        (?:([^<]*+)</\1>)?+                                                  # with its end if only text lies between
       | /?[a-z].*                                                            # a tag that was cut off
       | [!?][^>]*>?
     )""",
@@ -55,35 +57,42 @@ class _Element:
     owner: "_Element | None"
     outer_namesake: "_Element | None"
 
-    def attribute(self, name: str) -> str:
-        return next(("".join(value) for key, *value in _ATTRIBUTE.findall(self.attributes) if key.lower() == name), "")
 
-    def has_class(self, name: str) -> bool:
-        return name in self.attributes and name in self.attribute("class").split()
+def _attribute(attributes: str, name: str) -> str:
+    return next(("".join(value) for key, *value in _ATTRIBUTE.findall(attributes) if key.lower() == name), "")
+
+
+def _of_class(elements: list[_Element], name: str) -> list[_Element]:
+    """The elements that have this class. Pages repeat the same attributes, so each spelling is read once."""
+    spellings = {element.attributes for element in elements}
+    matching = {attributes for attributes in spellings if name in _attribute(attributes, "class").split()}
+    return [element for element in elements if element.attributes in matching]
 
 
 def _parse(body: str) -> tuple[list[_Element], list[str]]:
     """A page's elements in the order in which they start, and its text nodes."""
-    pieces = _MARKUP.split(body)
-    texts = [_decode(text) if "&" in text else text for text in pieces[::3]]
-    elements, innermost, current, end = [], defaultdict(type(None)), None, len(texts)
-    for index, (tag, attributes) in enumerate(zip(pieces[1::3], pieces[2::3]), 1):
-        if tag is None:
-            continue
-        tag = tag.lower()
-        is_end_tag = tag[0] == "/"
-        for name in (tag[1:],) if is_end_tag else _ENDS.get(tag, ()):
-            # Nothing inside a table can end an element outside it.
-            if (ended := innermost[name]) and ended.start >= (innermost["table"] or ended).start:
-                while current is not ended.parent:
-                    current.end = index
-                    innermost[current.tag] = current.outer_namesake
-                    current = current.parent
-        if not is_end_tag and tag not in _VOID:
-            current = _Element(tag, attributes, index, end, current, innermost[_OWNERS.get(tag)], innermost[tag])
-            innermost[tag] = current
-            elements.append(current)
-    return elements, texts
+    pieces = iter(_MARKUP.split(body))
+    elements, texts, innermost, current = [], [next(pieces)], defaultdict(type(None)), None
+    for tag, attributes, content, following in zip(pieces, pieces, pieces, pieces):
+        if tag:
+            tag, start = tag.lower(), len(texts)
+            is_end_tag = tag[0] == "/"
+            for name in (tag[1:],) if is_end_tag else _ENDS.get(tag, ()):
+                # Nothing inside a table can end an element outside it.
+                if (ended := innermost[name]) and ended.start >= (innermost["table"] or ended).start:
+                    while current is not ended.parent:
+                        current.end = start
+                        innermost[current.tag] = current.outer_namesake
+                        current = current.parent
+            if content is not None:
+                elements.append(_Element(tag, attributes, start, start + 1, current, innermost[_OWNERS.get(tag)], None))
+                texts.append(content)
+            elif not is_end_tag and tag not in _VOID:
+                owner, namesake = innermost[_OWNERS.get(tag)], innermost[tag]
+                current = innermost[tag] = _Element(tag, attributes, start, sys.maxsize, current, owner, namesake)
+                elements.append(current)
+        texts.append(following)
+    return elements, [_decode(text) if "&" in text else text for text in texts] if "&" in body else texts
 
 
 def _decode(text: str) -> str:
@@ -100,7 +109,8 @@ def read_table(body: str, container_id: str, key_header: str) -> list[list[str]]
     A table is real if it has two data rows, or one under a header that holds ``key_header`` in any case.
     """
     elements, texts = _parse(body)
-    container = next((e for e in elements if container_id in e.attributes and e.attribute("id") == container_id), None)
+    candidates = (element for element in elements if container_id in element.attributes)
+    container = next((element for element in candidates if _attribute(element.attributes, "id") == container_id), None)
     if container is None:
         return []
     tables, cells = {}, defaultdict(list)
@@ -123,25 +133,26 @@ def read_table(body: str, container_id: str, key_header: str) -> list[list[str]]
 def read_links(body: str, class_name: str) -> list[str]:
     """The trimmed texts of the links that have this class."""
     elements, texts = _parse(body)
-    return ["".join(texts[e.start : e.end]).strip() for e in elements if e.tag == "a" and e.has_class(class_name)]
+    links = _of_class([element for element in elements if element.tag == "a"], class_name)
+    return ["".join(texts[link.start : link.end]).strip() for link in links]
 
 
 @shipped
 def read_pairs(body: str, class_name: str) -> list[tuple[str, str]]:
     """The text of each non-empty ``td`` that has this class, with the text of its next sibling ``td``."""
     elements, texts = _parse(body)
+    texts = list(map(str.strip, texts))
+    cells = [element for element in elements if element.tag == "td"]
+    next_cell, last_child = {}, {}
+    for cell in cells:
+        next_cell[last_child.get(cell.parent)] = cell
+        last_child[cell.parent] = cell
 
     def words(cell: _Element) -> str:
-        return " ".join(filter(None, map(str.strip, texts[cell.start : cell.end])))
+        return " ".join(filter(None, texts[cell.start : cell.end]))
 
-    pairs, next_cell = [], {}
-    for cell in reversed(elements):
-        if cell.tag != "td":
-            continue
-        if cell.parent in next_cell and cell.has_class(class_name) and (label := words(cell)):
-            pairs.append((label, words(next_cell[cell.parent])))
-        next_cell[cell.parent] = cell
-    return pairs[::-1]
+    labels = (cell for cell in _of_class(cells, class_name) if cell in next_cell)
+    return [(label, words(next_cell[cell])) for cell in labels if (label := words(cell))]
 
 
 def _per_page(read: Callable[..., list], item_type: pa.DataType, body: Column, *arguments: str) -> Column:

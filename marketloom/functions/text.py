@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Every white space character. The ideographic space, U+3000, is the last one in Unicode.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
-# What precedes a capitalised word: a word character and the space after it, or anything but an underscore.
-_BEFORE_WORD = r"(?:([\p{L}\p{N}_]) |([^_]))(?=[A-Z][a-z])"
+# What gives an underscore in a key: a capitalised word with the space that parts it from a word before it, any other
+# capitalised word that is neither first nor after an underscore, or a symbol. The first look skips most letters fast.
+_KEY_BREAK = r"(?=[^a-z])(?: (?<=[\p{L}\p{N}_] )([A-Z][a-z])|(?<=[^_])([A-Z][a-z])|\W)"
 
 
 def strip(text: Column) -> Column:
@@ -28,8 +29,7 @@ def snake_case(label: Column) -> Column:
     Acronyms are not split (``trailingPE`` gives ``trailingpe``) and runs of underscores stay, so that labels that
     differ in their punctuation keep different keys.
     """
-    separated = F.regexp_replace(label, _BEFORE_WORD, "$1$2_")
-    return F.lower(F.regexp_replace(separated, "[^A-Za-z0-9_]", "_"))
+    return F.lower(F.regexp_replace(label, _KEY_BREAK, "_$1$2"))
 
 
 def slug(label: Column) -> Column:

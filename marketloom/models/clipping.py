@@ -78,7 +78,8 @@ def _clip_across_tasks(values: DataFrame, groups: DataFrame, limit: float) -> Da
         has_outliers = (low < high) & ((floor > low) | (ceiling < high))
         done = summary.where(~has_outliers).drop("reach")
         settled = done if settled is None else settled.unionByName(done)
-        active = summary.where(has_outliers).select("label", "start_count", floor.alias("floor"), ceiling.alias("ceiling"))
+        narrowed = summary.where(has_outliers).withColumns({"floor": floor, "ceiling": ceiling})
+        active = narrowed.select(*active.columns)
         if active.isEmpty():
             return settled
         passes += 1

@@ -35,7 +35,7 @@ def principal_components(returns: DataFrame, count: int, min_weeks: int) -> tupl
         F.transform(dates, lambda week: (F.datediff(week, F.lit(first)) / 7).cast("int")).alias("indexes"),
         F.transform("weeks.log_return", lambda value: value - F.col("mean")).alias("values"),
     )
-    axes = _leading_axes(_week_products(vectors, len(weeks)), count)
+    axes = _leading_axes(_week_products(vectors.drop("ticker"), len(weeks)), count)
 
     def loading(axis: np.ndarray) -> Column:
         weights = constant_array(axis.tolist(), "double")
@@ -55,7 +55,7 @@ def _total(values: Column) -> Column:
 
 
 def _week_products(vectors: DataFrame, size: int) -> np.ndarray:
-    partial = vectors.drop("ticker").mapInArrow(lambda batches: _add_products(batches, size), "cell long, product double")
+    partial = vectors.mapInArrow(lambda batches: _add_products(batches, size), "cell long, product double")
     cells = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     products = np.zeros(size * size)
     products[cells["cell"].to_numpy()] = cells["product"].to_numpy()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.graph import both_ways
 from marketloom.runtime import materialize
 
 MAX_DIRECT_LABELS = 1_000
@@ -24,8 +25,7 @@ def with_residuals(
     """Add what is left of ``value`` after one effect for the non-null label ``first`` and one for ``second``."""
     labelled = rows.withColumns({"_first": _node("1", first), "_second": _node("2", second)})
     pairs = labelled.groupBy("_first", "_second").agg(F.count("*").alias("weight"), F.sum(value).alias("total"))
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("_first", "_second"), ("_second", "_first"))]
-    links = materialize(pairs.select(F.inline(F.array(*ends)), "weight", "total"))
+    links = materialize(pairs.select(both_ways("_first", "_second"), "weight", "total"))
 
     is_small = links.select("node").distinct().count() <= max_direct_labels
     effects = _solve_directly(links) if is_small else _solve_iteratively(links)

@@ -20,7 +20,8 @@ def predict_held_out(texts: DataFrame, key: str, text: str, label: str, name: st
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     terms = materialize(
         texts.select(key, label, words.alias("words"))
-        .select(key, label, F.size("words").alias("length"), F.explode(F.array_append("words", _ANY_TEXT)).alias("word"))
+        .withColumn("length", F.size("words"))
+        .withColumn("word", F.explode(F.array_append("words", _ANY_TEXT)))
         .groupBy(key, label, "length", "word")
         .agg(F.count("*").alias("uses"))
     )
@@ -28,14 +29,16 @@ def predict_held_out(texts: DataFrame, key: str, text: str, label: str, name: st
     taught = terms.where(F.col(label).isNotNull()).select(F.col(label).alias("candidate"), "word", "uses")
     word_counts = taught.groupBy("word", "candidate").agg(F.sum("uses").alias("label_uses"))
     label_counts = taught.groupBy("candidate").agg(
-        F.count_if(~is_word).alias("label_texts"), F.sum(F.when(is_word, F.col("uses")).otherwise(0)).alias("label_words")
+        F.count_if(~is_word).alias("label_texts"),
+        F.sum(F.when(is_word, F.col("uses")).otherwise(0)).alias("label_words"),
     )
     vocabulary = terms.select("word").distinct().count()
 
     # With add-one smoothing a word that a label never used adds no evidence, so only shared words are joined.
     own = F.col(label).eqNullSafe(F.col("candidate")).cast("int")
     evidence = F.when(is_word, F.col("uses") * F.log1p(F.col("label_uses") - own * F.col("uses"))).otherwise(0.0)
-    weighed = terms.join(word_counts, "word").groupBy(key, label, "length", "candidate").agg(F.sum(evidence).alias("evidence"))
+    shared = terms.join(word_counts, "word")
+    weighed = shared.groupBy(key, label, "length", "candidate").agg(F.sum(evidence).alias("evidence"))
 
     other_texts = F.col("label_texts") - own
     other_words = F.col("label_words") - own * F.col("length")

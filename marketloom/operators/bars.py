@@ -1,6 +1,7 @@
 """Resampling and summarising price bars.
 
-Inputs hold one bar per ticker and date, so the calendar bounds every window by ticker.
+Inputs hold one bar per ticker and date, as ``daily`` rows or packed into ``weeks``, so the calendar bounds every window
+by ticker.
 """
 
 import math
@@ -18,39 +19,47 @@ TRADING_DAYS_PER_YEAR = 252
 # Fewer weekly returns than half a year's say too little about how a ticker moves.
 MIN_WEEKS = 26
 
+_MAX_BROADCAST_INSTRUMENTS = 1_000
+
 
 def ohlc4() -> Column:
     """The mean of a bar's four prices; null if one is missing."""
     return nan_to_null((F.col("open_price") + F.col("high_price") + F.col("low_price") + F.col("close_price")) / 4)
 
 
-def resample(daily: DataFrame, intervals: Sequence[str]) -> DataFrame:
-    """Bars for each of the ``intervals``, from one pass. A missing open or close yields to the nearest day's."""
+def bars_at(weeks: DataFrame, interval: str = "1wk") -> DataFrame:
+    """Bars of one interval with their ``ohlc4``. They start on ``week_start`` if weekly, else on ``period_start``."""
+    start = "week_start" if interval == "1wk" else period_start(F.col("bar_date"), interval).alias("period_start")
+    return _days(weeks).groupBy("ticker", start).agg(*_period_bar()).withColumn("ohlc4", ohlc4())
+
+
+def resample(weeks: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """Bars for each of the ``intervals``, from one pass."""
     if not intervals:
         raise ValueError("name at least one interval")
-    day = F.col("bar_date")
     periods = [
-        F.struct(F.lit(interval).alias("bar_interval"), period_start(day, interval).alias("period_start"))
+        F.struct(F.lit(interval).alias("bar_interval"), period_start(F.col("bar_date"), interval).alias("period_start"))
         for interval in dict.fromkeys(intervals)
     ]
-    return (
-        daily.select("*", F.inline(F.array(*periods)))
-        .groupBy("ticker", "bar_interval", "period_start")
-        .agg(
-            F.min_by("open_price", F.when(F.col("open_price").isNotNull(), day)).alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", F.when(F.col("close_price").isNotNull(), day)).alias("close_price"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("bar_count"),
-        )
-    )
+    placed = _days(weeks).select("*", F.inline(F.array(*periods)))
+    return placed.groupBy("ticker", "bar_interval", "period_start").agg(*_period_bar())
 
 
-def bars_at(daily: DataFrame, interval: str = "1wk") -> DataFrame:
-    """Bars of one interval with their ``ohlc4``. They start on ``week_start`` if weekly, else on ``period_start``."""
-    bars = resample(daily, [interval]).drop("bar_interval").withColumn("ohlc4", ohlc4())
-    return bars.withColumnRenamed("period_start", "week_start") if interval == "1wk" else bars
+def _days(weeks: DataFrame) -> DataFrame:
+    return weeks.select("ticker", "week_start", F.inline("days")).where(F.col("bar_date").isNotNull())
+
+
+def _period_bar() -> list[Column]:
+    """Aggregates that make one bar of a period's days. A missing open or close yields to the nearest day's."""
+    day = F.col("bar_date")
+    return [
+        F.min_by("open_price", F.when(F.col("open_price").isNotNull(), day)).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", F.when(F.col("close_price").isNotNull(), day)).alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("bar_count"),
+    ]
 
 
 def weekly_growth(weekly: DataFrame) -> DataFrame:
@@ -97,7 +106,7 @@ def missing_stretches(daily: DataFrame, benchmark: str) -> DataFrame:
             "start": count_at_most(calendar, length, F.col("previous")),
             "end": count_at_most(calendar, length, F.date_sub("bar_date", 1)),
         }
-    ).where(end > start)
+    ).where(F.get(calendar, start) < F.col("bar_date"))
     # A price on a day without trading does not end a gap, so stretches with no priced trading day between them join.
     return (
         skipped.withColumn("days_not_skipped", end - F.sum(end - start).over(days))
@@ -116,6 +125,9 @@ def sensitivities(growth: DataFrame, instruments: DataFrame) -> DataFrame:
     returns = growth.select("ticker", "week_start", (F.col("growth") - 1).alias("own"))
     named = instruments.select("display_name", F.upper("source_code").alias("ticker"))
     market = returns.join(named, "ticker").select("display_name", "week_start", F.col("own").alias("market"))
+    # Each instrument has one row per week, so their number bounds the size of this side.
+    if instruments.count() <= _MAX_BROADCAST_INSTRUMENTS:
+        market = F.broadcast(market)
     return (
         returns.join(market, "week_start")
         .groupBy("ticker", "display_name")

@@ -78,7 +78,8 @@ def group_yardsticks(companies: DataFrame, factors: Sequence[str]) -> DataFrame:
     members = companies.select(
         F.inline(F.array(*levels)), *(finite(F.col(name)).alias(name) for name in ("market_cap", *factors))
     )
-    medians = exact_medians(members.unpivot(groups, list(factors), "factor", "value"), [*groups, "factor"], "value", "median")
+    values = members.unpivot(groups, list(factors), "factor", "value")
+    medians = exact_medians(values, [*groups, "factor"], "value", "median")
     sizes = members.select(*groups, F.lit(1).alias("listings"), "market_cap")
     # The market has its row even if it has no companies.
     market = companies.sparkSession.range(1).select(F.inline(F.array(levels[-1])), F.lit(0).alias("listings"))

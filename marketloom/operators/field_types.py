@@ -16,7 +16,9 @@ from marketloom.operators.reshape import column_names, unused_names
 
 def long_cells(merged: DataFrame) -> DataFrame:
     """One row per merged row and field, with ``field_name`` and ``cell`` in place of ``cells``."""
-    return merged.select("*", F.explode_outer("cells").alias("field_name", "cell")).dropna(subset="field_name").drop("cells")
+    # A plain explode makes Spark filter on the map's size first, which would build the map twice.
+    exploded = merged.select("*", F.explode_outer("cells").alias("field_name", "cell"))
+    return exploded.dropna(subset="field_name").drop("cells")
 
 
 def field_profile(merged: DataFrame) -> DataFrame:

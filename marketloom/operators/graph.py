@@ -7,7 +7,7 @@ least node. They need a logarithmic number of passes however long the chains are
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.runtime import materialize, shipped
@@ -46,15 +46,16 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(parents), [find(node) for node in parents]], schema=batch.schema)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = [F.struct(F.col(a).alias("centre"), F.col(b).alias("other")) for a, b in (("node", "root"), ("root", "node"))]
-    return edges.select(F.inline(F.array(*ends)))
+def both_ways(first: str, second: str) -> Column:
+    """Two rows for an edge between these columns, as seen from each end: ``node`` and its ``other``."""
+    ends = ((first, second), (second, first))
+    return F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends)))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("centre")
-    degrees = nodes.agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("centre")).alias("is_leaf"))
+    nodes = edges.select(both_ways("node", "root")).groupBy("node")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf"))
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 

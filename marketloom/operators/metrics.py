@@ -1,36 +1,61 @@
-"""Views of summary pages whose typed metrics are in the array ``metrics``."""
+"""Typed views of summary pages, whose raw values are in the map ``metrics``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import first_match
+from marketloom.functions.text import WHITE_SPACE
 from marketloom.operators.records import newest
 from marketloom.operators.timelines import validity_periods
 from marketloom.runtime import materialize
 
 VALUE_COLUMNS = ("kind", "num_value", "text_value")
 
+# An amount such as -$1,234.50 or 12%. It needs a digit, and no space may part the sign from the digits.
+_AMOUNT = r"\A(?:-\$?|\$?\p{IsWhite_Space}*+)(?=[,.]*+[0-9])[0-9,]++(?:\.[0-9]++)?%?\z"
+
 # Sketches of 2^14 registers count with a standard error below one percent.
 _SKETCH_BITS = 14
 
 
-def metric_numbers(metrics: Column, names: Sequence[str]) -> list[Column]:
+def value_kind(raw: Column) -> Column:
+    """What a raw value is: ``missing``, an ``int`` or ``float`` amount, or ``text`` such as ``8/10`` and ``1.2B``."""
+    amount = F.when(raw.contains("."), "float").otherwise("int")
+    return F.when(raw.isin("", "-"), "missing").when(raw.rlike(_AMOUNT), amount).when(raw.isNotNull(), "text")
+
+
+def value_number(raw: Column, kind: Column) -> Column:
+    """An amount's number, unscaled; null for other kinds."""
+    return F.when(kind.isin("int", "float"), F.translate(raw, "$,%" + WHITE_SPACE, "").try_cast("double"))
+
+
+def metric_numbers(names: Sequence[str]) -> list[Column]:
     """A column for each named metric's number; null where it is absent, missing or text."""
-    return [first_match(metrics["metric"], metrics["num_value"], name).alias(name) for name in names]
+    values = {name: F.col("metrics")[name] for name in names}
+    return [value_number(raw, value_kind(raw)).alias(name) for name, raw in values.items()]
+
+
+def _typed_entries(pages: DataFrame) -> DataFrame:
+    """One row per page and metric, and one with a null ``metric`` for a page that has none."""
+    raw, kind = F.col("raw"), F.col("kind")
+    return (
+        pages.select("*", F.posexplode_outer("metrics").alias("metric_no", "metric", "raw"))
+        .withColumn("kind", value_kind(raw))
+        .withColumns({"num_value": value_number(raw, kind), "text_value": F.when(kind == "text", raw)})
+        .drop("metrics", "raw")
+    )
 
 
 def metric_rows(pages: DataFrame) -> DataFrame:
-    """One row per page and metric."""
-    # The inner form would make Spark filter on the array's size, and so compute the array twice.
-    return pages.select("*", F.inline_outer("metrics")).drop("metrics").where(F.col("metric").isNotNull())
+    """One row per page and metric, with its ``VALUE_COLUMNS``."""
+    return _typed_entries(pages).where(F.col("metric").isNotNull())
 
 
 def summary_rows(pages: DataFrame) -> DataFrame:
     """One row per page and metric. A blocked or empty page has one row, whose metric is ''."""
     placeholder = F.when(F.col("detail").isNotNull(), "blocked").otherwise("empty")
-    return pages.select("fetch_id", "ticker", "detail", F.inline_outer("metrics")).select(
+    return _typed_entries(pages).select(
         "fetch_id",
         "ticker",
         F.coalesce("metric", F.lit("")).alias("metric"),
@@ -48,12 +73,13 @@ def metric_periods(pages: DataFrame) -> DataFrame:
 
 def monthly_presence(pages: DataFrame) -> DataFrame:
     """The share of each month's pages that show each metric ever seen, flagged where it fell by more than half."""
-    cells = pages.select(F.trunc("fetched_at", "month").alias("month_start"), F.posexplode_outer("metrics"))
     seen = materialize(
-        cells.groupBy("month_start", "col.metric").agg(
+        metric_rows(pages.withColumn("month_start", F.trunc("fetched_at", "month")))
+        .groupBy("month_start", "metric")
+        .agg(
             F.count("*").alias("present_count"),
-            F.count("col.num_value").alias("numeric_count"),
-            F.count_if(F.col("pos") == 0).alias("pages_begun"),
+            F.count_if(F.col("kind").isin("int", "float")).alias("numeric_count"),
+            F.count_if(F.col("metric_no") == 0).alias("pages_begun"),
         )
     )
     # One entry per calendar month.

@@ -29,6 +29,8 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, axes: Sequence[s
         first_rows(points, place, [key], wanted, "_place")
         .groupBy(*place)
         .agg(F.min(key).alias("site"), F.collect_list(key).alias("residents"))
+        # Sites are small but multiply in the steps below, so their number of tasks is not left to their size.
+        .repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "site")
     )
     grid = _Grid(sites, group, axes)
 
@@ -82,7 +84,8 @@ class _Grid:
         laid_out = self.with_cell(self.sites.join(levels, self.group).withColumn("level", F.explode("levels")))
         others = laid_out.select(*self.cell, "residents", *(F.col(axis).alias(f"other_{axis}") for axis in self.axes))
         gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in self.axes]
-        return probes.join(others.hint("merge"), self.cell).withColumn("squared_distance", sum(gap * gap for gap in gaps))
+        pairs = probes.join(others.hint("merge"), self.cell)
+        return pairs.withColumn("squared_distance", sum(gap * gap for gap in gaps))
 
 
 def _home_levels(grid: _Grid, wanted: int) -> DataFrame:

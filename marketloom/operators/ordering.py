@@ -1,9 +1,10 @@
 """Exact positions, average ranks and medians for groups of any size.
 
-A plain window sends each group to one task, and the whole market is one group. Here rows are range-partitioned into
-*slices* of similar size, so a large group, or a long run of ties, spreads over many tasks. Windows run within a slice
-and are then corrected by what lies in the group's other slices. Only groups and ties that straddle a slice boundary
-need correcting, so the corrections number at most two per slice, whatever the data, and are broadcast.
+A plain window sends each group to one task, and the whole market is one group. So group sizes are counted first, and
+plain windows are used only if none exceeds ``spark.marketloom.maxWindowRows``. Otherwise rows are range-partitioned
+into *slices* of similar size, which spreads a large group, or a long run of ties, over many tasks. Windows then run
+within a slice and are corrected by what lies in the group's other slices. Only groups and ties that straddle a slice
+boundary need correcting, so the corrections number at most two per slice, whatever the data, and are broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import nan_to_null
+from marketloom.functions.text import named
 from marketloom.runtime import materialize
 
+MAX_WINDOW_ROWS = "spark.marketloom.maxWindowRows"
+_DEFAULT_MAX_WINDOW_ROWS = 100_000
+
 _SLICE = "_slice"
 
 
@@ -26,6 +31,12 @@ class Rank:
     descending: bool = False
     group: str | None = None
 
+    def sort_value(self) -> Column:
+        """A number that ascends with the rank, null where the row gets none. Both zeros become the same zero."""
+        value = nan_to_null(F.col(self.column).cast("double"))
+        ascending = F.lit(0.0) - value if self.descending else F.lit(0.0) + value
+        return F.when(F.col(self.group).isNotNull(), ascending) if self.group else ascending
+
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "row_position"
@@ -38,19 +49,18 @@ def with_running_total(
     rows: DataFrame, weight: Column, order: Sequence[Column | str], within: Sequence[str], running: str, total: str
 ) -> DataFrame:
     """Add the sum of ``weight`` up to each row as ``running``, and over its whole group as ``total``."""
-    local = Window.partitionBy(_SLICE, *within).orderBy(*order)
-    sliced = _in_slices(
-        rows,
-        [*within, *order],
-        {
-            running: F.sum(weight).over(local.rowsBetween(Window.unboundedPreceding, 0)),
-            total: F.sum(weight).over(_whole(local)),
-            "_opens": F.row_number().over(local) == 1,
-        },
-    )
-    corrected = _with_other_slices(sliced, sliced.where("_opens"), within, F.col(total))
-    return corrected.select(
-        *(f"`{column}`" for column in rows.columns),
+    local = Window.partitionBy(*within, _SLICE).orderBy(*order)
+    sums = {
+        running: F.sum(weight).over(local.rowsBetween(Window.unboundedPreceding, 0)),
+        total: F.sum(weight).over(_whole(local)),
+    }
+    stored = _as_one_slice(rows)
+    if _groups_are_small(stored, within):
+        return stored.withColumns(sums).drop(_SLICE)
+
+    sliced = _in_slices(stored, [*within, *order], {**sums, "_opens": F.row_number().over(local) == 1})
+    return _with_other_slices(sliced, sliced.where("_opens"), within, F.col(total)).select(
+        *map(named, rows.columns),
         (F.col(running) + F.col("_before")).alias(running),
         (F.col("_before") + F.col(total) + F.col("_after")).alias(total),
     )
@@ -62,28 +72,14 @@ def with_average_ranks(
     """Add a column for each of ``ranks``, taken separately in each ``within`` group. ``key`` identifies a row.
 
     Ties share the mean of their positions (1, 2.5, 2.5, 4). A null or NaN value, or a null group, gets no rank and
-    takes no position. All ranks come from one sort: a row becomes one entry per rank, the first of which carries it.
+    takes no position.
     """
     if not ranks:
         return rows
-    entries = (
-        rows.select(
-            *dict.fromkeys([*key, *within]),
-            F.struct("*").alias("_row"),
-            F.inline(F.array(*(_rank_entry(number, rank) for number, rank in enumerate(ranks.values())))),
-        )
-        .withColumn("_row", F.when(F.col("_rank_no") == 0, F.col("_row")))
-        .where((F.col("_rank_no") == 0) | F.col("_value").isNotNull())
-    )
-    ranked = _rank_entries(entries, [*within, "_rank_no", "_peers"], key)
-    return (
-        ranked.groupBy(*key)
-        .agg(
-            F.first("_row", ignorenulls=True).alias("_row"),
-            *(F.max(F.when(F.col("_rank_no") == n, F.col("_rank"))).alias(name) for n, name in enumerate(ranks)),
-        )
-        .select("_row.*", *ranks)
-    )
+    stored = _as_one_slice(rows)
+    if _groups_are_small(stored, within):
+        return stored.withColumns({name: _window_rank(rank, within) for name, rank in ranks.items()}).drop(_SLICE)
+    return _sliced_ranks(stored.drop(_SLICE), key, ranks, within)
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
@@ -98,18 +94,52 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str)
     return middle.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
-def _rank_entry(number: int, rank: Rank) -> Column:
-    value = nan_to_null(F.col(rank.column).cast("double"))
-    peers = F.col(rank.group).cast("string") if rank.group else F.lit("")
-    ascending = F.lit(0.0) - value if rank.descending else F.lit(0.0) + value
-    return F.struct(
-        F.lit(number).alias("_rank_no"), peers.alias("_peers"), F.when(peers.isNotNull(), ascending).alias("_value")
+def _as_one_slice(rows: DataFrame) -> DataFrame:
+    """Store the rows, so that counting and sampling them doesn't repeat the work that made them."""
+    return materialize(rows.withColumn(_SLICE, F.lit(0)))
+
+
+def _groups_are_small(rows: DataFrame, within: Sequence[str]) -> bool:
+    limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS, str(_DEFAULT_MAX_WINDOW_ROWS)))
+    return rows.groupBy(*within).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).isEmpty()
+
+
+def _window_rank(rank: Rank, within: Sequence[str]) -> Column:
+    value = rank.sort_value()
+    peers = Window.partitionBy(*within, *filter(None, [rank.group]), _SLICE).orderBy(value.asc_nulls_last())
+    return F.when(value.isNotNull(), (F.rank().over(peers) + F.count("*").over(peers)) / 2)
+
+
+def _sliced_ranks(rows: DataFrame, key: Sequence[str], ranks: Mapping[str, Rank], within: Sequence[str]) -> DataFrame:
+    """All ranks from one sort: a row becomes one entry per rank, the first of which carries the row along."""
+    entries = [
+        F.struct(
+            F.lit(number).alias("_rank_no"),
+            (F.col(rank.group) if rank.group else F.lit(None)).cast("string").alias("_peers"),
+            rank.sort_value().alias("_value"),
+        )
+        for number, rank in enumerate(ranks.values())
+    ]
+    rank_no = F.col("_rank_no")
+    exploded = (
+        rows.select(*dict.fromkeys([*key, *within]), F.struct("*").alias("_row"), F.inline(F.array(*entries)))
+        .withColumn("_row", F.when(rank_no == 0, F.col("_row")))
+        .where((rank_no == 0) | F.col("_value").isNotNull())
+    )
+    columns = [F.max(F.when(rank_no == number, F.col("_rank"))).alias(name) for number, name in enumerate(ranks)]
+    return (
+        _rank_entries(exploded, [*within, "_rank_no", "_peers"], key)
+        # A row's few entries lie in different slices, so there is nothing to combine before the shuffle.
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.first("_row", ignorenulls=True).alias("_row"), *columns)
+        .select("_row.*", *ranks)
     )
 
 
 def _rank_entries(entries: DataFrame, groups: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Add ``_rank``, the average rank of ``_value``. The row's key spreads equal values over slices."""
-    local = Window.partitionBy(_SLICE, *groups).orderBy(F.asc_nulls_last("_value"))
+    local = Window.partitionBy(*groups, _SLICE).orderBy(F.asc_nulls_last("_value"))
     sliced = _in_slices(
         entries,
         [*groups, F.asc_nulls_last("_value"), F.xxhash64(*key)],
@@ -117,11 +147,11 @@ def _rank_entries(entries: DataFrame, groups: Sequence[str], key: Sequence[str])
             "_first": F.rank().over(local),
             "_last": F.count("*").over(local),
             "_size": F.count("*").over(_whole(local)),
-            "_opens_tie": F.row_number().over(local) == F.rank().over(local),
+            "_index": F.row_number().over(local),
         },
     )
     first, last = F.col("_first"), F.col("_last")
-    outer_ties = sliced.where(F.col("_opens_tie") & ((first == 1) | (last == F.col("_size"))))
+    outer_ties = sliced.where((F.col("_index") == first) & ((first == 1) | (last == F.col("_size"))))
     placed = _with_other_slices(sliced, outer_ties.where(first == 1), groups, F.col("_size"))
     placed = placed.withColumn("_rank", F.col("_before") + (first + last) / 2).drop("_before", "_after")
     # Each equal value in a later slice moves the tie's mean position up by a half; each in an earlier one, down.
@@ -159,4 +189,4 @@ def _with_other_slices(sliced: DataFrame, parts: DataFrame, keys: Sequence[str],
     ).where((F.col("_before") != 0) | (F.col("_after") != 0))
     same_part = [F.col(column).eqNullSafe(F.col("_part")[column]) for column in (_SLICE, *keys)]
     joined = sliced.join(F.broadcast(straddling), same_part, "left").drop("_part")
-    return joined.withColumns({side: F.coalesce(side, F.lit(0)) for side in ("_before", "_after")})
+    return joined.withColumns({side: F.zeroifnull(side) for side in ("_before", "_after")})

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import last_per_key
+from marketloom.functions.arrays import count_leading, last_per_key
 from marketloom.functions.dates import DAYS_PER_YEAR, in_look_back
 from marketloom.functions.numbers import relative_change
 from marketloom.operators.records import newest
@@ -19,6 +19,7 @@ from marketloom.runtime import materialize
 LOOK_BACK_YEARS = 2
 
 _OBSERVATION = ["series_id", "obs_date"]
+_CALENDAR_DAYS = date.max.toordinal()
 
 # The requests for one series are spread over this many tasks.
 _REQUEST_SALTS = 256
@@ -31,11 +32,17 @@ def with_request_defaults(requests: DataFrame) -> DataFrame:
 
 def requested_series(requests: DataFrame, defaults: dict[str, str]) -> DataFrame:
     """One row per request and display name. ``defaults`` maps names to series ids, for requests that list none."""
-    entries = [F.struct(F.lit(name).alias("display_name"), F.lit(code).alias("series_id")) for name, code in defaults.items()]
+    entries = [
+        F.struct(F.lit(name).alias("display_name"), F.lit(code).alias("series_id")) for name, code in defaults.items()
+    ]
     listed = F.when(F.size("series_list") > 0, F.col("series_list")).otherwise(F.array(*entries))
     named = last_per_key(F.filter(listed, lambda entry: entry["display_name"].isNotNull()), "display_name")
     return with_request_defaults(requests).select(
-        "request_id", F.inline(named), "look_back_years", "latest_only", F.col("requested_at").cast("date").alias("as_of")
+        "request_id",
+        F.inline(named),
+        "look_back_years",
+        "latest_only",
+        F.col("requested_at").cast("date").alias("as_of"),
     )
 
 
@@ -50,8 +57,7 @@ def answer_requests(wanted: DataFrame, observations: DataFrame) -> DataFrame:
     # Most requests name the same few series. Each history is copied to just the salts that ask for it.
     salted = wanted.withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_REQUEST_SALTS)))
     copies = salted.select("series_id", "salt").distinct().join(histories.hint("merge"), "series_id")
-    in_window = F.filter("history", lambda o: in_look_back(o["obs_date"], F.col("as_of"), F.col("look_back_years")))
-    windows = salted.join(copies.hint("merge"), ["series_id", "salt"], "left").withColumn("found", in_window)
+    windows = salted.join(copies.hint("merge"), ["series_id", "salt"], "left").withColumn("found", _look_back_slice())
 
     last_date = F.max(F.try_element_at("found", F.lit(-1))["obs_date"]).over(Window.partitionBy("request_id"))
 
@@ -68,9 +74,21 @@ def answer_requests(wanted: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def _look_back_slice() -> Column:
+    """The part of a request's sorted ``history`` that lies in its window."""
+
+    def older_than(days: Column) -> Column:
+        return count_leading(F.col("history"), _CALENDAR_DAYS, lambda o: F.datediff("as_of", o["obs_date"]) > days)
+
+    start, end = older_than(F.col("look_back_years").cast("long") * DAYS_PER_YEAR), older_than(F.lit(-1))
+    return F.slice("history", start + 1, F.greatest(end - start, F.lit(0)))
+
+
 def latest_per_series(observations: DataFrame, as_of: date, look_back_years: int) -> DataFrame:
     """Each series' own last value in the window, its age, and how far it lags behind the freshest series."""
-    recent = observations.where(F.col("obs_value").isNotNull() & in_look_back(F.col("obs_date"), as_of, look_back_years))
+    recent = observations.where(
+        F.col("obs_value").isNotNull() & in_look_back(F.col("obs_date"), as_of, look_back_years)
+    )
     latest = materialize(
         recent.groupBy("series_id").agg(
             F.max("obs_date").alias("obs_date"), F.max_by("obs_value", "obs_date").alias("obs_value")

@@ -62,22 +62,21 @@ def _join_runs(runs: DataFrame, partition: Sequence[str]) -> DataFrame:
 def with_known_at(rows: DataFrame, key: Column, time: str, facts: DataFrame, name: str) -> DataFrame:
     """As-of join: add as the struct ``name`` the newest fact of the row's key from at or before its ``time``.
 
-    The columns of ``facts`` are its key, its time, any that break ties of time, and then its content.
+    The columns of ``facts`` are its key, its time, any that break ties of time, and then its content. Both sides are
+    first reduced to one row per key and instant. Reads ``rows`` twice.
     """
     fact_key, fact_time, *content = facts.columns
-    asked = rows.select(key.alias("_key"), F.col(time).alias("_time"), F.struct("*").alias("_row"))
-    told = facts.select(
-        F.col(fact_key).alias("_key"), F.col(fact_time).alias("_time"), F.struct(fact_time, *content).alias("_fact")
-    )
-    events = materialize(
-        asked.unionByName(told, allowMissingColumns=True).withColumn("_day", F.col("_time").cast("date"))
+    instant = ["_key", "_time"]
+    asked = rows.withColumns({"_key": key, "_time": F.col(time)})
+    told = facts.select(fact_key, fact_time, F.struct(fact_time, *content)).toDF(*instant, "_fact")
+    instants = materialize(
+        told.unionByName(asked.select(*instant), allowMissingColumns=True)
+        .groupBy(*instant)
+        .agg(F.max("_fact").alias("_fact"))
+        .withColumn("_day", F.col("_time").cast("date"))
     )
     earlier_days = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    at_dawn = events.groupBy("_key", "_day").agg(F.max(F.max("_fact")).over(earlier_days).alias("_at_dawn"))
+    at_dawn = instants.groupBy("_key", "_day").agg(F.max(F.max("_fact")).over(earlier_days).alias("_at_dawn"))
     since_dawn = F.max("_fact").over(Window.partitionBy("_key", "_day").orderBy("_time"))
-    return (
-        events.join(at_dawn, ["_key", "_day"], "left")
-        .withColumn(name, F.coalesce(since_dawn, "_at_dawn"))
-        .where(F.col("_row").isNotNull())
-        .select("_row.*", name)
-    )
+    known = instants.join(at_dawn, ["_key", "_day"]).select(*instant, F.coalesce(since_dawn, "_at_dawn").alias(name))
+    return asked.join(known, instant, "left").drop(*instant)

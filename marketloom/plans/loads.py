@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.bars import ohlc4
 from marketloom.operators.metrics import metric_periods
-from marketloom.runtime import working_folder
+from marketloom.runtime import cached, working_folder
 from marketloom.sinks.tables import GroupedTable, KeyedTable
-from marketloom.sources.macro_payloads import OBSERVATION_KEY, OBSERVATION_VERSION, readings, rejected_entries
+from marketloom.sources import macro_payloads
 from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION, PRICES, dated_bars, rejected_bars
 from marketloom.sources.statement_lines import ITEM_KEY, LINE_VERSION, keyed_lines, rejected_lines
 from marketloom.sources.summary_pages import usable_pages, with_metrics
@@ -22,6 +22,21 @@ def quarantine(spark: SparkSession, folder: str, source: str, *record_key: str)
     return KeyedTable(spark, folder, f"{source}_quarantine", record_key, ["fetched_at"])
 
 
+def observation_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table ``macro_observations``, which holds the newest reading of each series and date."""
+    key, version = macro_payloads.OBSERVATION_KEY, macro_payloads.OBSERVATION_VERSION
+    return KeyedTable(spark, folder, "macro_observations", key, version)
+
+
+def merge_observations(parsed: DataFrame, folder: str) -> DataFrame:
+    """Merge parsed payloads into the observations and their quarantine, and return the batch's own observations."""
+    spark = parsed.sparkSession
+    with cached(parsed):
+        rejected = macro_payloads.rejected_entries(parsed)
+        quarantine(spark, folder, "macro_payloads", "response_id", "entry_no").merge(rejected)
+        return observation_table(spark, folder).merge(macro_payloads.readings(parsed))
+
+
 def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge overlapping price downloads into ``daily_bars``, and return that table with the four-price average.
 
@@ -52,10 +67,8 @@ def macro_observations_upsert(spark: SparkSession, data_dir: str, output_dir: st
     Unreadable payloads and entries without a real date go to ``macro_payloads_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_bodies(spark, data_dir, "macro_payloads")
-    quarantine(spark, folder, "macro_payloads", "response_id", "entry_no").merge(rejected_entries(batch))
-    table = KeyedTable(spark, folder, "macro_observations", OBSERVATION_KEY, OBSERVATION_VERSION)
-    table.merge(readings(batch))
-    return table.read().select(*OBSERVATION_KEY, "obs_value", "fetched_at")
+    merge_observations(macro_payloads.parse_payloads(batch), folder)
+    return observation_table(spark, folder).read().select(*macro_payloads.OBSERVATION_KEY, "obs_value", "fetched_at")
 
 
 def summary_metric_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

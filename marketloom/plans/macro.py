@@ -17,7 +17,7 @@ from marketloom.settings import AS_OF, BENCHMARK
 from marketloom.sinks.documents import macro_documents
 from marketloom.sinks.tables import publish, publish_documents
 from marketloom.sources.catalog import default_codes, entries_of, source_codes
-from marketloom.sources.macro_payloads import current_observations, readings, rejected_entries
+from marketloom.sources.macro_payloads import current_observations, parse_payloads, readings, rejected_entries
 from marketloom.sources.price_bars import current_bars
 from marketloom.sources.tables import read_bodies, read_whole_table
 
@@ -47,7 +47,7 @@ def macro_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     if output_dir:
         answers = materialize(answers)
         documents = macro_documents(series_steps.with_request_defaults(requests), answers)
-        publish(rejected_entries(payloads).distinct(), output_dir, "skipped_macro_entries")
+        publish(rejected_entries(parse_payloads(payloads)).distinct(), output_dir, "skipped_macro_entries")
         publish_documents(documents, output_dir, "macro_documents")
     return answers
 
@@ -91,7 +91,7 @@ def macro_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the observations that were revised between fetches, how often, and from what to what."""
-    return series_steps.revisions(readings(_payloads(spark, data_dir)))
+    return series_steps.revisions(_readings(spark, data_dir))
 
 
 def macro_market_as_known(
@@ -101,7 +101,7 @@ def macro_market_as_known(
     weekly = price_history_weekly(spark, data_dir, symbols=[benchmark], as_of=as_of)
     weeks = materialize(weekly.select("week_start", F.col("ohlc4").alias("benchmark_ohlc4")))
     first, last = weeks.agg(F.min("week_start"), F.max("week_start")).first()
-    known = series_steps.known_by_week(readings(_payloads(spark, data_dir)), first or as_of, last or as_of)
+    known = series_steps.known_by_week(_readings(spark, data_dir), first or as_of, last or as_of)
     # One ticker has at most 106 weeks in two years.
     lined_up = known.join(F.broadcast(weeks), "week_start")
     return lined_up.select("week_start", "series_id", "benchmark_ohlc4", "obs_date", "obs_value")
@@ -118,8 +118,8 @@ def catalog_lookup(spark: SparkSession, data_dir: str, output_dir: str | None =
     market = entries_of(catalog, "market").withColumn("symbol", F.upper("source_code"))
 
     payloads = _payloads(spark, data_dir).join(macro, "series_id", "left_semi")
-    bars = read_whole_table(spark, data_dir, "price_bars").join(market, F.upper("ticker") == F.col("symbol"), "left_semi")
-    prices = current_bars(bars).select(
+    bars = read_whole_table(spark, data_dir, "price_bars")
+    prices = current_bars(bars.join(market, F.upper("ticker") == F.col("symbol"), "left_semi")).select(
         F.col("ticker").alias("symbol"), F.col("bar_date").alias("obs_date"), ohlc4().alias("obs_value")
     )
     columns = ("display_name", "obs_date", "source_kind", "source_code", "is_default", "obs_value")
@@ -134,3 +134,7 @@ def catalog_lookup(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bodies(spark, data_dir, "macro_payloads")
+
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings(parse_payloads(_payloads(spark, data_dir)))

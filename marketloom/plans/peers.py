@@ -38,8 +38,9 @@ def nearest_peers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
     """Find each company's five closest comparables in its industry, by its ranks in size, profitability and debt."""
     factors = ("market_cap", "roa", "debt_eq")
     companies = where_finite(_companies(spark, data_dir), factors).dropna(subset="industry")
-    ranks = {f"{factor}_rank": Rank(factor, group="industry") for factor in factors}
-    ranked = with_average_ranks(companies.select("company_id", "industry", *factors), ["company_id"], ranks)
+    ranks = {f"{factor}_rank": Rank(factor) for factor in factors}
+    figures = companies.select("company_id", "industry", *factors)
+    ranked = with_average_ranks(figures, ["company_id"], ranks, within=["industry"])
     peers = nearest_neighbours(materialize(ranked.drop(*factors)), "company_id", "industry", list(ranks), count)
     return peers.toDF("company_id", "peer_no", "peer_company_id", "rank_distance")
 
@@ -54,7 +55,9 @@ def neutralized_roa(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_industry_multiples(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """Find each industry's typical cash-flow multiple, removing outliers again and again until none is left."""
     clipped = clip_outliers(_with_multiple(spark, data_dir).dropna(subset="industry"), "industry", "p_fcf", deviations)
-    return clipped.toDF("industry", "company_count", "kept_count", "round_count", "mean_p_fcf", "min_p_fcf", "max_p_fcf")
+    return clipped.toDF(
+        "industry", "company_count", "kept_count", "round_count", "mean_p_fcf", "min_p_fcf", "max_p_fcf"
+    )
 
 
 def fair_multiple_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,11 @@ def fair_multiple_model(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = companies.withColumn("log_multiple", F.log("p_fcf"))
     fair = F.exp("fitted")
     return with_fitted_values(logged, "log_multiple", features, "sector_key", "fitted").select(
-        "company_id", "sector_key", "p_fcf", fair.alias("fair_p_fcf"), F.try_divide("p_fcf", fair).alias("relative_price")
+        "company_id",
+        "sector_key",
+        "p_fcf",
+        fair.alias("fair_p_fcf"),
+        F.try_divide("p_fcf", fair).alias("relative_price"),
     )
 
 

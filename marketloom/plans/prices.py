@@ -14,7 +14,7 @@ from marketloom.runtime import materialize
 from marketloom.settings import AS_OF, BENCHMARK
 from marketloom.sinks.tables import publish
 from marketloom.sources.catalog import default_codes, default_entries, source_codes
-from marketloom.sources.price_bars import current_bars
+from marketloom.sources.price_bars import current_bars, current_weeks
 from marketloom.sources.tables import read_whole_table
 
 # The columns of the standard panel, and the display names of the instruments that they show.
@@ -32,8 +32,7 @@ def price_history_daily(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, period: str = "2y", as_of: date = AS_OF
 ) -> DataFrame:
     """Deliver the current daily bars of a trailing ``period``, for the ``symbols`` or else for every ticker."""
-    daily = _daily(spark, data_dir).where(in_trailing_period(F.col("bar_date"), as_of, period))
-    return daily if symbols is None else daily.where(F.col("ticker").isin([symbol.upper() for symbol in symbols]))
+    return current_bars(_recent_bars(spark, data_dir, symbols, period, as_of))
 
 
 def price_history_weekly(
@@ -49,13 +48,13 @@ def price_history_weekly(
 
     Writes ``price_history_<interval>``.
     """
-    history = bars.bars_at(price_history_daily(spark, data_dir, symbols, period, as_of), interval)
+    history = bars.bars_at(current_weeks(_recent_bars(spark, data_dir, symbols, period, as_of)), interval)
     return publish(history, output_dir, f"price_history_{interval}")
 
 
 def resample_bars(spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1mo", "3mo")) -> DataFrame:
     """Resample the whole price history to calendar periods; by default to months and quarters."""
-    return bars.resample(_daily(spark, data_dir), intervals)
+    return bars.resample(current_weeks(_all_bars(spark, data_dir)), intervals)
 
 
 def market_panel(
@@ -75,8 +74,9 @@ def market_panel(
 
     def panel(symbols: Mapping[str, str | None]) -> DataFrame:
         tickers = {name: symbol and symbol.upper() for name, symbol in symbols.items()}
-        daily = price_history_daily(spark, data_dir, [t for t in tickers.values() if t is not None], period, as_of)
-        return widen(bars.bars_at(daily), ["week_start"], "ticker", "ohlc4", tickers)
+        known = [ticker for ticker in tickers.values() if ticker is not None]
+        weekly = price_history_weekly(spark, data_dir, symbols=known, period=period, as_of=as_of)
+        return widen(weekly, ["week_start"], "ticker", "ohlc4", tickers)
 
     if output_dir:
         publish(panel(instruments or default_codes(catalog, "market")), output_dir, "market_panel")
@@ -85,12 +85,12 @@ def market_panel(
 
 def price_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each ticker's whole price history by total return, volatility and deepest fall."""
-    return bars.risk_profile(_daily(spark, data_dir))
+    return bars.risk_profile(current_bars(_all_bars(spark, data_dir)))
 
 
 def price_gaps(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Find the stretches of trading days that are missing from each ticker's prices, to download them again."""
-    return bars.missing_stretches(_daily(spark, data_dir), benchmark)
+    return bars.missing_stretches(current_bars(_all_bars(spark, data_dir)), benchmark)
 
 
 def market_sensitivity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -113,5 +113,12 @@ def return_factor_model(
     return loadings
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bars(read_whole_table(spark, data_dir, "price_bars"))
+def _all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_whole_table(spark, data_dir, "price_bars")
+
+
+def _recent_bars(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None, period: str, as_of: date
+) -> DataFrame:
+    recent = _all_bars(spark, data_dir).where(in_trailing_period(F.col("bar_date"), as_of, period))
+    return recent if symbols is None else recent.where(F.upper("ticker").isin([symbol.upper() for symbol in symbols]))

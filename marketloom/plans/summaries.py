@@ -80,7 +80,7 @@ def summary_metrics_wide(spark: SparkSession, data_dir: str, metrics: Sequence[s
         "fetch_id",
         "fetched_at",
         F.size("metrics").cast("long").alias("metric_count"),
-        *metric_numbers(F.col("metrics"), metrics),
+        *metric_numbers(metrics),
     )
 
 

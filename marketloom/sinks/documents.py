@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.arrays import bind
 from marketloom.functions.json_text import document
 from marketloom.functions.text import fill_template
 from marketloom.operators.field_types import number_value
+from marketloom.operators.metrics import value_kind, value_number
 
 # A screen without a limit can be as large as the market. Beyond this many rows its answer goes on in further parts.
 ROWS_PER_PART = 100_000
@@ -48,15 +50,16 @@ def invalid_screen_documents(requests: DataFrame) -> DataFrame:
 def summary_documents(pages: DataFrame, url_template: str) -> DataFrame:
     """A document for each page: its metrics, with integers, floats, text and nulls kept apart, or why it is blocked."""
 
-    def value(metric: Column) -> Column:
-        whole = F.when(metric["kind"] == "int", metric["num_value"].try_cast("decimal(38,0)"))
-        return F.coalesce(*(form.cast("variant") for form in (whole, metric["num_value"], metric["text_value"])))
+    def value(raw: Column, kind: Column) -> Column:
+        number = value_number(raw, kind)
+        forms = F.when(kind == "int", number.try_cast("decimal(38,0)")), number, F.when(kind == "text", raw)
+        return F.coalesce(*(form.cast("variant") for form in forms))
 
     subject = {"request_id": F.col("fetch_id"), "ticker": F.col("ticker")}
     served = document(
         **subject,
         source_url=fill_template(url_template, ticker=F.col("ticker")),
-        metrics=F.map_from_entries(F.transform("metrics", lambda metric: F.struct(metric["metric"], value(metric)))),
+        metrics=F.transform_values("metrics", lambda _, raw: bind(value_kind(raw), lambda kind: value(raw, kind))),
         premium_only_sections=F.lit(list(PREMIUM_ONLY_SECTIONS)),
     )
     blocked = document(**subject, error=F.lit("blocked"), detail=F.col("detail"))
@@ -69,6 +72,7 @@ def macro_documents(requests: DataFrame, answers: DataFrame) -> DataFrame:
     dated = F.transform("observations", lambda o: F.struct(o["obs_date"].alias("date"), o["obs_value"].alias("value")))
     entries = F.sort_array(F.collect_list(F.struct("display_name", "series_id", dated.alias("observations"))))
     answered = requests.join(answers.groupBy("request_id").agg(entries.alias("entries")), "request_id", "left")
+    answered = answered.withColumn("entries", F.coalesce("entries", F.array()))
     whole = document(
         request_id=F.col("request_id"),
         series=F.map_from_arrays("entries.display_name", "entries.series_id"),
@@ -76,7 +80,7 @@ def macro_documents(requests: DataFrame, answers: DataFrame) -> DataFrame:
         latest_only=F.col("latest_only"),
         observations=F.map_from_arrays("entries.display_name", "entries.observations"),
     )
-    return answered.withColumn("entries", F.coalesce("entries", F.array())).select("request_id", whole.alias("document"))
+    return answered.select("request_id", whole.alias("document"))
 
 
 def outcomes(documents: DataFrame) -> DataFrame:

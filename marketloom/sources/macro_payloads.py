@@ -1,6 +1,6 @@
 """Stored responses of economic series: JSON payloads of dated observations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.json_text import parse_complete
@@ -11,55 +11,44 @@ OBSERVATION_KEY = ("series_id", "obs_date")
 OBSERVATION_VERSION = ("fetched_at", "response_id", "entry_no")
 
 _ENTRY = "struct<date:string,value:string>"
+_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _entries() -> Column:
-    """The entries of a payload; null unless it is a complete JSON object with an ``observations`` array."""
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Read each payload's ``entries``.
+
+    They are null, and the ``body`` is kept, unless that is a complete JSON object with an ``observations`` array.
+    """
     body = F.col("body")
     regular = parse_complete(body, f"struct<observations:array<{_ENTRY}>>")["observations"]
     # An array that holds anything but objects is read again, entry by entry, to save the good ones.
     texts = parse_complete(body, "struct<observations:array<string>>")["observations"]
-    return F.coalesce(regular, F.transform(texts, lambda text: parse_complete(text, _ENTRY)))
+    entries = F.coalesce(regular, F.transform(texts, lambda text: parse_complete(text, _ENTRY)))
+    return payloads.withColumn("entries", entries).withColumn("body", F.when(F.col("entries").isNull(), body))
 
 
-def _date(entry: Column) -> Column:
-    return F.when(entry["date"].rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), entry["date"].try_cast("date"))
+def readings(parsed: DataFrame) -> DataFrame:
+    """One row per entry that has a real date. A value that is no number, such as ``.``, is null."""
+    value = parse_number(F.col("entry.value")).alias("obs_value")
+    return _dated_entries(parsed).dropna(subset="obs_date").select(*OBSERVATION_KEY, value, *OBSERVATION_VERSION)
 
 
-def readings(payloads: DataFrame) -> DataFrame:
-    """One row per payload entry that has a real date. A value that is no number, such as ``.``, is null."""
-    entries = payloads.select("series_id", "fetched_at", "response_id", F.posexplode(_entries()).alias("entry_no", "entry"))
-    return entries.select(
-        "series_id",
-        _date(F.col("entry")).alias("obs_date"),
-        parse_number(F.col("entry.value")).alias("obs_value"),
-        *OBSERVATION_VERSION,
-    ).where(F.col("obs_date").isNotNull())
+def rejected_entries(parsed: DataFrame) -> DataFrame:
+    """What ``readings`` skips: unreadable payloads, which have no ``entry_no``, and entries without a real date."""
+    has_bad_date = F.col("entry_no").isNotNull() & F.col("obs_date").isNull()
+    reason = F.when(F.col("is_unreadable"), "unreadable").when(has_bad_date, "bad_date").alias("reason")
+    content = F.coalesce("body", F.to_json("entry")).alias("content")
+    entries = _dated_entries(parsed.withColumn("is_unreadable", F.col("entries").isNull()))
+    return entries.select("response_id", "entry_no", "series_id", "fetched_at", reason, content).dropna(subset="reason")
 
 
 def current_observations(payloads: DataFrame) -> DataFrame:
     """Each series and date as its newest payload has it, even where that withdraws the value."""
-    return newest(readings(payloads), OBSERVATION_KEY, OBSERVATION_VERSION).select(*OBSERVATION_KEY, "obs_value")
+    current = newest(readings(parse_payloads(payloads)), OBSERVATION_KEY, OBSERVATION_VERSION)
+    return current.select(*OBSERVATION_KEY, "obs_value")
 
 
-def rejected_entries(payloads: DataFrame) -> DataFrame:
-    """What ``readings`` skips: unreadable payloads, which have no ``entry_no``, and entries without a real date."""
-    parsed = payloads.withColumn("entries", _entries())
-    is_unreadable = F.col("entries").isNull()
-    exploded = parsed.select(
-        "response_id",
-        "series_id",
-        "fetched_at",
-        is_unreadable.alias("is_unreadable"),
-        F.when(is_unreadable, F.col("body")).alias("body"),
-        F.posexplode_outer("entries").alias("entry_no", "entry"),
-    )
-    has_bad_date = F.col("entry_no").isNotNull() & _date(F.col("entry")).isNull()
-    return exploded.where(F.col("is_unreadable") | has_bad_date).select(
-        "response_id",
-        "entry_no",
-        "series_id",
-        "fetched_at",
-        F.when(F.col("is_unreadable"), "unreadable").otherwise("bad_date").alias("reason"),
-        F.coalesce("body", F.to_json("entry")).alias("content"),
-    )
+def _dated_entries(parsed: DataFrame) -> DataFrame:
+    text = F.col("entry.date")
+    entries = parsed.select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
+    return entries.withColumn("obs_date", F.when(text.rlike(_DAY), text.try_cast("date")))

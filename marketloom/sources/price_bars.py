@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.dates import period_start
 from marketloom.functions.numbers import nan_to_null
 from marketloom.operators.records import newest, upper_tickers
 
@@ -25,6 +26,18 @@ def current_bars(bars: DataFrame) -> DataFrame:
     return newest(dated_bars(bars), BAR_KEY, BAR_VERSION).drop(*BAR_VERSION)
 
 
+def current_weeks(bars: DataFrame) -> DataFrame:
+    """The same bars as one row per ticker and ``week_start``, whose ``days`` hold a bar or null for each weekday.
+
+    This is a single aggregation with a buffer of fixed size. So it combines before the shuffle, leaves weekly bars
+    nothing more to shuffle, and also serves as the state of a stream.
+    """
+    bar = F.struct(*BAR_VERSION, "bar_date", *PRICES, "volume")
+    days = F.array(*(F.max(F.when(F.weekday("bar_date") == day, bar)) for day in range(7)))
+    week_start = period_start(F.col("bar_date"), "1wk").alias("week_start")
+    return dated_bars(bars).groupBy("ticker", week_start).agg(days.alias("days"))
+
+
 def rejected_bars(bars: DataFrame) -> DataFrame:
     """The bars that ``dated_bars`` skips, with the ``reason``."""
     return bars.where(F.col("bar_date").isNull()).withColumn("reason", F.lit("no_date"))

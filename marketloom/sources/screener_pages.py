@@ -58,7 +58,7 @@ def table_view_rows(tables: DataFrame) -> DataFrame:
 
 def _data_rows(tables: DataFrame, headers: Column) -> DataFrame:
     """One row per data row, with ``headers`` and ``cells`` cut to the same length."""
-    rows = tables.withColumn("headers", headers).select(*PAGE_KEY, "headers", F.posexplode("table").alias("row_pos", "row"))
+    rows = tables.withColumn("headers", headers).select("*", F.posexplode("table").alias("row_pos", "row"))
     return rows.where(F.col("row_pos") > 0).select(
         *PAGE_KEY,
         "row_pos",

@@ -3,20 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import bind, last_per_key
+from marketloom.functions.arrays import last_per_key
 from marketloom.functions.markup import labelled_cells
-from marketloom.functions.text import WHITE_SPACE, fill_template, slug
+from marketloom.functions.text import fill_template, slug
 from marketloom.operators.records import newest, upper_tickers
 from marketloom.settings import SUMMARY_URL
 
 FETCH_VERSION = ("fetched_at", "fetch_id")
+_FETCH_COLUMNS = ("fetch_id", "ticker", "fetched_at", "reason", "detail")
 
 # Texts that mark a bot challenge served in place of the page.
 CHALLENGE_MARKERS = ("Just a moment...", "cf-browser-verification")
 
-# An amount such as -$1,234.50 or 12%. It needs a digit, and no space may part the sign from the digits.
-_AMOUNT = rf"\A(?:-\$?|\$?[{WHITE_SPACE}]*+)(?=[,.]*+[0-9])[0-9,]++(?:\.[0-9]++)?%?\z"
-
 
 def block_reason() -> Column:
     """``status`` for a refused fetch, ``challenge`` for a bot check, and null for a page that was served."""
@@ -30,13 +28,14 @@ def _classified(pages: DataFrame, url_template: str) -> DataFrame:
     pages = upper_tickers(pages).withColumn("reason", block_reason())
     status = F.coalesce(F.col("http_status").cast("string"), F.lit("null"))
     cause = F.when(F.col("reason") == "status", status).when(F.col("reason") == "challenge", "Cloudflare challenge")
-    return pages.withColumn("detail", F.concat(fill_template(url_template, ticker=F.col("ticker")), F.lit(" -> "), cause))
+    address = fill_template(url_template, ticker=F.col("ticker"))
+    return pages.withColumn("detail", F.concat(address, F.lit(" -> "), cause))
 
 
 def blocked_pages(pages: DataFrame, url_template: str = SUMMARY_URL) -> DataFrame:
     """Each blocked fetch once, with its ``reason`` and a ``detail`` that names the address."""
     blocked = _classified(pages, url_template).where(F.col("reason").isNotNull())
-    return blocked.select("fetch_id", "ticker", "fetched_at", "reason", "detail").distinct()
+    return blocked.select(*_FETCH_COLUMNS).distinct()
 
 
 def served_pages(pages: DataFrame) -> DataFrame:
@@ -45,9 +44,9 @@ def served_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame, url_template: str = SUMMARY_URL) -> DataFrame:
-    """Replace each body by its label and value ``pairs``. A blocked page has none, and has a ``detail``."""
+    """Replace each body by its label and value ``pairs``. A blocked page has a ``reason`` and ``detail``."""
     pairs = labelled_cells(F.when(F.col("reason").isNull(), F.col("body")), "semi-bold")
-    return _classified(pages, url_template).select("fetch_id", "ticker", "fetched_at", "detail", pairs.alias("pairs"))
+    return _classified(pages, url_template).select(*_FETCH_COLUMNS, pairs.alias("pairs"))
 
 
 def once_per_fetch(pages: DataFrame) -> DataFrame:
@@ -57,34 +56,15 @@ def once_per_fetch(pages: DataFrame) -> DataFrame:
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """The parsed pages that have at least one metric, repeated deliveries included."""
-    parsed = parse_pages(pages.where(block_reason().isNull())).drop("detail")
+    parsed = parse_pages(pages.where(block_reason().isNull())).drop("reason", "detail")
     return parsed.where(F.exists("pairs", lambda pair: slug(pair["label"]) != ""))
 
 
 def with_metrics(parsed: DataFrame) -> DataFrame:
-    """Replace ``pairs`` by ``metrics``: structs of ``metric``, ``kind``, ``num_value`` and ``text_value``.
+    """Replace ``pairs`` by ``metrics``, a map from each label's key to its raw value.
 
     Of labels with the same key the last on the page wins, even if its value is missing.
     """
-    typed = F.transform("pairs", lambda pair: _typed_metric(slug(pair["label"]), pair["raw_value"]))
-    metrics = last_per_key(F.filter(typed, lambda metric: metric["metric"] != ""), "metric")
+    keyed = F.transform("pairs", lambda pair: F.struct(slug(pair["label"]).alias("metric"), pair["raw_value"]))
+    metrics = F.map_from_entries(last_per_key(F.filter(keyed, lambda pair: pair["metric"] != ""), "metric"))
     return parsed.withColumn("metrics", metrics).drop("pairs")
-
-
-def _typed_metric(metric: Column, raw: Column) -> Column:
-    kind = (
-        F.when(raw.isin("", "-"), "missing")
-        .when(~raw.rlike(_AMOUNT), "text")
-        .when(raw.contains("."), "float")
-        .otherwise("int")
-    )
-    number = F.regexp_replace(raw, "[^-0-9.]+", "").try_cast("double")
-    return bind(
-        kind,
-        lambda kind: F.struct(
-            metric.alias("metric"),
-            kind.alias("kind"),
-            F.when(kind.isin("int", "float"), number).alias("num_value"),
-            F.when(kind == "text", raw).alias("text_value"),
-        ),
-    )

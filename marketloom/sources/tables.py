@@ -105,12 +105,15 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return require_columns(read_table(spark, data_dir, name), SCHEMAS[name], f"the table {name}")
 
 
-def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of pages or payloads so that every core takes part in parsing them.
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table of few files out to all cores, for work that costs far more than its bytes suggest.
 
-    Bodies compress so well that a table of a few files would otherwise be parsed by a few tasks. A table with at
-    least as many files as there are cores is parsed where it is read, and its bodies are never shuffled.
+    A table with at least as many files as there are cores is left where it is read.
     """
-    rows = read_whole_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+
+
+def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of pages or payloads, which compress so well that a few tasks would otherwise parse them all."""
+    return spread(read_whole_table(spark, data_dir, name))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom import files
 from marketloom.sources.tables import read_whole_table, table_path
 
-# A backlog is worked off in at least this many batches, of at most this many files, so that a stop loses little.
+# A backlog is worked off in about this many batches, of at most this many files, so that a stop loses little.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -24,11 +24,11 @@ def landed_stream(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     else:
         pieces = f"{folder}/arrivals/{files.fingerprint(spark, path)}"
         if not files.is_complete(spark, pieces):
-            piece_rows = math.ceil(table.count() / BACKLOG_BATCHES)
+            piece_rows = math.ceil(table.count() / (BACKLOG_BATCHES * spark.sparkContext.defaultParallelism))
             table.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=piece_rows).parquet(pieces, mode="append")
         file_count = sum(child.endswith(".parquet") for child in files.child_names(spark, pieces))
         path = f"{folder}/arrivals/*"
-    batch_files = min(max(file_count // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+    batch_files = min(max(math.ceil(file_count / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", batch_files).parquet(path)
 
 

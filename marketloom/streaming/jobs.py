@@ -8,15 +8,15 @@ keeps the newest record per key, which makes results independent of order, batch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import hour_start, period_start
+from marketloom.functions.dates import hour_start
 from marketloom.operators.bars import bars_at
 from marketloom.operators.metrics import VALUE_COLUMNS, metric_rows
 from marketloom.operators.records import upper_tickers
 from marketloom.operators.series import last_two_values
 from marketloom.operators.snapshots import SNAPSHOT_VERSION
 from marketloom.operators.valuation import MAGIC_INPUTS, magic_ratios, rank_by_magic_formula
-from marketloom.plans.loads import quarantine
-from marketloom.runtime import working_folder
+from marketloom.plans.loads import merge_observations, observation_table, quarantine
+from marketloom.runtime import cached, working_folder
 from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
 from marketloom.sources import macro_payloads, price_bars, screener_pages, summary_pages
 from marketloom.streaming.arrivals import follow, landed_stream
@@ -32,15 +32,8 @@ def stream_weekly_bars(
     """
     folder = f"{working_folder(spark, output_dir)}/stream_weekly_bars"
     weekly = GroupedTable(spark, folder, "weekly_bars", ["ticker", "week_start"])
-    bars = price_bars.dated_bars(landed_stream(spark, data_dir, "price_bars", folder))
-    bar = F.struct(*price_bars.BAR_VERSION, "bar_date", *price_bars.PRICES, "volume")
-    days = F.array(*(F.max(F.when(F.weekday("bar_date") == day, bar)) for day in range(7)))
-    weeks = bars.groupBy("ticker", period_start(F.col("bar_date"), "1wk")).agg(days.alias("days"))
-
-    def apply(changed: DataFrame) -> None:
-        weekly.refresh(bars_at(changed.select("ticker", F.inline(F.array_compact("days")))))
-
-    follow(weeks, folder, apply, every)
+    weeks = price_bars.current_weeks(landed_stream(spark, data_dir, "price_bars", folder))
+    follow(weeks, folder, lambda changed: weekly.refresh(bars_at(changed)), every)
     return weekly.read()
 
 
@@ -56,10 +49,12 @@ def stream_summary_metrics(
     current = KeyedTable(spark, folder, "current_metrics", ["ticker"], summary_pages.FETCH_VERSION)
 
     def apply(pages: DataFrame) -> None:
-        blocked.merge(summary_pages.blocked_pages(pages))
-        current.merge(summary_pages.with_metrics(summary_pages.usable_pages(pages)))
+        with cached(pages):
+            blocked.merge(pages.where(F.col("reason").isNotNull()).drop("metrics"))
+            current.merge(pages.where(F.size("metrics") > 0).drop("reason", "detail"))
 
-    follow(landed_stream(spark, data_dir, "summary_pages", folder), folder, apply, every)
+    parsed = summary_pages.parse_pages(landed_stream(spark, data_dir, "summary_pages", folder))
+    follow(summary_pages.with_metrics(parsed), folder, apply, every)
     return metric_rows(current.read()).select("ticker", "metric", "fetch_id", *VALUE_COLUMNS)
 
 
@@ -71,12 +66,14 @@ def stream_block_rate(
     fetches = KeyedTable(spark, folder, "fetches", ["hour_start", "fetch_id"], ["reason"])
     rates = GroupedTable(spark, folder, "block_rate", ["hour_start"])
 
-    def apply(pages: DataFrame) -> None:
-        hour = hour_start(F.col("fetched_at")).alias("hour_start")
-        touched = fetches.merge(pages.select(hour, "fetch_id", summary_pages.block_reason().alias("reason")))
-        rates.refresh(_block_rates(fetches.read(touched.select("hour_start"))))
+    def apply(batch: DataFrame) -> None:
+        touched = fetches.merge(batch).select("hour_start")
+        rates.refresh(_block_rates(fetches.read(touched)))
 
-    follow(landed_stream(spark, data_dir, "summary_pages", folder), folder, apply, every)
+    outcomes = landed_stream(spark, data_dir, "summary_pages", folder).select(
+        hour_start(F.col("fetched_at")).alias("hour_start"), "fetch_id", summary_pages.block_reason().alias("reason")
+    )
+    follow(outcomes, folder, apply, every)
     return rates.read()
 
 
@@ -94,21 +91,19 @@ def stream_macro_latest(
 ) -> DataFrame:
     """Keep ``latest_values`` current as responses and revisions arrive: each series' latest and previous value.
 
-    A revision can withdraw any value, so all of a series' ``observations`` are kept. What cannot be read goes to
+    A revision can withdraw any value, so all of them are kept, in ``macro_observations``. What cannot be read goes to
     ``macro_payloads_quarantine``.
     """
     folder = f"{working_folder(spark, output_dir)}/stream_macro_latest"
-    rejected = quarantine(spark, folder, "macro_payloads", "response_id", "entry_no")
-    key, version = macro_payloads.OBSERVATION_KEY, macro_payloads.OBSERVATION_VERSION
-    observations = KeyedTable(spark, folder, "observations", key, version)
+    observations = observation_table(spark, folder)
     latest = GroupedTable(spark, folder, "latest_values", ["series_id"])
 
-    def apply(payloads: DataFrame) -> None:
-        rejected.merge(macro_payloads.rejected_entries(payloads))
-        touched = observations.merge(macro_payloads.readings(payloads))
-        latest.refresh(last_two_values(observations.read(touched.select("series_id"))))
+    def apply(parsed: DataFrame) -> None:
+        touched = merge_observations(parsed, folder).select("series_id")
+        latest.refresh(last_two_values(observations.read(touched)))
 
-    follow(landed_stream(spark, data_dir, "macro_payloads", folder), folder, apply, every)
+    payloads = landed_stream(spark, data_dir, "macro_payloads", folder)
+    follow(macro_payloads.parse_payloads(payloads), folder, apply, every)
     return latest.read().where(F.col("observation_count") > 0)
 
 
@@ -120,11 +115,11 @@ def stream_screen_completion(
     records = KeyedTable(spark, folder, "pages", screener_pages.PAGE_KEY, screener_pages.PAGE_VERSION)
     completion = GroupedTable(spark, folder, "screen_completion", ["screen_id"])
 
-    def apply(pages: DataFrame) -> None:
-        touched = records.merge(screener_pages.page_records(pages))
-        completion.refresh(screener_pages.screen_completion(records.read(touched.select("screen_id"))))
+    def apply(batch: DataFrame) -> None:
+        touched = records.merge(batch).select("screen_id")
+        completion.refresh(screener_pages.screen_completion(records.read(touched)))
 
-    follow(landed_stream(spark, data_dir, "screener_pages", folder), folder, apply, every)
+    follow(screener_pages.page_records(landed_stream(spark, data_dir, "screener_pages", folder)), folder, apply, every)
     return completion.read()
 
 
@@ -141,9 +136,10 @@ def stream_magic_formula(
     ranking = StoredTable(spark, folder, "ranking")
     columns = ("ticker", "snapshot_date", "sector_key", *magic_ratios(), "total_rank", "total_sector_rank")
 
-    def apply(history: DataFrame) -> None:
-        fundamentals.merge(upper_tickers(history).select(*MAGIC_INPUTS, *version))
+    def apply(batch: DataFrame) -> None:
+        fundamentals.merge(batch)
         ranking.replace(rank_by_magic_formula(fundamentals.read(), ["ticker"], keep=["snapshot_date"]).select(*columns))
 
-    follow(landed_stream(spark, data_dir, "company_history", folder), folder, apply, every)
+    history = upper_tickers(landed_stream(spark, data_dir, "company_history", folder))
+    follow(history.select(*MAGIC_INPUTS, *version), folder, apply, every)
     return ranking.read()

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from marketloom.operators.ordering import MAX_WINDOW_ROWS
 from marketloom.runtime import build_session
 from tests.support.awkward import write_awkward_tables
 
@@ -17,8 +18,8 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
+    if "tables" in metafunc.fixturenames:
+        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +52,24 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
+def tables(request, tmp_path_factory):
     name, _, seed = request.param.partition("-")
     if name == "awkward":
         return write_awkward_tables(tmp_path_factory.mktemp("awkward"), int(seed or 0))
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture
+def large_groups(spark):
+    """Treat every group as too large for one task."""
+    spark.conf.set(MAX_WINDOW_ROWS, 0)
+    yield
+    spark.conf.unset(MAX_WINDOW_ROWS)
+
+
+@pytest.fixture
+def data_dir(tables, request):
+    """Each input in turn. The awkward tables also take the paths that are meant for large groups."""
+    if os.path.basename(tables).startswith("awkward"):
+        request.getfixturevalue("large_groups")
+    return tables

@@ -8,6 +8,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+from marketloom.sources.price_bars import PRICES
 from marketloom.sources.tables import SCHEMAS
 from tests.support.tables import write_table
 
@@ -16,7 +17,9 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, -1.0]
 SECTORS = ["Technology", "Technology", "Energy", "Financial", "Utilities", "Utilities ", "financial", "", None]
 INDUSTRIES = ["Chips", "Chips", "Chips", "Oil & Gas", "USA", "", None]
 CODES = ["cap_mega", "cap_microover", "fa_debteq_u0.7", "fa_debteq_u1", "fa_eps5years_pos", "fa_roa_pos", "geo_usa"]
-ORDERS = ["-roa", "roa", "p/fcf", "-p/fcf", "ticker", "-ticker", "-industry", "sector", "-company_id", "pe", "--roa", "-"]
+ORDERS = [
+    "-roa", "roa", "p/fcf", "-p/fcf", "ticker", "-ticker", "-industry", "sector", "-company_id", "pe", "--roa", "-"
+]
 HEADERS = {
     111: ["No.", "Ticker", "Sector", "Industry", "Market Cap", "Price"],
     121: ["No.", "Ticker", "P/FCF", "Market Cap", "Score"],
@@ -28,14 +31,21 @@ ODD_CELLS = ["-", "", " 5% ", " 7 ", "5 %", "5%%", "1%2", "+3", ".5", "7.", "
 METRIC_VALUES = [
     *("$1,234.50", "7.0", "12%", "-$5", "$ 5", "$ 5", "1,2,3", ",.5", "-,5", "0", "123456789012345678901"),
     *("$-5", "+3", ".5", "5.", "1.2B", "8/10", "- 5", "-$ 5", ",", "-", "", "&nbsp;", "٣", "<b>4</b><i>of 9</i>"),
-    *('say "a"\\b', "a<!-- c -->b", "1<script>2</script>", "<table><tr><td class=semi-bold>In</td><td>3</td></tr></table>"),
+    *(
+        'say "a"\\b',
+        "a<!-- c -->b",
+        "1<script>2</script>",
+        "<table><tr><td class=semi-bold>In</td><td>3</td></tr></table>",
+    ),
 ]
 METRIC_LABELS = [
     *("Moat Score", "MOAT<br>score", "PE Ratio (TTM)", "PB Ratio", "ROE %", "ROE", "ROA %", "Price-to-Fair-Value"),
     *("Price-to-Graham-Number", "Price-to-Lynch-Fair-Value", "%%", "", " ", "R&eacute;sultat  (€)"),
 ]
 ITEMS = {
-    "income": ["EBIT", "ebit", "Net Income", "NetIncome", "Total Revenue", "Activité Hors", "Oil (Crude)", "52WeekChange"],
+    "income": [
+        "EBIT", "ebit", "Net Income", "NetIncome", "Total Revenue", "Activité Hors", "Oil (Crude)", "52WeekChange"
+    ],
     "balance_sheet": [
         *("Total Assets", "Working Capital", "Net Tangible Assets", "TotalDebt", "Stockholders Equity"),
         *("Net PPE", "NetPPE", "Ticker", " Lead  Gap_ Ab"),
@@ -108,7 +118,8 @@ class _Maker(random.Random):
     def company_history(self):
         days = [date(2023, 3, 31), date(2023, 9, 30), date(2024, 3, 31), date(2024, 6, 30)]
         rows = [
-            {"ticker": self.ticker(), "snapshot_date": self.choice(days), "fetched_at": self.moment()} for _ in range(260)
+            {"ticker": self.ticker(), "snapshot_date": self.choice(days), "fetched_at": self.moment()}
+            for _ in range(260)
         ]
         return self.landed("snapshot_id", [row | self.fundamentals() for row in rows])
 
@@ -155,9 +166,13 @@ class _Maker(random.Random):
         for view, headers in HEADERS.items():
             for _ in range(90 if view == 121 else 30):
                 cells = list(zip(headers, self.view_row(headers, 0.6 if view == 121 else 0.08)))
-                cells = self.sometimes(0.1, [[("Ticker", None)], [(None, "x"), ("", "y")], [("Price", None)]], []) + cells
+                cells = self.sometimes(
+                    0.1, [[("Ticker", None)], [(None, "x"), ("", "y")], [("Price", None)]], []
+                ) + cells
                 listed = [{"header": header, "cell": cell} for header, cell in cells]
-                rows.append({"view_code": view, "cells": self.sometimes(0.15, [None, [], listed[2:], [None, *listed]], listed)})
+                rows.append(
+                    {"view_code": view, "cells": self.sometimes(0.15, [None, [], listed[2:], [None, *listed]], listed)}
+                )
         return self.landed("row_id", rows)
 
     def screener_body(self, view):
@@ -178,7 +193,9 @@ class _Maker(random.Random):
         )
         frame = self.sometimes(0.08, ['<div id="screener-table"></div><table>{}</table>'], frame)
         count = self.sometimes(0.3, ["0", "…", " <b>3</b> ", "99999999999", "٣", "+2"], "2")
-        links = "".join(f'<a class="nav screener-pages">{text}</a>' for text in self.sometimes(0.2, ["1"], [count, "next"]))
+        links = "".join(
+            f'<a class="nav screener-pages">{text}</a>' for text in self.sometimes(0.2, ["1"], [count, "next"])
+        )
         decoy = "<script>'<div id=screener-table><a class=screener-pages>7</a>'</script><p id=screener-table-menu></p>"
         body = f"<html><body>{decoy}{frame.format(rows)}{links}<a class=screener-pages-help>9</a></body></html>"
         return self.sometimes(0.12, [None, "", body[: body.rfind(">", 0, len(body) * 2 // 3) + 1]], body)
@@ -211,7 +228,9 @@ class _Maker(random.Random):
             for _ in range(self.choice([0, 1, 14, 20, 25]))
         )
         body = f"<style>td.semi-bold {{}}</style><!-- <td class=semi-bold>A</td><td>1</td> --><table>{rows}</table>"
-        return self.sometimes(0.15, [None, body + "Just a moment...", "<p id=cf-browser-verification>", "just a moment"], body)
+        return self.sometimes(
+            0.15, [None, body + "Just a moment...", "<p id=cf-browser-verification>", "just a moment"], body
+        )
 
     def summary_pages(self):
         rows = [
@@ -241,13 +260,18 @@ class _Maker(random.Random):
             ("fullTimeEmployees", 12),
             *((key, " Acme\n") for key in ("longName", "zip", "country", "ShortName", "short_name", "", "yield (5Y)")),
             *((key, self.randint(-1, 9)) for key in ("enterpriseValue", "bookValue", "book_value", "Trailing Eps")),
-            *((key, self.randint(-4, 9) / 4) for key in ("trailingEps", "earningsGrowth", "currentPrice", "trailingPE")),
+            *(
+                (key, self.randint(-4, 9) / 4)
+                for key in ("trailingEps", "earningsGrowth", "currentPrice", "trailingPE")
+            ),
             ("marketCap", self.choice([10**7, 10**9, 10**22])),
         ]
         members = self.sample(members, len(members) - 1) + self.sample(members, 2)
         texts = (f"{json.dumps(key)} : {json.dumps(self.sometimes(0.1, odd, value))}" for key, value in members)
         body = " {" + ", ".join(texts) + "}\n"
-        return self.sometimes(0.2, [None, "", "{}", "[]", "null", f"[{body}]", body[:50], body + "x", body + body], body)
+        return self.sometimes(
+            0.2, [None, "", "{}", "[]", "null", f"[{body}]", body[:50], body + "x", body + body], body
+        )
 
     def info_payloads(self):
         rows = [{"ticker": self.ticker(), "fetched_at": self.moment(), "body": self.info_body()} for _ in range(120)]
@@ -270,19 +294,32 @@ class _Maker(random.Random):
         return self.landed("line_id", rows)
 
     def price_bars(self):
-        days = [date(2022, 12, 28) + timedelta(n) for n in range(6)] + [date(2025, 1, 3) - timedelta(n) for n in range(330)]
+        days = [date(2022, 12, 28) + timedelta(n) for n in range(6)]
+        days += [date(2025, 1, 3) - timedelta(n) for n in range(330)]
+        counts = {"^BRDQ": 500, "^brdq": 300, "FLAT": 250, "T1": 300, "hot": 300, "T2": 200, "NA": 30, "": 1}
         rows = []
-        for ticker, count in {"^BRDQ": 500, "^brdq": 300, "FLAT": 250, "T1": 300, "hot": 300, "T2": 200, "NA": 30, "": 1}.items():
+        for ticker, count in counts.items():
             for day in self.choices(days[3:-9] if "^" in ticker else days, k=count):
-                prices = {name: 5.0 if ticker == "FLAT" else self.number(8, 12) for name in list(SCHEMAS["price_bars"])[3:7]}
+                prices = {name: 5.0 if ticker == "FLAT" else self.number(8, 12) for name in PRICES}
                 bar = {"ticker": ticker, "bar_date": self.sometimes(0.02, [None], day), "fetched_at": self.moment()}
                 rows.append(bar | prices | {"volume": self.choice([None, 0, 10, 2**40])})
         return self.landed("bar_id", rows)
 
     def macro_body(self):
-        days = ["2022-12-31", "2023-01-01", "2023-03-11", "2024-03-10", "2024-05-06", "2024-09-01", "2024-12-31", "2025-01-01"]
+        days = [
+            "2022-12-31",
+            "2023-01-01",
+            "2023-03-11",
+            "2024-03-10",
+            "2024-05-06",
+            "2024-09-01",
+            "2024-12-31",
+            "2025-01-01",
+        ]
         odd_days = [None, "2023-02-30", "2024-1-5", "2024-01-05T00:00", " 2024-01-05", "2024", 20240105, "0000-01-01"]
-        odd_values = [".", ".", ".", "", None, "NaN", "1,204.5", " 5.0 ", " 5", 5, 2.5, "-1e2", "0", "5D", True, {"a": 1}]
+        odd_values = [
+            ".", ".", ".", "", None, "NaN", "1,204.5", " 5.0 ", " 5", 5, 2.5, "-1e2", "0", "5D", True, {"a": 1}
+        ]
         entries = [
             {
                 "date": self.sometimes(0.15, odd_days, self.choice(days)),
@@ -291,16 +328,23 @@ class _Maker(random.Random):
             for _ in range(self.randint(0, 9))
         ]
         body = json.dumps({"count": 1, "observations": self.sometimes(0.15, [[3], [None], ["x"], [[]]], []) + entries})
-        broken = [None, "", "<html>", "{}", '{"observations": {}}', f"[{body}]", body[:-1], body + "]", body.replace('"', "'")]
+        broken = [
+            None, "", "<html>", "{}", '{"observations": {}}', f"[{body}]", body[:-1], body + "]", body.replace('"', "'")
+        ]
         return self.sometimes(0.15, broken, body)
 
     def macro_payloads(self):
-        rows = [{"series_id": self.choice(SERIES), "fetched_at": self.moment(), "body": self.macro_body()} for _ in range(140)]
+        rows = [
+            {"series_id": self.choice(SERIES), "fetched_at": self.moment(), "body": self.macro_body()}
+            for _ in range(140)
+        ]
         return self.landed("response_id", rows)
 
     def macro_requests(self):
         def entry():
-            named = {"display_name": self.choice(["A", "a", "B", "", None]), "series_id": self.choice([*SERIES, "?", None])}
+            named = {
+                "display_name": self.choice(["A", "a", "B", "", None]), "series_id": self.choice([*SERIES, "?", None])
+            }
             return self.sometimes(0.1, [None], named)
 
         return [

@@ -139,8 +139,9 @@ class ByHand:
         for request, view in itertools.product(self.valid_requests, VIEWS):
             screen, offsets = request["screen_id"], self.offsets(request["screen_id"], view)
             for offset in offsets:
-                url = f"https://screener.example/list?v={view}&f={request['filters']}&r={offset}&o={request['sort_order']}"
-                yield screen, view, offset, len(offsets), (screen, view, offset) in self.pages, url
+                query = f"v={view}&f={request['filters']}&r={offset}&o={request['sort_order']}"
+                is_stored = (screen, view, offset) in self.pages
+                yield screen, view, offset, len(offsets), is_stored, f"https://screener.example/list?{query}"
 
     def stream_screen_completion(self):
         for screen, pages in grouped(self.pages.values(), lambda page: page["screen_id"]).items():
@@ -166,10 +167,18 @@ class ByHand:
         listed = [(screen, view, row) for (screen, view, *_), row in rows.items() if row.get("ticker")]
         screens = defaultdict(list)
         for screen, members in grouped(listed, lambda item: item[0]).items():
-            owners = {name: index for index in (3, 2, 1, 0) for _, view, row in members if view == VIEWS[index] for name in row}
+            owners = {
+                name: index
+                for index in (3, 2, 1, 0)
+                for _, view, row in members
+                if view == VIEWS[index]
+                for name in row
+            }
             for ticker, own in sorted(grouped(members, lambda item: item[2]["ticker"].lower()).items()):
                 for parts in itertools.product(*([row for _, view, row in own if view == v] or [{}] for v in VIEWS)):
-                    screens[screen].append({name: parts[index].get(name) for name, index in owners.items()} | {"ticker": ticker})
+                    screens[screen].append(
+                        {name: parts[index].get(name) for name, index in owners.items()} | {"ticker": ticker}
+                    )
         return screens
 
     def run_screen(self):
@@ -180,18 +189,25 @@ class ByHand:
                 if sum(n is not None for n in numbers) >= sum(row[name] is not None for row in rows) / 2:
                     rows = [row | {name: value} for row, value in zip(rows, numbers)]
             order, field = request["sort_order"], request["sort_order"].removeprefix("-")
-            valued = sorted((r for r in rows if r.get(field) is not None), key=lambda r: r[field], reverse=order != field)
+            valued = sorted(
+                (r for r in rows if r.get(field) is not None), key=lambda r: r[field], reverse=order != field
+            )
             ordered = valued + [row for row in rows if row.get(field) is None]
             for position, row in enumerate(ordered[: request["row_limit"] or None], 1):
                 for name in set(row) - {"ticker"}:
-                    yield request["screen_id"], position, row["ticker"], name, _only(row[name], float), _only(row[name], str)
+                    values = _only(row[name], float), _only(row[name], str)
+                    yield request["screen_id"], position, row["ticker"], name, *values
 
     def ranked_screen(self):
         for screen, rows in self.merged_screens.items():
             rows = [row for row in rows if row.get("sector") not in ("Financial", "Utilities")]
-            tickers, sectors, industries = ([row.get(n) or None for row in rows] for n in ("ticker", "sector", "industry"))
+            tickers, sectors, industries = (
+                [row.get(n) or None for row in rows] for n in ("ticker", "sector", "industry")
+            )
             roa, p_fcf = ([cell_number(row.get(name)) for row in rows] for name in ("roa", "p/fcf"))
-            ranks = [average_ranks(values, groups, values is roa) for groups in (None, industries) for values in (roa, p_fcf)]
+            ranks = [
+                average_ranks(values, groups, values is roa) for groups in (None, industries) for values in (roa, p_fcf)
+            ]
             scores = [[(a or 0.0) + (b or 0.0) for a, b in zip(*pair)] for pair in (ranks[:2], ranks[2:])]
             scored = zip(tickers, sectors, industries, roa, p_fcf, *ranks, *scores)
             for position, row in enumerate(sorted(scored, key=lambda row: (row[-1], row[-2])), 1):
@@ -207,7 +223,9 @@ class ByHand:
             pairs = [] if detail else plain_html.label_pairs(page["body"])
             metrics = {"_".join(re.findall("[a-z0-9]+", label.lower())): typed_value(raw) for label, raw in pairs}
             metrics.pop("", None)
-            pages.append(page | {"ticker": page["ticker"].upper(), "detail": detail, "pairs": pairs, "metrics": metrics})
+            pages.append(
+                page | {"ticker": page["ticker"].upper(), "detail": detail, "pairs": pairs, "metrics": metrics}
+            )
         return pages
 
     @cached_property
@@ -220,7 +238,9 @@ class ByHand:
         return [pages[-1]["metrics"].get(metric, [None] * 3)[1] if pages else None for metric in metrics]
 
     def summary_metrics_extract(self):
-        return [(p["fetch_id"], no, p["ticker"], *pair) for p in self.summaries for no, pair in enumerate(p["pairs"], 1)]
+        return [
+            (p["fetch_id"], no, p["ticker"], *pair) for p in self.summaries for no, pair in enumerate(p["pairs"], 1)
+        ]
 
     def company_summary(self):
         for page in self.summaries:
@@ -264,14 +284,18 @@ class ByHand:
             yield screen, position, ticker, known[-1]["fetch_id"] if known else None, *numbers
 
     def valuation_fallback(self):
-        listed = sorted((row["company_id"], row["ticker"]) for row in self.table("companies") if row["ticker"] is not None)
+        listed = sorted(
+            (row["company_id"], row["ticker"]) for row in self.table("companies") if row["ticker"] is not None
+        )
         company_ids = {ticker.upper(): company_id for company_id, ticker in listed}
         computed = [
             {row["company_id"]: list(row.values())[-1] for row in self.defined_by_sql(job).to_pylist()}
             for job in ("graham_number", "lynch_value")
         ]
         for ticker in {*company_ids, *(page["ticker"] for page in self.summaries)}:
-            stated = self.numbers_on(self.usable_by_ticker.get(ticker), "price_to_graham_number", "price_to_lynch_fair_value")
+            stated = self.numbers_on(
+                self.usable_by_ticker.get(ticker), "price_to_graham_number", "price_to_lynch_fair_value"
+            )
             row = [ticker]
             for on_page, ratios in zip(stated, computed):
                 choices = [(on_page, "summary"), (ratios.get(company_ids.get(ticker)), "computed")]
@@ -338,7 +362,8 @@ class ByHand:
 
     def valuation_from_statements(self):
         rows = []
-        for ticker, sector, value, eps, book, growth, price, _, ebit, _, working, tangible in self.assemble_valuation_inputs():
+        for inputs in self.assemble_valuation_inputs():
+            ticker, sector, value, eps, book, growth, price, _, ebit, _, working, tangible = inputs
             is_ranked = None not in (sector, value, ebit, working, tangible)
             ratios = (quotient(ebit, value), quotient(ebit, working + tangible)) if is_ranked else (None, None)
             graham = math.sqrt(22.5 * eps * book) if None not in (eps, book, price) and eps * book >= 0 else None
@@ -365,7 +390,9 @@ class ByHand:
 
     def company_dossier(self):
         bars = sorted(self.defined_by_sql("daily_bars_upsert").to_pylist(), key=lambda bar: bar["bar_date"])
-        closes = {bar["ticker"]: (bar["bar_date"], bar["close_price"]) for bar in bars if bar["close_price"] is not None}
+        closes = {
+            bar["ticker"]: (bar["bar_date"], bar["close_price"]) for bar in bars if bar["close_price"] is not None
+        }
         info = self.info(str.upper)
         for ticker, _, _, _, total_rank, _, graham, _, lynch, _ in self.valuation_from_statements():
             profile = [_compact(info[ticker].get(key)) for key in ("long_name", "sector", "industry", "country")]

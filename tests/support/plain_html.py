@@ -71,8 +71,12 @@ def tree(body):
 
 def result_table(body):
     containers = [element for element in tree(body).elements() if element.attributes.get("id") == "screener-table"]
-    for table in (element for container in containers[:1] for element in container.elements() if element.tag == "table"):
-        rows = [row for part in table.named("tr", *_SECTIONS) for row in ([part] if part.tag == "tr" else part.named("tr"))]
+    for table in (
+        element for container in containers[:1] for element in container.elements() if element.tag == "table"
+    ):
+        rows = [
+            row for part in table.named("tr", *_SECTIONS) for row in ([part] if part.tag == "tr" else part.named("tr"))
+        ]
         texts = [[" ".join("".join(cell.texts()).split()) for cell in row.named("td", "th")] for row in rows]
         if len(texts) >= 3 or (len(texts) == 2 and any(header.lower() == "ticker" for header in texts[0])):
             return texts

@@ -25,13 +25,16 @@ def test_every_job_is_listed_and_described(capsys):
 
 def test_a_job_runs_with_parameters_and_its_result_is_stored(spark, run, tmp_path):
     run("run", "price_history_daily", "--set", 'symbols=["flat"]', "--set", "period=0d", "--set", "as_of=2024-11-29")
-    assert [row[:2] for row in stored(spark, tmp_path, "price_history_daily").collect()] == [("FLAT", date(2024, 11, 29))]
+    assert [
+        row[:2] for row in stored(spark, tmp_path, "price_history_daily").collect()
+    ] == [("FLAT", date(2024, 11, 29))]
 
 
 def test_one_tool_can_be_run_alone(spark, run, tmp_path, capsys):
     run("answer", "--tools", "summary")
     assert "blocked" in capsys.readouterr().out
-    assert [folder.name for folder in tmp_path.iterdir()] == ["summary"] and stored_documents(spark, tmp_path, "summary")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["summary"]
+    assert stored_documents(spark, tmp_path, "summary")
 
 
 @pytest.mark.parametrize("setting", ["colour=red", "limit=-1", "filters=fa_moon_high"])

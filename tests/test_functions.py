@@ -49,7 +49,9 @@ def test_templates_keep_percent_signs_and_reject_unknown_names(check):
 
 def test_cells_parse_strictly_and_unscaled(check):
     cases = {"+3": 3.0, ".5": 0.5, "7.": 7.0, "1e2": 100.0, " 12%% ": 12.0}
-    cases |= dict.fromkeys(["-", "", ".", "1.2B", "5F", "NaN", "Infinity", "1_000", "1,204.50", "5 %", "5\n%", "٣", None])
+    cases |= dict.fromkeys(
+        ["-", "", ".", "1.2B", "5F", "NaN", "Infinity", "1_000", "1,204.50", "5 %", "5\n%", "٣", None]
+    )
     check(numbers.parse_cell, "cell string", cases.items())
 
 
@@ -105,7 +107,10 @@ def test_binary_search_counts(check, values):
 
 
 def test_look_back_years_ignore_leap_days_and_trailing_periods_do_not(check):
-    as_of, days = date(2024, 3, 1), [date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 2), date(2024, 3, 1), date(2024, 3, 2)]
+    as_of = date(2024, 3, 1)
+    days = [
+        date(2022, 2, 28), date(2022, 3, 1), date(2022, 3, 2), date(2024, 3, 1), date(2024, 3, 2)
+    ]
     check(lambda day: dates.in_look_back(day, as_of, 2), "day date", list(zip(days, [False, False, True, True, False])))
     for period, inside in {
         "2y": [False, True, True, True, False],

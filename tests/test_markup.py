@@ -21,7 +21,8 @@ def table(body):
     [
         f"<TABLE ID=screener-table>{ROWS}</TABLE>",
         f"<div title='a > b' id='screener-table'><div></div><table><tr><td>Menu</td></tr></table><table>{ROWS}</table>",
-        f"<script>'<p id=screener-table></p>'</script><!-- <p id=screener-table></p> --><table id=screener-table>{ROWS}",
+        f"<script>'<p id=screener-table></p>'</script><table id=screener-table>{ROWS}",
+        f"<!-- <p id=screener-table></p> --><table id=screener-table>{ROWS}",
         f"<p data-id=screener-table title=' id=screener-table'></p><table id=screener-table>{ROWS}",
         "<table id=screener-table><thead><tr><th>Name<tbody><tr><td>A</div><tr><td>B",
         '<table id=screener-table><tr><th>Name<tr><td>&#65;<tr><td> <b>B</b>&nbsp;<td title="cut > off',
@@ -74,11 +75,17 @@ def _tables(content):
         st.sampled_from(["</td>", "</td>", ""]),
     )
     row = st.builds("<tr>{}{}".format, st.lists(cell, max_size=3).map("".join), st.sampled_from(["</tr>\n", ""]))
-    return st.builds("<table{}>{}</table>".format, st.sampled_from(["", " id=screener-table"]), st.lists(row, max_size=4).map("".join))
+    return st.builds(
+        "<table{}>{}</table>".format,
+        st.sampled_from(["", " id=screener-table"]),
+        st.lists(row, max_size=4).map("".join),
+    )
 
 
 _TEXTS = st.lists(
-    st.sampled_from(["Ticker", " a ", "1", "&amp;", "&nbsp;", "<br>", "<b>x</b>", "<i>", "<!-- <td> -->", "<style>td</style>"]),
+    st.sampled_from(
+        ["Ticker", " a ", "1", "&amp;", "&nbsp;", "<br>", "<b>x</b>", "<i>", "<!-- <td> -->", "<style>td</style>"]
+    ),
     max_size=3,
 ).map("".join)
 

@@ -26,12 +26,18 @@ def finite_rows(rows, *columns):
 
 
 def least_squares_fit(target, labels, features=()):
-    design = np.array([[value == level for value in column] for column in labels for level in set(column)] + list(features), float).T
+    design = np.array(
+        [[value == level for value in column] for column in labels for level in set(column)] + list(features), float
+    ).T
     return design @ np.linalg.lstsq(design, np.array(target))[0]
 
 
 def test_neutralized_roa(spark, data_dir):
-    rows = [row for row in finite_rows(input_rows(data_dir, "companies"), "roa") if None not in (row["industry"], row["country"])]
+    rows = [
+        row
+        for row in finite_rows(input_rows(data_dir, "companies"), "roa")
+        if None not in (row["industry"], row["country"])
+    ]
     roa, *labels = ([row[column] for row in rows] for column in ("roa", "industry", "country"))
     expected = dict(zip((row["company_id"] for row in rows), roa - least_squares_fit(roa, labels)))
     found = {row.company_id: row.neutral_roa for row in JOBS["neutralized_roa"](spark, data_dir).collect()}
@@ -82,7 +88,9 @@ def clipped_exactly(label, values):
 def test_clipped_multiples(spark, data_dir):
     rows = [row for row in finite_rows(input_rows(data_dir, "companies"), "p_fcf") if row["p_fcf"] > 0]
     industries = grouped(rows, lambda row: row["industry"])
-    expected = [clipped_exactly(name, [r["p_fcf"] for r in group]) for name, group in industries.items() if name is not None]
+    expected = [
+        clipped_exactly(name, [r["p_fcf"] for r in group]) for name, group in industries.items() if name is not None
+    ]
     assert_same_rows(JOBS["clipped_industry_multiples"](spark, data_dir).collect(), expected)
 
 
@@ -151,7 +159,9 @@ def test_sector_predictions_beat_the_commonest_sector(spark, sample_dir):
 
 def test_a_prediction_never_depends_on_its_own_label(spark):
     def predictions(*rows):
-        texts = spark.createDataFrame([(key, *row) for key, row in enumerate(rows)], "key int, text string, label string")
+        texts = spark.createDataFrame(
+            [(key, *row) for key, row in enumerate(rows)], "key int, text string, label string"
+        )
         return [row.guess for row in predict_held_out(texts, "key", "text", "label", "guess").orderBy("key").collect()]
 
     others = [("oil gas", "energy"), ("oil wells", "energy"), ("chips", "tech"), ("…", None)]
@@ -184,7 +194,8 @@ def assert_percentiles(pairs):
     values, percentiles = zip(*sorted(pair for pair in pairs if pair[0] is not None))
     assert list(percentiles) == sorted(percentiles) and len(set(zip(values, percentiles))) == len(set(values))
     for value, percentile in zip(values, percentiles):
-        assert bisect_left(values, value) / len(values) - 0.01 <= percentile <= bisect_right(values, value) / len(values) + 0.01
+        below, at_most = bisect_left(values, value) / len(values), bisect_right(values, value) / len(values)
+        assert below - 0.01 <= percentile <= at_most + 0.01
 
 
 def test_magic_percentiles(spark, data_dir):

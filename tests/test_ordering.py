@@ -17,10 +17,12 @@ from tests.support.by_hand import average_ranks, defined, grouped
 from tests.support.compare import assert_same_rows
 
 
-@pytest.fixture(params=[1, 23])
+@pytest.fixture(params=["plain windows", "many slices"])
 def slices(spark, request):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    if request.param == "many slices":
+        request.getfixturevalue("large_groups")
+        spark.conf.set("spark.sql.shuffle.partitions", 23)
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
 

@@ -39,7 +39,11 @@ def test_summary_documents_keep_kinds_of_value_apart(spark, tmp_path, output):
 
 def test_every_fetch_is_either_quarantined_or_served(spark, awkward_dir, output):
     summaries.blocked_page_quarantine(spark, awkward_dir, output)
-    ids = [row.fetch_id for side in ("blocked", "served") for row in stored(spark, output, f"{side}_summary_pages").collect()]
+    ids = [
+        row.fetch_id
+        for side in ("blocked", "served")
+        for row in stored(spark, output, f"{side}_summary_pages").collect()
+    ]
     assert sorted(ids) == sorted({row["fetch_id"] for row in input_rows(awkward_dir, "summary_pages")})
 
 
@@ -59,7 +63,9 @@ def test_macro_documents_hold_the_answers_by_name(spark, awkward_dir, output):
         for request in input_rows(awkward_dir, "macro_requests")
     ]
     assert sorted(stored_documents(spark, output, "macro_documents"), key=lambda d: d["request_id"]) == expected
-    assert {row.reason for row in stored(spark, output, "skipped_macro_entries").collect()} == {"unreadable", "bad_date"}
+    assert {
+        row.reason for row in stored(spark, output, "skipped_macro_entries").collect()
+    } == {"unreadable", "bad_date"}
 
 
 def test_panels_are_written_under_display_names(spark, awkward_dir, output):
@@ -106,7 +112,9 @@ def test_a_statement_table_has_every_item_or_the_listed_ones(spark, awkward_dir,
 
 def test_payloads_that_are_no_objects_are_set_aside(spark, tmp_path, output):
     bodies = ['{"beta": 1.5, "city": "Exampleton"}', "[]", None, '{"beta": 2']
-    rows = [{"payload_id": n, "ticker": "A", "fetched_at": datetime(2024, 1, 1), "body": b} for n, b in enumerate(bodies)]
+    rows = [
+        {"payload_id": n, "ticker": "A", "fetched_at": datetime(2024, 1, 1), "body": b} for n, b in enumerate(bodies)
+    ]
     folder = write_table(tmp_path, "info_payloads", rows * 2)
     companies.company_profiles(spark, folder, output)
     companies.company_statistics(spark, folder, output)

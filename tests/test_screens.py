@@ -97,7 +97,9 @@ def test_missing_data_improves_a_score_and_factors_are_parameters(spark, tmp_pat
     ]
     folder = write_export(tmp_path, {111: table})
     market_export.ranked_market(spark, folder, folder)
-    written = stored(spark, folder, "ranked_market").select("row_position", "ticker", "score", "industry_score", "score_")
+    written = stored(spark, folder, "ranked_market").select(
+        "row_position", "ticker", "score", "industry_score", "score_"
+    )
     expected = [(1, "eee", 6, 0, 1), (2, "ccc", 3, 1, 2), (3, "aaa", 2.5, 2.5, 4), (4, "bbb", 4.5, 3.5, 3)]
     assert sorted(written.collect()) == expected
 
@@ -145,7 +147,9 @@ def test_pages_to_fetch_again_are_listed(spark, stored_screen):
 
 def test_scored_screens_are_written_with_all_fields(spark, stored_screen):
     screens.ranked_screen(spark, stored_screen, stored_screen)
-    written = {row.ticker: (row.rank_roa, row.cells) for row in stored(spark, stored_screen, "ranked_screens").collect()}
+    written = {
+        row.ticker: (row.rank_roa, row.cells) for row in stored(spark, stored_screen, "ranked_screens").collect()
+    }
     assert written["aaa"] == (2.0, {"roa": "1%", "note": "x"}) and len(written) == 3
 
 
@@ -177,7 +181,9 @@ def test_the_whole_menu_of_filter_codes(spark, small_market):
     write_requests(small_market, *({"filters": filters} for filters in expected))
     found = sorted(typed_screens.screen_any_filter(spark, small_market).collect())
     for screen_id, (status, tickers) in enumerate(expected.values(), 1):
-        assert [(row.status, row.ticker) for row in found if row.screen_id == screen_id] == [(status, t) for t in tickers]
+        assert [
+            (row.status, row.ticker) for row in found if row.screen_id == screen_id
+        ] == [(status, t) for t in tickers]
     assert {row.unknown_codes for row in found} == {None, "fa_moon_high"}
 
     assert typed_screens.saved_screens_top(spark, small_market, small_market).collect() == [(6, 1, 1, "a", 1)]
@@ -192,7 +198,9 @@ def test_the_whole_menu_agrees_with_the_core_codes(spark, awkward_dir):
 
 def test_one_screen_takes_codes_order_and_limit(spark, small_market):
     def tickers(**parameters):
-        return [row.ticker for row in sorted(typed_screens.mega_cap_screen(spark, small_market, **parameters).collect())]
+        return [
+            row.ticker for row in sorted(typed_screens.mega_cap_screen(spark, small_market, **parameters).collect())
+        ]
 
     assert tickers(filters="sh_price_pos", order="-market_cap", limit=2) == ["b", "a"]
     assert tickers(filters=["sh_price_pos"], order="roa", limit=0) == ["c", "a", "b"]
@@ -207,5 +215,13 @@ def test_each_view_is_written_as_a_table(spark, small_market, tmp_path):
     assert not (tmp_path / "view_131").exists()
     typed_screens.view_projection(spark, small_market, small_market, [161])
     assert rows_of(stored(spark, small_market, "view_161").where("company_id = 2")) == [
-        {"company_id": 2, "ticker": "b", "roa": None, "roe": None, "debt_eq": None, "market_cap": 10e9, "current_price": 10.0}
+        {
+            "company_id": 2,
+            "ticker": "b",
+            "roa": None,
+            "roe": None,
+            "debt_eq": None,
+            "market_cap": 10e9,
+            "current_price": 10.0,
+        }
     ]

@@ -30,7 +30,11 @@ def test_lynch_values(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "column"),
-    [(valuations.magic_formula, "ebit"), (valuations.graham_number, "book_value"), (valuations.lynch_value, "earnings_growth")],
+    [
+        (valuations.magic_formula, "ebit"),
+        (valuations.graham_number, "book_value"),
+        (valuations.lynch_value, "earnings_growth"),
+    ],
 )
 def test_a_missing_input_column_is_named(spark, awkward_dir, tmp_path, job, column):
     read_table(spark, awkward_dir, "companies").drop(column).write.parquet(str(tmp_path / "companies.parquet"))
@@ -60,17 +64,29 @@ def test_quality_scores_of_a_blocked_company(spark, tmp_path):
     }
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     lines = [
-        {"ticker": ticker, "statement_kind": kind, "period_end": date(year, 12, 31), "line_item": item, "amount": amount}
+        {
+            "ticker": ticker,
+            "statement_kind": kind,
+            "period_end": date(year, 12, 31),
+            "line_item": item,
+            "amount": amount,
+        }
         for ticker, years in {"a": (2022, 2023), "GAP": (2020, 2023), "SERVED": (2022, 2023)}.items()
         for kind, items in two_years.items()
         for item, amounts in items.items()
         for year, amount in zip(years, amounts)
     ]
-    write_table(tmp_path, "statement_lines", [line | {"line_id": n, "fetched_at": early} for n, line in enumerate(lines)])
-    write_table(tmp_path, "info_payloads", [{"payload_id": 1, "ticker": "A", "fetched_at": early, "body": '{"marketCap": 800}'}])
+    write_table(
+        tmp_path, "statement_lines", [line | {"line_id": n, "fetched_at": early} for n, line in enumerate(lines)]
+    )
+    write_table(
+        tmp_path, "info_payloads", [{"payload_id": 1, "ticker": "A", "fetched_at": early, "body": '{"marketCap": 800}'}]
+    )
     fetches = [("A", early, 200), ("A", late, 403), ("GAP", late, 403), ("SERVED", early, 403), ("SERVED", late, 200)]
     columns = ("ticker", "fetched_at", "http_status")
-    folder = write_table(tmp_path, "summary_pages", [dict(zip(columns, row), fetch_id=n) for n, row in enumerate(fetches)])
+    folder = write_table(
+        tmp_path, "summary_pages", [dict(zip(columns, row), fetch_id=n) for n, row in enumerate(fetches)]
+    )
 
     scores = {row.pop("ticker"): row for row in rows_of(valuations.quality_scores_from_statements(spark, folder))}
     indexes = 0.92 + 0.528 * 0.4 / 0.35 + 0.404 * 1.5 + 0.892 * 1.2 + 0.115 - 0.172 - 0.327 * 0.8
