@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import constant_array, count_at_most
 from marketloom.functions.dates import period_start
 from marketloom.functions.numbers import correlation, nan_to_null, positive
+from marketloom.runtime import broadcast_if_small
 
 TRADING_DAYS_PER_YEAR = 252
 
 # Fewer weekly returns than half a year's say too little about how a ticker moves.
 MIN_WEEKS = 26
 
-_MAX_BROADCAST_INSTRUMENTS = 1_000
-
 
 def ohlc4() -> Column:
     """The mean of a bar's four prices; null if one is missing."""
@@ -125,11 +124,8 @@ def sensitivities(growth: DataFrame, instruments: DataFrame) -> DataFrame:
     returns = growth.select("ticker", "week_start", (F.col("growth") - 1).alias("own"))
     named = instruments.select("display_name", F.upper("source_code").alias("ticker"))
     market = returns.join(named, "ticker").select("display_name", "week_start", F.col("own").alias("market"))
-    # Each instrument has one row per week, so their number bounds the size of this side.
-    if instruments.count() <= _MAX_BROADCAST_INSTRUMENTS:
-        market = F.broadcast(market)
     return (
-        returns.join(market, "week_start")
+        returns.join(broadcast_if_small(market), "week_start")
         .groupBy("ticker", "display_name")
         .agg(
             F.count("*").alias("week_count"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.arrays import bind
 from marketloom.functions.text import WHITE_SPACE
 from marketloom.operators.records import newest
 from marketloom.operators.timelines import validity_periods
@@ -19,30 +20,40 @@ _AMOUNT = r"\A(?:-\$?|\$?\p{IsWhite_Space}*+)(?=[,.]*+[0-9])[0-9,]++(?:\.[0-9]++
 _SKETCH_BITS = 14
 
 
-def value_kind(raw: Column) -> Column:
+def _kind(raw: Column) -> Column:
     """What a raw value is: ``missing``, an ``int`` or ``float`` amount, or ``text`` such as ``8/10`` and ``1.2B``."""
     amount = F.when(raw.contains("."), "float").otherwise("int")
     return F.when(raw.isin("", "-"), "missing").when(raw.rlike(_AMOUNT), amount).when(raw.isNotNull(), "text")
 
 
-def value_number(raw: Column, kind: Column) -> Column:
+def _number(raw: Column, kind: Column) -> Column:
     """An amount's number, unscaled; null for other kinds."""
     return F.when(kind.isin("int", "float"), F.translate(raw, "$,%" + WHITE_SPACE, "").try_cast("double"))
 
 
+def _values(raw: Column, kind: Column) -> list[Column]:
+    return [_number(raw, kind).alias("num_value"), F.when(kind == "text", raw).alias("text_value")]
+
+
+def typed_metrics() -> Column:
+    """A page's ``metrics`` with a struct of the ``VALUE_COLUMNS`` for each raw value."""
+    return F.transform_values(
+        "metrics", lambda _, raw: bind(_kind(raw), lambda kind: F.struct(kind.alias("kind"), *_values(raw, kind)))
+    )
+
+
 def metric_numbers(names: Sequence[str]) -> list[Column]:
     """A column for each named metric's number; null where it is absent, missing or text."""
     values = {name: F.col("metrics")[name] for name in names}
-    return [value_number(raw, value_kind(raw)).alias(name) for name, raw in values.items()]
+    return [_number(raw, _kind(raw)).alias(name) for name, raw in values.items()]
 
 
 def _typed_entries(pages: DataFrame) -> DataFrame:
     """One row per page and metric, and one with a null ``metric`` for a page that has none."""
-    raw, kind = F.col("raw"), F.col("kind")
     return (
         pages.select("*", F.posexplode_outer("metrics").alias("metric_no", "metric", "raw"))
-        .withColumn("kind", value_kind(raw))
-        .withColumns({"num_value": value_number(raw, kind), "text_value": F.when(kind == "text", raw)})
+        .withColumn("kind", _kind(F.col("raw")))
+        .select("*", *_values(F.col("raw"), F.col("kind")))
         .drop("metrics", "raw")
     )
 

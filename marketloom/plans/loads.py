@@ -9,32 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators.bars import ohlc4
 from marketloom.operators.metrics import metric_periods
 from marketloom.runtime import cached, working_folder
-from marketloom.sinks.tables import GroupedTable, KeyedTable
-from marketloom.sources import macro_payloads
-from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION, PRICES, dated_bars, rejected_bars
-from marketloom.sources.statement_lines import ITEM_KEY, LINE_VERSION, keyed_lines, rejected_lines
+from marketloom.sinks.stores import open_table
+from marketloom.sources.macro_payloads import OBSERVATION_KEY, parse_payloads, readings, rejected_entries
+from marketloom.sources.price_bars import BAR_KEY, PRICES, dated_bars, rejected_bars
+from marketloom.sources.statement_lines import keyed_lines, rejected_lines
 from marketloom.sources.summary_pages import usable_pages, with_metrics
 from marketloom.sources.tables import read_bodies, read_whole_table
 
 
-def quarantine(spark: SparkSession, folder: str, source: str, *record_key: str) -> KeyedTable:
-    """The table ``<source>_quarantine``, which holds each rejected record once however often it is delivered."""
-    return KeyedTable(spark, folder, f"{source}_quarantine", record_key, ["fetched_at"])
-
-
-def observation_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table ``macro_observations``, which holds the newest reading of each series and date."""
-    key, version = macro_payloads.OBSERVATION_KEY, macro_payloads.OBSERVATION_VERSION
-    return KeyedTable(spark, folder, "macro_observations", key, version)
-
-
 def merge_observations(parsed: DataFrame, folder: str) -> DataFrame:
     """Merge parsed payloads into the observations and their quarantine, and return the batch's own observations."""
-    spark = parsed.sparkSession
     with cached(parsed):
-        rejected = macro_payloads.rejected_entries(parsed)
-        quarantine(spark, folder, "macro_payloads", "response_id", "entry_no").merge(rejected)
-        return observation_table(spark, folder).merge(macro_payloads.readings(parsed))
+        open_table(parsed.sparkSession, folder, "macro_payloads_quarantine").merge(rejected_entries(parsed))
+        return open_table(parsed.sparkSession, folder, "macro_observations").merge(readings(parsed))
 
 
 def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,8 +30,8 @@ def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     Bars without a date go to ``price_bars_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_whole_table(spark, data_dir, "price_bars")
-    quarantine(spark, folder, "price_bars", "bar_id").merge(rejected_bars(batch))
-    table = KeyedTable(spark, folder, "daily_bars", BAR_KEY, BAR_VERSION)
+    open_table(spark, folder, "price_bars_quarantine").merge(rejected_bars(batch))
+    table = open_table(spark, folder, "daily_bars")
     table.merge(dated_bars(batch).withColumn("ohlc4", ohlc4()))
     return table.read().select(*BAR_KEY, *PRICES, "volume", "ohlc4", "fetched_at")
 
@@ -55,8 +42,8 @@ def statement_items_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     Lines without a period or a label go to ``statement_lines_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_whole_table(spark, data_dir, "statement_lines")
-    quarantine(spark, folder, "statement_lines", "line_id").merge(rejected_lines(batch))
-    table = KeyedTable(spark, folder, "statement_items", ITEM_KEY, LINE_VERSION)
+    open_table(spark, folder, "statement_lines_quarantine").merge(rejected_lines(batch))
+    table = open_table(spark, folder, "statement_items")
     table.merge(keyed_lines(batch))
     return table.read().drop("line_id")
 
@@ -67,8 +54,8 @@ def macro_observations_upsert(spark: SparkSession, data_dir: str, output_dir: st
     Unreadable payloads and entries without a real date go to ``macro_payloads_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_bodies(spark, data_dir, "macro_payloads")
-    merge_observations(macro_payloads.parse_payloads(batch), folder)
-    return observation_table(spark, folder).read().select(*macro_payloads.OBSERVATION_KEY, "obs_value", "fetched_at")
+    merge_observations(parse_payloads(batch), folder)
+    return open_table(spark, folder, "macro_observations").read().select(*OBSERVATION_KEY, "obs_value", "fetched_at")
 
 
 def summary_metric_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,8 +65,8 @@ def summary_metric_history(spark: SparkSession, data_dir: str, output_dir: str |
     late page takes its place in time and can split a period, and no page is parsed twice.
     """
     folder, batch = working_folder(spark, output_dir), read_bodies(spark, data_dir, "summary_pages")
-    pages = KeyedTable(spark, folder, "summary_readings", ["ticker", "fetch_id"], ["fetched_at"])
-    history = GroupedTable(spark, folder, "summary_metric_history", ["ticker"])
+    pages = open_table(spark, folder, "summary_readings")
+    history = open_table(spark, folder, "summary_metric_history")
     touched = pages.merge(with_metrics(usable_pages(batch))).select("ticker")
     history.refresh(metric_periods(pages.read(touched)))
     return history.read()

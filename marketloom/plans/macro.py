@@ -59,22 +59,26 @@ def macro_panel(
     series: Mapping[str, str] | None = None,
     look_back_years: int = LOOK_BACK_YEARS,
     as_of: date = AS_OF,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Align economic series on the union of their dates in a look-back window, leaving gaps unfilled.
 
-    ``series`` maps column names to series ids; without any, the standard three are returned. Writes ``macro_panel``
-    with display names as its columns: those of ``series``, or else of the catalog's defaults.
+    ``series`` maps display names to series ids, and an empty map means the catalog's defaults. Left out, the three
+    standard columns are returned. Writes ``macro_panel``, whose columns have the display names.
     """
     catalog = read_whole_table(spark, data_dir, "series_catalog")
 
     def panel(series_ids: Mapping[str, str | None]) -> DataFrame:
         payloads = _payloads(spark, data_dir).where(F.col("series_id").isin(list(series_ids.values())))
         recent = current_observations(payloads).where(in_look_back(F.col("obs_date"), as_of, look_back_years))
-        return widen(recent, ["obs_date"], "series_id", "obs_value", series_ids)
+        aligned = widen(recent, ["obs_date"], "series_id", "obs_value", series_ids)
+        return aligned.orderBy(F.desc("obs_date")).limit(1) if latest_only else aligned
 
+    if series is not None:
+        return publish(panel(series or default_codes(catalog, "macro")), output_dir, "macro_panel")
     if output_dir:
-        publish(panel(series or default_codes(catalog, "macro")), output_dir, "macro_panel")
-    return panel(series or source_codes(catalog, "macro", PANEL_COLUMNS))
+        publish(panel(default_codes(catalog, "macro")), output_dir, "macro_panel")
+    return panel(source_codes(catalog, "macro", PANEL_COLUMNS))
 
 
 def macro_latest_per_series(

@@ -67,8 +67,8 @@ def market_panel(
 ) -> DataFrame:
     """Align the weekly four-price averages of market instruments on one date axis, leaving gaps unfilled.
 
-    ``instruments`` maps column names to symbols; without any, the standard six are returned. Writes ``market_panel``
-    with display names as its columns: those of ``instruments``, or else of the catalog's defaults.
+    ``instruments`` maps display names to symbols, and an empty map means the catalog's defaults. Left out, the six
+    standard columns are returned. Writes ``market_panel``, whose columns have the display names.
     """
     catalog = read_whole_table(spark, data_dir, "series_catalog")
 
@@ -78,9 +78,11 @@ def market_panel(
         weekly = price_history_weekly(spark, data_dir, symbols=known, period=period, as_of=as_of)
         return widen(weekly, ["week_start"], "ticker", "ohlc4", tickers)
 
+    if instruments is not None:
+        return publish(panel(instruments or default_codes(catalog, "market")), output_dir, "market_panel")
     if output_dir:
-        publish(panel(instruments or default_codes(catalog, "market")), output_dir, "market_panel")
-    return panel(instruments or source_codes(catalog, "market", PANEL_COLUMNS))
+        publish(panel(default_codes(catalog, "market")), output_dir, "market_panel")
+    return panel(source_codes(catalog, "market", PANEL_COLUMNS))
 
 
 def price_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:

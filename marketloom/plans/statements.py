@@ -34,33 +34,48 @@ MAIN_ITEMS = {
 
 
 def balance_sheet_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, items: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    items: Sequence[str] | None = None,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Build the balance sheets: a row per company and period, and a column for each of ``items`` or the main ones.
 
     Writes ``balance_sheet_table``, with ``items`` or else every item found.
+    With ``latest_only``, each company has just its most recent period.
     """
-    return _statement(spark, data_dir, "balance_sheet", output_dir, items)
+    return _statement(_lines(spark, data_dir), "balance_sheet", output_dir, items, latest_only)
 
 
 def income_statement_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, items: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    items: Sequence[str] | None = None,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Build the income statements: a row per company and period, and a column for each of ``items`` or the main ones.
 
     Writes ``income_table``, with ``items`` or else every item found.
+    With ``latest_only``, each company has just its most recent period.
     """
-    return _statement(spark, data_dir, "income", output_dir, items)
+    return _statement(_lines(spark, data_dir), "income", output_dir, items, latest_only)
 
 
 def cash_flow_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, items: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    items: Sequence[str] | None = None,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Build the cash-flow statements: a row per company and period, a column for each of ``items`` or the main ones.
 
     Writes ``cash_flow_table``, with ``items`` or else every item found.
+    With ``latest_only``, each company has just its most recent period.
     """
-    return _statement(spark, data_dir, "cash_flow", output_dir, items)
+    return _statement(_lines(spark, data_dir), "cash_flow", output_dir, items, latest_only)
 
 
 def latest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +98,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statement(
-    spark: SparkSession, data_dir: str, kind: str, output_dir: str | None, items: Sequence[str] | None
+    lines: DataFrame, kind: str, output_dir: str | None, items: Sequence[str] | None, latest_only: bool
 ) -> DataFrame:
-    current = current_items(_lines(spark, data_dir))
+    current = latest_items(keyed_lines(lines)) if latest_only else current_items(lines)
     if output_dir:
         publish(statement_table(current, kind, items), output_dir, f"{kind}_table")
     return statement_table(current, kind, MAIN_ITEMS[kind] if items is None else items)

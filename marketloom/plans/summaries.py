@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.metrics import metric_numbers, monthly_presence, sketch_metrics, summary_rows
-from marketloom.operators.records import newest
 from marketloom.runtime import materialize
 from marketloom.settings import SUMMARY_URL
 from marketloom.sinks.documents import summary_documents
 from marketloom.sinks.tables import publish, publish_documents
 from marketloom.sources.summary_pages import (
-    FETCH_VERSION,
     blocked_pages,
+    newest_usable_pages,
     once_per_fetch,
     parse_pages,
     served_pages,
@@ -74,8 +73,7 @@ def company_summary(
 
 def summary_metrics_wide(spark: SparkSession, data_dir: str, metrics: Sequence[str] = KEY_METRICS) -> DataFrame:
     """Build one comparable row of ``metrics`` per company, all from its newest page that has any metric."""
-    usable = usable_pages(read_bodies(spark, data_dir, "summary_pages"))
-    return with_metrics(newest(usable, ["ticker"], FETCH_VERSION)).select(
+    return with_metrics(newest_usable_pages(read_whole_table(spark, data_dir, "summary_pages"))).select(
         "ticker",
         "fetch_id",
         "fetched_at",

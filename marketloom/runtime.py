@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression takes several extra calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep their state for good, so it must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -54,6 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Store the narrow side of a join, and have it broadcast if a count shows it small. Otherwise the join shuffles."""
+    stored = materialize(rows)
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` while several writes read them. Their lineage stays, so a lost block is computed again."""

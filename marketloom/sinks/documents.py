@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import bind
 from marketloom.functions.json_text import document
 from marketloom.functions.text import fill_template
 from marketloom.operators.field_types import number_value
-from marketloom.operators.metrics import value_kind, value_number
+from marketloom.operators.metrics import typed_metrics
 
 # A screen without a limit can be as large as the market. Beyond this many rows its answer goes on in further parts.
 ROWS_PER_PART = 100_000
@@ -50,16 +49,15 @@ def invalid_screen_documents(requests: DataFrame) -> DataFrame:
 def summary_documents(pages: DataFrame, url_template: str) -> DataFrame:
     """A document for each page: its metrics, with integers, floats, text and nulls kept apart, or why it is blocked."""
 
-    def value(raw: Column, kind: Column) -> Column:
-        number = value_number(raw, kind)
-        forms = F.when(kind == "int", number.try_cast("decimal(38,0)")), number, F.when(kind == "text", raw)
-        return F.coalesce(*(form.cast("variant") for form in forms))
+    def plain(_: Column, value: Column) -> Column:
+        whole = F.when(value["kind"] == "int", value["num_value"].try_cast("decimal(38,0)"))
+        return F.coalesce(*(form.cast("variant") for form in (whole, value["num_value"], value["text_value"])))
 
     subject = {"request_id": F.col("fetch_id"), "ticker": F.col("ticker")}
     served = document(
         **subject,
         source_url=fill_template(url_template, ticker=F.col("ticker")),
-        metrics=F.transform_values("metrics", lambda _, raw: bind(value_kind(raw), lambda kind: value(raw, kind))),
+        metrics=F.transform_values(typed_metrics(), plain),
         premium_only_sections=F.lit(list(PREMIUM_ONLY_SECTIONS)),
     )
     blocked = document(**subject, error=F.lit("blocked"), detail=F.col("detail"))

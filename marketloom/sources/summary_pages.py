@@ -7,7 +7,9 @@ from marketloom.functions.arrays import last_per_key
 from marketloom.functions.markup import labelled_cells
 from marketloom.functions.text import fill_template, slug
 from marketloom.operators.records import newest, upper_tickers
+from marketloom.runtime import broadcast_if_small, materialize
 from marketloom.settings import SUMMARY_URL
+from marketloom.sources.tables import spread
 
 FETCH_VERSION = ("fetched_at", "fetch_id")
 _FETCH_COLUMNS = ("fetch_id", "ticker", "fetched_at", "reason", "detail")
@@ -56,8 +58,31 @@ def once_per_fetch(pages: DataFrame) -> DataFrame:
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """The parsed pages that have at least one metric, repeated deliveries included."""
-    parsed = parse_pages(pages.where(block_reason().isNull())).drop("reason", "detail")
-    return parsed.where(F.exists("pairs", lambda pair: slug(pair["label"]) != ""))
+    return parse_pages(pages.where(block_reason().isNull())).where(_has_metric()).drop("reason", "detail")
+
+
+def newest_usable_pages(pages: DataFrame) -> DataFrame:
+    """Each ticker's newest page that has at least one metric, parsed.
+
+    That is nearly always its newest served page, so only those are parsed at first. A ticker's history is read just
+    where that page turns out to be empty.
+    """
+    served = upper_tickers(pages).where(block_reason().isNull())
+    last_served = newest(served, ["ticker"], FETCH_VERSION).select("fetch_id")
+
+    def pages_of(wanted: DataFrame) -> DataFrame:
+        return spread(served.join(broadcast_if_small(wanted), wanted.columns, "left_semi"))
+
+    tried = materialize(once_per_fetch(parse_pages(pages_of(last_served))).drop("reason", "detail"))
+    unanswered = tried.where(~_has_metric()).select("ticker")
+    if unanswered.isEmpty():
+        return tried
+    older = newest(usable_pages(pages_of(unanswered)), ["ticker"], FETCH_VERSION)
+    return tried.where(_has_metric()).unionByName(older)
+
+
+def _has_metric() -> Column:
+    return F.exists("pairs", lambda pair: slug(pair["label"]) != "")
 
 
 def with_metrics(parsed: DataFrame) -> DataFrame:

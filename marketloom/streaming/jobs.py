@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import hour_start
 from marketloom.operators.bars import bars_at
-from marketloom.operators.metrics import VALUE_COLUMNS, metric_rows
+from marketloom.operators.metrics import typed_metrics
 from marketloom.operators.records import upper_tickers
 from marketloom.operators.series import last_two_values
 from marketloom.operators.snapshots import SNAPSHOT_VERSION
 from marketloom.operators.valuation import MAGIC_INPUTS, magic_ratios, rank_by_magic_formula
-from marketloom.plans.loads import merge_observations, observation_table, quarantine
+from marketloom.plans.loads import merge_observations
 from marketloom.runtime import cached, working_folder
-from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
+from marketloom.sinks.stores import open_table
 from marketloom.sources import macro_payloads, price_bars, screener_pages, summary_pages
 from marketloom.streaming.arrivals import follow, landed_stream
 
@@ -31,7 +31,7 @@ def stream_weekly_bars(
     lower a high or a volume. A batch costs only the weeks that it touches.
     """
     folder = f"{working_folder(spark, output_dir)}/stream_weekly_bars"
-    weekly = GroupedTable(spark, folder, "weekly_bars", ["ticker", "week_start"])
+    weekly = open_table(spark, folder, "weekly_bars")
     weeks = price_bars.current_weeks(landed_stream(spark, data_dir, "price_bars", folder))
     follow(weeks, folder, lambda changed: weekly.refresh(bars_at(changed)), every)
     return weekly.read()
@@ -45,17 +45,19 @@ def stream_summary_metrics(
     Blocked pages go to ``summary_pages_quarantine``.
     """
     folder = f"{working_folder(spark, output_dir)}/stream_summary_metrics"
-    blocked = quarantine(spark, folder, "summary_pages", "fetch_id")
-    current = KeyedTable(spark, folder, "current_metrics", ["ticker"], summary_pages.FETCH_VERSION)
+    blocked = open_table(spark, folder, "summary_pages_quarantine")
+    current = open_table(spark, folder, "current_metrics")
 
     def apply(pages: DataFrame) -> None:
         with cached(pages):
             blocked.merge(pages.where(F.col("reason").isNotNull()).drop("metrics"))
-            current.merge(pages.where(F.size("metrics") > 0).drop("reason", "detail"))
+            usable = pages.where(F.size("metrics") > 0).drop("reason", "detail")
+            current.merge(usable.withColumn("metrics", typed_metrics()))
 
     parsed = summary_pages.parse_pages(landed_stream(spark, data_dir, "summary_pages", folder))
     follow(summary_pages.with_metrics(parsed), folder, apply, every)
-    return metric_rows(current.read()).select("ticker", "metric", "fetch_id", *VALUE_COLUMNS)
+    entries = current.read().select("ticker", "fetch_id", F.explode("metrics").alias("metric", "value"))
+    return entries.select("ticker", "metric", "fetch_id", "value.*")
 
 
 def stream_block_rate(
@@ -63,15 +65,18 @@ def stream_block_rate(
 ) -> DataFrame:
     """Keep ``block_rate`` current: the share of summary fetches that were blocked, hour by hour."""
     folder = f"{working_folder(spark, output_dir)}/stream_block_rate"
-    fetches = KeyedTable(spark, folder, "fetches", ["hour_start", "fetch_id"], ["reason"])
-    rates = GroupedTable(spark, folder, "block_rate", ["hour_start"])
+    fetches = open_table(spark, folder, "summary_fetches")
+    rates = open_table(spark, folder, "block_rate")
 
     def apply(batch: DataFrame) -> None:
         touched = fetches.merge(batch).select("hour_start")
         rates.refresh(_block_rates(fetches.read(touched)))
 
     outcomes = landed_stream(spark, data_dir, "summary_pages", folder).select(
-        hour_start(F.col("fetched_at")).alias("hour_start"), "fetch_id", summary_pages.block_reason().alias("reason")
+        "fetch_id",
+        "fetched_at",
+        hour_start(F.col("fetched_at")).alias("hour_start"),
+        summary_pages.block_reason().alias("reason"),
     )
     follow(outcomes, folder, apply, every)
     return rates.read()
@@ -95,8 +100,8 @@ def stream_macro_latest(
     ``macro_payloads_quarantine``.
     """
     folder = f"{working_folder(spark, output_dir)}/stream_macro_latest"
-    observations = observation_table(spark, folder)
-    latest = GroupedTable(spark, folder, "latest_values", ["series_id"])
+    observations = open_table(spark, folder, "macro_observations")
+    latest = open_table(spark, folder, "latest_values")
 
     def apply(parsed: DataFrame) -> None:
         touched = merge_observations(parsed, folder).select("series_id")
@@ -112,8 +117,8 @@ def stream_screen_completion(
 ) -> DataFrame:
     """Keep ``screen_completion`` current as pages arrive: which screens have all their pages and can be answered."""
     folder = f"{working_folder(spark, output_dir)}/stream_screen_completion"
-    records = KeyedTable(spark, folder, "pages", screener_pages.PAGE_KEY, screener_pages.PAGE_VERSION)
-    completion = GroupedTable(spark, folder, "screen_completion", ["screen_id"])
+    records = open_table(spark, folder, "screener_page_records")
+    completion = open_table(spark, folder, "screen_completion")
 
     def apply(batch: DataFrame) -> None:
         touched = records.merge(batch).select("screen_id")
@@ -131,9 +136,8 @@ def stream_magic_formula(
     One new row can move every rank, so each batch publishes the whole ranking anew, in a single commit.
     """
     folder = f"{working_folder(spark, output_dir)}/stream_magic_formula"
-    version = ("snapshot_date", *SNAPSHOT_VERSION)
-    fundamentals = KeyedTable(spark, folder, "fundamentals", ["ticker"], version)
-    ranking = StoredTable(spark, folder, "ranking")
+    fundamentals = open_table(spark, folder, "current_fundamentals")
+    ranking = open_table(spark, folder, "ranking")
     columns = ("ticker", "snapshot_date", "sector_key", *magic_ratios(), "total_rank", "total_sector_rank")
 
     def apply(batch: DataFrame) -> None:
@@ -141,5 +145,5 @@ def stream_magic_formula(
         ranking.replace(rank_by_magic_formula(fundamentals.read(), ["ticker"], keep=["snapshot_date"]).select(*columns))
 
     history = upper_tickers(landed_stream(spark, data_dir, "company_history", folder))
-    follow(history.select(*MAGIC_INPUTS, *version), folder, apply, every)
+    follow(history.select(*MAGIC_INPUTS, "snapshot_date", *SNAPSHOT_VERSION), folder, apply, every)
     return ranking.read()

@@ -110,6 +110,24 @@ def test_a_statement_table_has_every_item_or_the_listed_ones(spark, awkward_dir,
     assert_same_rows(replaced.collect(), returned.collect())
 
 
+def test_latest_only_keeps_the_last_period_or_date(spark, awkward_dir):
+    periods = sorted(statements.income_statement_table(spark, awkward_dir).collect())
+    latest = statements.income_statement_table(spark, awkward_dir, latest_only=True)
+    assert_same_rows(latest.collect(), {row.ticker: row for row in periods}.values())
+    panel = macro.macro_panel(spark, awkward_dir).collect()
+    assert macro.macro_panel(spark, awkward_dir, latest_only=True).collect() == [max(panel)]
+
+
+def test_an_empty_page_does_not_hide_an_older_one(spark, tmp_path):
+    bodies = ["<td class=semi-bold>Beta<td>1", "<td class=semi-bold>Beta<td>2", "<td class=semi-bold>%<td>3", None]
+    rows = [
+        {"fetch_id": number, "ticker": "a", "fetched_at": datetime(2024, 1, 1), "http_status": 200, "body": body}
+        for number, body in enumerate(bodies)
+    ]
+    wide = summaries.summary_metrics_wide(spark, write_table(tmp_path, "summary_pages", rows), ["beta"])
+    assert wide.drop("fetched_at").collect() == [("A", 1, 1, 2.0)]
+
+
 def test_payloads_that_are_no_objects_are_set_aside(spark, tmp_path, output):
     bodies = ['{"beta": 1.5, "city": "Exampleton"}', "[]", None, '{"beta": 2']
     rows = [

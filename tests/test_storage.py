@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.runtime import shared_folder
+from marketloom.runtime import broadcast_if_small, shared_folder
 from marketloom.sinks import tables
 from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
 
@@ -47,6 +47,12 @@ def test_merges_and_refreshes_survive_compaction(spark, tmp_path, monkeypatch):
     assert len(keyed.current_folders()) == len(by_group.current_folders()) == 2
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_up_to_its_limit(spark, capsys, max_rows, join):
+    spark.range(9).join(broadcast_if_small(spark.range(5), max_rows), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
