@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import finite
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize, shipped
 
 # A group of up to this many values, two megabytes, makes all its passes in one task.
@@ -32,9 +33,13 @@ def clip_outliers(
     large = materialize(sizes.where(F.col("start_count") > max_local_values))
     limit = deviations * _SLACK
 
-    small = values.join(large, "label", "left_anti").groupBy("label")
-    clipped = small.applyInArrow(lambda table: _clip_locally(table, limit), _SCHEMA)
-    return clipped if large.isEmpty() else clipped.unionByName(_clip_across_tasks(values, large, limit))
+    def clip_each(small: DataFrame) -> DataFrame:
+        return small.groupBy("label").applyInArrow(lambda table: _clip_locally(table, limit), _SCHEMA)
+
+    if large.isEmpty():
+        return clip_each(values)
+    others = join_facts(values, large, ["label"], "left_anti")
+    return clip_each(others).unionByName(_clip_across_tasks(values, large, limit))
 
 
 @shipped
@@ -61,7 +66,7 @@ def _clip_across_tasks(values: DataFrame, groups: DataFrame, limit: float) -> Da
     settled, passes = None, 0
     while True:
         summary = materialize(
-            values.join(active, "label")
+            join_facts(values, active, ["label"])
             .where(F.col("value").between(F.col("floor"), F.col("ceiling")))
             .groupBy("label", "start_count")
             .agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.graph import both_ways
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
 MAX_DIRECT_LABELS = 1_000
@@ -31,7 +32,7 @@ def with_residuals(
     effects = _solve_directly(links) if is_small else _solve_iteratively(links)
     residuals = labelled.withColumn(name, F.col(value))
     for side in ("_first", "_second"):
-        residuals = residuals.join(effects.toDF(side, "_effect"), side)
+        residuals = join_facts(residuals, effects.toDF(side, "_effect"), [side])
         residuals = residuals.withColumn(name, F.col(name) - F.col("_effect")).drop(side, "_effect")
     return residuals
 

@@ -7,6 +7,7 @@ trained without it, so one pass yields honest predictions for all labelled texts
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
 _WORD = r"[\p{L}\p{N}]+"
@@ -19,7 +20,9 @@ def predict_held_out(texts: DataFrame, key: str, text: str, label: str, name: st
     """Return ``key``, ``label`` and, as ``name``, the label that the *other* labelled texts suggest for this text."""
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
     terms = materialize(
-        texts.select(key, label, words.alias("words"))
+        # A text's terms stay in one task, so that its evidence adds up before it is shuffled.
+        texts.repartition(key)
+        .select(key, label, words.alias("words"))
         .withColumn("length", F.size("words"))
         .withColumn("word", F.explode(F.array_append("words", _ANY_TEXT)))
         .groupBy(key, label, "length", "word")
@@ -37,14 +40,14 @@ def predict_held_out(texts: DataFrame, key: str, text: str, label: str, name: st
     # With add-one smoothing a word that a label never used adds no evidence, so only shared words are joined.
     own = F.col(label).eqNullSafe(F.col("candidate")).cast("int")
     evidence = F.when(is_word, F.col("uses") * F.log1p(F.col("label_uses") - own * F.col("uses"))).otherwise(0.0)
-    shared = terms.join(word_counts, "word")
+    shared = join_facts(terms, word_counts, ["word"])
     weighed = shared.groupBy(key, label, "length", "candidate").agg(F.sum(evidence).alias("evidence"))
 
     other_texts = F.col("label_texts") - own
     other_words = F.col("label_words") - own * F.col("length")
     score = F.log(other_texts) + F.col("evidence") - F.col("length") * F.log(other_words + vocabulary)
     best = (
-        weighed.join(label_counts, "candidate")
+        join_facts(weighed, label_counts, ["candidate"])
         .where(other_texts > 0)
         .groupBy(key)
         .agg(F.min_by("candidate", F.struct(-score, "candidate")).alias(name))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
 # Directions in which the scaled features vary less than this count as exact dependencies among them.
@@ -31,7 +32,7 @@ def with_fitted_values(rows: DataFrame, target: str, features: Sequence[str], gr
     means = F.col("_means")
     deviations = (float(slope) * (F.col(features[index]) - means[index]) for index, slope in enumerate(slopes))
     fitted = sum(deviations, means[len(features)])
-    return rows.join(moments.drop("_products"), group).withColumn(name, fitted).drop("_means")
+    return join_facts(rows, moments.drop("_products"), [group]).withColumn(name, fitted).drop("_means")
 
 
 def _solve(products: np.ndarray) -> np.ndarray:

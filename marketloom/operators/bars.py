@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import constant_array, count_at_most
 from marketloom.functions.dates import period_start
 from marketloom.functions.numbers import correlation, nan_to_null, positive
-from marketloom.runtime import broadcast_if_small
+from marketloom.operators.joins import join_facts
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -125,7 +125,7 @@ def sensitivities(growth: DataFrame, instruments: DataFrame) -> DataFrame:
     named = instruments.select("display_name", F.upper("source_code").alias("ticker"))
     market = returns.join(named, "ticker").select("display_name", "week_start", F.col("own").alias("market"))
     return (
-        returns.join(broadcast_if_small(market), "week_start")
+        join_facts(returns, market, ["week_start"])
         .groupBy("ticker", "display_name")
         .agg(
             F.count("*").alias("week_count"),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import parse_cell, parse_number
 from marketloom.functions.text import strip
+from marketloom.operators.joins import join_facts
 from marketloom.operators.reshape import column_names, unused_names
+from marketloom.runtime import materialize
 
 
 def long_cells(merged: DataFrame) -> DataFrame:
@@ -46,10 +48,16 @@ def cautious_rule() -> Column:
     return F.when(F.col("has_percent"), "percent").when(is_all_numbers, "number").otherwise("text")
 
 
-def with_types(merged: DataFrame, rule: Callable[[], Column]) -> DataFrame:
-    """Add ``types``, the map from each field to what ``rule`` makes of it in that screen. Reads ``merged`` twice."""
+def screen_types(merged: DataFrame, rule: Callable[[], Column]) -> DataFrame:
+    """For each screen, ``types``: the map from each of its fields to what ``rule`` makes of it."""
     types = F.map_from_entries(F.collect_list(F.struct("field_name", rule())))
-    return merged.join(field_profile(merged).groupBy("screen_id").agg(types.alias("types")), "screen_id", "left")
+    return field_profile(merged).groupBy("screen_id").agg(types.alias("types"))
+
+
+def with_types(merged: DataFrame, rule: Callable[[], Column]) -> DataFrame:
+    """Add its screen's ``types`` to each merged row."""
+    stored = materialize(merged)
+    return join_facts(stored, screen_types(stored, rule), ["screen_id"], "left")
 
 
 def number_value(cell: Column, typed_as: Column) -> Column:

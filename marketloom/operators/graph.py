@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize, shipped
 
 
@@ -59,15 +60,18 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least of the node and its neighbours."""
-    least = edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
-    rehung = edges.join(least, F.col("root") == F.col("centre"), "left")
+    rehung = join_facts(edges, _least_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return rehung.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    rehung = join_facts(edges, _least_neighbours(edges), ["node"])
+    return rehung.select(moved.alias("node"), F.col("least").alias("root"))

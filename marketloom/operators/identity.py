@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.graph import connected_components
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
 
@@ -15,7 +16,7 @@ def identity_groups(registrations: DataFrame) -> DataFrame:
     # Linking each holder to a registration's least ticker connects them all with one link each.
     registered = held.where(F.col("registration").isNotNull())
     least = registered.groupBy("registration").agg(F.min("ticker").alias("least"))
-    roots = connected_components(registered.join(least, "registration").select("ticker", "least"))
+    roots = connected_components(join_facts(registered, least, ["registration"]).select("ticker", "least"))
 
     tickers = held.groupBy("ticker").agg(F.max("last_seen").alias("last_seen"))
     members = tickers.join(roots, F.col("ticker") == F.col("node"), "left")
@@ -23,4 +24,5 @@ def identity_groups(registrations: DataFrame) -> DataFrame:
     groups = members.groupBy("group_ticker").agg(
         F.max("last_seen")["ticker"].alias("current_ticker"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "group_ticker").select("ticker", "group_ticker", "current_ticker", "group_size")
+    grouped = join_facts(members, groups, ["group_ticker"])
+    return grouped.select("ticker", "group_ticker", "current_ticker", "group_size")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_facts
 from marketloom.operators.records import first_rows
 from marketloom.runtime import materialize
 
@@ -47,7 +48,7 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, axes: Sequence[s
     )
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col(key)), 1, count)
     return (
-        points.join(nearest, place)
+        join_facts(points, nearest, place)
         .select(key, F.posexplode(others).alias("index", "found"))
         .select(key, (F.col("index") + 1).alias("neighbour_no"), "found.neighbour", "found.squared_distance")
     )
@@ -81,7 +82,8 @@ class _Grid:
     def visit(self, probes: DataFrame) -> DataFrame:
         """Pair each probe with the sites in its cell. A group's sites are laid out only on the levels it probes."""
         levels = probes.groupBy(self.group).agg(F.collect_set("level").alias("levels"))
-        laid_out = self.with_cell(self.sites.join(levels, self.group).withColumn("level", F.explode("levels")))
+        sites = join_facts(self.sites, levels, [self.group])
+        laid_out = self.with_cell(sites.withColumn("level", F.explode("levels")))
         others = laid_out.select(*self.cell, "residents", *(F.col(axis).alias(f"other_{axis}") for axis in self.axes))
         gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in self.axes]
         pairs = probes.join(others.hint("merge"), self.cell)

@@ -1,7 +1,7 @@
 """Exact positions, average ranks and medians for groups of any size.
 
 A plain window sends each group to one task, and the whole market is one group. So group sizes are counted first, and
-plain windows are used only if none exceeds ``spark.marketloom.maxWindowRows``. Otherwise rows are range-partitioned
+plain windows are used only if none exceeds ``spark.marketloom.maxGroupRows``. Otherwise rows are range-partitioned
 into *slices* of similar size, which spreads a large group, or a long run of ties, over many tasks. Windows then run
 within a slice and are corrected by what lies in the group's other slices. Only groups and ties that straddle a slice
 boundary need correcting, so the corrections number at most two per slice, whatever the data, and are broadcast.
@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import nan_to_null
 from marketloom.functions.text import named
-from marketloom.runtime import materialize
-
-MAX_WINDOW_ROWS = "spark.marketloom.maxWindowRows"
-_DEFAULT_MAX_WINDOW_ROWS = 100_000
+from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize
 
 _SLICE = "_slice"
 
@@ -100,8 +97,8 @@ def _as_one_slice(rows: DataFrame) -> DataFrame:
 
 
 def _groups_are_small(rows: DataFrame, within: Sequence[str]) -> bool:
-    limit = int(rows.sparkSession.conf.get(MAX_WINDOW_ROWS, str(_DEFAULT_MAX_WINDOW_ROWS)))
-    return rows.groupBy(*within).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).isEmpty()
+    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > limit_of(rows, MAX_GROUP_ROWS)).isEmpty()
 
 
 def _window_rank(rank: Rank, within: Sequence[str]) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import parse_cell
 from marketloom.functions.text import empty_to_null
 from marketloom.operators import filters
-from marketloom.operators.field_types import majority_rule, number_value, with_types
+from marketloom.operators.field_types import majority_rule, number_value, screen_types
+from marketloom.operators.joins import join_facts
 from marketloom.operators.ordering import Rank, with_average_ranks, with_position
 from marketloom.operators.records import without_nan
 from marketloom.operators.views import MERGED_KEY
@@ -52,8 +53,9 @@ def answer_screens(requests: DataFrame, merged: DataFrame) -> DataFrame:
     Fields are typed over all of a screen's rows and the rows sorted before the limit applies, so a limit changes
     neither a field's type nor which rows lead.
     """
-    typed = with_types(materialize(merged).where(F.size("cells") > 0), majority_rule)
-    asked = typed.join(requests.select("screen_id", "sort_order", "row_limit"), "screen_id")
+    stored = materialize(merged)
+    settings = requests.select("screen_id", "requested_at", "sort_order", "row_limit")
+    asked = join_facts(stored, screen_types(stored, majority_rule).join(settings, "screen_id"), ["screen_id"])
 
     field = filters.sort_field(F.col("sort_order"))
     cell, typed_as = F.col("cells")[field], F.col("types")[field]
@@ -63,7 +65,7 @@ def answer_screens(requests: DataFrame, merged: DataFrame) -> DataFrame:
 
     limit = F.coalesce("row_limit", F.lit(0))
     kept = numbered.where((limit == 0) | (F.col("row_position") <= limit))
-    return kept.select("screen_id", "row_position", "ticker", "cells", "types")
+    return kept.select("screen_id", "requested_at", "row_position", "ticker", "cells", "types")
 
 
 def without_excluded_sectors(merged: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import count_leading, last_per_key
 from marketloom.functions.dates import DAYS_PER_YEAR, in_look_back
 from marketloom.functions.numbers import relative_change
+from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
 from marketloom.operators.timelines import with_previous
 from marketloom.runtime import materialize
@@ -21,9 +22,6 @@ LOOK_BACK_YEARS = 2
 _OBSERVATION = ["series_id", "obs_date"]
 _CALENDAR_DAYS = date.max.toordinal()
 
-# The requests for one series are spread over this many tasks.
-_REQUEST_SALTS = 256
-
 
 def with_request_defaults(requests: DataFrame) -> DataFrame:
     """Fill in the parameters that a saved request leaves open."""
@@ -54,11 +52,7 @@ def answer_requests(wanted: DataFrame, observations: DataFrame) -> DataFrame:
     histories = observations.groupBy("series_id").agg(
         F.sort_array(F.collect_list(F.struct("obs_date", "obs_value"))).alias("history")
     )
-    # Most requests name the same few series. Each history is copied to just the salts that ask for it.
-    salted = wanted.withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(_REQUEST_SALTS)))
-    copies = salted.select("series_id", "salt").distinct().join(histories.hint("merge"), "series_id")
-    windows = salted.join(copies.hint("merge"), ["series_id", "salt"], "left").withColumn("found", _look_back_slice())
-
+    windows = join_facts(wanted, histories, ["series_id"], "left").withColumn("found", _look_back_slice())
     last_date = F.max(F.try_element_at("found", F.lit(-1))["obs_date"]).over(Window.partitionBy("request_id"))
 
     def is_kept(found: Column) -> Column:

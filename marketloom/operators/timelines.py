@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
 
@@ -79,4 +80,4 @@ def with_known_at(rows: DataFrame, key: Column, time: str, facts: DataFrame, nam
     at_dawn = instants.groupBy("_key", "_day").agg(F.max(F.max("_fact")).over(earlier_days).alias("_at_dawn"))
     since_dawn = F.max("_fact").over(Window.partitionBy("_key", "_day").orderBy("_time"))
     known = instants.join(at_dawn, ["_key", "_day"]).select(*instant, F.coalesce(since_dawn, "_at_dawn").alias(name))
-    return asked.join(known, instant, "left").drop(*instant)
+    return join_facts(asked, known, instant, "left").drop(*instant)

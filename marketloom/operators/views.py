@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.arrays import first_match
 from marketloom.functions.text import empty_to_null
+from marketloom.operators.joins import join_facts
 from marketloom.operators.ordering import with_position
 from marketloom.operators.records import without_nan
 from marketloom.operators.reshape import explode_range
@@ -61,15 +62,15 @@ def merge_view_rows(rows: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS)
     if crowded.isEmpty():
         variants = _gathered_variants(keyed)
     else:
-        ordinary = _gathered_variants(keyed.join(crowded, _LISTING, "left_anti"))
-        variants = ordinary.unionByName(_scattered_variants(keyed.join(crowded, _LISTING)))
+        ordinary = _gathered_variants(join_facts(keyed, crowded, _LISTING, "left_anti"))
+        variants = ordinary.unionByName(_scattered_variants(join_facts(keyed, crowded, _LISTING)))
 
     def cell(owned: Column) -> Column:
         part = F.col("parts")[owned["view_no"]]
         return first_match(part["fields"], part["cells"], owned["field"])
 
     cells = F.map_from_arrays("layout.field", F.transform("layout", cell))
-    return variants.join(_layouts(keyed), "screen_id").select(*MERGED_KEY, cells.alias("cells"))
+    return join_facts(variants, _layouts(keyed), ["screen_id"]).select(*MERGED_KEY, cells.alias("cells"))
 
 
 def _with_ticker(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import in_look_back
 from marketloom.operators import series as series_steps
 from marketloom.operators.bars import ohlc4
+from marketloom.operators.joins import join_facts
 from marketloom.operators.reshape import widen
 from marketloom.operators.series import LOOK_BACK_YEARS
 from marketloom.plans.prices import price_history_weekly
@@ -19,7 +20,7 @@ from marketloom.sinks.tables import publish, publish_documents
 from marketloom.sources.catalog import default_codes, entries_of, source_codes
 from marketloom.sources.macro_payloads import current_observations, parse_payloads, readings, rejected_entries
 from marketloom.sources.price_bars import current_bars
-from marketloom.sources.tables import read_bodies, read_whole_table
+from marketloom.sources.tables import read_bodies, read_whole_table, spread
 
 # The columns of the standard panel, and the display names of the series that they show.
 PANEL_COLUMNS = {
@@ -31,8 +32,8 @@ PANEL_COLUMNS = {
 
 def answer_macro_requests(requests: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """The observations that each request asks for. Only the payloads of requested series are parsed."""
-    wanted = series_steps.requested_series(requests, default_codes(catalog, "macro"))
-    needed = payloads.join(wanted.select("series_id").distinct(), "series_id", "left_semi")
+    wanted = series_steps.requested_series(spread(requests), default_codes(catalog, "macro"))
+    needed = join_facts(payloads, wanted.select("series_id").distinct(), ["series_id"], "left_semi")
     return series_steps.answer_requests(wanted, current_observations(needed))
 
 

@@ -61,7 +61,7 @@ def ranked_market(
     scored = score_screens(merged, factors)
     if output_dir:
         others = F.map_filter("cells", lambda field, _: ~field.isin("sector", "industry", *factors))
-        remaining = materialize(without_excluded_sectors(merged).withColumn("cells", others))
+        remaining = without_excluded_sectors(merged).withColumn("cells", others)
         typed = field_types.with_types(remaining, field_types.cautious_rule)
         publish(field_types.wide_table(materialize(scored.join(typed, list(MERGED_KEY)))), output_dir, "ranked_market")
     return scored.drop("screen_id")
@@ -74,7 +74,7 @@ def _view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _typed_cells(
     spark: SparkSession, data_dir: str, rule: Callable[[], Column], output_dir: str | None, table: str
 ) -> DataFrame:
-    typed = field_types.with_types(materialize(merge_view_rows(_view_rows(spark, data_dir))), rule)
+    typed = field_types.with_types(merge_view_rows(_view_rows(spark, data_dir)), rule)
     if output_dir:
         publish(field_types.wide_table(typed), output_dir, table)
     return field_types.typed_cells(typed).drop("screen_id")

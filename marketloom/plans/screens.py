@@ -72,7 +72,7 @@ def run_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None
     if output_dir:
         publish(requests.where(~F.col("is_valid")), output_dir, "invalid_screen_requests")
         publish_documents(screen_documents(valid, answers), output_dir, "screen_documents")
-    return typed_cells(answers).drop("typed_as")
+    return typed_cells(answers).drop("requested_at", "typed_as")
 
 
 def ranked_screen(
@@ -94,9 +94,7 @@ def screen_with_summaries(spark: SparkSession, data_dir: str, metrics: Sequence[
     """Follow each screen's rows with their summary metrics, as known when the screen was requested."""
     valid = read_requests(spark, data_dir).where("is_valid")
     answers = answer_screens(valid, merge_pages(read_bodies(spark, data_dir, "screener_pages")))
-    rows = answers.join(valid.select("screen_id", "requested_at"), "screen_id")
-
     pages = summary_pages.with_metrics(summary_pages.usable_pages(read_bodies(spark, data_dir, "summary_pages")))
     facts = pages.select("ticker", "fetched_at", "fetch_id", *metric_numbers(metrics))
-    followed = with_known_at(rows, F.upper("ticker"), "requested_at", facts, "page")
+    followed = with_known_at(answers, F.upper("ticker"), "requested_at", facts, "page")
     return followed.select("screen_id", "row_position", "ticker", "page.*").drop("fetched_at")

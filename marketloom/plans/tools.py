@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import join_facts
 from marketloom.operators.screening import answer_screens
 from marketloom.operators.series import with_request_defaults
 from marketloom.plans.macro import answer_macro_requests
@@ -32,7 +33,8 @@ class Tool:
 def _answer_screens(requests: DataFrame, pages: DataFrame) -> DataFrame:
     resolved = resolve_requests(requests)
     valid = resolved.where("is_valid")
-    answers = answer_screens(valid, merge_pages(pages.join(valid, "screen_id", "left_semi")))
+    needed = join_facts(pages, requests.select("screen_id"), ["screen_id"], "left_semi")
+    answers = answer_screens(valid, merge_pages(needed))
     rejections = documents.invalid_screen_documents(resolved.where(~F.col("is_valid")))
     return documents.screen_documents(valid, answers).unionByName(rejections)
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import valuation
 from marketloom.operators.factors import with_sketched_percentiles
+from marketloom.operators.joins import join_facts
 from marketloom.operators.quality import quality_scores
 from marketloom.operators.records import newest, upper_tickers
 from marketloom.operators.screening import leading_rows
 from marketloom.operators.statements import latest_figures
 from marketloom.plans.summaries import summary_metrics_wide
-from marketloom.runtime import broadcast_if_small
+from marketloom.runtime import materialize
 from marketloom.sinks.tables import publish
 from marketloom.sources.info_payloads import current_info, profile_field, statistic
 from marketloom.sources.statement_lines import current_items, keyed_lines
@@ -116,7 +117,7 @@ def quality_scores_from_statements(spark: SparkSession, data_dir: str, blocked_o
     lines = upper_tickers(read_table(spark, data_dir, "statement_lines"))
     payloads = upper_tickers(read_bodies(spark, data_dir, "info_payloads"))
     if blocked_only:
-        blocked = broadcast_if_small(blocked)
-        lines, payloads = (rows.join(blocked, "ticker", "left_semi") for rows in (lines, payloads))
+        blocked = materialize(blocked)
+        lines, payloads = (join_facts(rows, blocked, ["ticker"], "left_semi") for rows in (lines, payloads))
     market_caps = current_info(payloads).select("ticker", statistic("market_cap"))
     return quality_scores(current_items(lines), market_caps).join(blocked, "ticker", "left")

@@ -25,12 +25,22 @@ SESSION_SETTINGS = {
     ),
 }
 
+# Session settings that choose between plans, never between results, and their defaults.
+MAX_GROUP_ROWS = "spark.marketloom.maxGroupRows"
+MAX_BROADCAST_BYTES = "spark.marketloom.maxBroadcastBytes"
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 2**20}
+
 
 def build_session(app_name: str = "marketloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for skewed joins. The master and its sizes come from ``settings`` or ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def limit_of(rows: DataFrame, setting: str) -> int:
+    """The value of ``MAX_GROUP_ROWS`` or ``MAX_BROADCAST_BYTES`` in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -58,12 +68,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Store the narrow side of a join, and have it broadcast if a count shows it small. Otherwise the join shuffles."""
-    stored = materialize(rows)
-    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` while several writes read them. Their lineage stays, so a lost block is computed again."""

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from marketloom.operators.snapshots import SNAPSHOT_VERSION
-from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
+from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable, SummaryTable
 from marketloom.sources.macro_payloads import OBSERVATION_KEY, OBSERVATION_VERSION
 from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION
 from marketloom.sources.screener_pages import PAGE_KEY, PAGE_VERSION
@@ -26,20 +26,24 @@ KEYED_TABLES = {
     "summary_pages_quarantine": (("fetch_id",), ("fetched_at",)),
 }
 
-# Derived tables, and the groups of rows that are rebuilt together.
-GROUPED_TABLES = {
+# Derived tables with one row per key.
+SUMMARY_TABLES = {
     "weekly_bars": ("ticker", "week_start"),
     "block_rate": ("hour_start",),
     "latest_values": ("series_id",),
     "screen_completion": ("screen_id",),
-    "summary_metric_history": ("ticker",),
 }
 
+# Derived tables, and the groups of rows that are rebuilt together.
+GROUPED_TABLES = {"summary_metric_history": ("ticker",)}
+
 
 def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """The Parquet table ``name`` of an output folder, as the kind of table that its job writes."""
     if name in KEYED_TABLES:
         return KeyedTable(spark, folder, name, *KEYED_TABLES[name])
+    if name in SUMMARY_TABLES:
+        return SummaryTable(spark, folder, name, SUMMARY_TABLES[name])
     if name in GROUPED_TABLES:
         return GroupedTable(spark, folder, name, GROUPED_TABLES[name])
     return StoredTable(spark, folder, name)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom import files
+from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
 
 _COMMIT = re.compile(r"([0-9]{8})-(full|part)")
@@ -115,7 +116,7 @@ class KeyedTable(StoredTable):
         folders = self.current_folders()
         rows = self._load(folders)
         if touched is not None:
-            rows = rows.join(touched.distinct(), touched.columns, "left_semi")
+            rows = join_facts(rows, touched.distinct(), touched.columns, "left_semi")
         return newest(rows, self.keys, self.version) if len(folders) > 1 else rows
 
 
@@ -136,16 +137,24 @@ class GroupedTable(StoredTable):
         """Each group's rows from the last commit that holds the group."""
         folders = self.current_folders()
         rows = self._load(folders)
-        columns = rows.drop("commit_no").columns
-        if len(folders) > 1:
-            last = rows.groupBy(*self.group).agg(F.max("commit_no").alias("commit_no"))
-            rows = rows.join(last, last.columns, "left_semi")
-        return rows.select(*columns)
+        current = self._from_last_commits(rows) if len(folders) > 1 else rows
+        return current.select(*rows.drop("commit_no").columns)
+
+    def _from_last_commits(self, rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*self.group).agg(F.max("commit_no").alias("commit_no"))
+        return join_facts(rows, last, last.columns, "left_semi")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("commit_no", F.lit(self._next_number()))
 
 
+class SummaryTable(GroupedTable):
+    """A grouped table with one row per group, which is cheaper to read."""
+
+    def _from_last_commits(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, self.group, ["commit_no"])
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` by ``rows`` and return them as stored. Without a folder, just return them."""
     return StoredTable(rows.sparkSession, output_dir, name).replace(rows) if output_dir else rows

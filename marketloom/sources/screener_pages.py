@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.markup import link_texts, table_rows
 from marketloom.functions.text import fill_template
+from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
 from marketloom.operators.reshape import explode_range
 from marketloom.operators.views import VIEW_CODES, field_name
@@ -120,7 +121,7 @@ def screen_completion(records: DataFrame) -> DataFrame:
     offset = F.col("page_offset")
     is_expected = (offset % ROWS_PER_PAGE == 1) & (offset < view_pages * ROWS_PER_PAGE)
     tallied = (
-        records.join(screens, "screen_id")
+        join_facts(records, screens, ["screen_id"])
         .groupBy("screen_id", "counts")
         .agg(F.count_if(is_expected).alias("stored_pages"), F.max("fetched_at").alias("last_fetched_at"))
         .withColumn("expected_pages", F.aggregate(expected, F.lit(0).cast("long"), lambda total, pages: total + pages))

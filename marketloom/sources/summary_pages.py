@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import last_per_key
 from marketloom.functions.markup import labelled_cells
 from marketloom.functions.text import fill_template, slug
+from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest, upper_tickers
-from marketloom.runtime import broadcast_if_small, materialize
+from marketloom.runtime import materialize
 from marketloom.settings import SUMMARY_URL
 from marketloom.sources.tables import spread
 
@@ -71,7 +72,7 @@ def newest_usable_pages(pages: DataFrame) -> DataFrame:
     last_served = newest(served, ["ticker"], FETCH_VERSION).select("fetch_id")
 
     def pages_of(wanted: DataFrame) -> DataFrame:
-        return spread(served.join(broadcast_if_small(wanted), wanted.columns, "left_semi"))
+        return spread(join_facts(served, wanted, wanted.columns, "left_semi"))
 
     tried = materialize(once_per_fetch(parse_pages(pages_of(last_served))).drop("reason", "detail"))
     unanswered = tried.where(~_has_metric()).select("ticker")

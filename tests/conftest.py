@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from marketloom.operators.ordering import MAX_WINDOW_ROWS
 from marketloom.runtime import build_session
 from tests.support.awkward import write_awkward_tables
+from tests.support.runs import as_if_large, limits_for
 
 
 def pytest_addoption(parser):
@@ -61,15 +61,11 @@ def tables(request, tmp_path_factory):
 
 @pytest.fixture
 def large_groups(spark):
-    """Treat every group as too large for one task."""
-    spark.conf.set(MAX_WINDOW_ROWS, 0)
-    yield
-    spark.conf.unset(MAX_WINDOW_ROWS)
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture
-def data_dir(tables, request):
-    """Each input in turn. The awkward tables also take the paths that are meant for large groups."""
-    if os.path.basename(tables).startswith("awkward"):
-        request.getfixturevalue("large_groups")
-    return tables
+def data_dir(spark, tables):
+    with limits_for(spark, tables):
+        yield tables
