@@ -52,9 +52,23 @@ def relative_change(value: Column, earlier: Column) -> Column:
     return nan_to_null(F.try_divide(value - earlier, F.abs(earlier)))
 
 
-def correlation(left: Column | str, right: Column | str) -> Column:
+def covariance(left: str, right: str) -> Column:
+    """Aggregate: the population covariance of two non-null columns, exactly zero if either is constant.
+
+    Merging partial results leaves ``covar_pop`` a trace above zero there, which dividing by it would blow up.
+    """
+    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+    return F.when(both_vary, F.covar_pop(left, right)).otherwise(0.0)
+
+
+def correlation(left: str, right: str) -> Column:
     """Aggregate: the Pearson correlation of two non-null columns, null if either is constant."""
-    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
+    return F.try_divide(covariance(left, right), F.sqrt(covariance(left, left) * covariance(right, right)))
+
+
+def slope(response: str, cause: str) -> Column:
+    """Aggregate: the least-squares slope of one non-null column on another, null if that is constant."""
+    return F.try_divide(covariance(response, cause), covariance(cause, cause))
 
 
 def _as_number(text: Column) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numbers import covariance
 from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
@@ -23,7 +24,7 @@ def with_fitted_values(rows: DataFrame, target: str, features: Sequence[str], gr
     moments = materialize(
         rows.groupBy(group).agg(
             F.array(*map(F.avg, variables)).alias("_means"),
-            F.array(*(F.covar_pop(a, b) * F.count("*") for a in features for b in variables)).alias("_products"),
+            F.array(*(covariance(a, b) * F.count("*") for a in features for b in variables)).alias("_products"),
         )
     )
     pooled = moments.agg(*(F.sum(F.col("_products")[cell]) for cell in range(len(features) * len(variables)))).first()

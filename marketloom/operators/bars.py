@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.arrays import constant_array, count_at_most
 from marketloom.functions.dates import period_start
-from marketloom.functions.numbers import correlation, nan_to_null, positive
+from marketloom.functions.numbers import correlation, nan_to_null, positive, slope
 from marketloom.operators.joins import join_facts
 
 TRADING_DAYS_PER_YEAR = 252
@@ -129,7 +129,7 @@ def sensitivities(growth: DataFrame, instruments: DataFrame) -> DataFrame:
         .groupBy("ticker", "display_name")
         .agg(
             F.count("*").alias("week_count"),
-            F.try_divide(F.covar_pop("own", "market"), F.var_pop("market")).alias("beta"),
+            slope("own", "market").alias("beta"),
             correlation("own", "market").alias("correlation"),
         )
         .where(F.col("week_count") >= MIN_WEEKS)

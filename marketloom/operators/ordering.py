@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import nan_to_null
 from marketloom.functions.text import named
-from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize
+from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -168,7 +168,9 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str], windows: Mapping[
     ``_all`` is the group that every row belongs to.
     """
     sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    return materialize(sliced.withColumns({**windows, "_all": F.lit(True)}))
+    # Hashing the slice numbers for the windows would pile several slices onto some tasks.
+    placed = sliced.repartitionById(shuffle_partitions(rows), _SLICE)
+    return materialize(placed.withColumns({**windows, "_all": F.lit(True)}))
 
 
 def _with_other_slices(sliced: DataFrame, parts: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:

@@ -68,6 +68,12 @@ def test_division_by_zero_takes_the_sign_of_the_numerator(check):
     check(numbers.divide, "a double, b double", cases)
 
 
+def test_constants_have_no_correlation_or_slope_however_their_rows_are_split(spark):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("id % 97 AS key", "0.1d * (id % 97) AS constant", "sin(id) AS moving")
+    measures = rows.groupBy("key").agg(numbers.correlation("moving", "constant"), numbers.slope("moving", "constant"))
+    assert {row[1:] for row in measures.collect()} == {(None, None)}
+
+
 def test_query_parameters_of_pasted_urls(check):
     cases = {
         "x?v=351&f=a%2Cb": "a,b",

@@ -74,6 +74,13 @@ def test_fit_with_dependent_and_constant_features(spark):
     assert [row.fitted for row in found] == pytest.approx(least_squares_fit(target, [labels], features))
 
 
+def test_a_feature_that_is_constant_in_each_group_gets_no_slope(spark):
+    rows = spark.range(0, 900, 1, 7).selectExpr("id", "id % 29 AS label", "0.1d * (id % 29) AS x", "sqrt(id) AS y")
+    found = with_fitted_values(rows, "y", ["x"], "label", "fitted").collect()
+    expected = least_squares_fit([row.y for row in found], [[row.label for row in found]])
+    assert [row.fitted for row in found] == pytest.approx(expected)
+
+
 def clipped_exactly(label, values):
     kept, passes = [Fraction(value) for value in values], 0
     while True:
