@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from marketloom.jobs import JOBS
 from marketloom.plans.tools import TOOLS, answer_tool_requests
@@ -20,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -85,8 +86,16 @@ def _option(job: Callable, setting: str) -> tuple[str, object]:
     parameters = _parameters(job)
     if name not in parameters:
         raise ValueError(f"{job.__name__} has no parameter {name!r}; it takes: {', '.join(parameters) or 'none'}")
+    return name, _value(text, parameters[name].annotation)
+
+
+def _value(text: str, annotation: object) -> object:
+    """Read a parameter as JSON or else as text. A list may also be given as items parted by commas."""
     try:
         value = json.loads(text)
     except json.JSONDecodeError:
         value = text
-    return name, date.fromisoformat(str(value)) if parameters[name].annotation is date else value
+    for item_type in (str, int):
+        if Sequence[item_type] in (annotation, *get_args(annotation)) and not isinstance(value, list):
+            return [item_type(item) for item in text.split(",")]
+    return date.fromisoformat(str(value)) if annotation is date else value

@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     system, location = _locate(spark, path)
@@ -19,8 +25,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing this folder."""
-    system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import parse_cell
@@ -22,17 +22,16 @@ EXCLUDED_SECTORS = ("Financial", "Utilities")
 # The fields that a screen is scored by, and the direction in which each ranks from best to worst.
 SCORING_FACTORS = {"roa": "descending", "p/fcf": "ascending"}
 
-# Up to this many leading rows are numbered by one task.
-_MAX_LOCAL_ROWS = 10_000
+# Up to this many leading rows are picked by each task on its own, which saves sorting the rest.
+_MAX_TOP_ROWS = 10_000
 
 
 def leading_rows(rows: DataFrame, order: Sequence, limit: int | None) -> DataFrame:
     """The first ``limit`` rows, or all for 0 or None, with their ``row_position``."""
     if limit is not None and limit < 0:
         raise ValueError(f"a limit cannot be negative: {limit}")
-    if limit and limit <= _MAX_LOCAL_ROWS:
-        top = rows.orderBy(*order).limit(limit)
-        return top.withColumn("row_position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    if limit and limit <= _MAX_TOP_ROWS:
+        rows = rows.orderBy(*order).limit(limit)
     numbered = with_position(rows, order)
     return numbered.where(F.col("row_position") <= limit) if limit else numbered
 

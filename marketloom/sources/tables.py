@@ -7,6 +7,7 @@ gets a new id. The *newest* record is the one fetched last, and of those the one
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom import files
 from marketloom.operators.records import require_columns
 
 _FUNDAMENTALS = {
@@ -95,6 +96,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A declared column that the files lack is left out rather than read as nulls, so a job that needs it fails by name.
     """
     path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no input table at {path}")
     stored = spark.read.parquet(path).columns
     schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items() if column in stored)
     return spark.read.schema(schema).parquet(path)

@@ -23,8 +23,9 @@ def test_every_job_is_listed_and_described(capsys):
     assert '--set as_of="2024-12-31"' in capsys.readouterr().out
 
 
-def test_a_job_runs_with_parameters_and_its_result_is_stored(spark, run, tmp_path):
-    run("run", "price_history_daily", "--set", 'symbols=["flat"]', "--set", "period=0d", "--set", "as_of=2024-11-29")
+@pytest.mark.parametrize("symbols", ['["flat"]', "flat,0E71"])
+def test_a_job_runs_with_parameters_and_its_result_is_stored(spark, run, tmp_path, symbols):
+    run("run", "price_history_daily", "--set", f"symbols={symbols}", "--set", "period=0d", "--set", "as_of=2024-11-29")
     assert [
         row[:2] for row in stored(spark, tmp_path, "price_history_daily").collect()
     ] == [("FLAT", date(2024, 11, 29))]
@@ -42,3 +43,9 @@ def test_mistakes_end_with_a_message_and_write_nothing(run, tmp_path, setting):
     with pytest.raises(SystemExit, match="2"):
         run("run", "mega_cap_screen", "--set", setting)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_missing_input_table_is_named(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["run", "magic_formula", "--input", str(tmp_path), "--output", str(tmp_path)])
+    assert "companies.parquet" in capsys.readouterr().err
