@@ -92,7 +92,7 @@ def _parse(body: str) -> tuple[list[_Element], list[str]]:
                 current = innermost[tag] = _Element(tag, attributes, start, sys.maxsize, current, owner, namesake)
                 elements.append(current)
         texts.append(following)
-    return elements, [_decode(text) if "&" in text else text for text in texts] if "&" in body else texts
+    return elements, [_decode(text) if "&" in text else text for text in texts]
 
 
 def _decode(text: str) -> str:

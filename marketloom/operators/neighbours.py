@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_facts
 from marketloom.operators.records import first_rows
-from marketloom.runtime import materialize, shuffle_partitions
+from marketloom.runtime import materialize
 
 
 def nearest_neighbours(points: DataFrame, key: str, group: str, axes: Sequence[str], count: int) -> DataFrame:
@@ -31,7 +31,7 @@ def nearest_neighbours(points: DataFrame, key: str, group: str, axes: Sequence[s
         .groupBy(*place)
         .agg(F.min(key).alias("site"), F.collect_list(key).alias("residents"))
         # Sites are small but multiply in the steps below, so their number of tasks is not left to their size.
-        .repartition(shuffle_partitions(points), "site")
+        .repartition(points.sparkSession.sparkContext.defaultParallelism, "site")
     )
     grid = _Grid(sites, group, axes)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import nan_to_null
 from marketloom.functions.text import named
-from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize, shuffle_partitions
+from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize
 
 _SLICE = "_slice"
 
@@ -169,7 +169,7 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str], windows: Mapping[
     """
     sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
     # Hashing the slice numbers for the windows would pile several slices onto some tasks.
-    placed = sliced.repartitionById(shuffle_partitions(rows), _SLICE)
+    placed = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
     return materialize(placed.withColumns({**windows, "_all": F.lit(True)}))
 
 

@@ -41,11 +41,6 @@ def limit_of(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle starts with in the session of ``rows``."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

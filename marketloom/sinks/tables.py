@@ -1,12 +1,14 @@
 """Tables that are published whole or not at all, on any file system that Spark can write to.
 
 A table is a folder of numbered commits, each an ordinary Spark output folder: ``00000001-full`` replaces all before
-it and ``00000002-part`` adds to it. A commit counts once Spark has marked it with ``_SUCCESS``, so a stopped job
-leaves the table as it was. Nothing is overwritten or deleted, which keeps running readers safe. A table has one
-writer at a time.
+it, ``00000002-part`` adds to it, and ``00000040-since-2`` replaces those from the second on. A commit counts once Spark
+has marked it with ``_SUCCESS``, so a stopped job leaves the table as it was. Nothing is overwritten or deleted, which
+keeps running readers safe. A table has one writer at a time.
 """
 
+import math
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,17 @@ from marketloom import files
 from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
 
-_COMMIT = re.compile(r"([0-9]{8})-(full|part)")
+_COMMIT = re.compile(r"(?P<number>[0-9]{8})-(?:(?P<full>full)|part|since-(?P<since>[0-9]+))\Z")
 
-# Merging writes only the batch. After this many parts a table is rewritten whole, to keep reads short.
+# Merging writes only the batch. Beyond this many commits, the recent ones are folded into one to keep reads short.
 MAX_PARTS = 32
 
 
+def _first_covered(commit: re.Match) -> int:
+    """The number of the first commit that this one stands for."""
+    return 1 if commit["full"] else int(commit["since"] or commit["number"])
+
+
 class StoredTable:
     """The table ``name`` in an output folder."""
 
@@ -35,18 +42,19 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The commits that make up the table now, oldest first."""
-        current = []
+        current, replaced_from = [], math.inf
         for commit in reversed(self._commits()):
-            if files.is_complete(self.spark, f"{self.folder}/{commit}"):
-                current.append(f"{self.folder}/{commit}")
-                if commit.endswith("full"):
-                    break
+            folder = f"{self.folder}/{commit[0]}"
+            if int(commit["number"]) < replaced_from and files.is_complete(self.spark, folder):
+                current.append(folder)
+                replaced_from = _first_covered(commit)
         return current[::-1]
 
     def superseded_folders(self) -> list[str]:
-        """The commits that a later one has replaced, which the owner's retention policy may expire."""
-        oldest = min(self.current_folders(), default="")
-        return [folder for commit in self._commits() if (folder := f"{self.folder}/{commit}") < oldest]
+        """The commits that were replaced or never finished, which the owner's retention policy may expire."""
+        current = self.current_folders()
+        folders = (f"{self.folder}/{commit[0]}" for commit in self._commits())
+        return [folder for folder in folders if folder not in current and folder < max(current, default="")]
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -64,11 +72,11 @@ class StoredTable:
         """Add ``rows`` to the table, and return them as stored."""
         return self._commit(rows, "part")
 
-    def _commits(self) -> list[str]:
-        return sorted(filter(_COMMIT.fullmatch, files.child_names(self.spark, self.folder)))
+    def _commits(self) -> list[re.Match]:
+        return list(filter(None, map(_COMMIT.match, sorted(files.child_names(self.spark, self.folder)))))
 
     def _next_number(self) -> int:
-        return 1 + max((int(commit[:8]) for commit in self._commits()), default=0)
+        return 1 + max((int(commit["number"]) for commit in self._commits()), default=0)
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = f"{self.folder}/{self._next_number():08d}-{kind}"
@@ -94,7 +102,26 @@ class DocumentTable(StoredTable):
         return super()._load(folders).toDF("document")
 
 
-class KeyedTable(StoredTable):
+class _IncrementalTable(StoredTable, ABC):
+    """A table in which the rows of one commit can make those of another obsolete."""
+
+    @abstractmethod
+    def _without_obsolete(self, rows: DataFrame) -> DataFrame:
+        """The rows of several commits that still count."""
+
+    def _add(self, rows: DataFrame) -> DataFrame:
+        added = self.append(rows)
+        folders = self.current_folders()
+        if len(folders) > MAX_PARTS:
+            # A commit is rewritten only once the later ones outweigh it, so a large table seldom is.
+            sizes = [files.size_of(self.spark, folder) for folder in folders]
+            first = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
+            since = _first_covered(_COMMIT.search(folders[first]))
+            self._commit(self._without_obsolete(self._load(folders[first:])), f"since-{since}")
+        return added
+
+
+class KeyedTable(_IncrementalTable):
     """A table of the newest row per key.
 
     The greatest ``version`` wins wherever it is stored, so batches may come in any order and any number of times.
@@ -107,9 +134,7 @@ class KeyedTable(StoredTable):
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch, and return its own newest rows as stored."""
-        if len(self.current_folders()) > MAX_PARTS:
-            self.replace(self.read())
-        return self.append(newest(batch, self.keys, self.version))
+        return self._add(self._without_obsolete(batch))
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``touched``, a frame of some of the key columns, only those that match it."""
@@ -117,10 +142,13 @@ class KeyedTable(StoredTable):
         rows = self._load(folders)
         if touched is not None:
             rows = join_facts(rows, touched.distinct(), touched.columns, "left_semi")
-        return newest(rows, self.keys, self.version) if len(folders) > 1 else rows
+        return self._without_obsolete(rows) if len(folders) > 1 else rows
 
+    def _without_obsolete(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, self.keys, self.version)
 
-class GroupedTable(StoredTable):
+
+class GroupedTable(_IncrementalTable):
     """A table of derived rows, in which a refreshed group's rows replace all that the group had before."""
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str, group: Sequence[str]):
@@ -129,29 +157,23 @@ class GroupedTable(StoredTable):
 
     def refresh(self, rows: DataFrame) -> None:
         """Replace the groups that ``rows`` holds, and leave the others as they are."""
-        if len(self.current_folders()) > MAX_PARTS:
-            self.replace(self._stamped(self.read()))
-        self.append(self._stamped(rows))
+        self._add(rows.withColumn("commit_no", F.lit(self._next_number())))
 
     def read(self) -> DataFrame:
         """Each group's rows from the last commit that holds the group."""
         folders = self.current_folders()
         rows = self._load(folders)
-        current = self._from_last_commits(rows) if len(folders) > 1 else rows
-        return current.select(*rows.drop("commit_no").columns)
+        return (self._without_obsolete(rows) if len(folders) > 1 else rows).drop("commit_no")
 
-    def _from_last_commits(self, rows: DataFrame) -> DataFrame:
+    def _without_obsolete(self, rows: DataFrame) -> DataFrame:
         last = rows.groupBy(*self.group).agg(F.max("commit_no").alias("commit_no"))
-        return join_facts(rows, last, last.columns, "left_semi")
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("commit_no", F.lit(self._next_number()))
+        return join_facts(rows, last, last.columns, "left_semi").select(*rows.columns)
 
 
 class SummaryTable(GroupedTable):
     """A grouped table with one row per group, which is cheaper to read."""
 
-    def _from_last_commits(self, rows: DataFrame) -> DataFrame:
+    def _without_obsolete(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self.group, ["commit_no"])
 
 

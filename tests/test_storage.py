@@ -34,17 +34,27 @@ def test_other_files_in_the_folder_are_left_alone(spark, tmp_path):
     assert note.read_text() == "mine"
 
 
-def test_merges_and_refreshes_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 1)
+def test_merges_and_refreshes_survive_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
     keyed = KeyedTable(spark, str(tmp_path), "keyed", ["key"], ["version"])
     by_group = GroupedTable(spark, str(tmp_path), "grouped", ["key"])
     for batch in ([("a", 5), ("b", 1), ("b", 2)], [("a", 3), ("a", 4)], [("c", 1)], [("b", 3)]):
         rows = spark.createDataFrame(batch, "key string, version int")
         keyed.merge(rows)
         by_group.refresh(rows)
+        assert len(keyed.current_folders()) <= 2 and len(by_group.current_folders()) <= 2
     assert sorted(keyed.read().collect()) == [("a", 5), ("b", 3), ("c", 1)]
     assert sorted(by_group.read().collect()) == [("a", 3), ("a", 4), ("b", 3), ("c", 1)]
-    assert len(keyed.current_folders()) == len(by_group.current_folders()) == 2
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = KeyedTable(spark, str(tmp_path), "keyed", ["id"], ["version"])
+    for version, size in enumerate([50_000, 3, 2, 1]):
+        table.merge(spark.range(size).withColumn("version", F.lit(version)))
+    assert [Path(folder).name for folder in table.current_folders()] == ["00000001-part", "00000006-since-2"]
+    assert len(table.superseded_folders()) == 4
+    assert sorted(table.read().groupBy("version").count().collect()) == [(0, 49_997), (1, 1), (2, 1), (3, 1)]
 
 
 def session_like(master, settings):
