@@ -63,9 +63,9 @@ class _TreeBuilder(HTMLParser):
 
 def tree(body):
     builder = _TreeBuilder()
-    # In HTML a comment that is cut off runs to the end; left open, this parser would take it for text.
+    # In HTML a comment or tag that is cut off holds no text, but ``close`` would make text of it. A final comment
+    # flushes the real text instead.
     builder.feed((body or "") + "<!-- -->")
-    builder.close()
     return builder.open[0]
 
 
