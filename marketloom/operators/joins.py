@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from marketloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, limit_of, materialize
 
@@ -23,16 +24,50 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     a hot key go to different tasks, each of which gets a copy of that key's facts.
     """
     keys, stored = list(keys), materialize(facts)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit_of(rows, MAX_BROADCAST_BYTES):
+    if memory_size(stored) <= limit_of(rows, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(stored), keys, how)
 
     pieces = F.least(F.ceil(F.count("*") / limit_of(rows, MAX_GROUP_ROWS)), F.lit(_MAX_SALTS))
     split = rows.groupBy(*keys).agg(pieces.alias("_salts")).where(F.col("_salts") > 1)
     hot = F.broadcast(materialize(split.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)))
 
-    # A task's number is the same when it is retried, and unlike a hash it also parts rows that are exact copies.
+    # A row's plain values part a key that arrives in one task. The task's number, which is the same when it is
+    # retried, also parts rows that are exact copies.
+    plain = [field.name for field in rows.schema if _is_plain(field.dataType)]
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    salt = F.pmod(F.hash(*map(_quoted, [*keys, *plain])).cast("bigint") + F.spark_partition_id(), salts)
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = stored.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def memory_size(rows: DataFrame) -> int:
+    """The bytes that the rows take in Spark's memory: eight for each value, and the contents of the longer ones."""
+    row = " + ".join(_size_sql(_quoted(field.name), field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"sum(8L + {row})").first()[0] or 0
+
+
+def _size_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + zeroifnull(octet_length({value}))"
+    if isinstance(kind, VariantType):
+        return _size_sql(f"to_json({value})", StringType())
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_size_sql(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_size_sql(f"{side}({value})", ArrayType(element)) for side, element in sides.items())
+    if isinstance(kind, ArrayType):
+        each = _size_sql("item", kind.elementType)
+        varies = "item" in each
+        items = f"aggregate({value}, 0L, (n, item) -> n + {each})" if varies else f"array_size({value}) * ({each})"
+        return f"16L + zeroifnull({items})"
+    return "8L"
+
+
+def _is_plain(kind: DataType) -> bool:
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

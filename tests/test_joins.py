@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_facts
+from marketloom.operators.joins import join_facts, memory_size
 
 
 @pytest.fixture
@@ -30,6 +30,22 @@ def test_a_hot_key_is_spread_over_tasks(rows, facts, large_groups):
     assert sum(shares) == 2000 and max(shares) <= 1000
 
 
+def test_a_hot_key_that_arrives_in_one_task_is_spread_too(spark, facts, large_groups):
+    gathered = spark.range(4000).selectExpr("if(id % 2 = 0, 0, id % 700) AS key", "id").repartition(4, "key")
+    joined = join_facts(gathered, facts, ["key"]).withColumn("task", F.spark_partition_id())
+    shares = [row["count"] for row in joined.where("key = 0").groupBy("task").count().collect()]
+    assert sum(shares) == 2000 and max(shares) <= 1000
+
+
+@pytest.mark.parametrize(
+    "value", ["text", "array(text, NULL)", "map(1, array(named_struct('a.b', text)))", "array_repeat(id, 1250)"]
+)
+def test_the_measured_size_includes_nested_contents(spark, value):
+    facts = spark.range(10).withColumn("text", F.repeat(F.lit("é"), 5000)).selectExpr(f"{value} AS `the.value`")
+    assert 100_000 <= memory_size(facts) <= 102_000
+    assert memory_size(facts.limit(0)) == 0
+
+
 def test_facts_are_broadcast_only_while_small(rows, facts, capsys, request):
     join_facts(rows, facts, ["key"]).explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
