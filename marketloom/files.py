@@ -1,4 +1,6 @@
-"""Read-only questions about folders, asked of the file system that Spark itself would use for the path."""
+"""Files and folders, reached through the file system that Spark itself would use for the path."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     status = system.getFileStatus(location)
     return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``. That folder alone is removed when Spark's process ends."""
+    system, location = _locate(spark, f"{parent.rstrip('/')}/marketloom-{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return location.toString()

@@ -22,14 +22,21 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session that keeps even tiny tables in several partitions, in a zone whose clocks change."""
     session = build_session(
         "marketloom tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -48,7 +55,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +63,7 @@ def tables(request, tmp_path_factory):
     name, _, seed = request.param.partition("-")
     if name == "awkward":
         return write_awkward_tables(tmp_path_factory.mktemp("awkward"), int(seed or 0))
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return _sample_folder(request.param)
 
 
 @pytest.fixture

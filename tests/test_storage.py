@@ -64,6 +64,12 @@ def session_like(master, settings):
 
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    assert Path(shared_folder(session_like("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_like("yarn", {}))
+
+
+def test_a_local_session_without_a_shared_folder_works_in_its_warehouse(spark, tmp_path):
+    session = session_like("local[2]", {"spark.sql.warehouse.dir": str(tmp_path)})
+    session._jvm, session._jsc = spark._jvm, spark._jsc
+    folder = Path(shared_folder(session))
+    assert folder.is_dir() and folder.parent == tmp_path
