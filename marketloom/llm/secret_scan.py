@@ -58,45 +58,53 @@ _LEAD_LENGTH = 64
 _TOKEN_PREFIX = re.compile(r"gh[pousr]_|github_pat_|glpat-|[sr]k[_-]|xox[a-z]-|AIza|eyJ|hf_|npm_")
 _PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]{32,}[A-Za-z0-9+/=])")
 
+_SMALL_AND_THOROUGH = {
+    "window_log": 15,
+    "chain_log": 14,
+    "hash_log": 13,
+    "search_log": 4,
+    "min_match": 3,
+    "target_length": 64,
+    "strategy": zstandard.STRATEGY_BTULTRA,
+}
+
 
 @dataclass(frozen=True)
 class NoveltyTest:
-    """A string is novel if it costs ``min_bytes`` or more, and ``min_share`` of a byte or more for each character.
+    """A string is novel if it costs ``min_share`` of a byte or more for each character.
 
-    The dictionary holds the ``identifiers`` and ``context`` characters from either side of the string.
+    The dictionary holds the ``identifiers`` and ``context`` characters from either side of the string. Mixed cases and
+    digits are dear; a string of letters in a single case is cheap even if it is random, and seldom counts as novel.
     """
 
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
     context: int = 1024
-    min_bytes: int = 16
-    min_share: float = 0.75
+    min_share: float = 0.85
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
         """What ``text[start:end]`` adds to a frame. Its own copies are hidden, so a repeated secret is still new."""
         candidate = text[start:end]
-        around = (text[max(start - self.context, 0) : start], text[end : end + self.context])
-        if len(around[0]) == self.context:
-            around = (around[0][len(candidate) :], around[1])
-        if len(around[1]) == self.context:
-            around = (around[0], around[1][: -len(candidate)])
-        known = " ".join([self._known_words(), *around]).replace(candidate, " ").encode()
+        reach = self.context + len(candidate)
+        before, after = (
+            side.replace(candidate, " " * len(candidate))
+            for side in (text[max(start - reach, 0) : start], text[end : end + reach])
+        )
+        words = "_".join(self.identifiers)
+        known = " ".join([words.title().replace("_", ""), words, before[-self.context :], after[: self.context]])
+        if candidate.isupper():
+            candidate, known = candidate.lower(), known.lower()
+        dictionary = zstandard.ZstdCompressionDict(known.encode(), zstandard.DICT_TYPE_RAWCONTENT)
         compressor = zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT),
-            compression_params=zstandard.ZstdCompressionParameters(
-                window_log=15, chain_log=14, hash_log=13, search_log=4, min_match=3, strategy=zstandard.STRATEGY_BTOPT
-            ),
+            dict_data=dictionary, compression_params=zstandard.ZstdCompressionParameters(**_SMALL_AND_THOROUGH)
         )
-        return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+        # Spelled backwards, the identifiers match nothing. They pay for the frame and teach it their letters' odds.
+        opening = f"{' '.join(self.identifiers)[::-1]} "
+        return len(compressor.compress(f"{opening}{candidate}".encode())) - len(compressor.compress(opening.encode()))
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
-        """Whether the string resists compression. A long one may cost as little as the four bits of a hex digit."""
+        """Whether the string resists compression. A long one need cost little more than four bits a character."""
         length = end - start
-        needed = min(self.min_share * length, self.min_bytes + 0.45 * length)
-        return self.marginal_bytes(text, start, end) >= max(needed, self.min_bytes)
-
-    def _known_words(self) -> str:
-        words = "_".join(self.identifiers)
-        return " ".join([words.upper(), words.title().replace("_", ""), words])
+        return self.marginal_bytes(text, start, end) >= min(self.min_share * length, 16 + length / 2)
 
 
 def with_secrets(docs: DataFrame, novelty: NoveltyTest = NoveltyTest()) -> DataFrame:
