@@ -123,12 +123,24 @@ def nearest_neighbours(
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. The score is the Euclidean distance in
     double precision, and ties go to the smaller id. A query never finds its own id, and a repeated id counts once, at
     its least distance. Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
-    number, or are not of the commonest length. Without ``index``, ``fit_hash_tables`` makes one.
+    number, or are not of the commonest length.
+
+    A query whose buckets hold fewer than ``k`` rows is compared with all rows instead. Without ``index``,
+    ``fit_hash_tables`` makes one.
     """
     index = index or fit_hash_tables(vectors, k)
     stored, asking = (_usable(rows, index.dimensions) for rows in (vectors, queries))
-    tiles = join_tiles(_in_buckets(asking, index, index.probes), _in_buckets(stored, index, 1), tile_rows)
-    return _ranked(tiles.mapInArrow(partial(_search_tiles, index.dimensions, k), _FOUND_FIELDS), k)
+
+    def search(askers: DataFrame, tables: HashTables) -> DataFrame:
+        tiles = join_tiles(_in_buckets(askers, tables, tables.probes), _in_buckets(stored, tables, 1), tile_rows)
+        return _ranked(tiles.mapInArrow(partial(_search_tiles, tables.dimensions, k), _FOUND_FIELDS), k)
+
+    found = materialize(search(asking, index))
+    satisfied = found.where(F.col("rank") == k).select("query_id")
+    lonely = asking.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
+    if lonely.isEmpty():
+        return found
+    return found.join(satisfied, "query_id", "left_semi").unionByName(search(lonely, HashTables(index.dimensions, 1, 1)))
 
 
 def _usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
