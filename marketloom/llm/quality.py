@@ -42,7 +42,7 @@ class QualityRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.3
+    max_char_distance: float = 0.18
     max_word_distance: float = 0.3
     guard_chars: int = 100
     guard_words: int = 50
