@@ -34,7 +34,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     each time. A row without an id links like the others; a component of only such rows has no id either.
     """
     prints = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    return _with_least(prints, "doc_id", max_distance, tile_rows).select(
+    return with_component(prints, "doc_id", max_distance, tile_rows).select(
         "doc_id", "fingerprint", F.col("least").alias("component_id")
     )
 
@@ -49,7 +49,7 @@ def drop_near_duplicates(
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key.alias("key"))
     prints = materialize(with_fingerprint(docs.select(rank.alias("rank"), "text"), shingle_words).drop("text"))
-    kept = _with_least(prints, "rank", max_distance, tile_rows).select("least.key").distinct()
+    kept = with_component(prints, "rank", max_distance, tile_rows).select("least.key").distinct()
     return carrying(docs, [], key=key).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
@@ -61,6 +61,22 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return with_fields(docs, "fingerprint bigint", partial(_fingerprint, shingle_words), text_bytes())
 
 
+def with_component(prints: DataFrame, label: str, max_distance: int, tile_rows: int) -> DataFrame:
+    """Add to rows of ``fingerprint`` the ``least`` label of their component. Copies are searched as one."""
+    if not 0 <= max_distance <= 16:
+        raise ValueError("max_distance must lie between 0 and 16 bits")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(label).alias("first"), F.count("*").alias("copies")))
+    stars = connected_components(_links(distinct, max_distance, tile_rows))
+    members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+    rooted = distinct.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = materialize(
+        rooted.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "fingerprint"))
+    )
+    named = join_facts(grouped, grouped.groupBy("root").agg(F.min("first").alias("least")), ["root"])
+    answered = join_facts(prints, named.select("fingerprint", "least"), ["fingerprint"], "left")
+    return answered.withColumn("least", F.coalesce("least", label))
+
+
 def block_masks(fingerprints: int, max_distance: int, tile_rows: int) -> list[int]:
     """Bit masks such that close fingerprints agree under at least one.
 
@@ -87,22 +103,6 @@ def _fingerprint(shingle_words: int, text: bytes) -> tuple[int]:
     return (int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "little", signed=True),)
 
 
-def _with_least(prints: DataFrame, label: str, max_distance: int, tile_rows: int) -> DataFrame:
-    """Add the ``least`` label of each row's component. Copies count as one fingerprint throughout the search."""
-    if not 0 <= max_distance <= 16:
-        raise ValueError("max_distance must lie between 0 and 16 bits")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(label).alias("first"), F.count("*").alias("copies")))
-    stars = connected_components(_links(distinct, max_distance, tile_rows))
-    members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
-    rooted = distinct.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = materialize(
-        rooted.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "fingerprint"))
-    )
-    named = join_facts(grouped, grouped.groupBy("root").agg(F.min("first").alias("least")), ["root"])
-    answered = join_facts(prints, named.select("fingerprint", "least"), ["fingerprint"], "left")
-    return answered.withColumn("least", F.coalesce("least", label))
-
-
 def _links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in block_masks(distinct.count(), max_distance, tile_rows)))
     blocks = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
