@@ -44,7 +44,8 @@ _MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile("[0-9a-f]{24,}")
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~!#$%^*-]{15,}[A-Za-z0-9+/_~!#$%^*-]={0,2}")
+_MIN_CANDIDATE = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.~!#$%^*-]{{{_MIN_CANDIDATE},}}={{0,2}}")
 # What stands just before a sensitive string: a telling name, an HTTP scheme, or the user of a URL.
 _SENSITIVE_LEAD = re.compile(
     r"""(?:(?:key|secret|token|pass|pwd|credential|signature|session|cookie|salt|auth(?!or(?!iz)))[\w.-]{0,24}
@@ -56,7 +57,7 @@ _SENSITIVE_LEAD = re.compile(
 _LEAD_LENGTH = 64
 # Prefixes by which widely used services mark their tokens.
 _TOKEN_PREFIX = re.compile(r"gh[pousr]_|github_pat_|glpat-|[sr]k[_-]|xox[a-z]-|AIza|eyJ|hf_|npm_")
-_PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]{32,}[A-Za-z0-9+/=])")
+_PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\r\n]{32,}[A-Za-z0-9+/=])")
 
 _SMALL_AND_THOROUGH = {
     "window_log": 15,
@@ -145,9 +146,10 @@ def find_secrets(text: str, novelty: NoveltyTest = NoveltyTest()) -> list[tuple[
 
 def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
     for match in _CANDIDATE.finditer(text):
-        start = match.start()
-        if _TOKEN_PREFIX.match(text, start) or _SENSITIVE_LEAD.search(text, max(start - _LEAD_LENGTH, 0), start):
-            yield match.span()
+        start, length = match.start(), len(match[0].rstrip("."))
+        is_sensitive = _TOKEN_PREFIX.match(text, start) or _SENSITIVE_LEAD.search(text, start - _LEAD_LENGTH, start)
+        if is_sensitive and length >= _MIN_CANDIDATE:
+            yield start, start + length
     for match in _PRIVATE_KEY.finditer(text):
         yield match.span(1)
 

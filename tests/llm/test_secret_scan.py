@@ -89,6 +89,11 @@ def test_odd_rows_are_clean_and_a_secret_at_the_far_end_is_found(spark, odd):
     assert [tuple(span) for row in found for span in row["secrets"]] == [("hex", 3_000_001, 3_000_033)]
 
 
+@pytest.mark.parametrize("filler", [".", "\n", " ", "=", "key "])
+def test_long_runs_take_linear_time(filler):
+    assert find_secrets(f"PRIVATE KEY-----{filler * 300_000}") == []
+
+
 def test_redaction_leaves_nothing_to_find(spark):
     rows = [Doc(1, f'{HEX} é token = "{HEX}", key: {made_up(30)}'), Doc(2, None), Doc(3, " clean\n")]
     masked = redact_secrets(with_clashes(documents(spark, rows)))
