@@ -8,23 +8,26 @@ itself gives, by the Jensen-Shannon distance, which runs from 0 (the same) to 1
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.characters import CHARACTER_CLASSES, class_table, code_points
-from marketloom.llm.columns import in_slices, text_bytes, with_fields
+from marketloom.llm.columns import carrying, in_slices, text_bytes, with_fields
 from marketloom.llm.windows import window_keys
-
-_FIELDS = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "base_failed boolean, kept boolean, char_distance double, word_distance double"
-)
+from marketloom.operators.joins import Facts, join_facts
+from marketloom.runtime import materialize
+
+_RESULTS = {
+    **dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], "bigint"),
+    **dict.fromkeys(["base_failed", "kept"], "boolean"),
+    **dict.fromkeys(["char_distance", "word_distance"], "double"),
+}
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _SIGNS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -52,77 +55,63 @@ class QualityRules:
         return words < self.min_words or 100 * repeated > self.max_repeat_percent * words
 
 
-@dataclass(frozen=True)
-class Reference:
-    """A language's shares of the character classes, and of its ``common_words`` followed by all other words."""
-
-    class_shares: np.ndarray
-    common_words: Sequence[bytes]
-    word_shares: np.ndarray
-
-
 def fit_references(
-    docs: DataFrame,
-    rules: QualityRules = QualityRules(),
-    min_word_share: float = 0.004,
-    min_documents: int = 5,
-    max_languages: int = 256,
-) -> dict[str, Reference]:
-    """A reference for each ``lang``, from all of its texts that do not fail outright.
-
-    Class shares are medians over the texts, which junk hardly moves. Common words are counted exactly, and are those
-    with at least ``min_word_share`` of the language's words, so their number is bounded. A language needs
-    ``min_documents`` such texts and a place among the ``max_languages`` commonest.
+    docs: DataFrame, rules: QualityRules = QualityRules(), min_word_share: float = 0.004, min_documents: int = 5
+) -> DataFrame:
+    """The reference of each ``lang`` that has ``min_documents`` texts which do not fail outright, from all of those.
+
+    ``class_shares`` are medians over the texts, which junk hardly moves. ``common_words`` are counted exactly, and are
+    those with at least ``min_word_share`` of the language's words, so their number is bounded; ``word_shares`` has
+    their shares. Texts whose language is null may be in any, so they give class shares but no words.
     """
-    texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text")).where("lang IS NOT NULL")
+    texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text"))
     profile = partial(_profile, rules, class_table())
     profiles = with_fields(texts, "words bigint, shares array<double>", profile, F.col("text")).where("words > 0")
     medians = F.array(*(F.percentile_approx(F.col("shares")[number], 0.5) for number in range(len(CHARACTER_CLASSES))))
     summary = profiles.groupBy("lang").agg(
-        F.count("*").alias("texts"), F.sum("words").alias("words"), medians.alias("shares")
+        F.count("*").alias("texts"), F.sum("words").alias("words"), medians.alias("class_shares")
     )
-    languages = summary.where(F.col("texts") >= min_documents).orderBy(F.desc("texts"), "lang").take(max_languages)
-    if not languages:
-        return {}
-
-    totals = F.create_map(*(F.lit(value) for row in languages for value in (row.lang, float(row.words))))
-    known = texts.where(F.map_contains_key(totals, F.col("lang")))
-    counted = known.mapInArrow(partial(_count_words, rules), "lang string, word binary, uses bigint")
-    uses = counted.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
-    common = defaultdict(dict)
-    for row in sorted(uses.where(F.col("uses") >= min_word_share * totals[F.col("lang")]).collect()):
-        common[row.lang][bytes(row.word)] = row.uses
-    return {
-        row.lang: Reference(
-            np.array(row.shares) / (sum(row.shares) or 1),
-            list(common[row.lang]),
-            np.array([*common[row.lang].values(), row.words - sum(common[row.lang].values())]) / row.words,
-        )
-        for row in languages
-    }
-
-
-def with_quality(docs: DataFrame, references: Mapping[str, Reference], rules: QualityRules = QualityRules()) -> DataFrame:
+    languages = Facts.store(summary.where(F.col("texts") >= min_documents))
+
+    counted = texts.dropna().mapInArrow(partial(_count_words, rules), "lang string, word string, uses bigint")
+    uses = languages.part("lang", "words").join(counted.groupBy("lang", "word").sum("uses"), ["lang"])
+    entry = F.struct("word", (F.col("sum(uses)") / F.col("words")).alias("share"))
+    common = uses.where(entry.share >= min_word_share).groupBy("lang").agg(F.sort_array(F.collect_list(entry)))
+    both = languages.rows.join(common.toDF("lang", "common"), "lang", "left")
+    return materialize(both.selectExpr("lang", "class_shares", "common.word common_words", "common.share word_shares"))
+
+
+def with_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add a text's counts, ``base_failed``, the verdict ``kept``, and its ``char_distance`` and ``word_distance``.
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in windows that the
     text has twice or more). A null or empty text counts zero throughout, and fails.
 
-    A text is compared with the reference of its ``lang``, or with the nearest if that is null. A distance is null, and
-    rejects nothing, where the text is too short for it or its language has no reference. There is no shuffle.
+    A text is compared with the reference of its ``lang``, null being one of its own. A distance is null, and rejects
+    nothing, where the text is too short for it or there is nothing to compare with. One that ties its limit passes.
     """
-    judge = partial(_judge, rules, class_table(), dict(references))
-    return with_fields(docs, _FIELDS, judge, text_bytes(), F.col("lang").cast("string"))
+    shares = references.select(
+        _language_key().alias("key"), "class_shares", F.array_join("common_words", " ").cast("binary"), "word_shares"
+    ).toDF("key", "class_shares", "common_words", "word_shares")
+    rows = join_facts(carrying(docs, _RESULTS, key=_language_key(), text=text_bytes()), shares, ["key"], "left")
+    fields = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
+    inputs = map(F.col, ["text", *shares.columns[1:]])
+    return with_fields(rows, fields, partial(_judge, rules, class_table()), *inputs).select("row.*", *_RESULTS)
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> float:
     """The root of the Jensen-Shannon divergence, in bits, between a histogram and a distribution."""
-    both = np.stack([counts / counts.sum(), shares])
+    both = np.stack([counts / counts.sum(), shares / shares.sum()])
     ratios = np.divide(2 * both, both.sum(axis=0), out=np.ones_like(both), where=both > 0)
     return math.sqrt(max((both * np.log2(ratios)).sum() / 2, 0))
 
 
+def _language_key() -> Column:
+    """A key that is never null, so that texts without a language find their reference too."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("lang").cast("string")), F.lit(""))
+
+
 def _repeated_words(words: list[bytes], window: int) -> int:
     keys = window_keys(words, window)
     ordered = np.sort(keys)
@@ -158,7 +147,7 @@ def _profile(rules: QualityRules, classes: np.ndarray, text: bytes) -> tuple[int
 
 
 def _count_words(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema, counters = pa.schema({"lang": pa.string(), "word": pa.binary(), "uses": pa.int64()}), defaultdict(Counter)
+    schema, counters = pa.schema({"lang": pa.string(), "word": pa.string(), "uses": pa.int64()}), defaultdict(Counter)
 
     def flush() -> Iterator[pa.RecordBatch]:
         while counters:
@@ -174,18 +163,23 @@ def _count_words(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iter
     yield from flush()
 
 
-def _nearest(histograms: list[tuple[np.ndarray, np.ndarray]], limit: float, guard: int) -> tuple[float | None, bool]:
-    """The least distance between a histogram and its reference, and whether it is within the limit."""
-    if not histograms or histograms[0][0].sum() < max(guard, 1):
+def _compare(counts: np.ndarray, shares: list[float] | None, limit: float, guard: int) -> tuple[float | None, bool]:
+    """The distance between a histogram and its reference, and whether it is within the limit."""
+    if not any(shares or ()) or counts.sum() < max(guard, 1):
         return None, True
-    distance, bins = min((jensen_shannon_distance(*pair), len(pair[0])) for pair in histograms)
+    distance = jensen_shannon_distance(counts, np.array(shares))
     # The divergence that is expected of a sample of this size from the reference itself.
-    by_chance = (bins - 1) / (8 * math.log(2) * histograms[0][0].sum())
+    by_chance = (len(counts) - 1) / (8 * math.log(2) * counts.sum())
     return distance, bool(distance**2 <= limit**2 + 2 * by_chance)
 
 
 def _judge(
-    rules: QualityRules, classes: np.ndarray, references: dict[str, Reference], text: bytes, lang: str | None
+    rules: QualityRules,
+    classes: np.ndarray,
+    text: bytes,
+    class_shares: list[float] | None,
+    common_words: bytes | None,
+    word_shares: list[float] | None,
 ) -> tuple:
     words, class_counts = text.split(), _class_counts(classes, text)
     word_chars = int(class_counts.sum()) - (len(text) - len(text.translate(None, _WHITE_SPACE)))
@@ -194,13 +188,13 @@ def _judge(
     repeated = _repeated_words(words, rules.repeat_window)
     failed = rules.fails_outright(len(words), repeated)
 
-    uses, by_class, by_word = Counter(_plain_words(text)), [], []
-    for reference in references.values() if lang is None else filter(None, [references.get(lang)]):
-        common = [uses.get(word, 0) for word in reference.common_words]
-        by_class.append((class_counts, reference.class_shares))
-        by_word.append((np.array([*common, uses.total() - sum(common)]), reference.word_shares))
-    char_distance, chars_fit = _nearest(by_class, rules.max_char_distance, rules.guard_chars)
-    word_distance, words_fit = _nearest(by_word, rules.max_word_distance, rules.guard_words)
+    uses = Counter(_plain_words(text))
+    common = [uses.get(word, 0) for word in (common_words or b"").split()]
+    # The last bin holds all other words.
+    word_counts = np.array([*common, uses.total() - sum(common)])
+    word_shares = word_shares and [*word_shares, max(1 - sum(word_shares), 0)]
+    char_distance, chars_fit = _compare(class_counts, class_shares, rules.max_char_distance, rules.guard_chars)
+    word_distance, words_fit = _compare(word_counts, word_shares, rules.max_word_distance, rules.guard_words)
 
     counts = (len(words), word_chars, symbols, len(lines) - len(set(lines)), repeated)
     return *counts, failed, not failed and chars_fit and words_fit, char_distance, word_distance

@@ -20,9 +20,19 @@ def references(odd):
 
 
 def test_references_hold_each_language_s_common_words(references):
-    found = {lang: {word.decode() for word in reference.common_words} for lang, reference in references.items()}
-    assert found == {lang: set(common) for lang, (common, _) in LANGUAGES.items()}
-    assert references["plain"].word_shares[-1] == pytest.approx(0.6, abs=0.01)
+    found = {row.lang: row for row in references.collect()}
+    assert {lang: row.common_words for lang, row in found.items()} == {
+        lang: sorted(common) for lang, (common, _) in LANGUAGES.items()
+    }
+    assert sum(found["plain"].word_shares) == pytest.approx(0.4, abs=0.01)
+
+
+def test_texts_without_a_language_are_judged_by_their_characters_alone(spark):
+    rows = [Doc(n, prose(n, 200, lang), None) for n, lang in enumerate([*LANGUAGES] * 3)]
+    docs = documents(spark, [*rows, Doc(99, prose(0, 200).upper(), None)])
+    found = with_quality(docs, fit_references(docs)).collect()
+    assert [row.doc_id for row in found if not row.kept] == [99]
+    assert {row.word_distance for row in found} == {None}
 
 
 def test_odd_rows_are_counted_exactly(odd, references):
@@ -38,11 +48,11 @@ def test_junk_is_rejected_by_its_histograms(spark, references):
     rare = [word for word in words if len(word) > 5]
     cases = [
         (" ".join(words), "plain", True),
-        (prose(1, 200, "east"), None, True),
+        (prose(1, 200, "east"), "east", True),
         (" ".join(rare[:25]), "plain", True),
         (" ".join(words).upper(), "unheard", True),
         (" ".join(words).upper(), "plain", False),
-        ("### ".join(words), None, False),
+        ("### ".join(words), "plain", False),
         (" | ".join(rare), "plain", False),
         (" ".join(rare), "plain", False),
         (prose(1, 200, "east"), "plain", False),
@@ -70,5 +80,5 @@ def test_the_distance_runs_from_zero_to_one():
 
 
 def test_no_documents_give_no_references_and_no_rows(no_documents):
-    assert fit_references(no_documents) == {}
-    assert with_quality(no_documents, {}).collect() == []
+    references = fit_references(no_documents)
+    assert references.collect() == with_quality(no_documents, references).collect() == []
