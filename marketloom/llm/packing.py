@@ -7,8 +7,10 @@ is lost to packing partitions apart.
 """
 
 import os
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 from marketloom.llm.byte_pairs import encode_texts, load_encoding
 from marketloom.llm.columns import carrying, text_bytes, uniform_hash
 from marketloom.llm.numbering import bucket_offsets, with_number
-from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize, shuffle_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -63,18 +64,14 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # A common length, such as that of full pieces, is numbered in as many buckets as its share of the rows deserves.
     bucket_rows = sum(counts.values()) / (8 * shuffle_partitions(rows)) + 1
-    session = rows.sparkSession
-    buckets = {"length": list(counts), "buckets": [int(count / bucket_rows) + 1 for count in counts.values()]}
-    buckets = session.createDataFrame(pa.table(buckets, pa.schema(dict.fromkeys(buckets, pa.int64()))))
-    rows = rows.join(F.broadcast(buckets), "length").withColumn("bucket", F.floor(F.col("order") * F.col("buckets")))
+    buckets = _small_table(rows, "length buckets", ((size, int(count / bucket_rows) + 1) for size, count in counts.items()))
+    rows = rows.join(buckets, "length").withColumn("bucket", F.floor(F.col("order") * F.col("buckets")))
     numbered = with_number(rows, bucket_offsets(rows, ["length"]), ["length"], ["order"], "number")
 
-    placed = join_facts(numbered, session.createDataFrame(_places(best_two_fit(counts, capacity))), ["length"])
-    place = F.element_at(F.filter("places", lambda place: place.first_number <= F.col("number")), -1)
-    return placed.withColumn("place", place).select(
-        "row.*",
-        (F.col("place.first_sequence") + F.col("number") - F.col("place.first_number")).alias("sequence_id"),
-        "place.offset",
+    runs = _small_table(rows, "length first_number pieces first_sequence repeats offset", _runs(counts, capacity))
+    placed = numbered.join(runs, "length").withColumn("turn", F.col("number") - F.col("first_number"))
+    return placed.where("turn >= 0 AND turn < pieces").selectExpr(
+        "row.*", "first_sequence + turn % repeats AS sequence_id", "`offset` + (turn DIV repeats) * length AS `offset`"
     )
 
 
@@ -135,18 +132,26 @@ def _best_pair(unpacked: np.ndarray, room: int) -> list[int]:
     return [int(longer[best]), int(shorter[best])]
 
 
-def _places(layouts: Iterator[tuple[list[int], int]]) -> pa.Table:
-    """For each length, the runs of its pieces that go to the same offset of consecutive sequences."""
-    places, numbers, sequence = {}, {}, 0
-    for layout, repeats in layouts:
+def _runs(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
+    """For each layout and each length in it, the run of that length's pieces that are dealt to its sequences.
+
+    Every layout leaves some length with fewer pieces than it needs, and under half of those it had. So there are at
+    most four layouts per token of ``capacity``, whatever the counts, each with under ``2 * sqrt(capacity)`` runs.
+    """
+    numbers, sequence = Counter(), 0
+    for layout, repeats in best_two_fit(counts, capacity):
         offset = 0
-        for length in layout:
-            places.setdefault(length, []).append((numbers.get(length, 0), sequence, offset))
-            numbers[length] = numbers.get(length, 0) + repeats
-            offset += length
+        for length, equal in groupby(layout):
+            in_each = len(list(equal))
+            yield length, numbers[length], in_each * repeats, sequence, repeats, offset
+            numbers[length] += in_each * repeats
+            offset += in_each * length
         sequence += repeats
-    run = pa.struct(dict.fromkeys(["first_number", "first_sequence", "offset"], pa.int64()))
-    return pa.table({"length": pa.array(places, pa.int64()), "places": pa.array(places.values(), pa.list_(run))})
+
+
+def _small_table(rows: DataFrame, names: str, records: Iterator[tuple[int, ...]]) -> DataFrame:
+    columns = np.array(list(records), np.int64).reshape(-1, len(names.split())).T
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.table(list(columns), names.split())))
 
 
 def _cut_batches(
