@@ -117,7 +117,9 @@ def _links(texts: DataFrame, min_words: int) -> DataFrame:
     size, tasks = texts.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0], shuffle_partitions(texts)
     buckets = tasks * ((size or 0) // (tasks * _BUCKET_TEXT_BYTES) + 1)
 
-    windows = named.mapInArrow(partial(_index_batches, min_words, buckets), PARCEL_FIELDS)
+    # Sorted, a retried task combines the same documents as before, and the steps between ids are small.
+    ordered = named.sortWithinPartitions("doc_id", "text")
+    windows = ordered.mapInArrow(partial(_index_batches, min_words, buckets), PARCEL_FIELDS)
     by_hash = windows.repartitionById(tasks, "bucket").groupBy("bucket")
     links = by_hash.applyInArrow(lambda parcels: _match_bucket(parcels, buckets), PARCEL_FIELDS)
     by_document = links.repartitionById(tasks, "bucket").groupBy("bucket")
