@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = ends.where(F.col("node") != F.col("root"))
     while True:
-        edges = materialize(edges.mapInArrow(_contract_batches, edges.schema).distinct())
+        # Sorted, a retried task has the same batches as before, and so gives the same edges to every later task.
+        ordered = edges.sortWithinPartitions("root", "node")
+        edges = materialize(ordered.mapInArrow(_contract_batches, edges.schema).distinct())
         if _is_star_forest(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
