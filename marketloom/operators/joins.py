@@ -5,8 +5,9 @@ join key, which is what facts about groups usually are.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
@@ -23,10 +24,34 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     The facts are stored and measured, and broadcast if they are small. Otherwise both sides are shuffled: the rows of
     a hot key go to different tasks, each of which gets a copy of that key's facts.
     """
-    keys, stored = list(keys), materialize(facts)
-    if memory_size(stored) <= limit_of(rows, MAX_BROADCAST_BYTES):
-        return rows.join(F.broadcast(stored), keys, how)
+    return Facts.store(facts).join(rows, keys, how)
 
+
+@dataclass(frozen=True)
+class Facts:
+    """Facts that have been stored and measured, for any number of joins."""
+
+    rows: DataFrame
+    are_small: bool
+
+    @classmethod
+    def store(cls, facts: DataFrame) -> "Facts":
+        """Compute the facts once, and find out whether they can be broadcast."""
+        stored = materialize(facts)
+        return cls(stored, memory_size(stored) <= limit_of(facts, MAX_BROADCAST_BYTES))
+
+    def part(self, *columns: str, where: Column | None = None) -> "Facts":
+        """Some of the columns and rows, which need no measuring of their own."""
+        return Facts((self.rows if where is None else self.rows.where(where)).select(*columns), self.are_small)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """What ``join_facts`` gives."""
+        if self.are_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return _salted_join(rows, self.rows, list(keys), how)
+
+
+def _salted_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
     pieces = F.least(F.ceil(F.count("*") / limit_of(rows, MAX_GROUP_ROWS)), F.lit(_MAX_SALTS))
     split = rows.groupBy(*keys).agg(pieces.alias("_salts")).where(F.col("_salts") > 1)
     hot = F.broadcast(materialize(split.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)))
