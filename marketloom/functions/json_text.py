@@ -6,65 +6,77 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def parse_complete(text: Column, schema: str) -> Column:
-    """Read text that is exactly one JSON value fitting ``schema``; null for anything else.
+def parse_complete(text: Column, fields: str) -> Column:
+    """Read text that is exactly one JSON object, as a struct of these ``fields``; null for anything else.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is read as the first of two elements.
+    ``from_json`` alone ignores whatever follows the first value. So the text is read as the middle of three elements,
+    between two that hold its digest. It cannot forge those, so it cannot close the array and open another.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
 
-    def only_item(parsed: Column) -> Column:
-        is_whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 2)
-        return F.when(is_whole, F.get(parsed["items"], 0))
+    def between_seals(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
-    return bind(F.from_json(wrapped, f"items array<{schema}>, closed boolean, corrupt string", _STRICT), only_item)
+        def only_item(parsed: Column) -> Column:
+            first, item, last = (F.get(parsed["items"], index) for index in range(3))
+            is_sealed = (first["_seal"] == digest) & (last["_seal"] == digest)
+            return F.when(is_sealed & parsed["corrupt"].isNull(), item.dropFields("_seal"))
+
+        schema = f"items array<struct<_seal:string,{fields}>>, corrupt string"
+        return bind(F.from_json(wrapped, schema, _STRICT), only_item)
+
+    return bind(F.md5(text), between_seals)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is one complete JSON object; never null."""
-    return parse_complete(text, "struct<unused:string>").isNotNull()
+    return parse_complete(text, "unused:string").isNotNull()
+
 
+def with_quoted_numbers(text: Column) -> Column:
+    """The same valid JSON with each number as a string of its own text, which Spark would pass through a double."""
+    return F.regexp_replace(text, f'"({_CONTENT})"|({_NUMBER})', '"$1$2"')
 
-def _shape(text: Column) -> Column:
-    """The same JSON with all strings emptied. Read as text, it tells the string "12" from the number 12."""
-    return F.regexp_replace(text, _STRING, '""')
 
+def _marked(text: Column) -> Column:
+    """Like ``with_quoted_numbers``, but a bar before each string and after each number tells the two apart."""
+    return F.regexp_replace(text, f'"({_CONTENT})"|({_NUMBER})', '"$2|$1"')
 
-def _kind(shape: Column) -> Column:
-    return (
-        F.when(shape.isNull(), "null")
-        .when(shape == "", "string")
-        .when(shape.isin("true", "false"), "boolean")
-        .when(shape.startswith("["), "array")
-        .when(shape.startswith("{"), "object")
-        .otherwise("number")
+
+def _unmarked(value: Column) -> list[Column]:
+    """The ``kind`` and ``text`` of a value of marked JSON that was read as a string."""
+    is_string, is_number = value.startswith("|"), value.endswith("|")
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(is_string, "string")
+        .when(is_number, "number")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("boolean")
     )
+    nested = F.regexp_replace(value, rf'(")\|({_CONTENT}")|"({_NUMBER})\|"', "$1$2$3")
+    text = F.when(is_string, F.substr(value, F.lit(2))).when(is_number, F.rtrim(value, F.lit("|"))).otherwise(nested)
+    return [kind.alias("kind"), text.alias("text")]
 
 
 def members(text: Column) -> Column:
-    """An object's members in order, as structs of ``key``, ``kind`` and ``text``.
+    """A valid object's members in order, as structs of ``key``, ``kind`` and ``text``.
 
-    ``text`` holds a string decoded, and any other value as compact JSON.
+    ``text`` holds a string decoded, and any other value as compact JSON, in which numbers keep their own spelling.
     """
-    return F.zip_with(
-        F.map_entries(F.from_json(text, "map<string,string>")),
-        F.map_values(F.from_json(_shape(text), "map<string,string>")),
-        lambda entry, shape: F.struct(
-            entry["key"].alias("key"), _kind(shape).alias("kind"), entry["value"].alias("text")
-        ),
+    return F.transform(
+        F.map_entries(F.from_json(_marked(text), "map<string,string>")),
+        lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), *_unmarked(entry["value"])),
     )
 
 
 def elements(text: Column) -> Column:
-    """An array's elements in order, as structs of ``kind`` and ``text``."""
-    return F.zip_with(
-        F.from_json(text, "array<string>"),
-        F.from_json(_shape(text), "array<string>"),
-        lambda element, shape: F.struct(_kind(shape).alias("kind"), element.alias("text")),
-    )
+    """A valid array's elements in order, as structs of ``kind`` and ``text``."""
+    return F.transform(F.from_json(_marked(text), "array<string>"), lambda element: F.struct(*_unmarked(element)))
 
 
 def last_member(object_members: Column, key: str) -> Column:

@@ -1,5 +1,8 @@
 """Trimming, key normalisation and templates."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
 from string import Formatter
 
 from pyspark.sql import Column
@@ -53,3 +56,22 @@ def fill_template(template: str, **values: Column) -> Column:
 def named(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def spellings(upper: str) -> Iterator[str]:
+    """Every text whose upper case this is. That includes ``ſ`` for ``S``, and ``ß`` for ``SS``."""
+    if not upper:
+        yield ""
+    for length in range(1, min(len(upper), 3) + 1):
+        firsts = [upper[0]] * (length == 1) + _other_cases().get(upper[:length], [])
+        yield from (first + rest for first in firsts for rest in spellings(upper[length:]))
+
+
+@cache
+def _other_cases() -> dict[str, list[str]]:
+    """The characters that upper-casing changes, by what they become. All lie in Unicode's first two planes."""
+    found = defaultdict(list)
+    for character in map(chr, range(0x20000)):
+        if character.upper() != character:
+            found[character.upper()].append(character)
+    return found

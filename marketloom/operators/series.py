@@ -44,6 +44,13 @@ def requested_series(requests: DataFrame, defaults: dict[str, str]) -> DataFrame
     )
 
 
+def requested_spans(wanted: DataFrame) -> DataFrame:
+    """For each requested series the ``first_day`` and ``last_day`` of all its windows, as days since 1970."""
+    day = F.unix_date("as_of")
+    first = F.min(day - F.col("look_back_years").cast("long") * DAYS_PER_YEAR)
+    return wanted.groupBy("series_id").agg(first.alias("first_day"), F.max(day).alias("last_day"))
+
+
 def answer_requests(wanted: DataFrame, observations: DataFrame) -> DataFrame:
     """Give each row of ``requested_series`` the ``observations`` of its look-back window, by ascending date.
 

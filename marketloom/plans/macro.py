@@ -31,10 +31,14 @@ PANEL_COLUMNS = {
 
 
 def answer_macro_requests(requests: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The observations that each request asks for. Only the payloads of requested series are parsed."""
+    """The observations that each request asks for.
+
+    Only the payloads of requested series are parsed, and dates before or after all their windows go no further.
+    """
     wanted = series_steps.requested_series(spread(requests), default_codes(catalog, "macro"))
-    needed = join_facts(payloads, wanted.select("series_id").distinct(), ["series_id"], "left_semi")
-    return series_steps.answer_requests(wanted, current_observations(needed))
+    needed = join_facts(payloads, series_steps.requested_spans(wanted), ["series_id"])
+    is_asked_for = F.unix_date("obs_date").between(F.col("first_day"), F.col("last_day"))
+    return series_steps.answer_requests(wanted, current_observations(needed, is_asked_for))
 
 
 def macro_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,19 @@
 """Stored responses of economic series: JSON payloads of dated observations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.json_text import parse_complete
+from marketloom.functions.arrays import bind
+from marketloom.functions.json_text import parse_complete, with_quoted_numbers
 from marketloom.functions.numbers import parse_number
 from marketloom.operators.records import newest
 
 OBSERVATION_KEY = ("series_id", "obs_date")
 OBSERVATION_VERSION = ("fetched_at", "response_id", "entry_no")
 
-_ENTRY = "struct<date:string,value:string>"
+_ENTRY = "date:string,value:string"
+# What Spark reads, quotes included, in place of an unquoted number that is too large for a double.
+_OVERFLOWS = ['"Infinity"', '"-Infinity"']
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -20,17 +23,30 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     They are null, and the ``body`` is kept, unless that is a complete JSON object with an ``observations`` array.
     """
     body = F.col("body")
-    regular = parse_complete(body, f"struct<observations:array<{_ENTRY}>>")["observations"]
+
+    def with_exact_numbers(entries: Column) -> Column:
+        overflows = F.arrays_overlap(entries["value"], F.lit(_OVERFLOWS))
+        return F.when(overflows, _entries(with_quoted_numbers(body))).otherwise(entries)
+
+    parsed = payloads.withColumn("entries", bind(_entries(body), with_exact_numbers))
+    return parsed.withColumn("body", F.when(F.col("entries").isNull(), body))
+
+
+def _entries(body: Column) -> Column:
+    regular = parse_complete(body, f"observations:array<struct<{_ENTRY}>>")["observations"]
     # An array that holds anything but objects is read again, entry by entry, to save the good ones.
-    texts = parse_complete(body, "struct<observations:array<string>>")["observations"]
-    entries = F.coalesce(regular, F.transform(texts, lambda text: parse_complete(text, _ENTRY)))
-    return payloads.withColumn("entries", entries).withColumn("body", F.when(F.col("entries").isNull(), body))
+    texts = parse_complete(body, "observations:array<string>")["observations"]
+    return F.coalesce(regular, F.transform(texts, lambda text: parse_complete(text, _ENTRY)))
+
 
+def readings(parsed: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per entry that has a real date. A value that is no number, such as ``.``, is null.
 
-def readings(parsed: DataFrame) -> DataFrame:
-    """One row per entry that has a real date. A value that is no number, such as ``.``, is null."""
-    value = parse_number(F.col("entry.value")).alias("obs_value")
-    return _dated_entries(parsed).dropna(subset="obs_date").select(*OBSERVATION_KEY, value, *OBSERVATION_VERSION)
+    ``where`` may choose entries by their ``obs_date`` and their payload's columns.
+    """
+    entries, value = _dated_entries(parsed).dropna(subset="obs_date"), parse_number(F.col("entry.value"))
+    chosen = entries if where is None else entries.where(where)
+    return chosen.select(*OBSERVATION_KEY, value.alias("obs_value"), *OBSERVATION_VERSION)
 
 
 def rejected_entries(parsed: DataFrame) -> DataFrame:
@@ -42,9 +58,9 @@ def rejected_entries(parsed: DataFrame) -> DataFrame:
     return entries.select("response_id", "entry_no", "series_id", "fetched_at", reason, content).dropna(subset="reason")
 
 
-def current_observations(payloads: DataFrame) -> DataFrame:
+def current_observations(payloads: DataFrame, where: Column | None = None) -> DataFrame:
     """Each series and date as its newest payload has it, even where that withdraws the value."""
-    current = newest(readings(parse_payloads(payloads)), OBSERVATION_KEY, OBSERVATION_VERSION)
+    current = newest(readings(parse_payloads(payloads), where), OBSERVATION_KEY, OBSERVATION_VERSION)
     return current.select(*OBSERVATION_KEY, "obs_value")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import arrays, dates, json_text, numbers, text
 from marketloom.functions.urls import query_parameter
+from marketloom.sources.macro_payloads import parse_payloads, readings
 
 
 @pytest.fixture
@@ -90,6 +91,7 @@ def test_only_one_complete_object_is_an_object(check):
     cases = dict.fromkeys(["{}", ' {"a": [1, {"b": null}], "a": 2}\n', '{"unused": {"x": 1}}'], True)
     cases |= dict.fromkeys([None, "", "null", "[]", "[{}]", '"{}"', '{"a": 1', "{}x", "{}{}", "{},{}", "{}]}"], False)
     cases |= dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 1,}'], False)
+    cases |= dict.fromkeys(['{"a":1},{"b":2}],"z":[1', '1],"items":[{},{"a":1}', '{},{}],"z":[{}'], False)
     check(json_text.is_object, "body string", cases.items())
 
 
@@ -106,6 +108,31 @@ def test_members_keep_order_repeats_and_kinds(check):
     check(json_text.members, "body string", [(body, expected)])
 
 
+def test_numbers_keep_their_own_text(check):
+    body = '{"huge": 1e400, "|": "1|", "in": [12345678.5, {"|": -1E400}, "|2", "3|", "\\"4|\\""], "no": false}'
+    expected = [
+        ("huge", "number", "1e400"),
+        ("|", "string", "1|"),
+        ("in", "array", '[12345678.5,{"|":-1E400},"|2","3|","\\"4|\\""]'),
+        ("no", "boolean", "false"),
+    ]
+    check(json_text.members, "body string", [(body, expected)])
+    check(lambda text: json_text.number_of(json_text.members(text)[0]), "body string", [(body, math.inf)])
+
+
+def test_an_observation_is_the_same_quoted_or_not(spark):
+    values = ["1e400", '"1e400"', "-1e400", "12345678.5", '"12345678.5"', '"\\"Infinity\\""']
+    bodies = ['{"observations": [{"date": "2024-01-01", "value": %s}]}' % value for value in values]
+    payloads = spark.createDataFrame(enumerate(bodies), "response_id long, body string")
+    parsed = parse_payloads(payloads.selectExpr("*", "'A' AS series_id", "0 AS fetched_at"))
+    found = [row.obs_value for row in readings(parsed).orderBy("response_id").collect()]
+    assert found == [math.inf, math.inf, -math.inf, 12345678.5, 12345678.5, None]
+
+
+def test_every_spelling_of_a_ticker_is_listed():
+    assert sorted(text.spellings("^SS1")) == sorted([f"^{a}{b}1" for a in "Ssſ" for b in "Ssſ"] + ["^ß1"])
+
+
 @pytest.mark.parametrize("values", [[], [2], [1, 2, 2, 2, 5], list(range(8))])
 def test_binary_search_counts(check, values):
     cases = [(probe, sum(value <= probe for value in values)) for probe in range(-1, 10)]
