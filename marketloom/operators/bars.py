@@ -6,6 +6,7 @@ by ticker.
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from marketloom.functions.numbers import correlation, nan_to_null, positive, slo
 from marketloom.operators.joins import join_facts
 
 TRADING_DAYS_PER_YEAR = 252
+MOVING_AVERAGES = (50, 200)
+_DAYS_IN_52_WEEKS = 364
 
 # Fewer weekly returns than half a year's say too little about how a ticker moves.
 MIN_WEEKS = 26
@@ -87,15 +90,46 @@ def risk_profile(daily: DataFrame) -> DataFrame:
     )
 
 
-def missing_stretches(daily: DataFrame, benchmark: str) -> DataFrame:
-    """The runs of the benchmark's trading days on which a ticker has no price, between its first and last prices.
+def trends(daily: DataFrame) -> DataFrame:
+    """For each finite, positive close: the means of the last 50 and 200, and the range and change over 52 weeks.
+
+    A mean needs all its closes, but may span gaps. The change is measured from ``base_date``, the last close that is
+    at least 52 weeks old. No row depends on a later one.
+    """
+    close, day = F.col("close_price"), F.col("day")
+    closes = daily.where(positive(close).isNotNull()).withColumn("day", F.unix_date("bar_date"))
+    days = Window.partitionBy("ticker").orderBy(day)
+    year = days.rangeBetween(-_DAYS_IN_52_WEEKS, 0)
+    before = days.rangeBetween(Window.unboundedPreceding, -_DAYS_IN_52_WEEKS)
+    means = [
+        F.when(F.row_number().over(days) >= count, F.avg(close).over(days.rowsBetween(1 - count, 0)))
+        for count in MOVING_AVERAGES
+    ]
+    return closes.select(
+        "ticker",
+        "bar_date",
+        close,
+        *(mean.alias(f"mean_{count}") for mean, count in zip(means, MOVING_AVERAGES)),
+        F.max(close).over(year).alias("high_52w"),
+        F.min(close).over(year).alias("low_52w"),
+        F.last("bar_date").over(before).alias("base_date"),
+        (close / F.last(close).over(before) - 1).alias("change_52w"),
+    )
+
+
+def trading_days(benchmark: DataFrame) -> list[date]:
+    """The dates on which the benchmark's daily bars have a close, in order."""
+    return sorted(benchmark.where(F.col("close_price").isNotNull()).agg(F.collect_set("bar_date")).first()[0])
+
+
+def missing_stretches(daily: DataFrame, open_days: Sequence[date]) -> DataFrame:
+    """The runs of ``trading_days`` on which a ticker has no price, between its first and last prices.
 
     The trading calendar is one date per day at most, so it travels as a literal and is searched, not joined: the work
     grows with the bars that exist, not with the days that are missing.
     """
     priced = daily.where(F.col("close_price").isNotNull())
-    trading_days = priced.where(F.col("ticker") == benchmark.upper()).agg(F.collect_set("bar_date")).first()[0]
-    calendar, length = constant_array(sorted(trading_days), "date"), len(trading_days)
+    calendar, length = constant_array(open_days, "date"), len(open_days)
 
     days = Window.partitionBy("ticker").orderBy("bar_date")
     jumps = priced.withColumn("previous", F.lag("bar_date").over(days)).where(F.datediff("bar_date", "previous") > 1)

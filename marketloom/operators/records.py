@@ -1,12 +1,15 @@
 """Checking inputs, and choosing one record among its copies and later versions."""
 
 from collections.abc import Iterable, Sequence
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import nan_to_null
-from marketloom.functions.text import named
+from marketloom.functions.text import named, spellings
+
+_MAX_PUSHED_SPELLINGS = 4096
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
@@ -28,6 +31,25 @@ def upper_tickers(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ticker", F.upper("ticker"))
 
 
+def ticker_list(tickers: str | Iterable[str]) -> list[str]:
+    """One ticker or many, upper-cased and each once."""
+    return sorted({ticker.upper() for ticker in ([tickers] if isinstance(tickers, str) else tickers)})
+
+
+def of_tickers(rows: DataFrame, tickers: str | Iterable[str] | None) -> DataFrame:
+    """The rows of one ticker or many, in whatever case either side spells them; all rows for None.
+
+    A scan cannot skip data by ``upper(ticker)``. So unless there are very many, it is also given all the spellings.
+    """
+    if tickers is None:
+        return rows
+    wanted = ticker_list(tickers)
+    spelled = list(islice(chain.from_iterable(map(spellings, wanted)), _MAX_PUSHED_SPELLINGS + 1))
+    if len(spelled) <= _MAX_PUSHED_SPELLINGS:
+        rows = rows.where(F.col("ticker").isin(spelled))
+    return rows.where(F.upper("ticker").isin(wanted))
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import in_trailing_period
 from marketloom.models.components import principal_components
 from marketloom.operators import bars
+from marketloom.operators.records import of_tickers
 from marketloom.operators.reshape import widen
 from marketloom.runtime import materialize
 from marketloom.settings import AS_OF, BENCHMARK
@@ -92,7 +93,14 @@ def price_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Find the stretches of trading days that are missing from each ticker's prices, to download them again."""
-    return bars.missing_stretches(current_bars(_all_bars(spark, data_dir)), benchmark)
+    downloaded = _all_bars(spark, data_dir)
+    calendar = bars.trading_days(current_bars(of_tickers(downloaded, benchmark)))
+    return bars.missing_stretches(current_bars(downloaded), calendar)
+
+
+def price_trends(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Give each ticker's moving averages, 52-week range and 52-week change on every day, to screen by price trend."""
+    return bars.trends(current_bars(of_tickers(_all_bars(spark, data_dir), symbols)))
 
 
 def market_sensitivity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -122,5 +130,4 @@ def _all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recent_bars(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None, period: str, as_of: date
 ) -> DataFrame:
-    recent = _all_bars(spark, data_dir).where(in_trailing_period(F.col("bar_date"), as_of, period))
-    return recent if symbols is None else recent.where(F.upper("ticker").isin([symbol.upper() for symbol in symbols]))
+    return of_tickers(_all_bars(spark, data_dir), symbols).where(in_trailing_period(F.col("bar_date"), as_of, period))
