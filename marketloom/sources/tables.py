@@ -1,4 +1,4 @@
-"""The twelve input tables and their declared schemas.
+"""The fourteen input tables and their declared schemas.
 
 A table is the Parquet file or folder ``<data_dir>/<name>.parquet``. Timestamps have no zone and mean UTC. Tables with
 ``fetched_at`` are append-only: a record may be delivered again under the same id, and a thing that is fetched again
@@ -83,6 +83,11 @@ SCHEMAS = {
         "is_default": "boolean",
     },
 }
+SCHEMAS["custom_screens"] = SCHEMAS["screen_requests"]
+SCHEMAS["statement_details"] = SCHEMAS["statement_lines"]
+
+# From about this many stored bytes for each core, Spark's own splits keep all cores busy.
+_BYTES_PER_CORE = 8 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -109,12 +114,13 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of few files out to all cores, for work that costs far more than its bytes suggest.
+    """Deal a small table out to all cores, for work that costs far more than its bytes suggest.
 
-    A table with at least as many files as there are cores is left where it is read.
+    A larger table is left where it is read, however few its files.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    scan = table._jdf.queryExecution().analyzed().collectLeaves().head()
+    return table.repartition(cores) if int(scan.stats().sizeInBytes()) < cores * _BYTES_PER_CORE else table
 
 
 def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

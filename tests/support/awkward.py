@@ -1,4 +1,4 @@
-"""A small, seeded set of all twelve tables in which odd values, ties, repeats and hot keys are the rule.
+"""A small, seeded set of all fourteen tables in which odd values, ties, repeats and hot keys are the rule.
 
 Everything here is made up for the tests, including the deliberately broken pages, payloads and addresses.
 """
@@ -53,6 +53,14 @@ ITEMS = {
     "cash_flow": ["Free Cash Flow", "Net Income", "Operating Cash Flow", "😀Ab"],
     "Income": ["EBIT"],
 }
+DETAIL_ITEMS = {
+    "income": ["Depreciation", "SellingGeneralAndAdministration", "Gross Profit", "Net Income"],
+    "balance_sheet": [
+        *("Retained Earnings", "Accounts Receivable", "Current Assets", "current liabilities", "Long Term Debt"),
+        *("Ordinary Shares Number", "Total Assets"),
+    ],
+    "cash_flow": ["Depreciation"],
+}
 CATALOG = [
     ("Broad Money Stock", "macro", "MONYQ", True),
     ("Household Mood Index", "macro", "MOODQ", True),
@@ -149,6 +157,25 @@ class _Maker(random.Random):
             )
         return rows
 
+    def custom_code(self):
+        family = self.choice(["fa_roa", "fa_pe", "fa_pb", "fa_pfcf", "fa_epsyoy", "sh_price", "sh_insidertrans"])
+        low, high = self.choice(["-2", "-0", "0.5", "1", "1.25"]), self.choice(["1", "3", "4.0", "12", "450"])
+        usual = f"{family}_{self.choice([f'o{low}', f'u{high}', f'{low}to{high}', 'pos', 'neg'])}"
+        named = ["cap_mega", "cap_micro", "CAP_SMALLUNDER", "geo_usa", "geo_unitedkingdom", "sec_utilities", "ind_oilgas"]
+        return self.sometimes(0.05, ["fa_pe_u", "sec_", "fa_pb_u.5", "geo_mars"], self.sometimes(0.3, named, usual))
+
+    def custom_screens(self):
+        return [
+            {
+                "screen_id": number,
+                "requested_at": self.moment(),
+                "filters": ",".join(self.custom_code() for _ in range(self.randint(1, 3))),
+                "sort_order": self.choice([None, *ORDERS]),
+                "row_limit": self.choice([None, 0, 1, 10, 51, 80, 2000, -1]),
+            }
+            for number in range(150)
+        ]
+
     def view_row(self, headers, hot_share):
         usual = {
             "ticker": self.sometimes(hot_share, ["HOT"], self.choice(TICKERS)),
@@ -270,14 +297,17 @@ class _Maker(random.Random):
         texts = (f"{json.dumps(key)} : {json.dumps(self.sometimes(0.1, odd, value))}" for key, value in members)
         body = " {" + ", ".join(texts) + "}\n"
         return self.sometimes(
-            0.2, [None, "", "{}", "[]", "null", f"[{body}]", body[:50], body + "x", body + body], body
+            0.2, [None, "", "{}", "[]", "null", f"[{body}]", body[:50], body + "x", body + body, '{},{}],"z":[1'], body
         )
 
     def info_payloads(self):
         rows = [{"ticker": self.ticker(), "fetched_at": self.moment(), "body": self.info_body()} for _ in range(120)]
         return self.landed("payload_id", rows)
 
-    def statement_lines(self):
+    def statement_details(self):
+        return self.statement_lines(DETAIL_ITEMS)
+
+    def statement_lines(self, listed=ITEMS):
         periods = [date(2020, 12, 31), date(2021, 12, 31), date(2022, 12, 31), *[date(2023, 12, 31)] * 3]
         rows = [
             {
@@ -288,7 +318,7 @@ class _Maker(random.Random):
                 "amount": self.number(-1, 4, 0),
                 "fetched_at": self.moment(),
             }
-            for kind, items in ITEMS.items()
+            for kind, items in listed.items()
             for item in items * 130
         ]
         return self.landed("line_id", rows)
