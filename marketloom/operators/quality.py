@@ -51,9 +51,10 @@ _SUSPECT_WHEN_FALLING = ("gross_margin", "depreciation")
 def quality_scores(items: DataFrame, market_caps: DataFrame) -> DataFrame:
     """Score each company's latest year that has both assets and revenue, from its current statement ``items``.
 
-    ``f_score`` counts the signals passed among the ``f_signal_count`` that could be tested. The Z-score takes equity
-    where retained earnings are not reported. An M-score index that cannot be formed counts as "no change", and
-    ``m_index_count`` says how many of the seven could.
+    ``f_score`` counts the signals passed among the ``f_signal_count`` that could be tested. ``z_basis`` says whether
+    the Z-score rests on ``retained_earnings`` or, as they are not reported, on ``equity``; the published zones hold
+    only for the former. An M-score index that cannot be formed counts as "no change", and ``m_index_count`` says how
+    many of the seven could.
     """
     years = items.where(is_finite("amount")).groupBy("ticker", "period_end").agg(*item_amounts(_ITEMS))
     years = years.where((F.col("total_assets") > 0) & F.col("total_revenue").isNotNull())
@@ -73,12 +74,19 @@ def quality_scores(items: DataFrame, market_caps: DataFrame) -> DataFrame:
         sum(F.zeroifnull(signal.cast("int")) for signal in signals).alias("f_score"),
         F.size(F.array_compact(F.array(*signals))).alias("f_signal_count"),
         finite(sum(weight * now[name] for name, weight in Z_WEIGHTS.items())).alias("z_score"),
+        now["retention_basis"].alias("z_basis"),
         F.when(before.isNotNull(), m_score).alias("m_score"),
         F.size(F.array_compact(F.array(*indexes.values()))).alias("m_index_count"),
     )
     z_score = F.col("z_score")
     zone = F.when(z_score < Z_DISTRESS, "distress").when(z_score <= Z_SAFE, "grey").when(z_score > Z_SAFE, "safe")
-    return scored.withColumns({"z_zone": zone, "is_suspect": F.col("m_score") > M_SUSPECT})
+    return scored.withColumns(
+        {
+            "z_basis": F.when(z_score.isNotNull(), F.col("z_basis")),
+            "z_zone": F.when(F.col("z_basis") == "retained_earnings", zone),
+            "is_suspect": F.col("m_score") > M_SUSPECT,
+        }
+    )
 
 
 def _per(amount: Column, base: Column) -> Column:
@@ -99,6 +107,7 @@ def _ratios() -> Column:
         "turnover": _per(revenue, assets),
         "liquidity": _per(F.col("working_capital"), assets),
         "retention": _per(F.coalesce("retained_earnings", "stockholders_equity"), assets),
+        "retention_basis": F.when(F.col("retained_earnings").isNull(), "equity").otherwise("retained_earnings"),
         "debt": _per(F.col("total_debt"), assets),
         "leverage": _per(F.col("total_liabilities"), assets),
         "soft_assets": _per(assets - current_assets - plant, assets),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import is_finite, relative_change
+from marketloom.functions.numbers import is_finite, relative_change, sound_ratio
 from marketloom.operators.records import newest
 from marketloom.operators.reshape import column_names, unused_names, widen
 from marketloom.operators.timelines import with_previous
@@ -13,6 +13,18 @@ from marketloom.operators.timelines import with_previous
 _SERIES = ["ticker", "statement_kind", "item_key"]
 _ITEM = ["ticker", "statement_kind", "period_end", "item_key"]
 
+_RATIO_ITEMS = {
+    "income": (
+        *("total_revenue", "gross_profit", "ebit", "net_income"),
+        *("depreciation", "selling_general_and_administration"),
+    ),
+    "balance_sheet": (
+        *("total_assets", "current_assets", "accounts_receivable", "net_ppe", "working_capital"),
+        *("total_liabilities", "current_liabilities", "long_term_debt", "retained_earnings", "ordinary_shares_number"),
+    ),
+    "cash_flow": ("operating_cash_flow",),
+}
+
 
 def statement_table(items: DataFrame, kind: str, item_keys: Sequence[str] | None = None) -> DataFrame:
     """One kind of statement with a row per company and period, and a column for each of ``item_keys`` or for all."""
@@ -51,6 +63,35 @@ def latest_figures(lines: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
     return latest_items(lines).groupBy("ticker").agg(*dates, *item_amounts(wanted))
 
 
+def period_ratios(items: DataFrame) -> DataFrame:
+    """Each company's and period's ratios of profitability, liquidity, debt and earnings quality, as fractions.
+
+    A ratio needs all its items, from that period's own statements, and a positive divisor.
+    """
+    assets, revenue, plant = F.col("total_assets"), F.col("total_revenue"), F.col("net_ppe")
+    income, cash, debt = F.col("net_income"), F.col("operating_cash_flow"), F.col("long_term_debt")
+    quotients = {
+        "roa": (income, assets),
+        "cash_roa": (cash, assets),
+        "accruals": (income - cash, assets),
+        "ebit_to_assets": (F.col("ebit"), assets),
+        "asset_turnover": (revenue, assets),
+        "working_to_assets": (F.col("working_capital"), assets),
+        "retained_to_assets": (F.col("retained_earnings"), assets),
+        "debt_to_assets": (debt, assets),
+        "leverage": (F.col("current_liabilities") + debt, assets),
+        "soft_assets": (assets - F.col("current_assets") - plant, assets),
+        "gross_margin": (F.col("gross_profit"), revenue),
+        "receivables_to_sales": (F.col("accounts_receivable"), revenue),
+        "overhead_to_sales": (F.col("selling_general_and_administration"), revenue),
+        "current_ratio": (F.col("current_assets"), F.col("current_liabilities")),
+        "depreciation_rate": (F.col("depreciation"), F.col("depreciation") + plant),
+    }
+    periods = items.groupBy("ticker", "period_end").agg(*item_amounts(_RATIO_ITEMS))
+    ratios = (sound_ratio(*operands).alias(name) for name, operands in quotients.items())
+    return periods.select("ticker", "period_end", revenue, "total_liabilities", "ordinary_shares_number", *ratios)
+
+
 def item_growth(items: DataFrame) -> DataFrame:
     """Each finite amount's growth on the item's previous period, and the number of rises in a row that it ends."""
     periods = Window.partitionBy(*_SERIES).orderBy("period_end")

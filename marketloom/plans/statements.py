@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators.statements import item_growth, latest_items, restatements, statement_table
+from marketloom.operators.records import of_tickers, upper_tickers
+from marketloom.operators.statements import item_growth, latest_items, period_ratios, restatements, statement_table
 from marketloom.sinks.tables import publish
-from marketloom.sources.statement_lines import current_items, keyed_lines
+from marketloom.sources.statement_lines import combined_items, current_items, keyed_lines
 from marketloom.sources.tables import read_whole_table
 
 MAIN_ITEMS = {
@@ -39,13 +40,14 @@ def balance_sheet_table(
     output_dir: str | None = None,
     items: Sequence[str] | None = None,
     latest_only: bool = False,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the balance sheets: a row per company and period, and a column for each of ``items`` or the main ones.
 
     Writes ``balance_sheet_table``, with ``items`` or else every item found.
-    With ``latest_only``, each company has just its most recent period.
+    With ``latest_only``, each company has just its most recent period. Given ``tickers``, only those are read.
     """
-    return _statement(_lines(spark, data_dir), "balance_sheet", output_dir, items, latest_only)
+    return _statement(_lines(spark, data_dir, tickers), "balance_sheet", output_dir, items, latest_only)
 
 
 def income_statement_table(
@@ -54,13 +56,14 @@ def income_statement_table(
     output_dir: str | None = None,
     items: Sequence[str] | None = None,
     latest_only: bool = False,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the income statements: a row per company and period, and a column for each of ``items`` or the main ones.
 
     Writes ``income_table``, with ``items`` or else every item found.
-    With ``latest_only``, each company has just its most recent period.
+    With ``latest_only``, each company has just its most recent period. Given ``tickers``, only those are read.
     """
-    return _statement(_lines(spark, data_dir), "income", output_dir, items, latest_only)
+    return _statement(_lines(spark, data_dir, tickers), "income", output_dir, items, latest_only)
 
 
 def cash_flow_table(
@@ -69,18 +72,19 @@ def cash_flow_table(
     output_dir: str | None = None,
     items: Sequence[str] | None = None,
     latest_only: bool = False,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Build the cash-flow statements: a row per company and period, a column for each of ``items`` or the main ones.
 
     Writes ``cash_flow_table``, with ``items`` or else every item found.
-    With ``latest_only``, each company has just its most recent period.
+    With ``latest_only``, each company has just its most recent period. Given ``tickers``, only those are read.
     """
-    return _statement(_lines(spark, data_dir), "cash_flow", output_dir, items, latest_only)
+    return _statement(_lines(spark, data_dir, tickers), "cash_flow", output_dir, items, latest_only)
 
 
-def latest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_statements(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
     """Keep the items of only the most recent period of each company's three statements."""
-    return latest_items(keyed_lines(_lines(spark, data_dir)))
+    return latest_items(keyed_lines(_lines(spark, data_dir, tickers)))
 
 
 def statement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +97,14 @@ def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(keyed_lines(_lines(spark, data_dir)))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_whole_table(spark, data_dir, "statement_lines")
+def statement_ratios(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Join each company's statements and their details into a history of profitability, liquidity and debt ratios."""
+    tables = (read_whole_table(spark, data_dir, name) for name in ("statement_lines", "statement_details"))
+    return period_ratios(combined_items(*(upper_tickers(of_tickers(table, tickers)) for table in tables)))
+
+
+def _lines(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    return of_tickers(read_whole_table(spark, data_dir, "statement_lines"), tickers)
 
 
 def _statement(

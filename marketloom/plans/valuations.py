@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom import files
 from marketloom.operators import valuation
 from marketloom.operators.factors import with_sketched_percentiles
-from marketloom.operators.joins import join_facts
+from marketloom.operators.joins import Facts
 from marketloom.operators.quality import quality_scores
 from marketloom.operators.records import newest, upper_tickers
 from marketloom.operators.screening import leading_rows
 from marketloom.operators.statements import latest_figures
 from marketloom.plans.summaries import summary_metrics_wide
-from marketloom.runtime import materialize
 from marketloom.sinks.tables import publish
 from marketloom.sources.info_payloads import current_info, profile_field, statistic
-from marketloom.sources.statement_lines import current_items, keyed_lines
+from marketloom.sources.statement_lines import combined_items, keyed_lines
 from marketloom.sources.summary_pages import FETCH_VERSION, block_reason
-from marketloom.sources.tables import read_bodies, read_table
+from marketloom.sources.tables import read_bodies, read_table, table_path
 
 _RATIOS = ("earnings_yield", "return_on_capital")
 _TOTALS = ("total_rank", "total_sector_rank")
@@ -108,16 +108,16 @@ def quality_scores_from_statements(spark: SparkSession, data_dir: str, blocked_o
     """Compute the strength (F), distress (Z) and manipulation (M) scores of companies whose summary page is blocked.
 
     A company counts as blocked if its newest fetch was; ``block_reason`` says how. With ``blocked_only`` off, every
-    company that has statements is scored.
+    company that has statements is scored. The table ``statement_details``, if there is one, fills in missing items.
     """
     pages = upper_tickers(read_table(spark, data_dir, "summary_pages")).withColumn("block_reason", block_reason())
     last_fetches = newest(pages, ["ticker"], FETCH_VERSION).select("ticker", "block_reason")
-    blocked = last_fetches.where(F.col("block_reason").isNotNull())
+    blocked = Facts.store(last_fetches.where(F.col("block_reason").isNotNull()))
 
-    lines = upper_tickers(read_table(spark, data_dir, "statement_lines"))
-    payloads = upper_tickers(read_bodies(spark, data_dir, "info_payloads"))
-    if blocked_only:
-        blocked = materialize(blocked)
-        lines, payloads = (join_facts(rows, blocked, ["ticker"], "left_semi") for rows in (lines, payloads))
+    lines = read_table(spark, data_dir, "statement_lines")
+    has_details = files.exists(spark, table_path(data_dir, "statement_details"))
+    details = read_table(spark, data_dir, "statement_details") if has_details else lines.limit(0)
+    tables = map(upper_tickers, (lines, details, read_bodies(spark, data_dir, "info_payloads")))
+    lines, details, payloads = (blocked.join(rows, ["ticker"], "left_semi") if blocked_only else rows for rows in tables)
     market_caps = current_info(payloads).select("ticker", statistic("market_cap"))
-    return quality_scores(current_items(lines), market_caps).join(blocked, "ticker", "left")
+    return blocked.join(quality_scores(combined_items(lines, details), market_caps), ["ticker"], "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import nan_to_null
+from marketloom.functions.numbers import finite, nan_to_null
 from marketloom.functions.text import snake_case
 from marketloom.operators.records import newest
 
@@ -26,6 +26,15 @@ def current_items(lines: DataFrame) -> DataFrame:
     return newest(keyed_lines(lines), ITEM_KEY, LINE_VERSION).select(*ITEM_KEY, "amount")
 
 
+def combined_items(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """The current items of both tables, with null for an infinite amount. Details fill only what the lines lack."""
+    is_detail, version = F.col("is_detail"), F.struct(*LINE_VERSION)
+    both = keyed_lines(lines).withColumn("is_detail", F.lit(False))
+    both = both.union(keyed_lines(details).withColumn("is_detail", F.lit(True)))
+    amounts = (finite(F.max_by("amount", F.when(source, version))) for source in (~is_detail, is_detail))
+    return both.groupBy(*ITEM_KEY).agg(F.coalesce(*amounts).alias("amount"))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``keyed_lines`` skips, with the ``reason``."""
     reason = F.when(F.col("period_end").isNull(), "no_period").otherwise("no_label")

@@ -95,11 +95,18 @@ def test_quality_scores_of_a_blocked_company(spark, tmp_path):
         "f_score": 6,
         "f_signal_count": 8,
         "z_score": pytest.approx(1.2 * 0.2 + 1.4 * 0.6 + 3.3 * 0.15 + 0.6 * 2 + 1.2),
+        "z_basis": "equity",
         "m_score": pytest.approx(-4.84 + indexes + 4.679 * 0.01),
         "m_index_count": 5,
-        "z_zone": "safe",
+        "z_zone": None,
         "is_suspect": False,
         "block_reason": "status",
     }
     assert [(ticker, row["f_signal_count"], row["m_score"]) for ticker, row in scores.items()] == [("GAP", 3, None)]
     assert valuations.quality_scores_from_statements(spark, folder, blocked_only=False).count() == 3
+
+    retained = {"statement_kind": "balance_sheet", "period_end": date(2023, 12, 31), "line_item": "Retained Earnings"}
+    write_table(folder, "statement_details", [dict(retained, line_id=1, ticker="A", amount=300, fetched_at=late)])
+    detailed = valuations.quality_scores_from_statements(spark, folder).where("ticker = 'A'").first()
+    assert detailed.z_score == pytest.approx(1.2 * 0.2 + 1.4 * 0.3 + 3.3 * 0.15 + 0.6 * 2 + 1.2)
+    assert (detailed.z_basis, detailed.z_zone) == ("retained_earnings", "safe")
