@@ -1,5 +1,6 @@
 """Jobs that describe companies: who they are, and what is known about each."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from marketloom.functions.text import empty_to_null
 from marketloom.models.naive_bayes import predict_held_out
 from marketloom.operators.bars import last_closes
 from marketloom.operators.identity import identity_groups
-from marketloom.operators.records import upper_tickers
+from marketloom.operators.records import of_tickers, upper_tickers
 from marketloom.operators.valuation import with_all_valuations
 from marketloom.plans.summaries import summary_metrics_wide
 from marketloom.plans.valuations import assemble_valuation_inputs
@@ -22,20 +23,26 @@ from marketloom.sources.summary_pages import block_reason
 from marketloom.sources.tables import read_bodies, read_table
 
 
-def company_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
+) -> DataFrame:
     """Keep the 23 slowly changing keys of each company's newest info payload as a typed profile.
 
-    Writes ``company_profiles`` and ``unreadable_info_payloads``.
+    Given ``tickers``, only their payloads are read. Writes ``company_profiles`` and ``unreadable_info_payloads``.
     """
-    return publish(info_payloads.profiles(_info(spark, data_dir, output_dir)), output_dir, "company_profiles")
+    profiles = info_payloads.profiles(_info(spark, data_dir, output_dir, tickers))
+    return publish(profiles, output_dir, "company_profiles")
 
 
-def company_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tickers: Sequence[str] | None = None
+) -> DataFrame:
     """Keep all other keys of each company's newest info payload as typed statistics, a row per key.
 
-    Writes ``company_statistics`` and ``unreadable_info_payloads``.
+    Given ``tickers``, only their payloads are read. Writes ``company_statistics`` and ``unreadable_info_payloads``.
     """
-    return publish(info_payloads.statistics(_info(spark, data_dir, output_dir)), output_dir, "company_statistics")
+    statistics = info_payloads.statistics(_info(spark, data_dir, output_dir, tickers))
+    return publish(statistics, output_dir, "company_statistics")
 
 
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +106,8 @@ def company_dossier(spark: SparkSession, data_dir: str, output_dir: str | None =
     return dossiers
 
 
-def _info(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    payloads = read_bodies(spark, data_dir, "info_payloads")
+def _info(spark: SparkSession, data_dir: str, output_dir: str | None, tickers: Sequence[str] | None) -> DataFrame:
+    payloads = of_tickers(read_bodies(spark, data_dir, "info_payloads"), tickers)
     if output_dir:
         publish(info_payloads.unreadable_payloads(payloads), output_dir, "unreadable_info_payloads")
     return info_payloads.current_info(payloads)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.metrics import metric_numbers, monthly_presence, sketch_metrics, summary_rows
+from marketloom.operators.records import of_tickers
 from marketloom.runtime import materialize
 from marketloom.settings import SUMMARY_URL
 from marketloom.sinks.documents import summary_documents
@@ -58,13 +59,18 @@ def summary_metrics_extract(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def company_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, url_template: str = SUMMARY_URL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url_template: str = SUMMARY_URL,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Turn every stored summary page into typed metrics, or into a row that says it is blocked or empty.
 
-    Writes ``summary_documents``, one per page.
+    Given ``tickers``, only their pages are read. Writes ``summary_documents``, one per page.
     """
-    pages = with_metrics(once_per_fetch(parse_pages(read_bodies(spark, data_dir, "summary_pages"), url_template)))
+    fetched = of_tickers(read_bodies(spark, data_dir, "summary_pages"), tickers)
+    pages = with_metrics(once_per_fetch(parse_pages(fetched, url_template)))
     if output_dir:
         pages = materialize(pages)
         publish_documents(summary_documents(pages, url_template), output_dir, "summary_documents")

@@ -76,9 +76,14 @@ def profiles(info: DataFrame) -> DataFrame:
 
 def statistics(info: DataFrame) -> DataFrame:
     """The statistics of ``current_info``, one row per ticker and key, so that new keys need no change of schema."""
+    return typed_members(info).where(~F.col("stat_key").isin(*PROFILE_KEYS))
+
+
+def typed_members(info: DataFrame) -> DataFrame:
+    """Every key of ``current_info`` as a row, with its JSON ``kind`` and either ``num_value`` or ``text_value``."""
     member = F.col("member")
     entries = info.select("ticker", F.explode_outer("info").alias("stat_key", "member"))
-    return entries.where(~F.col("stat_key").isin(*PROFILE_KEYS)).select(
+    return entries.dropna(subset="stat_key").select(
         "ticker",
         "stat_key",
         F.when(member["kind"].isin("array", "object"), "nested").otherwise(member["kind"]).alias("kind"),
