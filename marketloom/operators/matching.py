@@ -1,0 +1,68 @@
+"""The task that tests a block of filters on a partition of companies, on Arrow batches."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+
+from marketloom.runtime import shipped
+
+_ROWS_AT_ONCE = 100_000
+
+
+@shipped
+def leading_matches(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each question's leading companies among these, the first of which carries the number of all that match.
+
+    A question is its id, its comparisons, the column to sort by (if any), whether that descends, and its limit.
+    """
+    for companies in _in_tables(batches):
+        values = {name: _comparable(companies[name]) for name in companies.column_names}
+        orders = {}
+        for question_id, comparisons, field, descending, limit in block.value:
+            if (field, descending) not in orders:
+                orders[field, descending] = _in_order(companies, field, descending)
+            order, listed = orders[field, descending]
+            passes = np.ones(len(order), bool)
+            for measure, compare, bound in comparisons:
+                numbers, labels = values[measure]
+                passes &= compare(numbers, bound if labels is None else labels.get(bound, -1))
+            matches = order[passes[order]]
+            if len(leaders := matches[:limit]):
+                counts = np.zeros(len(leaders), np.int64)
+                counts[0] = len(matches)
+                found = listed.take(leaders).append_column("question", pa.array(np.full(len(leaders), question_id)))
+                yield found.append_column("matches", pa.array(counts))
+
+
+def _in_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _comparable(column: pa.Array) -> tuple[np.ndarray, dict[str, int] | None]:
+    """A column as numbers, with NaN for null. For text, also the number that stands for each label."""
+    if not pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False), None
+    coded = column.dictionary_encode()
+    labels = {label: number for number, label in enumerate(coded.dictionary.to_pylist())}
+    return coded.indices.to_numpy(zero_copy_only=False), labels
+
+
+def _in_order(companies: pa.RecordBatch, field: str | None, descending: bool) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The order of the companies, and what is reported of each: who it is, and its value in the column of its type."""
+    first = [(field, "descending" if descending else "ascending")] if field else []
+    order = pc.sort_indices(companies, [*first, ("ticker", "ascending"), ("company_id", "ascending")])
+    listed = companies.select(["company_id", "ticker"])
+    for name, kind in {"number": pa.float64(), "text": pa.string(), "whole": pa.int64()}.items():
+        is_sorted_by = field and companies[field].type == kind
+        listed = listed.append_column(name, companies[field] if is_sorted_by else pa.nulls(len(companies), kind))
+    return order.to_numpy().astype(np.int64), listed
