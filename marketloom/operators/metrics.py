@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import bind
 from marketloom.functions.text import WHITE_SPACE
 from marketloom.operators.records import newest
-from marketloom.operators.timelines import validity_periods
+from marketloom.operators.timelines import daily_periods
 from marketloom.runtime import materialize
 
 VALUE_COLUMNS = ("kind", "num_value", "text_value")
@@ -76,10 +76,10 @@ def summary_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def metric_periods(pages: DataFrame) -> DataFrame:
-    """The periods during which each ticker's metrics kept their value. A page without a metric says nothing of it."""
+def daily_metric_periods(pages: DataFrame) -> DataFrame:
+    """For how long each ticker's metrics kept their value on each day. A page without a metric says nothing of it."""
     readings = newest(metric_rows(pages), ["ticker", "metric", "fetched_at"], ["fetch_id"])
-    return validity_periods(readings, ["ticker", "metric"], "fetched_at", VALUE_COLUMNS)
+    return daily_periods(readings, ["ticker", "metric"], "fetched_at", VALUE_COLUMNS)
 
 
 def monthly_presence(pages: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Exact positions, average ranks and medians for groups of any size.
 
 A plain window sends each group to one task, and the whole market is one group. So group sizes are counted first, and
-plain windows are used only if none exceeds ``spark.marketloom.maxGroupRows``. Otherwise rows are range-partitioned
-into *slices* of similar size, which spreads a large group, or a long run of ties, over many tasks. Windows then run
+plain windows serve only the groups of up to ``spark.marketloom.maxGroupRows``. The others are range-partitioned into
+*slices* of similar size, which spreads a large group, or a long run of ties, over many tasks. Windows then run
 within a slice and are corrected by what lies in the group's other slices. Only groups and ties that straddle a slice
 boundary need correcting, so the corrections number at most two per slice, whatever the data, and are broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import nan_to_null
 from marketloom.functions.text import named
+from marketloom.operators.joins import Facts
 from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize, shuffle_partitions
 
 _SLICE = "_slice"
@@ -51,16 +52,16 @@ def with_running_total(
         running: F.sum(weight).over(local.rowsBetween(Window.unboundedPreceding, 0)),
         total: F.sum(weight).over(_whole(local)),
     }
-    stored = _as_one_slice(rows)
-    if _groups_are_small(stored, within):
-        return stored.withColumns(sums).drop(_SLICE)
-
-    sliced = _in_slices(stored, [*within, *order], {**sums, "_opens": F.row_number().over(local) == 1})
-    return _with_other_slices(sliced, sliced.where("_opens"), within, F.col(total)).select(
-        *map(named, rows.columns),
-        (F.col(running) + F.col("_before")).alias(running),
-        (F.col("_before") + F.col(total) + F.col("_after")).alias(total),
-    )
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        sliced = _in_slices(large, [*within, *order], {**sums, "_opens": F.row_number().over(local) == 1})
+        return _with_other_slices(sliced, sliced.where("_opens"), within, F.col(total)).select(
+            *map(named, rows.columns),
+            (F.col(running) + F.col("_before")).alias(running),
+            (F.col("_before") + F.col(total) + F.col("_after")).alias(total),
+        )
+
+    return _by_group_size(rows, within, sums, in_slices)
 
 
 def with_average_ranks(
@@ -73,10 +74,8 @@ def with_average_ranks(
     """
     if not ranks:
         return rows
-    stored = _as_one_slice(rows)
-    if _groups_are_small(stored, within):
-        return stored.withColumns({name: _window_rank(rank, within) for name, rank in ranks.items()}).drop(_SLICE)
-    return _sliced_ranks(stored.drop(_SLICE), key, ranks, within)
+    windows = {name: _window_rank(rank, within) for name, rank in ranks.items()}
+    return _by_group_size(rows, within, windows, lambda large: _sliced_ranks(large, key, ranks, within))
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
@@ -91,14 +90,23 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str)
     return middle.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
-def _as_one_slice(rows: DataFrame) -> DataFrame:
-    """Store the rows, so that counting and sampling them doesn't repeat the work that made them."""
-    return materialize(rows.withColumn(_SLICE, F.lit(0)))
-
+def _by_group_size(
+    rows: DataFrame, within: Sequence[str], windows: Mapping[str, Column], in_slices: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the ``windows`` to the groups that fit one task, each as a single slice, and pass on the others.
 
-def _groups_are_small(rows: DataFrame, within: Sequence[str]) -> bool:
-    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > limit_of(rows, MAX_GROUP_ROWS)).isEmpty()
+    The rows are stored first, so that counting and sampling them doesn't repeat the work that made them.
+    """
+    stored = materialize(rows.withColumn(_SLICE, F.lit(0)))
+    keyed = stored.withColumn("_group", F.xxhash64(*within, _SLICE))
+    oversized = keyed.groupBy("_group").count().where(F.col("count") > limit_of(rows, MAX_GROUP_ROWS))
+    if oversized.isEmpty():
+        return stored.withColumns(windows).drop(_SLICE)
+    if not within:
+        return in_slices(stored.drop(_SLICE))
+    groups = Facts.store(oversized)
+    small, large = (groups.join(keyed, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
+    return small.withColumns(windows).drop(_SLICE).unionByName(in_slices(large.drop(_SLICE)))
 
 
 def _window_rank(rank: Rank, within: Sequence[str]) -> Column:

@@ -24,10 +24,10 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return days.withColumn(name, F.coalesce(name, F.lag(value).over(day_ends))).drop("_day", "_inner_day")
 
 
-def validity_periods(readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """Collapse each run of equal ``values`` into ``valid_from``, ``valid_to`` and ``reading_count``.
+def daily_periods(readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Collapse the runs of equal ``values`` within each ``day``. A key has at most one reading at a time.
 
-    A key has at most one reading at a time. ``valid_to`` is the start of the next run, and null for the last.
+    A day's rows depend on no other day's readings. ``join_days`` makes whole periods of them.
     """
     single = readings.select(
         *keys,
@@ -35,12 +35,19 @@ def validity_periods(readings: DataFrame, keys: Sequence[str], time: str, values
         F.col(time).alias("valid_from"),
         F.lit(None).cast(readings.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("reading_count"),
-        F.col(time).cast("date").alias("_day"),
+        F.col(time).cast("date").alias("day"),
     )
-    daily = _join_runs(single, [*keys, "_day"])
+    return _join_runs(single, [*keys, "day"])
+
+
+def join_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each run of equal values with its ``valid_from``, ``valid_to`` and ``reading_count``.
+
+    ``valid_to`` is the start of the next run, and null for the last.
+    """
     # Only the first and last run of a day can go on in another day.
     is_inner = (F.col("_run") > 1) & F.col("valid_to").isNotNull()
-    periods = _join_runs(daily.withColumn("_inner_day", F.when(is_inner, F.col("_day"))), [*keys, "_inner_day"])
+    periods = _join_runs(daily.withColumn("_inner_day", F.when(is_inner, F.col("day"))), [*keys, "_inner_day"])
     return periods.select(*keys, "valid_from", "valid_to", "_value.*", "reading_count")
 
 

@@ -5,9 +5,10 @@ newer one, and a load that was stopped is simply run again. Without an output fo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.operators.bars import ohlc4
-from marketloom.operators.metrics import metric_periods
+from marketloom.operators.metrics import daily_metric_periods
 from marketloom.runtime import cached, working_folder
 from marketloom.sinks.stores import open_table
 from marketloom.sources.macro_payloads import OBSERVATION_KEY, parse_payloads, readings, rejected_entries
@@ -61,12 +62,12 @@ def macro_observations_upsert(spark: SparkSession, data_dir: str, output_dir: st
 def summary_metric_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge summary pages into ``summary_metric_history``: the periods during which each metric kept its value.
 
-    The parsed pages are kept in ``summary_readings``. The periods of a batch's tickers are rebuilt from them, so a
-    late page takes its place in time and can split a period, and no page is parsed twice.
+    The parsed pages are kept in ``summary_readings``. Only the days on which a batch has pages of a ticker are rebuilt
+    from them, so a late page takes its place in time and can split a period, and no page is parsed twice.
     """
     folder, batch = working_folder(spark, output_dir), read_bodies(spark, data_dir, "summary_pages")
     pages = open_table(spark, folder, "summary_readings")
     history = open_table(spark, folder, "summary_metric_history")
-    touched = pages.merge(with_metrics(usable_pages(batch))).select("ticker")
-    history.refresh(metric_periods(pages.read(touched)))
+    added = pages.merge(with_metrics(usable_pages(batch)).withColumn("fetch_day", F.col("fetched_at").cast("date")))
+    history.refresh(daily_metric_periods(pages.lookup(added.select("fetch_day", "ticker"))))
     return history.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from marketloom.operators.snapshots import SNAPSHOT_VERSION
-from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable, SummaryTable
+from marketloom.sinks.tables import KeyedTable, LookupTable, PeriodTable, StoredTable, SummaryTable
 from marketloom.sources.macro_payloads import OBSERVATION_KEY, OBSERVATION_VERSION
 from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION
 from marketloom.sources.screener_pages import PAGE_KEY, PAGE_VERSION
@@ -14,18 +14,22 @@ from marketloom.sources.summary_pages import FETCH_VERSION
 KEYED_TABLES = {
     "daily_bars": (BAR_KEY, BAR_VERSION),
     "statement_items": (ITEM_KEY, LINE_VERSION),
-    "macro_observations": (OBSERVATION_KEY, OBSERVATION_VERSION),
     "current_metrics": (("ticker",), FETCH_VERSION),
     "current_fundamentals": (("ticker",), ("snapshot_date", *SNAPSHOT_VERSION)),
-    "screener_page_records": (PAGE_KEY, PAGE_VERSION),
-    "summary_readings": (("ticker", "fetch_id"), ("fetched_at",)),
-    "summary_fetches": (("hour_start", "fetch_id"), ("fetched_at",)),
     "price_bars_quarantine": (("bar_id",), ("fetched_at",)),
     "statement_lines_quarantine": (("line_id",), ("fetched_at",)),
     "macro_payloads_quarantine": (("response_id", "entry_no"), ("fetched_at",)),
     "summary_pages_quarantine": (("fetch_id",), ("fetched_at",)),
 }
 
+# The same, for tables that are partitioned by their first key column because batches look up groups in them.
+LOOKUP_TABLES = {
+    "macro_observations": (OBSERVATION_KEY, OBSERVATION_VERSION),
+    "screener_page_records": (PAGE_KEY, PAGE_VERSION),
+    "summary_readings": (("fetch_day", "ticker", "fetch_id"), ("fetched_at",)),
+    "summary_fetches": (("hour_start", "fetch_id"), ("fetched_at",)),
+}
+
 # Derived tables with one row per key.
 SUMMARY_TABLES = {
     "weekly_bars": ("ticker", "week_start"),
@@ -34,16 +38,18 @@ SUMMARY_TABLES = {
     "screen_completion": ("screen_id",),
 }
 
-# Derived tables, and the groups of rows that are rebuilt together.
-GROUPED_TABLES = {"summary_metric_history": ("ticker",)}
+# Tables of periods: the groups of rows that are rebuilt together, and the keys whose values the periods follow.
+PERIOD_TABLES = {"summary_metric_history": (("ticker", "day"), ("ticker", "metric"))}
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """The Parquet table ``name`` of an output folder, as the kind of table that its job writes."""
     if name in KEYED_TABLES:
         return KeyedTable(spark, folder, name, *KEYED_TABLES[name])
+    if name in LOOKUP_TABLES:
+        return LookupTable(spark, folder, name, *LOOKUP_TABLES[name])
     if name in SUMMARY_TABLES:
         return SummaryTable(spark, folder, name, SUMMARY_TABLES[name])
-    if name in GROUPED_TABLES:
-        return GroupedTable(spark, folder, name, GROUPED_TABLES[name])
+    if name in PERIOD_TABLES:
+        return PeriodTable(spark, folder, name, *PERIOD_TABLES[name])
     return StoredTable(spark, folder, name)

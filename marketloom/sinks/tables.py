@@ -11,19 +11,25 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom import files
 from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
+from marketloom.operators.timelines import join_days
+from marketloom.runtime import MAX_GROUP_ROWS, cached, limit_of
 
 _COMMIT = re.compile(r"(?P<number>[0-9]{8})-(?:(?P<full>full)|part|since-(?P<since>[0-9]+))\Z")
 
 # Merging writes only the batch. Beyond this many commits, the recent ones are folded into one to keep reads short.
 MAX_PARTS = 32
 
+# A commit has at most this many partitions. Their number is a power of two, so each divides this one.
+_MAX_PARTITIONS = 2**14
+_PARTITION = re.compile(r"partition=(?P<number>[0-9]+)-of-(?P<count>[0-9]+)\Z")
+
 
 def _first_covered(commit: re.Match) -> int:
     """The number of the first commit that this one stands for."""
@@ -80,14 +86,17 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = f"{self.folder}/{self._next_number():08d}-{kind}"
-        rows.write.format(self.file_format).options(**files.MARK_SUCCESS).save(folder)
+        self._writer(rows).format(self.file_format).options(**files.MARK_SUCCESS).save(folder)
         self._schema = rows.schema
         return self._load([folder])
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _load(self, folders: list[str], **options: str) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return self.spark.read.load(folders, format=self.file_format, schema=self._schema)
+        return self.spark.read.load(folders, self.file_format, self._schema, recursiveFileLookup=True, **options)
 
 
 class DocumentTable(StoredTable):
@@ -95,11 +104,38 @@ class DocumentTable(StoredTable):
 
     file_format = "text"
 
+    def read_heads(self) -> DataFrame:
+        """As much of each document as says what it answers, and how."""
+        return self.read()
+
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         return super()._commit(rows.select("document"), kind)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return super()._load(folders).toDF("document")
+    def _load(self, folders: list[str], **options: str) -> DataFrame:
+        return super()._load(folders, **options).toDF("document")
+
+
+class StreamedDocumentTable(DocumentTable):
+    """The same files, written from rows of ``request_id``, ``position`` and ``fragment``, for documents of any size.
+
+    The fragments are sorted, on disk if need be, and written with tabs between them, which JSON reads as white space.
+    The one at position 0 begins with the request's id and, unless it is the whole document, ends by opening an array.
+    """
+
+    def read_heads(self) -> DataFrame:
+        """Each document without the contents of that array, which are never held in memory."""
+        fragment = F.col("document")
+        heads = self._load(self.current_folders(), lineSep="\t").where(fragment.rlike(r'\A\n?\{"request_id":'))
+        return heads.select(F.regexp_replace(fragment, r"\[\z", "[]}").alias("document"))
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        ordered = rows.repartition("request_id").sortWithinPartitions("request_id", "position")
+        numbered = ordered.withColumn("row_in_file", F.monotonically_increasing_id() % 2**33)
+        line_break = F.when((F.col("position") == 0) & (F.col("row_in_file") > 0), "\n").otherwise("")
+        return super()._commit(numbered.select(F.concat(line_break, "fragment").alias("document")), kind)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(lineSep="\t", maxRecordsPerFile=0)
 
 
 class _IncrementalTable(StoredTable, ABC):
@@ -136,18 +172,53 @@ class KeyedTable(_IncrementalTable):
         """Merge a batch, and return its own newest rows as stored."""
         return self._add(self._without_obsolete(batch))
 
-    def read(self, touched: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``touched``, a frame of some of the key columns, only those that match it."""
+    def read(self) -> DataFrame:
+        """The newest row of each key."""
         folders = self.current_folders()
         rows = self._load(folders)
-        if touched is not None:
-            rows = join_facts(rows, touched.distinct(), touched.columns, "left_semi")
         return self._without_obsolete(rows) if len(folders) > 1 else rows
 
     def _without_obsolete(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self.keys, self.version)
 
 
+class LookupTable(KeyedTable):
+    """A keyed table from which each batch reads back the groups that it touched.
+
+    A commit is partitioned by a hash of the first key column, into about one partition for each
+    ``spark.marketloom.maxGroupRows`` rows. So what a lookup reads depends on its keys, not on the table's size.
+    """
+
+    def lookup(self, touched: DataFrame) -> DataFrame:
+        """The current rows that match ``touched``, a frame of the first key column and perhaps others."""
+        hashes = {row[0] for row in touched.select(self._partition(_MAX_PARTITIONS)).distinct().collect()}
+        current = self.current_folders()
+        folders = [partition for folder in current for partition in self._partitions(folder, hashes)]
+        rows = self._load(folders) if folders else self._load(current[-1:]).limit(0)
+        return self._without_obsolete(join_facts(rows, touched.distinct(), touched.columns, "left_semi"))
+
+    def _partition(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count))
+
+    def _partitions(self, folder: str, hashes: set[int]) -> list[str]:
+        found = list(filter(None, map(_PARTITION.match, files.child_names(self.spark, folder))))
+        if not found:
+            return [folder]
+        wanted = {number % int(found[0]["count"]) for number in hashes}
+        return [f"{folder}/{partition[0]}" for partition in found if int(partition["number"]) in wanted]
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        with cached(rows):
+            return super()._commit(rows, kind)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        count = min(2 ** (rows.count() // limit_of(rows, MAX_GROUP_ROWS)).bit_length(), _MAX_PARTITIONS)
+        if count == 1:
+            return rows.coalesce(1).write
+        named = rows.withColumn("partition", F.concat(self._partition(count), F.lit(f"-of-{count}")))
+        return named.hint("rebalance", "partition").write.partitionBy("partition")
+
+
 class GroupedTable(_IncrementalTable):
     """A table of derived rows, in which a refreshed group's rows replace all that the group had before."""
 
@@ -177,6 +248,21 @@ class SummaryTable(GroupedTable):
         return newest(rows, self.group, ["commit_no"])
 
 
+class PeriodTable(GroupedTable):
+    """The periods during which the values of ``keys`` held.
+
+    They are stored as ``daily_periods``, so that a late reading rewrites only its own day, and are joined when read.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, name: str, group: Sequence[str], keys: Sequence[str]):
+        super().__init__(spark, output_dir, name, group)
+        self.keys = keys
+
+    def read(self) -> DataFrame:
+        """The whole periods."""
+        return join_days(super().read(), self.keys)
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` by ``rows`` and return them as stored. Without a folder, just return them."""
     return StoredTable(rows.sparkSession, output_dir, name).replace(rows) if output_dir else rows

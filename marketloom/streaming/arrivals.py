@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom import files
 from marketloom.sources.tables import read_whole_table, table_path
 
-# A backlog is worked off in about this many batches, of at most this many files, so that a stop loses little.
-BACKLOG_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
+# A batch takes whatever has landed, up to this many bytes for each core, so that a stop loses little.
+BATCH_BYTES_PER_CORE = 64 * 2**20
+# A table that is a single file is worked off in about this many batches.
+SINGLE_FILE_BATCHES = 3
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
@@ -19,17 +20,16 @@ def landed_stream(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     A folder of files is followed in place. A table that is one file is first cut into pieces under ``folder``.
     """
     table, path = read_whole_table(spark, data_dir, name), table_path(data_dir, name)
+    reader, cores = spark.readStream.schema(table.schema), spark.sparkContext.defaultParallelism
     if files.is_folder(spark, path):
-        file_count = len(table.inputFiles())
-    else:
-        pieces = f"{folder}/arrivals/{files.fingerprint(spark, path)}"
-        if not files.is_complete(spark, pieces):
-            piece_rows = math.ceil(table.count() / (BACKLOG_BATCHES * spark.sparkContext.defaultParallelism))
-            table.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=piece_rows).parquet(pieces, mode="append")
-        file_count = sum(child.endswith(".parquet") for child in files.child_names(spark, pieces))
-        path = f"{folder}/arrivals/*"
-    batch_files = min(max(math.ceil(file_count / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", batch_files).parquet(path)
+        return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE).parquet(path)
+
+    pieces = f"{folder}/arrivals/{files.fingerprint(spark, path)}"
+    if not files.is_complete(spark, pieces):
+        piece_rows = math.ceil(table.count() / (SINGLE_FILE_BATCHES * cores))
+        table.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=piece_rows).parquet(pieces, mode="append")
+    piece_count = sum(child.endswith(".parquet") for child in files.child_names(spark, pieces))
+    return reader.option("maxFilesPerTrigger", math.ceil(piece_count / SINGLE_FILE_BATCHES)).parquet(f"{folder}/arrivals/*")
 
 
 def follow(stream: DataFrame, folder: str, apply: Callable[[DataFrame], None], every: str | None) -> None:

@@ -70,7 +70,7 @@ def stream_block_rate(
 
     def apply(batch: DataFrame) -> None:
         touched = fetches.merge(batch).select("hour_start")
-        rates.refresh(_block_rates(fetches.read(touched)))
+        rates.refresh(_block_rates(fetches.lookup(touched)))
 
     outcomes = landed_stream(spark, data_dir, "summary_pages", folder).select(
         "fetch_id",
@@ -105,7 +105,7 @@ def stream_macro_latest(
 
     def apply(parsed: DataFrame) -> None:
         touched = merge_observations(parsed, folder).select("series_id")
-        latest.refresh(last_two_values(observations.read(touched)))
+        latest.refresh(last_two_values(observations.lookup(touched)))
 
     payloads = landed_stream(spark, data_dir, "macro_payloads", folder)
     follow(macro_payloads.parse_payloads(payloads), folder, apply, every)
@@ -122,7 +122,7 @@ def stream_screen_completion(
 
     def apply(batch: DataFrame) -> None:
         touched = records.merge(batch).select("screen_id")
-        completion.refresh(screener_pages.screen_completion(records.read(touched)))
+        completion.refresh(screener_pages.screen_completion(records.lookup(touched)))
 
     follow(screener_pages.page_records(landed_stream(spark, data_dir, "screener_pages", folder)), folder, apply, every)
     return completion.read()

@@ -9,10 +9,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.operators import ordering
 from marketloom.operators.ordering import Rank, exact_medians, with_average_ranks, with_position
 from marketloom.operators.records import newest
 from marketloom.operators.reshape import explode_range
-from marketloom.operators.timelines import validity_periods, with_known_at, with_previous
+from marketloom.operators.timelines import daily_periods, join_days, with_known_at, with_previous
 from tests.support.by_hand import average_ranks, defined, grouped
 from tests.support.compare import assert_same_rows
 
@@ -60,6 +61,15 @@ def test_positions_in_groups_across_slices(spark, slices):
     assert_same_rows(numbered.select("key", "row_position").collect(), expected)
 
 
+def test_only_oversized_groups_are_sliced(spark, large_groups, monkeypatch):
+    sliced, in_slices = [], ordering._in_slices
+    monkeypatch.setattr(ordering, "_in_slices", lambda rows, *rest: sliced.append(rows) or in_slices(rows, *rest))
+    rows = spark.range(30).selectExpr("id", "if(id < 20, NULL, id) AS label")
+    found = with_position(rows, ["id"], ["label"]).collect()
+    assert sorted((row.id, row.row_position) for row in found) == [(n, n + 1 if n < 20 else 1) for n in range(30)]
+    assert [frame.count() for frame in sliced] == [20]
+
+
 def test_medians_across_slices(spark, slices):
     chance = random.Random(2)
     groups = {size: [float(chance.randint(0, size)) for _ in range(size)] for size in (1, 2, 3, 4, 301, 500)}
@@ -106,7 +116,8 @@ def test_runs_across_days(spark):
         runs = [list(run) for _, run in itertools.groupby(rows, lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, run[0][1], end, run[0][2], len(run)) for run, end in zip(runs, ends)]
-    found = validity_periods(spark.createDataFrame(timeline(), TIMELINE), ["key"], "moment", ["value"])
+    daily = daily_periods(spark.createDataFrame(timeline(), TIMELINE), ["key"], "moment", ["value"])
+    found = join_days(daily, ["key"])
     assert_same_rows(found.collect(), expected)
 
 

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.runtime import shared_folder
+from marketloom.runtime import MAX_GROUP_ROWS, shared_folder
 from marketloom.sinks import tables
+from marketloom.sinks.stores import LOOKUP_TABLES, open_table
 from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
 
 
@@ -57,6 +58,22 @@ def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert sorted(table.read().groupBy("version").count().collect()) == [(0, 49_997), (1, 1), (2, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("name", LOOKUP_TABLES)
+def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, request, name):
+    spark.conf.set(MAX_GROUP_ROWS, 100)
+    request.addfinalizer(lambda: spark.conf.unset(MAX_GROUP_ROWS))
+    table = open_table(spark, str(tmp_path), name)
+    group, *other_keys = table.keys
+    for version, size in enumerate([700, 300, 0]):
+        columns = [f"id AS {key}" for key in other_keys] + [f"{version} AS {column}" for column in table.version]
+        table.merge(spark.range(size).selectExpr(f"id % 100 AS {group}", *columns))
+
+    found = open_table(spark, str(tmp_path), name).lookup(spark.range(7, 8).toDF(group))
+    assert sorted(found.select(other_keys[0], table.version[0]).collect()) == [(n, n < 300) for n in range(7, 700, 100)]
+    assert (len(table.read().inputFiles()), table.read().count()) == (8 + 4 + 1, 700)
+    assert len(found.inputFiles()) == 3
+
+
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
