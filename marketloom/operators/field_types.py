@@ -1,7 +1,7 @@
 """Deciding which text fields of a merged screen hold numbers, and converting them.
 
 Types are data here, not schema: the same field can be numeric in one screen and text in the next. A *rule* turns a
-field's profile into ``number``, ``percent`` or ``text``.
+field's profile into ``number``, ``percent`` or ``text``. A ``factor`` is read as a number whatever its profile.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import parse_cell, parse_number
 from marketloom.functions.text import strip
 from marketloom.operators.joins import join_facts
-from marketloom.operators.reshape import column_names, unused_names
+from marketloom.operators.reshape import column_names, computed_once, unused_names
+from marketloom.operators.views import StoredViews, layout
 from marketloom.runtime import materialize
 
 
@@ -48,30 +49,63 @@ def cautious_rule() -> Column:
     return F.when(F.col("has_percent"), "percent").when(is_all_numbers, "number").otherwise("text")
 
 
-def screen_types(merged: DataFrame, rule: Callable[[], Column]) -> DataFrame:
-    """For each screen, ``types``: the map from each of its fields to what ``rule`` makes of it."""
-    types = F.map_from_entries(F.collect_list(F.struct("field_name", rule())))
-    return field_profile(merged).groupBy("screen_id").agg(types.alias("types"))
-
-
 def with_types(merged: DataFrame, rule: Callable[[], Column]) -> DataFrame:
-    """Add its screen's ``types`` to each merged row."""
+    """Add to each merged row ``types``: the map from each of its screen's fields to what ``rule`` makes of it."""
     stored = materialize(merged)
-    return join_facts(stored, screen_types(stored, rule), ["screen_id"], "left")
+    types = F.map_from_entries(F.collect_list(F.struct("field_name", rule())))
+    by_screen = field_profile(stored).groupBy("screen_id").agg(types.alias("types"))
+    return join_facts(stored, by_screen, ["screen_id"], "left")
+
+
+def majority_types(views: StoredViews) -> DataFrame:
+    """Each screen's ``layout``, its ``types`` by the majority rule, and ``most_rows``, a bound on its merged rows.
+
+    No row is merged for this: a cell votes once for each merged row that it would be in.
+    """
+    weight, cell = F.col("weight"), F.col("cell")
+    by_view = views.weighted_cells().groupBy("screen_id", "field", "view_no")
+    votes = by_view.agg(
+        F.min("place").alias("place"),
+        F.sum(weight).alias("row_count"),
+        F.sum(F.when(cell.isNotNull(), weight).otherwise(0)).alias("non_null_count"),
+        F.sum(F.when(parse_cell(cell).isNotNull(), weight).otherwise(0)).alias("parsed_count"),
+    )
+    by_field = votes.repartition("screen_id").groupBy("screen_id", "field")
+    owned = by_field.agg(
+        F.min("place").alias("place"),
+        F.min_by(majority_rule(), "place").alias("typed_as"),
+        F.sum("row_count").alias("row_count"),
+    )
+    return owned.groupBy("screen_id").agg(
+        layout().alias("layout"),
+        F.map_from_entries(F.collect_list(F.struct("field", "typed_as"))).alias("types"),
+        F.max("row_count").alias("most_rows"),
+    )
 
 
 def number_value(cell: Column, typed_as: Column) -> Column:
     """A converted field's cell as an unscaled number; null in text fields and where the cell doesn't parse."""
     percentage = parse_number(F.replace(cell, F.lit("%")))
-    return F.when(typed_as == "number", parse_cell(cell)).when(typed_as == "percent", percentage)
+    return F.when(typed_as.isin("number", "factor"), parse_cell(cell)).when(typed_as == "percent", percentage)
 
 
 def typed_cells(typed: DataFrame) -> DataFrame:
     """The ``long_cells`` of ``with_types`` rows, with ``typed_as`` and either ``num_value`` or ``text_value``."""
     cells = long_cells(typed).withColumn("typed_as", F.col("types")[F.col("field_name")])
-    cell, typed_as = F.col("cell"), F.col("typed_as")
-    values = {"num_value": number_value(cell, typed_as), "text_value": F.when(typed_as == "text", cell)}
-    return cells.withColumns(values).drop("types", "cell")
+    return cells.select("*", *_values(F.col("cell"), F.col("typed_as"))).drop("types", "cell")
+
+
+def typed_fields() -> Column:
+    """The same for one ``with_types`` row, as a map from each field to a struct of those three."""
+
+    def typed(field: Column, cell: Column) -> Column:
+        return F.struct(F.col("types")[field].alias("typed_as"), *_values(cell, F.col("types")[field]))
+
+    return F.transform_values("cells", typed)
+
+
+def _values(cell: Column, typed_as: Column) -> list[Column]:
+    return [number_value(cell, typed_as).alias("num_value"), F.when(typed_as == "text", cell).alias("text_value")]
 
 
 def wide_table(screen: DataFrame) -> DataFrame:
@@ -80,9 +114,12 @@ def wide_table(screen: DataFrame) -> DataFrame:
     first = screen.select("types").first() if "types" in screen.columns else None
     types = first["types"] if first else {}
 
+    kept = screen.drop("screen_id", "cells", "types").columns
+    if types:
+        numbers = F.transform_values("cells", lambda field, cell: number_value(cell, F.col("types")[field]))
+        screen = screen.withColumn("_numbers", computed_once(numbers))
+
     def column(field: str) -> Column:
-        cell, typed_as = F.col("cells")[field], types.get(field, "text")
-        return cell if typed_as == "text" else number_value(cell, F.lit(typed_as))
+        return F.col("cells" if types.get(field, "text") == "text" else "_numbers")[field]
 
-    kept = screen.drop("screen_id", "cells", "types").columns
     return screen.select(*kept, *(column(field).alias(name) for name, field in unused_names(fields, kept).items()))

@@ -5,16 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 5_000
+# Up to this many columns, testing each row against every label is cheaper than building a map.
+_FEW_COLUMNS = 16
 _RANGE_BLOCK = 10_000
 
 
 def column_names(labels: DataFrame) -> list[str]:
-    """The distinct values of a one-column frame, sorted, to become the columns of a wide table."""
-    names = [row[0] for row in labels.distinct().take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"a table cannot have over {MAX_COLUMNS} columns; name the ones to keep or use the long form")
-    return sorted(names)
+    """The distinct values of a one-column frame, sorted, to become the schema of a wide table."""
+    return sorted(row[0] for row in labels.distinct().collect())
 
 
 def unused_names(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
@@ -30,16 +28,25 @@ def unused_names(names: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
     return columns
 
 
+def computed_once(value: Column) -> Column:
+    """A column that many others are made of. As a generator, its expression is not copied into each of them."""
+    return F.explode_outer(F.array(value))
+
+
 def widen(rows: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per key. Each of ``columns`` holds the ``value`` of the row with the label that it maps to.
 
-    Unlike ``pivot``, this lets two columns show the same label, and lets names hold dots.
+    A key has each label once at most. Unlike ``pivot``, this lets two columns show the same label, lets names hold
+    dots, and takes any number of columns.
     """
-    if not columns:
-        return rows.select(*keys).distinct()
-    return rows.groupBy(*keys).agg(
-        *(F.max(F.when(F.col(label) == wanted, F.col(value))).alias(name) for name, wanted in columns.items())
-    )
+    if 0 < len(columns) <= _FEW_COLUMNS:
+        return rows.groupBy(*keys).agg(
+            *(F.max(F.when(F.col(label) == wanted, F.col(value))).alias(name) for name, wanted in columns.items())
+        )
+    entry, found = F.when(F.col(label).isNotNull(), F.struct(label, value)), F.col("_found")
+    by_key = rows.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_found"))
+    by_key = by_key.withColumn("_found", computed_once(found))
+    return by_key.select(*keys, *(found[wanted].alias(name) for name, wanted in columns.items()))
 
 
 def explode_range(rows: DataFrame, count: Column, name: str, key: Sequence[str]) -> DataFrame:

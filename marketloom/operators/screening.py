@@ -2,19 +2,20 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import parse_cell
 from marketloom.functions.text import empty_to_null
 from marketloom.operators import filters
-from marketloom.operators.field_types import majority_rule, number_value, screen_types
-from marketloom.operators.joins import join_facts
+from marketloom.operators.field_types import cautious_rule, majority_types, number_value, with_types
+from marketloom.operators.joins import Facts
 from marketloom.operators.ordering import Rank, with_average_ranks, with_position
-from marketloom.operators.records import without_nan
-from marketloom.operators.views import MERGED_KEY
-from marketloom.runtime import materialize
+from marketloom.operators.records import first_rows, without_nan
+from marketloom.operators.views import MERGED_KEY, StoredViews, merged_cells, owned_cell
+from marketloom.runtime import MAX_GROUP_ROWS, limit_of
 
 # Sectors whose balance sheets make return on assets meaningless as a comparison.
 EXCLUDED_SECTORS = ("Financial", "Utilities")
@@ -24,6 +25,8 @@ SCORING_FACTORS = {"roa": "descending", "p/fcf": "ascending"}
 
 # Up to this many leading rows are picked by each task on its own, which saves sorting the rest.
 _MAX_TOP_ROWS = 10_000
+# Spark does the same for each group of a window up to this many.
+_MAX_TOP_ROWS_PER_SCREEN = 1000
 
 
 def leading_rows(rows: DataFrame, order: Sequence, limit: int | None) -> DataFrame:
@@ -46,25 +49,50 @@ def screen_companies(companies: DataFrame, codes: str | Sequence[str], order: st
     return leading_rows(matches, [direction(field), F.asc_nulls_last("ticker"), "company_id"], limit)
 
 
-def answer_screens(requests: DataFrame, merged: DataFrame) -> DataFrame:
-    """The kept rows of each resolved request, as ``row_position``, ``ticker``, ``cells`` and ``types``.
+def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
+    """The kept merged rows of each resolved request, as ``row_position``, ``ticker``, ``cells`` and ``types``.
 
     Fields are typed over all of a screen's rows and the rows sorted before the limit applies, so a limit changes
-    neither a field's type nor which rows lead.
+    neither a field's type nor which rows lead. Until then only the cell to sort by is looked at.
     """
-    stored = materialize(merged)
-    settings = requests.select("screen_id", "requested_at", "sort_order", "row_limit")
-    asked = join_facts(stored, screen_types(stored, majority_rule).join(settings, "screen_id"), ["screen_id"])
+    views = StoredViews(view_rows)
+    field, limit = filters.sort_field(F.col("sort_order")), F.nullif("row_limit", F.lit(0))
+    fits_one_task = F.col("most_rows") <= limit_of(requests, MAX_GROUP_ROWS)
+    asked = majority_types(views).join(requests, "screen_id")
+    screens = Facts.store(
+        asked.select(
+            *("screen_id", "requested_at", "layout", "types"),
+            F.coalesce(limit, "most_rows").alias("row_limit"),
+            F.when(limit <= _MAX_TOP_ROWS_PER_SCREEN, "top").when(fits_one_task, "whole").otherwise("sliced").alias("way"),
+            filters.descends(F.col("sort_order")).alias("descends"),
+            F.get(F.filter("layout", lambda entry: entry["field"] == field), 0).alias("sort_entry"),
+            F.when(field == "ticker", "ticker").otherwise(F.col("types")[field]).alias("sort_type"),
+        )
+    )
+    ways = screens.rows.groupBy("way").agg(F.max("row_limit")).collect() or [("top", 1)]
+    kept = reduce(DataFrame.unionByName, (_kept_variants(views, screens, *way) for way in ways))
+    answered = screens.part("screen_id", "requested_at", "layout", "types").join(kept, ["screen_id"])
+    return answered.select("screen_id", "requested_at", "row_position", "ticker", merged_cells().alias("cells"), "types")
+
 
-    field = filters.sort_field(F.col("sort_order"))
-    cell, typed_as = F.col("cells")[field], F.col("types")[field]
-    text = F.when(field == "ticker", F.col("ticker")).when(typed_as == "text", cell)
-    keys = filters.sort_keys(number_value(cell, typed_as), text, filters.descends(F.col("sort_order")))
-    numbered = with_position(asked.withColumns(keys), [*filters.by_sort_keys(), "ticker", "variant_no"], ["screen_id"])
+def _kept_variants(views: StoredViews, screens: Facts, way: str, highest_limit: int) -> DataFrame:
+    """Order and limit the screens that go one ``way``.
 
-    limit = F.coalesce("row_limit", F.lit(0))
-    kept = numbered.where((limit == 0) | (F.col("row_position") <= limit))
-    return kept.select("screen_id", "requested_at", "row_position", "ticker", "cells", "types")
+    Of a ``top`` screen each task keeps only its own leading rows before the shuffle. A ``whole`` one is sorted in one
+    task, and a ``sliced`` one in many.
+    """
+    chosen = screens.part("screen_id", "row_limit", "descends", "sort_entry", "sort_type", where=F.col("way") == way)
+    cell, sort_type = owned_cell(F.col("sort_entry")), F.col("sort_type")
+    text = F.when(sort_type == "ticker", F.col("ticker")).when(sort_type == "text", cell)
+    keys = filters.sort_keys(number_value(cell, sort_type), text, F.col("descends"))
+    rows = chosen.join(views.variants(chosen), ["screen_id"]).withColumns(keys)
+    rows, order = rows.select(*MERGED_KEY, "parts", "row_limit", *keys), [*filters.by_sort_keys(), *MERGED_KEY[1:]]
+    if way == "sliced":
+        numbered = with_position(rows, order, ["screen_id"])
+    else:
+        numbered = first_rows(rows, ["screen_id"], order, highest_limit, "row_position")
+    position = F.col("row_position")
+    return numbered.where(position <= F.col("row_limit")).select("screen_id", position.cast("long"), "ticker", "parts")
 
 
 def without_excluded_sectors(merged: DataFrame) -> DataFrame:
@@ -72,6 +100,23 @@ def without_excluded_sectors(merged: DataFrame) -> DataFrame:
     return merged.where(~F.coalesce(F.col("cells")["sector"].isin(*EXCLUDED_SECTORS), F.lit(False)))
 
 
+def scoring_fields(factors: Mapping[str, str]) -> list[str]:
+    """The fields that ``score_screens`` reads."""
+    return ["sector", "industry", *factors]
+
+
+def with_typed_fields(scored: DataFrame, merged: DataFrame, factors: Mapping[str, str]) -> DataFrame:
+    """Give the rows of ``score_screens`` their ``cells`` and ``types``.
+
+    The factors are always numbers. Other fields are typed cautiously, over the screen's remaining rows alone.
+    """
+
+    def rule() -> Column:
+        return F.when(F.col("field_name").isin(*factors), "factor").otherwise(cautious_rule())
+
+    return scored.join(with_types(without_excluded_sectors(merged), rule), list(MERGED_KEY))
+
+
 def score_screens(merged: DataFrame, factors: Mapping[str, str] = SCORING_FACTORS) -> DataFrame:
     """Rank each screen's rows by every factor, overall and within industry, and order them by the sums of ranks.
 

@@ -5,16 +5,16 @@ screen have the same keys in the same order.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.arrays import first_match
 from marketloom.functions.text import empty_to_null
-from marketloom.operators.joins import join_facts
+from marketloom.operators.joins import Facts, join_facts
 from marketloom.operators.ordering import with_position
-from marketloom.operators.records import without_nan
+from marketloom.operators.records import first_rows, without_nan
 from marketloom.operators.reshape import explode_range
 from marketloom.runtime import materialize
 
@@ -45,52 +45,100 @@ def rows_without_ticker(rows: DataFrame) -> DataFrame:
     return _with_ticker(rows).where(F.col("ticker").isNull()).select(*rows.columns)
 
 
-def merge_view_rows(rows: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS) -> DataFrame:
+def merge_view_rows(
+    rows: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS, fields: Sequence[str] | None = None
+) -> DataFrame:
     """Full outer join of each screen's views by ticker, into ``screen_id``, ``ticker``, ``variant_no`` and ``cells``.
 
     ``rows`` has ``screen_id``, ``view_code``, the order ``row_no``, and the parallel arrays ``fields`` and ``cells``.
     A ticker that a view repeats gives one variant per combination of its rows. A field belongs to the first view that
-    has it anywhere in the screen, and later views never fill its gaps.
+    has it anywhere in the screen, and later views never fill its gaps. Given ``fields``, all others are dropped
+    before anything is stored or shuffled.
     """
-    keyed = materialize(_with_ticker(rows)).where(F.col("ticker").isNotNull())
-    counts = [F.count_if(F.col("view_no") == view) for view in range(len(VIEW_CODES))]
-    crowded = (
-        keyed.groupBy(*_LISTING)
-        .agg(F.array(*counts).alias("sizes"), F.count("*").alias("row_count"))
-        .where(F.col("row_count") > max_gathered_rows)
-    )
-    if crowded.isEmpty():
-        variants = _gathered_variants(keyed)
-    else:
-        ordinary = _gathered_variants(join_facts(keyed, crowded, _LISTING, "left_anti"))
-        variants = ordinary.unionByName(_scattered_variants(join_facts(keyed, crowded, _LISTING)))
+    views = StoredViews(rows, fields, max_gathered_rows)
+    return _with_cells(views.variants(), views.rows)
+
+
+def merge_first_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The first variant of ``merge_view_rows`` for each ticker, here upper-cased, without forming the others."""
+    keyed = _stored(rows, fields, F.upper)
+    return _with_cells(_gathered_variants(first_rows(keyed, [*_LISTING, "view_no"], ["row_no"], 1, "repeat_no")), keyed)
+
+
+class StoredViews:
+    """The rows that ``merge_view_rows`` takes, stored once, for jobs that need not build every merged row."""
+
+    def __init__(self, rows: DataFrame, fields: Sequence[str] | None = None, max_gathered_rows: int = MAX_GATHERED_ROWS):
+        self.rows = _stored(rows, fields, F.lower)
+        counts = [F.count_if(F.col("view_no") == view) for view in range(len(VIEW_CODES))]
+        listings = self.rows.groupBy(*_LISTING).agg(F.array(*counts).alias("sizes"), F.count("*").alias("row_count"))
+        self._repeated = Facts.store(listings.where(F.array_max("sizes") > 1))
+        self._crowded = self._repeated.part(*_LISTING, "sizes", where=F.col("row_count") > max_gathered_rows)
+        self._is_crowded = not self._crowded.rows.isEmpty()
+
+    def variants(self, screens: Facts | None = None) -> DataFrame:
+        """The merged rows of all or some ``screens``, each with its row of every view in ``parts``."""
+        keyed = screens.join(self.rows, ["screen_id"], "left_semi") if screens else self.rows
+        if not self._is_crowded:
+            return _gathered_variants(keyed)
+        ordinary = _gathered_variants(self._crowded.join(keyed, _LISTING, "left_anti"))
+        return ordinary.unionByName(_scattered_variants(self._crowded.join(keyed, _LISTING)))
+
+    def weighted_cells(self) -> DataFrame:
+        """Each view's cells with their ``field`` and ``place``, and as ``weight`` the merged rows that each is in."""
+        wheels, _, total = _odometer([F.col("sizes")[view] for view in range(len(VIEW_CODES))])
+        weight = _quotient(total, F.array(*wheels)[F.col("view_no")])
+        placed = _placed_fields(self._repeated.join(self.rows, _LISTING, "left").withColumn("weight", weight))
+        counting = placed.where(F.array_position("fields", F.col("field")) == F.col("column_no") + 1)
+        cell = F.get("cells", "column_no").alias("cell")
+        return counting.select("screen_id", "view_no", "field", "place", cell, "weight")
+
+
+def layout() -> Column:
+    """Aggregate: a screen's fields from left to right, from rows of each ``field`` and its first ``place``."""
+    entry = F.struct("place", F.shiftright("place", 32).cast("int").alias("view_no"), "field")
+    return F.sort_array(F.collect_list(F.when(F.col("field") != "ticker", entry)))
+
 
-    def cell(owned: Column) -> Column:
-        part = F.col("parts")[owned["view_no"]]
-        return first_match(part["fields"], part["cells"], owned["field"])
+def owned_cell(entry: Column) -> Column:
+    """The cell that a variant's ``parts`` have for an entry of its screen's layout."""
+    part = F.col("parts")[entry["view_no"]]
+    return first_match(part["fields"], part["cells"], entry["field"])
 
-    cells = F.map_from_arrays("layout.field", F.transform("layout", cell))
-    return join_facts(variants, _layouts(keyed), ["screen_id"]).select(*MERGED_KEY, cells.alias("cells"))
 
+def merged_cells() -> Column:
+    """The map of all cells of a variant that has its screen's ``layout``."""
+    return F.map_from_arrays("layout.field", F.transform("layout", owned_cell))
 
-def _with_ticker(rows: DataFrame) -> DataFrame:
+
+def _with_ticker(rows: DataFrame, spelling: Callable[[Column], Column] = F.lower) -> DataFrame:
     return rows.where(F.col("view_code").isin(*VIEW_CODES)).withColumns(
         {
             "view_no": F.array_position(F.lit(list(VIEW_CODES)), F.col("view_code")) - 1,
-            "ticker": empty_to_null(F.lower(first_match(F.col("fields"), F.col("cells"), "ticker"))),
+            "ticker": empty_to_null(spelling(first_match(F.col("fields"), F.col("cells"), "ticker"))),
         }
     )
 
 
-def _layouts(keyed: DataFrame) -> DataFrame:
-    """Each screen's fields from left to right, with the view that owns each."""
-    headers = keyed.select("screen_id", "view_no", F.posexplode("fields").alias("column_no", "field"))
-    place = F.min(F.shiftleft("view_no", 32) + F.col("column_no"))
-    owned = headers.where(F.col("field") != "").groupBy("screen_id", "field").agg(place.alias("place"))
-    entry = F.struct("place", F.shiftright("place", 32).cast("int").alias("view_no"), "field")
-    return owned.groupBy("screen_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("field") != "ticker", entry))).alias("layout")
-    )
+def _stored(rows: DataFrame, fields: Sequence[str] | None, spelling: Callable[[Column], Column]) -> DataFrame:
+    keyed = _with_ticker(rows, spelling)
+    if fields is not None:
+        wanted = F.array_intersect("fields", F.lit(["ticker", *fields]))
+        cells = F.transform(wanted, lambda field: first_match(F.col("fields"), F.col("cells"), field))
+        keyed = keyed.withColumn("cells", cells).withColumn("fields", wanted)
+    return materialize(keyed).where(F.col("ticker").isNotNull())
+
+
+def _placed_fields(keyed: DataFrame) -> DataFrame:
+    """One row per header. The ``place`` orders them by view, and then from left to right."""
+    headers = keyed.select("*", F.posexplode("fields").alias("column_no", "field")).where(F.col("field") != "")
+    return headers.withColumn("place", F.shiftleft("view_no", 32) + F.col("column_no"))
+
+
+def _with_cells(variants: DataFrame, keyed: DataFrame) -> DataFrame:
+    owned = _placed_fields(keyed).groupBy("screen_id", "field").agg(F.min("place").alias("place"))
+    laid_out = join_facts(variants, owned.groupBy("screen_id").agg(layout().alias("layout")), ["screen_id"])
+    return laid_out.select(*MERGED_KEY, merged_cells().alias("cells"))
 
 
 def _odometer(sizes: Sequence[Column]) -> tuple[list[Column], list[Column], Column]:

@@ -5,15 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.field_types import typed_cells
+from marketloom.operators import screening
+from marketloom.operators.field_types import typed_cells, typed_fields
 from marketloom.operators.metrics import metric_numbers
-from marketloom.operators.screening import SCORING_FACTORS, answer_screens, score_screens
+from marketloom.operators.screening import SCORING_FACTORS
 from marketloom.operators.timelines import with_known_at
-from marketloom.operators.views import MERGED_KEY, merge_view_rows
+from marketloom.operators.views import merge_view_rows
 from marketloom.runtime import materialize
 from marketloom.settings import SCREENER_URL
 from marketloom.sinks.documents import screen_documents
-from marketloom.sinks.tables import publish, publish_documents
+from marketloom.sinks.tables import StreamedDocumentTable, publish
 from marketloom.sources import screener_pages, summary_pages
 from marketloom.sources.screen_requests import read_requests
 from marketloom.sources.tables import read_bodies
@@ -21,11 +22,6 @@ from marketloom.sources.tables import read_bodies
 FOLLOW_UP_METRICS = ("moat_score", "price_to_fair_value", "price_to_graham_number")
 
 
-def merge_pages(pages: DataFrame) -> DataFrame:
-    """The merged rows of every screen that has stored pages."""
-    return merge_view_rows(screener_pages.table_view_rows(screener_pages.page_tables(pages)))
-
-
 def resolve_screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each saved screen's filters and order, from its pasted URL or its own columns, and validate it."""
     return read_requests(spark, data_dir).drop("requested_at")
@@ -61,40 +57,80 @@ def screener_page_manifest(
     return manifest
 
 
-def run_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_screen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, screen_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Answer every valid saved screen from its stored pages: four views merged, typed, ordered and limited.
 
-    Returns a row per screen, position and field. Writes ``screen_documents`` and ``invalid_screen_requests``.
+    Given ``screen_ids``, only those screens are read. Returns a row per screen, position and field. Writes
+    ``screen_documents``, one for each screen whatever its size, and ``invalid_screen_requests``.
     """
-    requests = read_requests(spark, data_dir)
+    requests = _of_screens(read_requests(spark, data_dir), screen_ids)
     valid = requests.where("is_valid")
-    answers = answer_screens(valid, merge_pages(read_bodies(spark, data_dir, "screener_pages")))
+    answers = screening.answer_screens(valid, _view_rows(spark, data_dir, screen_ids))
     if output_dir:
+        answers = materialize(answers)
         publish(requests.where(~F.col("is_valid")), output_dir, "invalid_screen_requests")
-        publish_documents(screen_documents(valid, answers), output_dir, "screen_documents")
+        StreamedDocumentTable(spark, output_dir, "screen_documents").replace(screen_documents(valid, answers))
     return typed_cells(answers).drop("requested_at", "typed_as")
 
 
 def ranked_screen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, factors: Mapping[str, str] = SCORING_FACTORS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: Mapping[str, str] = SCORING_FACTORS,
+    screen_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Score each stored screen, without financials and utilities, by its factors' ranks overall and in industry.
 
-    ``factors`` maps fields to ``ascending`` or ``descending``, best first. Writes ``ranked_screens``, in which each
-    row has all its merged fields in the map ``cells``.
+    ``factors`` maps fields to ``ascending`` or ``descending``, best first. Given ``screen_ids``, only those screens
+    are read. Writes ``ranked_screens``, in which each row has all its merged fields, typed, in the map ``fields``.
     """
-    merged = merge_pages(read_bodies(spark, data_dir, "screener_pages"))
-    scored = score_screens(merged, factors)
+    rows = _view_rows(spark, data_dir, screen_ids)
     if output_dir:
-        publish(scored.join(merged, list(MERGED_KEY)), output_dir, "ranked_screens")
-    return scored.drop("variant_no")
+        scored = _scored_with_fields(rows, factors, output_dir).drop("cells", "types")
+    else:
+        scored = screening.score_screens(merge_view_rows(rows, fields=screening.scoring_fields(factors)), factors)
+    leading = ("screen_id", "row_position")
+    return scored.select(*leading, *scored.drop(*leading, "variant_no").columns)
+
+
+def scored_screen_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: Mapping[str, str] = SCORING_FACTORS,
+    screen_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Deliver every field of the rows of ``ranked_screen``, with percentages and all-number fields as numbers.
+
+    Types are decided for each screen, after its financials and utilities are dropped. Writes ``ranked_screens``.
+    """
+    scored = _scored_with_fields(_view_rows(spark, data_dir, screen_ids), factors, output_dir)
+    return typed_cells(scored.select("screen_id", "row_position", "ticker", "cells", "types"))
 
 
 def screen_with_summaries(spark: SparkSession, data_dir: str, metrics: Sequence[str] = FOLLOW_UP_METRICS) -> DataFrame:
     """Follow each screen's rows with their summary metrics, as known when the screen was requested."""
     valid = read_requests(spark, data_dir).where("is_valid")
-    answers = answer_screens(valid, merge_pages(read_bodies(spark, data_dir, "screener_pages")))
+    answers = materialize(screening.answer_screens(valid, _view_rows(spark, data_dir)).drop("cells", "types"))
     pages = summary_pages.with_metrics(summary_pages.usable_pages(read_bodies(spark, data_dir, "summary_pages")))
     facts = pages.select("ticker", "fetched_at", "fetch_id", *metric_numbers(metrics))
     followed = with_known_at(answers, F.upper("ticker"), "requested_at", facts, "page")
     return followed.select("screen_id", "row_position", "ticker", "page.*").drop("fetched_at")
+
+
+def _of_screens(rows: DataFrame, screen_ids: Sequence[int] | None) -> DataFrame:
+    return rows if screen_ids is None else rows.where(F.col("screen_id").isin(list(screen_ids)))
+
+
+def _view_rows(spark: SparkSession, data_dir: str, screen_ids: Sequence[int] | None = None) -> DataFrame:
+    return screener_pages.page_view_rows(_of_screens(read_bodies(spark, data_dir, "screener_pages"), screen_ids))
+
+
+def _scored_with_fields(rows: DataFrame, factors: Mapping[str, str], output_dir: str | None) -> DataFrame:
+    merged = merge_view_rows(rows)
+    scored = screening.with_typed_fields(screening.score_screens(merged, factors), merged, factors)
+    publish(scored.withColumn("fields", typed_fields()).drop("cells", "types"), output_dir, "ranked_screens")
+    return scored

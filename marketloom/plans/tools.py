@@ -1,22 +1,23 @@
 """One restartable entry point that answers all stored screen, summary and macro requests."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_facts
 from marketloom.operators.screening import answer_screens
 from marketloom.operators.series import with_request_defaults
 from marketloom.plans.macro import answer_macro_requests
-from marketloom.plans.screens import merge_pages
 from marketloom.runtime import materialize, working_folder
 from marketloom.settings import SUMMARY_URL
 from marketloom.sinks import documents
-from marketloom.sinks.tables import DocumentTable
+from marketloom.sinks.tables import DocumentTable, StreamedDocumentTable
 from marketloom.sources.screen_requests import resolve_requests
+from marketloom.sources.screener_pages import page_view_rows
 from marketloom.sources.summary_pages import once_per_fetch, parse_pages, with_metrics
 from marketloom.sources.tables import SCHEMAS, read_bodies, read_whole_table
 
@@ -28,13 +29,14 @@ class Tool:
     tables: tuple[str, ...]
     request_id: str
     answer: Callable[..., DataFrame]
+    output: type[DocumentTable] = DocumentTable
 
 
 def _answer_screens(requests: DataFrame, pages: DataFrame) -> DataFrame:
     resolved = resolve_requests(requests)
     valid = resolved.where("is_valid")
     needed = join_facts(pages, requests.select("screen_id"), ["screen_id"], "left_semi")
-    answers = answer_screens(valid, merge_pages(needed))
+    answers = materialize(answer_screens(valid, page_view_rows(needed)))
     rejections = documents.invalid_screen_documents(resolved.where(~F.col("is_valid")))
     return documents.screen_documents(valid, answers).unionByName(rejections)
 
@@ -49,20 +51,24 @@ def _answer_macro(requests: DataFrame, payloads: DataFrame, catalog: DataFrame)
 
 
 TOOLS = {
-    "screen": Tool(("screen_requests", "screener_pages"), "screen_id", _answer_screens),
+    "screen": Tool(("screen_requests", "screener_pages"), "screen_id", _answer_screens, StreamedDocumentTable),
     "summary": Tool(("summary_pages",), "fetch_id", _answer_summaries),
     "macro": Tool(("macro_requests", "macro_payloads", "series_catalog"), "request_id", _answer_macro),
 }
 
 
 def answer_tool_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tools: Sequence[str] = tuple(TOOLS)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tools: Sequence[str] = tuple(TOOLS),
+    requests_per_commit: int = 1_000_000,
 ) -> DataFrame:
     """Answer the stored requests of the ``screen``, ``summary`` and ``macro`` tools, and report each one's outcome.
 
     Each tool's JSON documents go to the table of its name; invalid and blocked requests get an error document. A run
-    answers only the requests that have no document yet, so it can be stopped and repeated. The report is read back
-    from the documents.
+    answers only the requests that have no document yet, and commits them in ranges of about ``requests_per_commit``
+    ids, so a stop loses one range at most. The report is read back from the documents.
     """
     unknown = [name for name in tools if name not in TOOLS]
     if unknown or not tools:
@@ -70,7 +76,7 @@ def answer_tool_requests(
     inputs = {name: [_read(spark, data_dir, table) for table in TOOLS[name].tables] for name in tools}
 
     folder = working_folder(spark, output_dir)
-    reports = [_answer_open_requests(name, tables, folder) for name, tables in inputs.items()]
+    reports = [_answer_open_requests(name, tables, folder, requests_per_commit) for name, tables in inputs.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -78,13 +84,27 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return (read_bodies if "body" in SCHEMAS[table] else read_whole_table)(spark, data_dir, table)
 
 
-def _answer_open_requests(name: str, tables: list[DataFrame], folder: str) -> DataFrame:
-    tool, (requests, *others) = TOOLS[name], tables
-    stored = DocumentTable(requests.sparkSession, folder, name)
-    is_resumed = stored.exists()
+def _answer_open_requests(name: str, tables: list[DataFrame], folder: str, per_commit: int) -> DataFrame:
+    tool, key = TOOLS[name], TOOLS[name].request_id
+    stored = tool.output(tables[0].sparkSession, folder, name)
+    open_ids, is_resumed = tables[0].select(key).distinct(), stored.exists()
     if is_resumed:
-        answered = documents.outcomes(stored.read()).select(F.col("request_id").alias(tool.request_id))
-        requests = materialize(requests.join(answered, tool.request_id, "left_anti"))
-    if not (is_resumed and requests.isEmpty()):
-        stored.append(tool.answer(requests, *others).select("document"))
-    return documents.outcomes(stored.read()).select(F.lit(name).alias("tool"), "*")
+        answered = documents.outcomes(stored.read_heads()).select(F.col("request_id").alias(key))
+        open_ids = open_ids.join(answered, key, "left_anti")
+    open_ids = materialize(open_ids)
+
+    count = open_ids.count()
+    for in_range in _id_ranges(open_ids, -(-count // per_commit)) if count or not is_resumed else ():
+        requests, *others = (table.where(in_range) if key in table.columns else table for table in tables)
+        if is_resumed:
+            requests = join_facts(requests, open_ids.where(in_range), [key], "left_semi")
+        stored.append(tool.answer(requests, *others))
+    return documents.outcomes(stored.read_heads()).select(F.lit(name).alias("tool"), "*")
+
+
+def _id_ranges(ids: DataFrame, count: int) -> Iterator[Column]:
+    """Conditions that part all ids into about ``count`` equal ranges, and that a scan can skip data by."""
+    (key,), quantiles = ids.columns, [step / count for step in range(1, count)]
+    ends = ids.agg(F.percentile_approx(key, quantiles)).first()[0] if quantiles else []
+    for after, last in pairwise([None, *sorted(set(ends)), 2**63 - 1]):
+        yield F.col(key) <= last if after is None else (F.col(key) > after) & (F.col(key) <= last)

@@ -1,6 +1,11 @@
-"""The JSON answers to screen, summary and macro requests, as rows of ``request_id`` and ``document``."""
+"""The JSON answers to screen, summary and macro requests.
 
-from pyspark.sql import Column, DataFrame, Window
+Summary and macro answers are rows of ``request_id`` and ``document``. A screen without a limit can be as large as the
+market, so its answer is never held in one value: it is rows of ``request_id``, ``position`` and ``fragment``, which a
+``StreamedDocumentTable`` writes one after another as a single line.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.json_text import document
@@ -8,15 +13,15 @@ from marketloom.functions.text import fill_template
 from marketloom.operators.field_types import number_value
 from marketloom.operators.metrics import typed_metrics
 
-# A screen without a limit can be as large as the market. Beyond this many rows its answer goes on in further parts.
-ROWS_PER_PART = 100_000
-
 # Sections of a summary page that are shown to subscribers only, and so are never among the metrics.
 PREMIUM_ONLY_SECTIONS = ("insider_trades", "guru_trades")
 
 
-def screen_documents(requests: DataFrame, answers: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
-    """A document for each valid request: its filters, order, row count and rows, in which fields keep their type."""
+def screen_documents(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The fragments of one document for each valid request: its filters, order, row count and typed rows.
+
+    Reads ``answers`` twice.
+    """
 
     def typed(field: Column, cell: Column) -> Column:
         typed_as = F.col("types")[field]
@@ -24,26 +29,25 @@ def screen_documents(requests: DataFrame, answers: DataFrame, rows_per_part: int
 
     ticker = F.create_map(F.lit("ticker"), F.col("ticker").cast("variant"))
     row = F.to_json(F.map_concat(ticker, F.transform_values("cells", typed)))
-    parts = answers.groupBy("screen_id", F.ceil(F.col("row_position") / rows_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("row_position", row.alias("json")))).alias("rows"),
-        F.sum(F.count("*")).over(Window.partitionBy("screen_id")).alias("row_count"),
-    )
-    answered = requests.join(parts, "screen_id", "left").fillna({"part": 1, "row_count": 0})
-    head = document(
-        request_id=F.col("screen_id"),
-        filters=F.col("filters"),
-        order=F.col("sort_order"),
-        count=F.col("row_count"),
-        part=F.col("part"),
-    )
-    whole = F.concat(F.rtrim(head, F.lit("}")), F.lit(',"rows":['), F.concat_ws(",", "rows.json"), F.lit("]}"))
-    return answered.select(F.col("screen_id").alias("request_id"), whole.alias("document"))
+    position = F.col("row_position")
+    rows = _fragments(answers, (position, F.concat(F.when(position > 1, ",").otherwise(""), row)))
+
+    counted = requests.join(answers.groupBy("screen_id").count(), "screen_id", "left").fillna({"count": 0})
+    count = F.col("count")
+    head = document(request_id=F.col("screen_id"), filters=F.col("filters"), order=F.col("sort_order"), count=count)
+    opening = F.concat(F.rtrim(head, F.lit("}")), F.lit(',"rows":['))
+    return rows.union(_fragments(counted, (F.lit(0), opening), (count + 1, F.lit("]}"))))
 
 
 def invalid_screen_documents(requests: DataFrame) -> DataFrame:
-    """An error document for each invalid request."""
+    """An error document for each invalid request, as a single fragment."""
     error = document(request_id=F.col("screen_id"), error=F.lit("invalid"), detail=F.col("problem"))
-    return requests.select(F.col("screen_id").alias("request_id"), error.alias("document"))
+    return _fragments(requests, (F.lit(0), error))
+
+
+def _fragments(screens: DataFrame, *placed: tuple[Column, Column]) -> DataFrame:
+    fragments = [F.struct(position.cast("long").alias("position"), text.alias("fragment")) for position, text in placed]
+    return screens.select(F.col("screen_id").alias("request_id"), F.inline(F.array(*fragments)))
 
 
 def summary_documents(pages: DataFrame, url_template: str) -> DataFrame:
@@ -82,14 +86,14 @@ def macro_documents(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def outcomes(documents: DataFrame) -> DataFrame:
-    """What stored documents of any of the three kinds say: each request's ``outcome`` and ``result_count``."""
+    """What the heads of stored documents of any kind say: each request's ``outcome`` and ``result_count``."""
     schema = (
-        "request_id bigint, error string, part bigint, count bigint, metrics map<string,string>, "
+        "request_id bigint, error string, count bigint, metrics map<string,string>, "
         "observations map<string,array<struct<date:string>>>"
     )
     answers = documents.select(F.inline(F.array(F.from_json("document", schema))))
     observations = F.aggregate(F.map_values("observations"), F.lit(0), lambda total, dated: total + F.size(dated))
-    return answers.where(F.coalesce("part", F.lit(1)) == 1).select(
+    return answers.select(
         "request_id",
         F.coalesce("error", F.lit("ok")).alias("outcome"),
         F.coalesce("count", F.array_size(F.map_keys("metrics")), observations, F.lit(0)).alias("result_count"),

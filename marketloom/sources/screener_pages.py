@@ -46,9 +46,9 @@ def table_cells(tables: DataFrame) -> DataFrame:
     )
 
 
-def table_view_rows(tables: DataFrame) -> DataFrame:
-    """The tables' rows in the form that ``operators.views.merge_view_rows`` takes."""
-    return _data_rows(tables, F.transform(F.get("table", 0), field_name)).select(
+def page_view_rows(pages: DataFrame) -> DataFrame:
+    """The rows of the pages' tables, in the form that ``operators.views.merge_view_rows`` takes."""
+    return _data_rows(page_tables(pages), F.transform(F.get("table", 0), field_name)).select(
         "screen_id",
         "view_code",
         (F.shiftleft(F.col("page_offset").cast("long"), 32) + F.col("row_pos")).alias("row_no"),
@@ -98,7 +98,7 @@ def page_manifest(requests: DataFrame, pages: DataFrame, url_template: str) -> D
         .fillna({"page_count": 1})
     )
     needed = explode_range(views, F.col("page_count"), "page_no", ["screen_id", "view_code"])
-    needed = needed.withColumn("page_offset", (F.col("page_no") * ROWS_PER_PAGE + 1).cast("int"))
+    needed = needed.withColumn("page_offset", F.col("page_no") * ROWS_PER_PAGE + 1)
     stored = pages.select(*PAGE_KEY).distinct().withColumn("found", F.lit(True))
     address = fill_template(
         url_template,

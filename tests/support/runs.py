@@ -4,6 +4,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 
+import pytest
+
 from marketloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 
@@ -25,6 +27,26 @@ def limits_for(spark, tables):
     return as_if_large(spark) if os.path.basename(tables).startswith("awkward") else nullcontext()
 
 
+def physical_plan(frame):
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans(spark, record):
+    """Pass on the plan of every frame that is checkpointed or written, which a job's final plan no longer shows."""
+    frame_class = type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def seen(frame):
+        record(physical_plan(frame))
+        return frame
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda frame: checkpoint(seen(frame)))
+        patch.setattr(frame_class, "write", property(lambda frame: write(seen(frame))))
+        yield
+
+
 def run_selected_jobs(request, build):
     """Build and collect each ``job`` of a module's selected tests, giving finished futures of frame and rows.
 

@@ -6,14 +6,12 @@ from datetime import datetime
 
 import pytest
 
-from marketloom.operators.screening import answer_screens
 from marketloom.operators.views import merge_view_rows
-from marketloom.plans import market_export, screens, typed_screens
-from marketloom.sinks.documents import outcomes, screen_documents
-from marketloom.sources.screen_requests import read_requests
+from marketloom.plans import market_export, screens, tools, typed_screens
 from marketloom.sources.tables import read_table
 from marketloom.sources.view_export import export_view_rows
 from tests.support.compare import assert_same_rows
+from tests.support.runs import physical_plan, recorded_plans
 from tests.support.tables import rows_of, stored, stored_documents, write_table
 
 NOON = datetime(2024, 5, 1, 12)
@@ -118,22 +116,53 @@ def test_a_rerun_leaves_one_document_per_valid_request(spark, stored_screen):
         {"ticker": "mmm", "roa": None, "note": 'say "}"'},
     ]
     expected = [
-        {"request_id": 1, "filters": "a", "order": "-roa", "count": 3, "part": 1, "rows": rows},
-        {"request_id": 2, "filters": "b", "order": "pe", "count": 0, "part": 1, "rows": []},
+        {"request_id": 1, "filters": "a", "order": "-roa", "count": 3, "rows": rows},
+        {"request_id": 2, "filters": "b", "order": "pe", "count": 0, "rows": []},
     ]
     assert_same_rows(stored_documents(spark, stored_screen, "screen_documents"), expected)
     invalid = stored(spark, stored_screen, "invalid_screen_requests")
     assert invalid.select("screen_id", "problem").collect() == [(3, "no_filters")]
 
 
-def test_a_long_answer_goes_on_in_parts(spark, stored_screen):
-    request = read_requests(spark, stored_screen).where("screen_id = 1")
-    answers = answer_screens(request, screens.merge_pages(read_table(spark, stored_screen, "screener_pages")))
-    documents = screen_documents(request, answers, rows_per_part=2)
-    parts = [json.loads(row.document) for row in documents.collect()]
-    found = sorted((part["part"], part["count"], [row["ticker"] for row in part["rows"]]) for part in parts)
-    assert found == [(1, 3, ["zzz", "aaa"]), (2, 3, ["mmm"])]
-    assert outcomes(documents).collect() == [(1, "ok", 3)]
+@pytest.mark.parametrize("table", ["screen_documents", "screen"])
+def test_an_answer_of_any_size_is_one_document(spark, tmp_path, table):
+    count = 100_020
+
+    def page(offset):
+        rows = "".join(f"<tr><td>T{number}<td>{number}%" for number in range(offset, offset + 20))
+        body = f"<table id=screener-table><tr><td>Ticker<td>ROA{rows}</table>"
+        return dict(page_id=offset, screen_id=2, view_code=111, page_offset=offset, fetched_at=NOON, body=body)
+
+    write_table(tmp_path, "screener_pages", map(page, range(1, count, 20)))
+    folder = write_requests(tmp_path, *[{"filters": 'a\t"{'}] * 9)
+    if table == "screen":
+        report = tools.answer_tool_requests(spark, folder, folder, ["screen"])
+        assert sorted(row.result_count for row in report.collect()) == [0] * 8 + [count]
+    else:
+        screens.run_screen(spark, folder, folder)
+    answers = [json.loads(line) for file in (tmp_path / table).glob("*/part-*") for line in file.open()]
+    assert sorted(answer["request_id"] for answer in answers) == list(range(1, 10))
+    (large,) = (answer for answer in answers if answer["count"])
+    assert large["count"] == count and [row["roa"] for row in large["rows"]] == list(range(count, 0, -1))
+
+
+def test_limited_screens_store_their_cells_once_and_shuffle_only_leading_rows(spark, stored_screen):
+    write_requests(stored_screen, {"filters": "a", "row_limit": 2})
+    stored_steps = []
+    with recorded_plans(spark, stored_steps.append):
+        answers = screens.run_screen(spark, stored_screen)
+    assert {row.ticker for row in answers.collect()} == {"zzz", "aaa"}
+    assert "row_number(), 2, Partial" in physical_plan(answers)
+    outputs = [plan.rpartition("AdaptiveSparkPlan")[2] for plan in stored_steps]
+    assert sum("cells#" in output or "parts#" in output for output in outputs) == 1
+
+
+def test_a_huge_pager_gives_offsets_beyond_the_int_range(spark, stored_screen):
+    pager = "<a class=screener-pages>2000000000</a><a class=screener-pages>next</a>"
+    page = {"page_id": 1, "screen_id": 1, "view_code": 111, "page_offset": 0, "fetched_at": NOON, "body": pager}
+    manifest = screens.screener_page_manifest(spark, write_table(stored_screen, "screener_pages", [page]))
+    assert manifest.where("screen_id = 2").count() == 4
+    assert manifest.select("page_offset").where(f"page_offset > {2**31}").first()[0] % 20 == 1
 
 
 def test_pages_to_fetch_again_are_listed(spark, stored_screen):
@@ -145,12 +174,11 @@ def test_pages_to_fetch_again_are_listed(spark, stored_screen):
     assert sorted(row.source_url for row in missing.collect()) == ["111/a/41/-roa", "111/b/1/pe"]
 
 
-def test_scored_screens_are_written_with_all_fields(spark, stored_screen):
-    screens.ranked_screen(spark, stored_screen, stored_screen)
-    written = {
-        row.ticker: (row.rank_roa, row.cells) for row in stored(spark, stored_screen, "ranked_screens").collect()
-    }
-    assert written["aaa"] == (2.0, {"roa": "1%", "note": "x"}) and len(written) == 3
+@pytest.mark.parametrize("job", [screens.ranked_screen, screens.scored_screen_fields])
+def test_scored_screens_are_written_with_all_fields_typed(spark, stored_screen, job):
+    assert job(spark, stored_screen, stored_screen).columns == job(spark, stored_screen).columns
+    written = {row.ticker: (row.rank_roa, row.fields) for row in stored(spark, stored_screen, "ranked_screens").collect()}
+    assert written["aaa"] == (2.0, {"roa": ("factor", 1.0, None), "note": ("text", None, "x")}) and len(written) == 3
 
 
 @pytest.fixture
@@ -170,6 +198,8 @@ def test_the_whole_menu_of_filter_codes(spark, small_market):
         "CAP_MIDOVER, sec_foodstaples": ("ok", ["a", "b"]),
         "cap_micro,fa_roa_u-5,geo_unitedkingdom": ("ok", ["c"]),
         "fa_pe_u15": ("ok", ["a"]),
+        "fa_pe_u12,sh_price_o19.99": ("ok", ["a"]),
+        "sh_price_20to10": ("no_match", [None]),
         "sh_price_10to20": ("ok", ["a", "b"]),
         "geo_usa": ("ok", ["a"]),
         "fa_roa_o15": ("no_match", [None]),
@@ -186,7 +216,7 @@ def test_the_whole_menu_of_filter_codes(spark, small_market):
         ] == [(status, t) for t in tickers]
     assert {row.unknown_codes for row in found} == {None, "fa_moon_high"}
 
-    assert typed_screens.saved_screens_top(spark, small_market, small_market).collect() == [(6, 1, 1, "a", 1)]
+    assert typed_screens.saved_screens_top(spark, small_market, small_market).collect() == [(8, 1, 1, "a", 1)]
     assert stored(spark, small_market, "unsupported_screen_requests").count() == len(expected) - 1
 
 
@@ -204,7 +234,8 @@ def test_one_screen_takes_codes_order_and_limit(spark, small_market):
 
     assert tickers(filters="sh_price_pos", order="-market_cap", limit=2) == ["b", "a"]
     assert tickers(filters=["sh_price_pos"], order="roa", limit=0) == ["c", "a", "b"]
-    for mistake in ({"filters": " , "}, {"filters": "fa_moon_high"}, {"limit": -1}, {"order": "-height"}):
+    assert tickers(url="https://screener.example/list?f=sec_foodstaples%2Csh_price_u150&o=-ticker") == ["b", "a"]
+    for mistake in ({"url": "x?o=roa"}, {"filters": " , "}, {"filters": "fa_moon_high"}, {"limit": -1}, {"order": "-height"}):
         with pytest.raises(ValueError):
             tickers(**mistake)
 
