@@ -9,6 +9,7 @@ from marketloom.plans import (
     companies,
     history,
     loads,
+    lookups,
     macro,
     market_export,
     peers,
@@ -31,6 +32,7 @@ _MODULES = (
     valuations,
     statements,
     companies,
+    lookups,
     prices,
     macro,
     history,

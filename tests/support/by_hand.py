@@ -86,6 +86,52 @@ def _json_number(value):
     return float(value) if type(value) in (int, float) else None
 
 
+def code_test(code):
+    """What a filter code asks of a company, or None if it is unknown."""
+    sizes = {"nano": 0, "micro": 50e6, "small": 300e6, "mid": 2e9, "large": 10e9, "mega": 200e9}
+    ceilings = dict(zip(sizes, list(sizes.values())[1:]))
+    columns = {"fa_roa": "roa", "fa_roe": "roe", "fa_pfcf": "p_fcf", "fa_debteq": "debt_eq", "cap": "market_cap"}
+    columns |= {"fa_eps5years": "eps_past_5y", "sh_insidertrans": "insider_trans", "sh_price": "current_price"}
+    columns |= {"fa_epsyoy": "earnings_growth", "fa_pe": "trailing_eps", "fa_pb": "book_value"}
+    family, _, rest = code.rpartition("_")
+
+    def figure(company):
+        value, price = (math.nan if company[c] is None else company[c] for c in (columns[family], "current_price"))
+        if family in ("fa_pe", "fa_pb"):
+            return price / value if math.isfinite(price) and 0 < value < math.inf else math.nan
+        return value * 100 if family == "fa_epsyoy" else value
+
+    if code == "geo_usa":
+        return lambda company: company["country"] == "USA"
+    if (label := {"geo": "country", "sec": "sector", "ind": "industry"}.get(family)) and re.fullmatch("[a-z0-9]+", rest):
+        return lambda company: re.sub("[^a-z0-9]", "", (company[label] or "").lower()) == rest
+    if family == "cap":
+        tests = {"mega": lambda x: x >= 200e9}
+        for size, top in ceilings.items():
+            tests[size] = lambda x, size=size, top=top: sizes[size] <= x < top
+            if size != "nano":
+                tests |= {f"{size}over": lambda x, size=size: x > sizes[size], f"{size}under": lambda x, top=top: x < top}
+    else:
+        bounds = [float(bound) for bound in re.findall(r"-?[0-9]+(?:\.[0-9]+)?", rest)]
+        rest = re.sub(r"-?[0-9]+(\.[0-9]+)?", "N", rest)
+        tests = {"pos": lambda x: x > 0, "neg": lambda x: x < 0, "NtoN": lambda x: bounds[0] <= x <= bounds[1]}
+        tests |= {"oN": lambda x: x > bounds[0], "uN": lambda x: x < bounds[0]}
+    return (lambda company: tests[rest](figure(company))) if family in columns and rest in tests else None
+
+
+def sorted_by(rows, order):
+    """A stable sort by the field that ``order`` names, missing values last."""
+    field = order.removeprefix("-")
+    valued = [row for row in rows if row.get(field) is not None and row[field] == row[field]]
+    missing = [row for row in rows if row.get(field) is None or row[field] != row[field]]
+    return sorted(valued, key=lambda row: row[field], reverse=order != field) + missing
+
+
+def json_value(value):
+    kind = {int: "number", float: "number", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "nested")
+    return kind, _json_number(value), None if kind == "number" else _compact(value)
+
+
 @cache
 def by_hand(data_dir):
     return ByHand(data_dir)
@@ -112,8 +158,11 @@ class ByHand:
 
     @cached_property
     def valid_requests(self):
+        return self.valid_requests_of("screen_requests")
+
+    def valid_requests_of(self, table):
         requests = []
-        for request in self.table("screen_requests"):
+        for request in self.table(table):
             if request["url"]:
                 query = parse_qs(request["url"].partition("#")[0].partition("?")[2])
                 request |= {"filters": query.get("f", [None])[0], "sort_order": query.get("o", [None])[0]}
@@ -121,6 +170,29 @@ class ByHand:
                 requests.append(request | {"sort_order": request["sort_order"] or "-roa"})
         return requests
 
+    def screen_any_filter(self, table="screen_requests"):
+        companies = [row | {"ticker": row["ticker"] and row["ticker"].lower()} for row in self.table("companies")]
+        companies = sorted_by(sorted_by(companies, "company_id"), "ticker")
+        valid = {request["screen_id"]: request for request in self.valid_requests_of(table)}
+        for screen, request in valid.items():
+            tests = {code: code_test(code) for code in {c.strip(" ") for c in request["filters"].lower().split(",")} - {""}}
+            unknown = ",".join(sorted(code for code, test in tests.items() if not test))
+            if unknown or not tests:
+                yield screen, "unknown_code" if unknown else "no_codes", unknown or None, None, None, None, None
+                continue
+            matches = [company for company in companies if all(test(company) for test in tests.values())]
+            kept = sorted_by(matches, request["sort_order"].replace("/", "_"))[: request["row_limit"] or None]
+            for position, company in enumerate(kept, 1):
+                yield screen, "ok", None, len(matches), position, company["company_id"], company["ticker"]
+            if not matches:
+                yield screen, "no_match", None, 0, None, None, None
+        resolved = self.database.sql(definition("resolve_screen_requests").replace("FROM screen_requests", f"FROM {table}"))
+        for screen, problem in resolved.filter("NOT is_valid").select("screen_id", "problem").fetchall():
+            yield screen, problem, None, None, None, None, None
+
+    def run_custom_screens(self):
+        return self.screen_any_filter("custom_screens")
+
     @cached_property
     def pages(self):
         return {(p["screen_id"], p["view_code"], p["page_offset"]): p for p in self.oldest_first("screener_pages")}
@@ -188,17 +260,27 @@ class ByHand:
                 numbers = [cell_number(row[name]) for row in rows]
                 if sum(n is not None for n in numbers) >= sum(row[name] is not None for row in rows) / 2:
                     rows = [row | {name: value} for row, value in zip(rows, numbers)]
-            order, field = request["sort_order"], request["sort_order"].removeprefix("-")
-            valued = sorted(
-                (r for r in rows if r.get(field) is not None), key=lambda r: r[field], reverse=order != field
-            )
-            ordered = valued + [row for row in rows if row.get(field) is None]
+            ordered = sorted_by(rows, request["sort_order"])
             for position, row in enumerate(ordered[: request["row_limit"] or None], 1):
                 for name in set(row) - {"ticker"}:
                     values = _only(row[name], float), _only(row[name], str)
                     yield request["screen_id"], position, row["ticker"], name, *values
 
     def ranked_screen(self):
+        return [row[:-1] for row in self.ranked_with_cells()]
+
+    def scored_screen_fields(self):
+        for screen, ranked in grouped(self.ranked_with_cells(), lambda row: row[0]).items():
+            for name in set(ranked[0][-1]) - {"ticker"}:
+                filled = [row[-1][name].strip() for row in ranked if row[-1][name] is not None]
+                kind = "number" if None not in map(number, filled) else "text"
+                kind = "factor" if name in ("roa", "p/fcf") else "percent" if any(c.endswith("%") for c in filled) else kind
+                for _, position, ticker, *_, cells in ranked:
+                    cell = cells[name]
+                    value = number((cell or "").replace("%", "").strip()) if kind == "percent" else cell_number(cell)
+                    yield screen, position, ticker, name, kind, *((None, cell) if kind == "text" else (value, None))
+
+    def ranked_with_cells(self):
         for screen, rows in self.merged_screens.items():
             rows = [row for row in rows if row.get("sector") not in ("Financial", "Utilities")]
             tickers, sectors, industries = (
@@ -209,8 +291,8 @@ class ByHand:
                 average_ranks(values, groups, values is roa) for groups in (None, industries) for values in (roa, p_fcf)
             ]
             scores = [[(a or 0.0) + (b or 0.0) for a, b in zip(*pair)] for pair in (ranks[:2], ranks[2:])]
-            scored = zip(tickers, sectors, industries, roa, p_fcf, *ranks, *scores)
-            for position, row in enumerate(sorted(scored, key=lambda row: (row[-1], row[-2])), 1):
+            scored = zip(tickers, sectors, industries, roa, p_fcf, *ranks, *scores, rows)
+            for position, row in enumerate(sorted(scored, key=lambda row: (row[-2], row[-3])), 1):
                 yield screen, position, *row
 
     @cached_property
@@ -329,22 +411,78 @@ class ByHand:
             yield ticker, *profile.values()
 
     def company_statistics(self):
-        kinds = {int: "number", float: "number", str: "string", bool: "boolean", type(None): "null"}
         for ticker, info in self.info(str).items():
-            for key in set(info) - set(PROFILE_KEYS):
-                kind = kinds.get(type(info[key]), "nested")
-                yield ticker, key, kind, _json_number(info[key]), None if kind == "number" else _compact(info[key])
+            yield from ((ticker, key, *json_value(info[key])) for key in set(info) - set(PROFILE_KEYS))
 
-    @cached_property
-    def latest_statements_by_ticker(self):
-        """For each upper-cased ticker and kind, the latest period's amounts by key, and its ``period_end``."""
+    def company_lookup(self, tickers=None):
+        tickers = tickers or self.defined_by_sql("mega_cap_screen")["ticker"].drop_null().to_pylist()
+        fetches = {page["ticker"]: page["fetch_id"] for page in self.summaries}
+        rows = [(ticker, "summary", None, *rest) for fetch, ticker, *rest in self.company_summary() if fetches[ticker] == fetch]
+        for ticker, info in self.info(str.upper).items():
+            for key, value in info.items():
+                rows.append((ticker, "profile" if key in PROFILE_KEYS else "statistics", None, key, *json_value(value)))
+        for place, amounts in self.statements("statement_lines").items():
+            if place[1] in ("balance_sheet", "income", "cash_flow"):
+                rows += [(*place, key, "null" if value is None else "number", value, None) for key, value in amounts.items()]
+        known = grouped(rows, lambda row: row[0])
+        for ticker in set(map(str.upper, tickers)):
+            yield from known[ticker] or [(ticker, "none", None, "", None, None, None)]
+
+    def source_reconciliation(self):
+        figures = ("price", "pe", "roa", "roe", "pb", "debt_eq")
+        fields = dict(zip(("price", "p/e", "roa", "roe", "p/b", "debt/eq"), figures))
+        told = defaultdict(lambda: [None] * 3)
+        for ticker, variant, field, cell in (row.values() for row in self.defined_by_sql("merge_views").to_pylist()):
+            if variant == 1 and field in fields:
+                told[ticker.upper(), fields[field]][0] = cell_number(cell)
+        for ticker, pages in self.usable_by_ticker.items():
+            for figure, value in zip(figures, self.numbers_on(pages, "price", "pe_ratio_ttm", "roa", "roe", "pb_ratio")):
+                told[ticker, figure][1] = value
+        for ticker, info in self.info(str.upper).items():
+            keys = ("current_price", "trailingpe", "return_on_assets", "debt_to_equity")
+            price, pe, roa, debt = (_json_number(info.get(key)) for key in keys)
+            for figure, value in {"price": price, "pe": pe, "roa": roa and 100 * roa, "debt_eq": debt and debt / 100}.items():
+                told[ticker, figure][2] = value
+        for key, values in told.items():
+            values = [value if value is not None and math.isfinite(value) else None for value in values]
+            known = [value for value in values if value is not None]
+            spread = max(known) - min(known) if len(known) > 1 else None
+            if known:
+                yield *key, *values, len(known), spread, spread and spread / max(map(abs, known))
+
+    def statements(self, table):
+        """For each upper-cased ticker, kind and period, the current amounts by key."""
         periods = defaultdict(dict)
-        for line in self.oldest_first("statement_lines"):
+        for line in self.oldest_first(table):
             if line["period_end"] and line["line_item"]:
                 place = line["ticker"].upper(), line["statement_kind"], line["period_end"]
                 periods[place][snake(line["line_item"])] = defined(line["amount"])
+        return periods
+
+    def statement_ratios(self):
+        periods = defaultdict(lambda: defaultdict(lambda: defaultdict(lambda: math.nan)))
+        for table in ("statement_details", "statement_lines"):
+            for (ticker, kind, period), amounts in self.statements(table).items():
+                periods[ticker, period][kind] |= {k: v for k, v in amounts.items() if v is not None and math.isfinite(v)}
+        for key, statements in periods.items():
+            income, sheet, cash = statements["income"], statements["balance_sheet"], statements["cash_flow"]
+            assets, revenue, flow = sheet["total_assets"], income["total_revenue"], cash["operating_cash_flow"]
+            per_asset = [income["net_income"], flow, income["net_income"] - flow, income["ebit"], revenue]
+            per_asset += [sheet["working_capital"], sheet["retained_earnings"], sheet["long_term_debt"]]
+            per_asset += [sheet["current_liabilities"] + sheet["long_term_debt"]]
+            per_asset += [assets - sheet["current_assets"] - sheet["net_ppe"]]
+            per_sale = [income["gross_profit"], sheet["accounts_receivable"], income["selling_general_and_administration"]]
+            pairs = [(amount, assets) for amount in per_asset] + [(amount, revenue) for amount in per_sale]
+            pairs += [(sheet["current_assets"], sheet["current_liabilities"])]
+            pairs += [(income["depreciation"], income["depreciation"] + sheet["net_ppe"])]
+            ratios = [amount / base if base > 0 else None for amount, base in pairs]
+            yield *key, *map(defined, [revenue, sheet["total_liabilities"], sheet["ordinary_shares_number"], *ratios])
+
+    @cached_property
+    def latest_statements_by_ticker(self):
+        """For each upper-cased ticker and kind, the latest period's amounts by key, and its ``period_end``."""
         latest = defaultdict(lambda: defaultdict(dict))
-        for (ticker, kind, period), amounts in sorted(periods.items()):
+        for (ticker, kind, period), amounts in sorted(self.statements("statement_lines").items()):
             latest[ticker][kind] = amounts | {"period_end": period}
         return dict(latest)
 
