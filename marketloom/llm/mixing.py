@@ -64,7 +64,8 @@ def plan_mix(
     """
     measure = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
     liking = F.lit(None) if preference is None else F.nanvl(preference.cast("double"), F.lit(0.0))
-    rows = carrying(docs, _RESULTS, source=_source_key(F.col("source")), doc_id=F.col("doc_id"), size=measure, liking=liking)
+    source = _source_key(F.col("source"))
+    rows = carrying(docs, _RESULTS, source=source, doc_id=F.col("doc_id"), size=measure, liking=liking)
     derived = {
         "stratum": F.floor(F.log2(F.col("size") + 0.5) * _STRATA_PER_DOUBLING),
         "liking": F.greatest(F.col("size" if preference is None else "liking").cast("double"), F.lit(_NEARLY_NEVER)),

@@ -64,8 +64,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # A common length, such as that of full pieces, is numbered in as many buckets as its share of the rows deserves.
     bucket_rows = sum(counts.values()) / (8 * shuffle_partitions(rows)) + 1
-    buckets = _small_table(rows, "length buckets", ((size, int(count / bucket_rows) + 1) for size, count in counts.items()))
-    rows = rows.join(buckets, "length").withColumn("bucket", F.floor(F.col("order") * F.col("buckets")))
+    buckets = ((size, int(count / bucket_rows) + 1) for size, count in counts.items())
+    rows = rows.join(_small_table(rows, "length buckets", buckets), "length")
+    rows = rows.withColumn("bucket", F.floor(F.col("order") * F.col("buckets")))
     numbered = with_number(rows, bucket_offsets(rows, ["length"]), ["length"], ["order"], "number")
 
     runs = _small_table(rows, "length first_number pieces first_sequence repeats offset", _runs(counts, capacity))

@@ -26,6 +26,7 @@ from marketloom.llm.windows import shingles, window_keys
 from marketloom.runtime import materialize, shuffle_partitions
 
 _RESULT_FIELDS = "n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept_text string"
+_BLOCK_FIELDS = "reference_id bigint, block bigint, salt int, words binary"
 _LINK_NAMES = ["doc_id", "reference_id", "block"]
 
 # How many windows start in one reference block.
@@ -204,7 +205,7 @@ def _fetch_blocks(texts: DataFrame, links: DataFrame, min_words: int) -> DataFra
     sources = texts.join(wanted, "doc_id", "left").select(
         F.col("doc_id").cast("bigint"), F.when(F.col("wanted").isNotNull(), text_bytes()).alias("text"), "wanted"
     )
-    cut = sources.mapInArrow(partial(_cut_blocks, min_words), "reference_id bigint, block bigint, salt int, words binary")
+    cut = sources.mapInArrow(partial(_cut_blocks, min_words), _BLOCK_FIELDS)
     return salted.join(cut, ["reference_id", "block", "salt"]).groupBy("doc_id").agg(F.collect_list("words"))
 
 

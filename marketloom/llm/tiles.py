@@ -35,7 +35,8 @@ def join_tiles(left: DataFrame, right: DataFrame | None, tile_rows: int) -> Data
         sliced.where("left_slices > 0 AND right_slices > 0")
         .withColumn("own", F.pmod(F.xxhash64("member"), own_slices))
         .withColumn("other", F.explode(F.sequence(F.lit(0), other_slices - 1)))
-        .withColumns({"left_slice": F.expr("if(is_left, own, other)"), "right_slice": F.expr("if(is_left, other, own)")})
+        .withColumn("left_slice", F.expr("if(is_left, own, other)"))
+        .withColumn("right_slice", F.expr("if(is_left, other, own)"))
     )
     if mirrored:
         dealt = dealt.where("left_slice <= right_slice")

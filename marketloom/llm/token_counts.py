@@ -50,7 +50,8 @@ class UnigramVocabulary:
         ids = range(model.get_piece_size())
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = (piece for piece in ids if not any(test(piece) for test in reserved))
-        return cls({model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}, any(map(model.is_byte, ids)))
+        scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+        return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
 
 
 def with_token_count(docs: DataFrame, vocabulary: UnigramVocabulary | None = None) -> DataFrame:

@@ -140,7 +140,8 @@ def nearest_neighbours(
     lonely = asking.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
     if lonely.isEmpty():
         return found
-    return found.join(satisfied, "query_id", "left_semi").unionByName(search(lonely, HashTables(index.dimensions, 1, 1)))
+    one_bucket = HashTables(index.dimensions, tables=1, probes=1)
+    return found.join(satisfied, "query_id", "left_semi").unionByName(search(lonely, one_bucket))
 
 
 def _usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
@@ -163,7 +164,12 @@ def _as_matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _reaching(
-    family: HashTables, recall: float, trials: np.ndarray, askers: np.ndarray, neighbours: np.ndarray, sample: np.ndarray
+    family: HashTables,
+    recall: float,
+    trials: np.ndarray,
+    askers: np.ndarray,
+    neighbours: np.ndarray,
+    sample: np.ndarray,
 ) -> Iterator[HashTables]:
     """The family with one hash, with two and so on, as long as the trial queries find enough of their neighbours."""
     steps = zip(family.refine(trials, family.probes), family.refine(neighbours, 1), family.refine(sample, 1))
@@ -248,4 +254,5 @@ def _best_of(found: list[_Found], k: int) -> pa.RecordBatch:
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """A query has at most ``k`` rows from each task, so its rows fit one task."""
     distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return first_rows(distinct, ["query_id"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    nearest = first_rows(distinct, ["query_id"], ["score", "vec_id"], k, "rank")
+    return nearest.select("query_id", "rank", "vec_id", "score")

@@ -57,7 +57,8 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
         sets = [[(ngrams(one.text), ngrams(other.text)) for other in others] for one in some]
         return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for a, b in line] for line in sets])
 
-    outputs = kernel(asked, learned) @ np.linalg.solve(kernel(learned, learned) + np.eye(18) / 2, np.tile(np.eye(3), (6, 1)))
+    coefficients = np.linalg.solve(kernel(learned, learned) + np.eye(18) / 2, np.tile(np.eye(3), (6, 1)))
+    outputs = kernel(asked, learned) @ coefficients
     found = with_language(documents(spark, asked), fitted).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == [row.lang for row in asked]
     assert [row.score for row in found] == pytest.approx(outputs.max(axis=1), abs=0.01)

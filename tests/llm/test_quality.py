@@ -66,10 +66,13 @@ def test_junk_is_rejected_by_its_histograms(spark, references):
 
 def test_the_job_agrees_with_the_labelled_samples(spark, sample_dir, sample_documents):
     found = {row.doc_id: row for row in jobs.quality_verdicts(spark, sample_dir).collect()}
-    assert all(found[doc_id].asDict().items() >= plain.text_counts(row["text"]).items() for doc_id, row in sample_documents.items())
-    labels = [row for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if not found[row["doc_id"]].base_failed]
-    junk_kept, good_kept = (np.mean([found[row["doc_id"]].kept for row in labels if row["quality"] == q]) for q in (0, 1))
-    assert good_kept >= 0.99 and junk_kept <= 0.1
+    for doc_id, row in sample_documents.items():
+        assert found[doc_id].asDict().items() >= plain.text_counts(row["text"]).items()
+    kept = {0: [], 1: []}
+    for label in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist():
+        if not found[label["doc_id"]].base_failed:
+            kept[label["quality"]].append(found[label["doc_id"]].kept)
+    assert np.mean(kept[1]) >= 0.99 and np.mean(kept[0]) <= 0.1
 
 
 def test_the_distance_runs_from_zero_to_one():

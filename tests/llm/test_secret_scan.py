@@ -57,7 +57,8 @@ def test_random_strings_in_sensitive_places_are_novel(template, length):
 
 def test_marked_tokens_and_private_keys_need_no_name():
     token, body = "ghp_" + made_up(36, seed=99), "\n".join(made_up(64, line) for line in range(12))
-    assert found_in(f"see {token} and\n-----BEGIN PRIVATE KEY-----\n{body}\n-----END") == [("novel", token), ("novel", body)]
+    text = f"see {token} and\n-----BEGIN PRIVATE KEY-----\n{body}\n-----END"
+    assert found_in(text) == [("novel", token), ("novel", body)]
 
 
 @pytest.mark.parametrize(
