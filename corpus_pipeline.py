@@ -6,6 +6,9 @@ as Parquet and read back, so no stage depends on the lineage of another and a lo
 All stages but the last return the columns of ``documents``, and drop any others. No rows in gives no rows out.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,11 @@ from marketloom import files
 from marketloom.llm.jobs import is_held_out
 from marketloom.llm.language import UNDETERMINED, fit_language_model, with_language
 from marketloom.llm.mixing import mix_sources
-from marketloom.llm.packing import place_pieces, token_pieces
+from marketloom.llm.packing import assemble_sequences, place_pieces, token_pieces
 from marketloom.llm.secret_scan import redact_secrets
 from marketloom.llm.simhash import drop_near_duplicates
-from marketloom.runtime import working_folder
+from marketloom.runtime import build_session, working_folder
+from marketloom.sinks.tables import publish
 from marketloom.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -86,3 +90,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.options(**files.MARK_SUCCESS).parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line, and write the table ``sequences`` beside theirs."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder to write to, and to resume from")
+    arguments = parser.parse_args(argv)
+    pieces = run(build_session("corpus pipeline"), arguments.input, arguments.output)
+    publish(assemble_sequences(pieces), arguments.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()
