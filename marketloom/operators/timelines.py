@@ -1,7 +1,7 @@
 """Steps along the fetch history of a key.
 
-One key may be fetched without end, so no window here spans a key's whole history. Each step works day by day first,
-and then looks across days at no more than two rows per day.
+One key may be fetched without end, and very often on one day, so no window here spans a key's whole history or day.
+Each step works minute by minute first, and then looks across minutes at no more than two rows for each.
 """
 
 from collections.abc import Sequence
@@ -15,19 +15,20 @@ from marketloom.runtime import materialize
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the preceding row's ``value``, which must not be null. ``order`` starts with a timestamp."""
-    days = rows.withColumn("_day", F.col(order[0]).cast("date"))
-    same_day = Window.partitionBy(*keys, "_day").orderBy(*order)
-    before, after = F.lag(value).over(same_day), F.lead(value).over(same_day)
-    days = days.withColumns({name: before, "_inner_day": F.when(before.isNotNull() & after.isNotNull(), F.col("_day"))})
-    # The first and last rows of all days share a null ``_inner_day``; the other rows stay with their own day.
-    day_ends = Window.partitionBy(*keys, "_inner_day").orderBy(*order)
-    return days.withColumn(name, F.coalesce(name, F.lag(value).over(day_ends))).drop("_day", "_inner_day")
+    same_minute = Window.partitionBy(*keys, "_minute").orderBy(*order)
+    before, after = F.lag(value).over(same_minute), F.lead(value).over(same_minute)
+    inner = F.when(before.isNotNull() & after.isNotNull(), F.col("_minute"))
+    minutes = rows.withColumn("_minute", _minute(order[0])).withColumns({name: before, "_inner": inner})
+    # The first and last rows of all minutes share a null ``_inner``; the other rows stay with their own minute.
+    ends = Window.partitionBy(*keys, "_inner").orderBy(*order)
+    return minutes.withColumn(name, F.coalesce(name, F.lag(value).over(ends))).drop("_minute", "_inner")
 
 
 def daily_periods(readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """Collapse the runs of equal ``values`` within each ``day``. A key has at most one reading at a time.
+    """Collapse the runs of equal ``values`` within each minute of each ``day``.
 
-    A day's rows depend on no other day's readings. ``join_days`` makes whole periods of them.
+    A key has at most one reading at a time. A day's rows depend on no other day's readings, and ``join_days`` makes
+    whole periods of them.
     """
     single = readings.select(
         *keys,
@@ -36,8 +37,9 @@ def daily_periods(readings: DataFrame, keys: Sequence[str], time: str, values: S
         F.lit(None).cast(readings.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("reading_count"),
         F.col(time).cast("date").alias("day"),
+        _minute(time).alias("_minute"),
     )
-    return _join_runs(single, [*keys, "day"])
+    return _join_runs(single, [*keys, "day", "_minute"])
 
 
 def join_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,12 +47,17 @@ def join_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``valid_to`` is the start of the next run, and null for the last.
     """
-    # Only the first and last run of a day can go on in another day.
+    # Only the first and last run of a minute can go on in another.
     is_inner = (F.col("_run") > 1) & F.col("valid_to").isNotNull()
-    periods = _join_runs(daily.withColumn("_inner_day", F.when(is_inner, F.col("day"))), [*keys, "_inner_day"])
+    periods = _join_runs(daily.withColumn("_inner", F.when(is_inner, F.col("_minute"))), [*keys, "_inner"])
     return periods.select(*keys, "valid_from", "valid_to", "_value.*", "reading_count")
 
 
+def _minute(time: str) -> Column:
+    """The number of a timestamp's minute, which no time zone has a say in."""
+    return (F.unix_date(F.col(time).cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+
+
 def _join_runs(runs: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Join each run that has no end yet to the next one if their values are equal, and end it there otherwise."""
     along = Window.partitionBy(*partition).orderBy("valid_from")
@@ -81,10 +88,10 @@ def with_known_at(rows: DataFrame, key: Column, time: str, facts: DataFrame, nam
         told.unionByName(asked.select(*instant), allowMissingColumns=True)
         .groupBy(*instant)
         .agg(F.max("_fact").alias("_fact"))
-        .withColumn("_day", F.col("_time").cast("date"))
+        .withColumn("_minute", _minute("_time"))
     )
-    earlier_days = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    at_dawn = instants.groupBy("_key", "_day").agg(F.max(F.max("_fact")).over(earlier_days).alias("_at_dawn"))
-    since_dawn = F.max("_fact").over(Window.partitionBy("_key", "_day").orderBy("_time"))
-    known = instants.join(at_dawn, ["_key", "_day"]).select(*instant, F.coalesce(since_dawn, "_at_dawn").alias(name))
+    earlier = Window.partitionBy("_key").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = instants.groupBy("_key", "_minute").agg(F.max(F.max("_fact")).over(earlier).alias("_before"))
+    since = F.max("_fact").over(Window.partitionBy("_key", "_minute").orderBy("_time"))
+    known = instants.join(before, ["_key", "_minute"]).select(*instant, F.coalesce(since, "_before").alias(name))
     return join_facts(asked, known, instant, "left").drop(*instant)

@@ -92,10 +92,10 @@ def test_a_long_range_is_whole_and_spread_over_tasks(spark):
 
 
 def timeline():
-    """Readings of two keys, from dozens in a day to days apart."""
+    """Readings of two keys, from dozens in a minute to days apart."""
     chance, moment, rows = random.Random(3), datetime(2024, 1, 1), []
     for _ in range(400):
-        moment += timedelta(hours=chance.choice([1] * 8 + [20, 70]))
+        moment += timedelta(seconds=chance.choice([1] * 8 + [50, 3600, 250_000]))
         rows.append((chance.choice("aaab"), moment, chance.choice([1, 1, 1, 2])))
     return rows
 
