@@ -74,6 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize`` a small result of large shuffles, whose files Spark then drops at once rather than some time."""
+    settings, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = settings.get(name)
+    # A frame keeps the value that the setting had when the frame was made.
+    settings.set(name, True)
+    try:
+        freeing = rows.select("*")
+    finally:
+        settings.set(name, before)
+    return materialize(freeing)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` while several writes read them. Their lineage stays, so a lost block is computed again."""

@@ -1,12 +1,14 @@
 """Stored tables and the shared working folder."""
 
+import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.runtime import MAX_GROUP_ROWS, shared_folder
+from marketloom.runtime import MAX_GROUP_ROWS, materialize_and_free, shared_folder
 from marketloom.sinks import tables
 from marketloom.sinks.stores import LOOKUP_TABLES, open_table
 from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
@@ -74,6 +76,21 @@ def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, request
     assert len(found.inputFiles()) == 3
 
 
+def test_shuffle_files_are_freed_once_their_result_is_stored(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if "shuffle" in name}
+
+    before, deadline = shuffle_files(), time.monotonic() + 20
+    rows = spark.range(1000).repartition(3, "id")
+    stored = materialize_and_free(rows)
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert len(stored.collect()) == len(rows.collect()) == 1000 and shuffle_files() - before
+
+
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
