@@ -58,21 +58,23 @@ def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
     views = StoredViews(view_rows)
     field, limit = filters.sort_field(F.col("sort_order")), F.nullif("row_limit", F.lit(0))
     fits_one_task = F.col("most_rows") <= limit_of(requests, MAX_GROUP_ROWS)
+    way = F.when(limit <= _MAX_TOP_ROWS_PER_SCREEN, "top").when(fits_one_task, "whole").otherwise("sliced")
     asked = majority_types(views).join(requests, "screen_id")
     screens = Facts.store(
         asked.select(
             *("screen_id", "requested_at", "layout", "types"),
             F.coalesce(limit, "most_rows").alias("row_limit"),
-            F.when(limit <= _MAX_TOP_ROWS_PER_SCREEN, "top").when(fits_one_task, "whole").otherwise("sliced").alias("way"),
+            way.alias("way"),
             filters.descends(F.col("sort_order")).alias("descends"),
             F.get(F.filter("layout", lambda entry: entry["field"] == field), 0).alias("sort_entry"),
             F.when(field == "ticker", "ticker").otherwise(F.col("types")[field]).alias("sort_type"),
         )
     )
     ways = screens.rows.groupBy("way").agg(F.max("row_limit")).collect() or [("top", 1)]
-    kept = reduce(DataFrame.unionByName, (_kept_variants(views, screens, *way) for way in ways))
+    kept = reduce(DataFrame.unionByName, (_kept_variants(views, screens, *taken) for taken in ways))
     answered = screens.part("screen_id", "requested_at", "layout", "types").join(kept, ["screen_id"])
-    return answered.select("screen_id", "requested_at", "row_position", "ticker", merged_cells().alias("cells"), "types")
+    cells = merged_cells().alias("cells")
+    return answered.select("screen_id", "requested_at", "row_position", "ticker", cells, "types")
 
 
 def _kept_variants(views: StoredViews, screens: Facts, way: str, highest_limit: int) -> DataFrame:

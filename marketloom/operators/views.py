@@ -68,7 +68,9 @@ def merge_first_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 class StoredViews:
     """The rows that ``merge_view_rows`` takes, stored once, for jobs that need not build every merged row."""
 
-    def __init__(self, rows: DataFrame, fields: Sequence[str] | None = None, max_gathered_rows: int = MAX_GATHERED_ROWS):
+    def __init__(
+        self, rows: DataFrame, fields: Sequence[str] | None = None, max_gathered_rows: int = MAX_GATHERED_ROWS
+    ):
         self.rows = _stored(rows, fields, F.lower)
         counts = [F.count_if(F.col("view_no") == view) for view in range(len(VIEW_CODES))]
         listings = self.rows.groupBy(*_LISTING).agg(F.array(*counts).alias("sizes"), F.count("*").alias("row_count"))

@@ -62,7 +62,7 @@ def company_lookup(
     parts = []
     for table in dict.fromkeys(SECTIONS[section] for section in sections):
         items = readers[table](upper_tickers(of_tickers(read_whole_table(spark, data_dir, table), tickers)))
-        parts.append(items.where(F.col("section").isin([section for section in sections if SECTIONS[section] == table])))
+        parts.append(items.where(F.col("section").isin([name for name in sections if SECTIONS[name] == table])))
 
     named = spark.range(1, numPartitions=1).select(F.explode(constant_array(tickers, "string")).alias("ticker"))
     return named.join(reduce(DataFrame.union, parts), "ticker", "left").fillna({"section": "none", "item": ""})

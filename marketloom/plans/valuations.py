@@ -118,6 +118,8 @@ def quality_scores_from_statements(spark: SparkSession, data_dir: str, blocked_o
     has_details = files.exists(spark, table_path(data_dir, "statement_details"))
     details = read_table(spark, data_dir, "statement_details") if has_details else lines.limit(0)
     tables = map(upper_tickers, (lines, details, read_bodies(spark, data_dir, "info_payloads")))
-    lines, details, payloads = (blocked.join(rows, ["ticker"], "left_semi") if blocked_only else rows for rows in tables)
+    if blocked_only:
+        tables = (blocked.join(rows, ["ticker"], "left_semi") for rows in tables)
+    lines, details, payloads = tables
     market_caps = current_info(payloads).select("ticker", statistic("market_cap"))
     return blocked.join(quality_scores(combined_items(lines, details), market_caps), ["ticker"], "left")

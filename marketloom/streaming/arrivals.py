@@ -29,7 +29,8 @@ def landed_stream(spark: SparkSession, data_dir: str, name: str, folder: str) ->
         piece_rows = math.ceil(table.count() / (SINGLE_FILE_BATCHES * cores))
         table.write.options(**files.MARK_SUCCESS, maxRecordsPerFile=piece_rows).parquet(pieces, mode="append")
     piece_count = sum(child.endswith(".parquet") for child in files.child_names(spark, pieces))
-    return reader.option("maxFilesPerTrigger", math.ceil(piece_count / SINGLE_FILE_BATCHES)).parquet(f"{folder}/arrivals/*")
+    batch_files = math.ceil(piece_count / SINGLE_FILE_BATCHES)
+    return reader.option("maxFilesPerTrigger", batch_files).parquet(f"{folder}/arrivals/*")
 
 
 def follow(stream: DataFrame, folder: str, apply: Callable[[DataFrame], None], every: str | None) -> None:

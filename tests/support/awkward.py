@@ -161,7 +161,7 @@ class _Maker(random.Random):
         family = self.choice(["fa_roa", "fa_pe", "fa_pb", "fa_pfcf", "fa_epsyoy", "sh_price", "sh_insidertrans"])
         low, high = self.choice(["-2", "-0", "0.5", "1", "1.25"]), self.choice(["1", "3", "4.0", "12", "450"])
         usual = f"{family}_{self.choice([f'o{low}', f'u{high}', f'{low}to{high}', 'pos', 'neg'])}"
-        named = ["cap_mega", "cap_micro", "CAP_SMALLUNDER", "geo_usa", "geo_unitedkingdom", "sec_utilities", "ind_oilgas"]
+        named = "cap_mega cap_micro CAP_SMALLUNDER geo_usa geo_unitedkingdom sec_utilities ind_oilgas".split()
         return self.sometimes(0.05, ["fa_pe_u", "sec_", "fa_pb_u.5", "geo_mars"], self.sometimes(0.3, named, usual))
 
     def custom_screens(self):

@@ -103,14 +103,16 @@ def code_test(code):
 
     if code == "geo_usa":
         return lambda company: company["country"] == "USA"
-    if (label := {"geo": "country", "sec": "sector", "ind": "industry"}.get(family)) and re.fullmatch("[a-z0-9]+", rest):
+    label = {"geo": "country", "sec": "sector", "ind": "industry"}.get(family)
+    if label and re.fullmatch("[a-z0-9]+", rest):
         return lambda company: re.sub("[^a-z0-9]", "", (company[label] or "").lower()) == rest
     if family == "cap":
         tests = {"mega": lambda x: x >= 200e9}
         for size, top in ceilings.items():
             tests[size] = lambda x, size=size, top=top: sizes[size] <= x < top
             if size != "nano":
-                tests |= {f"{size}over": lambda x, size=size: x > sizes[size], f"{size}under": lambda x, top=top: x < top}
+                tests[f"{size}over"] = lambda x, size=size: x > sizes[size]
+                tests[f"{size}under"] = lambda x, top=top: x < top
     else:
         bounds = [float(bound) for bound in re.findall(r"-?[0-9]+(?:\.[0-9]+)?", rest)]
         rest = re.sub(r"-?[0-9]+(\.[0-9]+)?", "N", rest)
@@ -128,7 +130,8 @@ def sorted_by(rows, order):
 
 
 def json_value(value):
-    kind = {int: "number", float: "number", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "nested")
+    kinds = {int: "number", float: "number", str: "string", bool: "boolean", type(None): "null"}
+    kind = kinds.get(type(value), "nested")
     return kind, _json_number(value), None if kind == "number" else _compact(value)
 
 
@@ -175,7 +178,8 @@ class ByHand:
         companies = sorted_by(sorted_by(companies, "company_id"), "ticker")
         valid = {request["screen_id"]: request for request in self.valid_requests_of(table)}
         for screen, request in valid.items():
-            tests = {code: code_test(code) for code in {c.strip(" ") for c in request["filters"].lower().split(",")} - {""}}
+            codes = (code.strip(" ") for code in request["filters"].lower().split(","))
+            tests = {code: code_test(code) for code in codes if code}
             unknown = ",".join(sorted(code for code, test in tests.items() if not test))
             if unknown or not tests:
                 yield screen, "unknown_code" if unknown else "no_codes", unknown or None, None, None, None, None
@@ -186,7 +190,8 @@ class ByHand:
                 yield screen, "ok", None, len(matches), position, company["company_id"], company["ticker"]
             if not matches:
                 yield screen, "no_match", None, 0, None, None, None
-        resolved = self.database.sql(definition("resolve_screen_requests").replace("FROM screen_requests", f"FROM {table}"))
+        sql = definition("resolve_screen_requests").replace("FROM screen_requests", f"FROM {table}")
+        resolved = self.database.sql(sql)
         for screen, problem in resolved.filter("NOT is_valid").select("screen_id", "problem").fetchall():
             yield screen, problem, None, None, None, None, None
 
@@ -274,7 +279,8 @@ class ByHand:
             for name in set(ranked[0][-1]) - {"ticker"}:
                 filled = [row[-1][name].strip() for row in ranked if row[-1][name] is not None]
                 kind = "number" if None not in map(number, filled) else "text"
-                kind = "factor" if name in ("roa", "p/fcf") else "percent" if any(c.endswith("%") for c in filled) else kind
+                kind = "percent" if any(cell.endswith("%") for cell in filled) else kind
+                kind = "factor" if name in ("roa", "p/fcf") else kind
                 for _, position, ticker, *_, cells in ranked:
                     cell = cells[name]
                     value = number((cell or "").replace("%", "").strip()) if kind == "percent" else cell_number(cell)
@@ -417,13 +423,14 @@ class ByHand:
     def company_lookup(self, tickers=None):
         tickers = tickers or self.defined_by_sql("mega_cap_screen")["ticker"].drop_null().to_pylist()
         fetches = {page["ticker"]: page["fetch_id"] for page in self.summaries}
-        rows = [(ticker, "summary", None, *rest) for fetch, ticker, *rest in self.company_summary() if fetches[ticker] == fetch]
+        rows = [(row[1], "summary", None, *row[2:]) for row in self.company_summary() if fetches[row[1]] == row[0]]
         for ticker, info in self.info(str.upper).items():
             for key, value in info.items():
                 rows.append((ticker, "profile" if key in PROFILE_KEYS else "statistics", None, key, *json_value(value)))
         for place, amounts in self.statements("statement_lines").items():
             if place[1] in ("balance_sheet", "income", "cash_flow"):
-                rows += [(*place, key, "null" if value is None else "number", value, None) for key, value in amounts.items()]
+                for key, value in amounts.items():
+                    rows.append((*place, key, "null" if value is None else "number", value, None))
         known = grouped(rows, lambda row: row[0])
         for ticker in set(map(str.upper, tickers)):
             yield from known[ticker] or [(ticker, "none", None, "", None, None, None)]
@@ -436,12 +443,13 @@ class ByHand:
             if variant == 1 and field in fields:
                 told[ticker.upper(), fields[field]][0] = cell_number(cell)
         for ticker, pages in self.usable_by_ticker.items():
-            for figure, value in zip(figures, self.numbers_on(pages, "price", "pe_ratio_ttm", "roa", "roe", "pb_ratio")):
+            numbers = self.numbers_on(pages, "price", "pe_ratio_ttm", "roa", "roe", "pb_ratio")
+            for figure, value in zip(figures, numbers):
                 told[ticker, figure][1] = value
         for ticker, info in self.info(str.upper).items():
             keys = ("current_price", "trailingpe", "return_on_assets", "debt_to_equity")
             price, pe, roa, debt = (_json_number(info.get(key)) for key in keys)
-            for figure, value in {"price": price, "pe": pe, "roa": roa and 100 * roa, "debt_eq": debt and debt / 100}.items():
+            for figure, value in zip(figures, (price, pe, roa and 100 * roa, None, None, debt and debt / 100)):
                 told[ticker, figure][2] = value
         for key, values in told.items():
             values = [value if value is not None and math.isfinite(value) else None for value in values]
@@ -463,7 +471,8 @@ class ByHand:
         periods = defaultdict(lambda: defaultdict(lambda: defaultdict(lambda: math.nan)))
         for table in ("statement_details", "statement_lines"):
             for (ticker, kind, period), amounts in self.statements(table).items():
-                periods[ticker, period][kind] |= {k: v for k, v in amounts.items() if v is not None and math.isfinite(v)}
+                usable = {key: value for key, value in amounts.items() if value is not None and math.isfinite(value)}
+                periods[ticker, period][kind] |= usable
         for key, statements in periods.items():
             income, sheet, cash = statements["income"], statements["balance_sheet"], statements["cash_flow"]
             assets, revenue, flow = sheet["total_assets"], income["total_revenue"], cash["operating_cash_flow"]
@@ -471,7 +480,8 @@ class ByHand:
             per_asset += [sheet["working_capital"], sheet["retained_earnings"], sheet["long_term_debt"]]
             per_asset += [sheet["current_liabilities"] + sheet["long_term_debt"]]
             per_asset += [assets - sheet["current_assets"] - sheet["net_ppe"]]
-            per_sale = [income["gross_profit"], sheet["accounts_receivable"], income["selling_general_and_administration"]]
+            per_sale = [income["gross_profit"], sheet["accounts_receivable"]]
+            per_sale += [income["selling_general_and_administration"]]
             pairs = [(amount, assets) for amount in per_asset] + [(amount, revenue) for amount in per_sale]
             pairs += [(sheet["current_assets"], sheet["current_liabilities"])]
             pairs += [(income["depreciation"], income["depreciation"] + sheet["net_ppe"])]

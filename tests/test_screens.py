@@ -177,7 +177,8 @@ def test_pages_to_fetch_again_are_listed(spark, stored_screen):
 @pytest.mark.parametrize("job", [screens.ranked_screen, screens.scored_screen_fields])
 def test_scored_screens_are_written_with_all_fields_typed(spark, stored_screen, job):
     assert job(spark, stored_screen, stored_screen).columns == job(spark, stored_screen).columns
-    written = {row.ticker: (row.rank_roa, row.fields) for row in stored(spark, stored_screen, "ranked_screens").collect()}
+    rows = stored(spark, stored_screen, "ranked_screens").collect()
+    written = {row.ticker: (row.rank_roa, row.fields) for row in rows}
     assert written["aaa"] == (2.0, {"roa": ("factor", 1.0, None), "note": ("text", None, "x")}) and len(written) == 3
 
 
@@ -235,7 +236,8 @@ def test_one_screen_takes_codes_order_and_limit(spark, small_market):
     assert tickers(filters="sh_price_pos", order="-market_cap", limit=2) == ["b", "a"]
     assert tickers(filters=["sh_price_pos"], order="roa", limit=0) == ["c", "a", "b"]
     assert tickers(url="https://screener.example/list?f=sec_foodstaples%2Csh_price_u150&o=-ticker") == ["b", "a"]
-    for mistake in ({"url": "x?o=roa"}, {"filters": " , "}, {"filters": "fa_moon_high"}, {"limit": -1}, {"order": "-height"}):
+    without_filters = ({"url": "x?o=roa"}, {"filters": " , "})
+    for mistake in (*without_filters, {"filters": "fa_moon_high"}, {"limit": -1}, {"order": "-height"}):
         with pytest.raises(ValueError):
             tickers(**mistake)
 
