@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from marketloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, limit_of, materialize
+from marketloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, limit_of, materialize, materialize_and_measure
 
 # Only this many of the largest groups are split. Any other holds less than one part in this many of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -32,21 +32,26 @@ class Facts:
     """Facts that have been stored and measured, for any number of joins."""
 
     rows: DataFrame
-    are_small: bool
+    size: int
+    measures: Sequence[int] = ()
 
     @classmethod
-    def store(cls, facts: DataFrame) -> "Facts":
-        """Compute the facts once, and find out whether they can be broadcast."""
-        stored = materialize(facts)
-        return cls(stored, memory_size(stored) <= limit_of(facts, MAX_BROADCAST_BYTES))
+    def store(cls, facts: DataFrame, *measures: Column) -> "Facts":
+        """Compute the facts once, and with them their ``size`` and any other whole-number ``measures``.
+
+        The size is the bytes that they take in Spark's memory: eight for each value, and the contents of longer ones.
+        """
+        row = " + ".join(_size_sql(_quoted(field.name), field.dataType) for field in facts.schema)
+        stored, (size, *values) = materialize_and_measure(facts, F.expr(f"sum(8L + {row})"), *measures)
+        return cls(stored, size, values)
 
     def part(self, *columns: str, where: Column | None = None) -> "Facts":
         """Some of the columns and rows, which need no measuring of their own."""
-        return Facts((self.rows if where is None else self.rows.where(where)).select(*columns), self.are_small)
+        return Facts((self.rows if where is None else self.rows.where(where)).select(*columns), self.size)
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """What ``join_facts`` gives."""
-        if self.are_small:
+        if self.size <= limit_of(rows, MAX_BROADCAST_BYTES):
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return _salted_join(rows, self.rows, list(keys), how)
 
@@ -66,12 +71,6 @@ def _salted_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str)
     return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def memory_size(rows: DataFrame) -> int:
-    """The bytes that the rows take in Spark's memory: eight for each value, and the contents of the longer ones."""
-    row = " + ".join(_size_sql(_quoted(field.name), field.dataType) for field in rows.schema)
-    return rows.selectExpr(f"sum(8L + {row})").first()[0] or 0
-
-
 def _size_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"8L + zeroifnull(octet_length({value}))"

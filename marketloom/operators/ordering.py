@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import nan_to_null
 from marketloom.functions.text import named
 from marketloom.operators.joins import Facts
-from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize, shuffle_partitions
+from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize, materialize_and_measure, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -97,14 +97,16 @@ def _by_group_size(
 
     The rows are stored first, so that counting and sampling them doesn't repeat the work that made them.
     """
-    stored = materialize(rows.withColumn(_SLICE, F.lit(0)))
-    keyed = stored.withColumn("_group", F.xxhash64(*within, _SLICE))
-    oversized = keyed.groupBy("_group").count().where(F.col("count") > limit_of(rows, MAX_GROUP_ROWS))
-    if oversized.isEmpty():
+    stored, (total,) = materialize_and_measure(rows.withColumn(_SLICE, F.lit(0)), F.count("*"))
+    if total <= limit_of(rows, MAX_GROUP_ROWS):
         return stored.withColumns(windows).drop(_SLICE)
     if not within:
         return in_slices(stored.drop(_SLICE))
+    keyed = stored.withColumn("_group", F.xxhash64(*within, _SLICE))
+    oversized = keyed.groupBy("_group").count().where(F.col("count") > limit_of(rows, MAX_GROUP_ROWS))
     groups = Facts.store(oversized)
+    if not groups.size:
+        return stored.withColumns(windows).drop(_SLICE)
     small, large = (groups.join(keyed, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
     return small.withColumns(windows).drop(_SLICE).unionByName(in_slices(large.drop(_SLICE)))
 

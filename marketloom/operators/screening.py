@@ -27,6 +27,7 @@ SCORING_FACTORS = {"roa": "descending", "p/fcf": "ascending"}
 _MAX_TOP_ROWS = 10_000
 # Spark does the same for each group of a window up to this many.
 _MAX_TOP_ROWS_PER_SCREEN = 1000
+_WAYS = ("top", "whole", "sliced")
 
 
 def leading_rows(rows: DataFrame, order: Sequence, limit: int | None) -> DataFrame:
@@ -68,9 +69,10 @@ def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
             filters.descends(F.col("sort_order")).alias("descends"),
             F.get(F.filter("layout", lambda entry: entry["field"] == field), 0).alias("sort_entry"),
             F.when(field == "ticker", "ticker").otherwise(F.col("types")[field]).alias("sort_type"),
-        )
+        ),
+        *(F.max(F.when(F.col("way") == name, F.col("row_limit"))) for name in _WAYS),
     )
-    ways = screens.rows.groupBy("way").agg(F.max("row_limit")).collect() or [("top", 1)]
+    ways = [(name, highest) for name, highest in zip(_WAYS, screens.measures) if highest] or [("top", 1)]
     kept = reduce(DataFrame.unionByName, (_kept_variants(views, screens, *taken) for taken in ways))
     answered = screens.part("screen_id", "requested_at", "layout", "types").join(kept, ["screen_id"])
     cells = merged_cells().alias("cells")

@@ -74,9 +74,9 @@ class StoredViews:
         self.rows = _stored(rows, fields, F.lower)
         counts = [F.count_if(F.col("view_no") == view) for view in range(len(VIEW_CODES))]
         listings = self.rows.groupBy(*_LISTING).agg(F.array(*counts).alias("sizes"), F.count("*").alias("row_count"))
-        self._repeated = Facts.store(listings.where(F.array_max("sizes") > 1))
+        self._repeated = Facts.store(listings.where(F.array_max("sizes") > 1), F.max("row_count"))
         self._crowded = self._repeated.part(*_LISTING, "sizes", where=F.col("row_count") > max_gathered_rows)
-        self._is_crowded = not self._crowded.rows.isEmpty()
+        self._is_crowded = self._repeated.measures[0] > max_gathered_rows
 
     def variants(self, screens: Facts | None = None) -> DataFrame:
         """The merged rows of all or some ``screens``, each with its row of every view in ``parts``."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketloom import files
 
@@ -74,6 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """``materialize``, and take some whole-number aggregates of the rows in the same pass. Null counts as 0."""
+    observed = rows.observe("measures", *measures)
+    stored = materialize(observed)
+    # An ``Observation`` would wait for an event that a busy cluster may drop. A plan known to be empty has no metrics.
+    found = observed._jdf.queryExecution().observedMetrics().get("measures")
+    return stored, [found.isDefined() and found.get().get(index) or 0 for index in range(len(measures))]
+
+
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """``materialize`` a small result of large shuffles, whose files Spark then drops at once rather than some time."""
     settings, name = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import join_facts, memory_size
+from marketloom.operators.joins import Facts, join_facts
 
 
 @pytest.fixture
@@ -42,8 +42,13 @@ def test_a_hot_key_that_arrives_in_one_task_is_spread_too(spark, facts, large_gr
 )
 def test_the_measured_size_includes_nested_contents(spark, value):
     facts = spark.range(10).withColumn("text", F.repeat(F.lit("é"), 5000)).selectExpr(f"{value} AS `the.value`")
-    assert 100_000 <= memory_size(facts) <= 102_000
-    assert memory_size(facts.limit(0)) == 0
+    assert 100_000 <= Facts.store(facts).size <= 102_000
+    assert Facts.store(facts.limit(0)).size == 0
+
+
+def test_facts_that_come_from_a_shuffle_are_measured_once(facts):
+    assert Facts.store(facts, F.count("*"), F.max("key")).measures == [facts.count(), 599]
+    assert Facts.store(facts.orderBy("count")).size == 24 * facts.count()
 
 
 def test_facts_are_broadcast_only_while_small(rows, facts, capsys, request):
