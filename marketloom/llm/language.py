@@ -11,12 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.characters import MARK, UPPER, class_table, code_points
-from marketloom.llm.columns import uniform_hash, whole_text, with_fields, with_struct
+from marketloom.llm.columns import uniform_hash, use_small_batches, whole_text, with_fields, with_struct
 from marketloom.runtime import materialize
 
 UNDETERMINED = "und"
@@ -80,26 +79,27 @@ def fit_language_model(
     hash of the text draws about equally from each language. Its first ``landmarks`` are the landmarks; there should be
     several for each language. Repeated texts count once. With nothing to learn from, the model knows no language.
     """
+    use_small_batches(labelled)
     spectrum = spectrum or Spectrum()
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     # A text's turn is about its rank within its language, so no later turn than max_rows can be needed.
     turns = usable.join(F.broadcast(common), "lang").withColumn("turn", uniform_hash("text") * F.col("count"))
-    turns = turns.where(F.col("turn") <= max_rows)
+    turns = materialize(turns.where(F.col("turn") <= max_rows).dropDuplicates(["lang", "turn"]))
 
     def ngrams_of(text: str) -> tuple[np.ndarray]:
-        return (np.flatnonzero(spectrum.presence([text])[0] > 0),)
+        return (np.flatnonzero(spectrum.presence([text])[0] > 0).astype(np.int32),)
 
-    drawn = _earliest(turns, max_rows).dropDuplicates(["lang", "turn"]).repartition(_FITTING_TASKS)
-    sample = with_fields(drawn, "ngrams array<bigint>", ngrams_of, F.col("text")).select("lang", "turn", "ngrams")
+    drawn = _earliest(turns, max_rows).repartition(_FITTING_TASKS)
+    sample = with_fields(drawn, "ngrams array<int>", ngrams_of, F.col("text")).select("lang", "turn", "ngrams")
     sample = materialize(sample.where(F.size("ngrams") > 0))
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     weights = np.zeros((2**spectrum.bits, len(languages)), np.float32)
     if languages:
         chosen = _earliest(sample, landmarks).orderBy("turn", "lang").limit(landmarks).select("ngrams").toArrow()
-        used = np.unique(chosen["ngrams"].combine_chunks().flatten())
-        basis = _unit_rows(chosen["ngrams"], used)
-        weights[used] = basis.T @ _solve(sample, languages, used, basis, ridge).astype(np.float32)
+        chosen = chosen["ngrams"].combine_chunks()
+        used, basis = _basis(chosen)
+        weights[used] = basis.T @ _solve(sample, languages, chosen, basis @ basis.T, ridge).astype(np.float32)
     return LanguageModel(spectrum, languages, weights)
 
 
@@ -119,7 +119,7 @@ def _earliest(rows: DataFrame, count: int) -> DataFrame:
     return rows.where(F.col("turn") <= F.lit(last))
 
 
-def _unit_rows(ngrams: pa.Array | pa.ChunkedArray, used: np.ndarray) -> np.ndarray:
+def _unit_rows(ngrams: pa.Array, used: np.ndarray) -> np.ndarray:
     """Presence vectors of length 1, of which only the columns ``used`` by landmarks can add to a kernel."""
     rows = np.zeros((len(ngrams), len(used)), np.float32)
     for row, own in zip(rows, ngrams):
@@ -127,22 +127,27 @@ def _unit_rows(ngrams: pa.Array | pa.ChunkedArray, used: np.ndarray) -> np.ndarr
     return rows
 
 
-def _solve(sample: DataFrame, languages: list[str], used: np.ndarray, basis: np.ndarray, ridge: float) -> np.ndarray:
+def _basis(landmarks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that landmarks use, and the landmarks' vectors over them."""
+    used = np.unique(landmarks.flatten())
+    return used, _unit_rows(landmarks, used)
+
+
+def _solve(sample: DataFrame, languages: list[str], landmarks: pa.Array, among: np.ndarray, ridge: float) -> np.ndarray:
     """The landmarks' coefficients A in (K'K + ridge L) A = K'Y.
 
-    K is the kernel between the sample and the landmarks, L that among the landmarks, and Y marks each text's language.
+    K is the kernel between the sample and the landmarks, L that ``among`` the landmarks, and Y marks the languages.
     """
-    shared = sample.sparkSession.sparkContext.broadcast((used, basis))
-    parts = sample.mapInArrow(partial(_normal_equations, shared, languages), "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(basis), -1)
-    system = sums[:, : len(basis)] + ridge * (basis @ basis.T) + 1e-6 * np.eye(len(basis))
-    return np.linalg.solve(system, sums[:, len(basis) :])
+    parts = sample.mapInArrow(partial(_normal_equations, landmarks, languages), "sums binary").collect()
+    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(among), -1)
+    system = sums[:, : len(among)] + ridge * among + 1e-6 * np.eye(len(among))
+    return np.linalg.solve(system, sums[:, len(among) :])
 
 
 def _normal_equations(
-    shared: Broadcast, languages: list[str], batches: Iterator[pa.RecordBatch]
+    landmarks: pa.Array, languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    used, basis = shared.value
+    used, basis = _basis(landmarks)
     sums = np.zeros((len(basis), len(basis) + len(languages)))
     for batch in batches:
         for start in range(0, len(batch), _TEXTS_AT_ONCE):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.byte_pairs import encode_texts, load_encoding
-from marketloom.llm.columns import carrying, text_bytes, uniform_hash
+from marketloom.llm.columns import carrying, text_bytes, uniform_hash, use_small_batches
 from marketloom.llm.numbering import bucket_offsets, with_number
 from marketloom.runtime import materialize, shuffle_partitions
 
@@ -28,7 +28,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 5 * 2**20
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
@@ -44,6 +44,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     others. Repeated rows give their pieces each time. ``tokenizer`` is a byte-level BPE file, by default the one in
     ``TOKENIZER_DIR``; executors need not have it.
     """
+    use_small_batches(docs)
     encoding = load_encoding(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     cut = partial(_cut_batches, docs.sparkSession.sparkContext.broadcast(encoding), capacity, end_id)
     return docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).mapInArrow(cut, _PIECE_FIELDS)
@@ -171,3 +172,4 @@ def _cut_batches(
                     start = end
             columns = [pa.array(values, kind) for values, kind in zip(zip(*pieces), _PIECE_TYPES)]
             yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+            pa.default_memory_pool().release_unused()

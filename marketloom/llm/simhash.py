@@ -18,7 +18,7 @@ from marketloom.llm.columns import carrying, text_bytes, with_fields
 from marketloom.llm.tiles import join_tiles
 from marketloom.llm.windows import shingles
 from marketloom.operators.graph import connected_components
-from marketloom.operators.joins import join_facts
+from marketloom.operators.joins import Facts, join_facts
 from marketloom.runtime import materialize
 
 _SEED = 42
@@ -49,8 +49,17 @@ def drop_near_duplicates(
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key.alias("key"))
     prints = materialize(with_fingerprint(docs.select(rank.alias("rank"), "text"), shingle_words).drop("text"))
-    kept = with_component(prints, "rank", max_distance, tile_rows).select("least.key").distinct()
-    return carrying(docs, [], key=key).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    by_key = with_component(prints, "rank", max_distance, tile_rows).groupBy(F.col("rank.key").alias("key"))
+    verdicts = by_key.agg(F.bool_or(F.col("rank.key") == F.col("least.key")).alias("stays"), F.count("*").alias("rows"))
+
+    # Only the rows that go or are repeated are looked up, so the texts need no shuffle while those are few.
+    exceptions = Facts.store(verdicts.where("NOT stays OR rows > 1"), F.count_if("stays"))
+    keyed = carrying(docs, [], key=key)
+    kept = exceptions.join(keyed, ["key"], "left_anti")
+    if exceptions.measures[0]:
+        repeated = exceptions.part("key", where=F.col("stays")).join(keyed, ["key"], "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
