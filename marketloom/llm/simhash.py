@@ -75,7 +75,8 @@ def with_component(prints: DataFrame, label: str, max_distance: int, tile_rows:
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must lie between 0 and 16 bits")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(label).alias("first"), F.count("*").alias("copies")))
-    stars = connected_components(_links(distinct, max_distance, tile_rows))
+    # Stored apart, verifying and contracting the links need one Python process for each core rather than two.
+    stars = connected_components(materialize(_links(distinct, max_distance, tile_rows)))
     members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
     rooted = distinct.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = materialize(
