@@ -73,7 +73,8 @@ def assign_shards(
         by_text=uniform_hash("text"),
         by_id=uniform_hash("doc_id"),
         order=uniform_hash("doc_id", "text"),
-        shard=F.lit(0),
+        # Every row starts in node 0. Were that a literal, Spark would fold it and lose the first join's key.
+        shard=F.floor(uniform_hash("doc_id")),
     )
     points = materialize(rows.drop("row"))
     root = _extents(points, len(dimensions))
