@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.columns import in_slices, text_bytes, with_fields
 from marketloom.llm.parcels import PARCEL_FIELDS, pack_parcels, unpack_keys, unpack_records
 from marketloom.llm.windows import shingles, window_keys
-from marketloom.runtime import materialize, shuffle_partitions
+from marketloom.runtime import materialize_and_free, shuffle_partitions
 
 _RESULT_FIELDS = "n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept_text string"
 _BLOCK_FIELDS = "reference_id bigint, block bigint, salt int, words binary"
@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
         raise ValueError("min_words must be at least 1")
     texts = docs.select("doc_id", "text")
     blocks = "blocks" + "_" * max(map(len, docs.columns))
-    delivered = _fetch_blocks(texts, materialize(_links(texts, min_words)), min_words).toDF("doc_id", blocks)
+    links = materialize_and_free(_links(texts, min_words))
+    delivered = _fetch_blocks(texts, links, min_words).toDF("doc_id", blocks)
     joined = docs.join(delivered, "doc_id", "left")
     parsed = with_fields(joined, _RESULT_FIELDS, partial(_deduplicate, min_words), text_bytes(), F.col(blocks))
     return parsed.drop(blocks).withColumn("kept_text", F.coalesce("kept_text", "text"))
