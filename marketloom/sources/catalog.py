@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.reshape import column_names
-
 
 def entries_of(catalog: DataFrame, kind: str) -> DataFrame:
     """The catalog's entries of one kind."""
@@ -27,5 +25,5 @@ def source_codes(catalog: DataFrame, kind: str, columns: Mapping[str, str]) -> d
 
 def default_codes(catalog: DataFrame, kind: str) -> dict[str, str | None]:
     """The source codes of the default entries of one kind, by display name."""
-    names = column_names(default_entries(catalog, kind).select("display_name"))
-    return source_codes(catalog, kind, {name: name for name in names})
+    codes = dict(default_entries(catalog, kind).select("display_name", "source_code").collect())
+    return {name: codes[name] for name in sorted(codes)}

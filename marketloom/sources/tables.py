@@ -103,9 +103,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no input table at {path}")
-    stored = spark.read.parquet(path).columns
-    schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items() if column in stored)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path)
+    declared = [(column, kind) for column, kind in SCHEMAS[name].items() if column in stored.columns]
+    # Each read lists all of the table's files, so there is a second only where the types must be changed.
+    if stored.dtypes == declared:
+        return stored
+    return spark.read.schema(", ".join(map(" ".join, declared))).parquet(path)
 
 
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
