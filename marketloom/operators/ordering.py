@@ -9,6 +9,7 @@ boundary need correcting, so the corrections number at most two per slice, whate
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from marketloom.runtime import MAX_GROUP_ROWS, limit_of, materialize, materializ
 
 _SLICE = "_slice"
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Rank:
@@ -61,7 +64,7 @@ def with_running_total(
             (F.col("_before") + F.col(total) + F.col("_after")).alias(total),
         )
 
-    return _by_group_size(rows, within, sums, in_slices)
+    return _by_group_size(rows, within, lambda small: small.withColumns(sums), in_slices)
 
 
 def with_average_ranks(
@@ -74,8 +77,33 @@ def with_average_ranks(
     """
     if not ranks:
         return rows
-    windows = {name: _window_rank(rank, within) for name, rank in ranks.items()}
-    return _by_group_size(rows, within, windows, lambda large: _sliced_ranks(large, key, ranks, within))
+    in_one_task = partial(_window_ranks, ranks=ranks, within=within)
+    return _by_group_size(rows, within, in_one_task, lambda large: _sliced_ranks(large, key, ranks, within))
+
+
+def with_position_by_ranks(
+    rows: DataFrame,
+    key: Sequence[str],
+    ranks: Mapping[str, Rank],
+    scores: Mapping[str, Column],
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """``with_average_ranks``, then the ``scores`` that are made of them, then ``with_position`` in their ``order``.
+
+    A group that fits one task is stored and shuffled once for all three steps.
+    """
+    if not ranks:
+        return with_position(rows.withColumns(scores), order, within)
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*within, _SLICE).orderBy(*order)).cast("long")
+        return _window_ranks(small, ranks, within).withColumns(scores).withColumn("row_position", position)
+
+    def in_slices(large: DataFrame) -> DataFrame:
+        return with_position(_sliced_ranks(large, key, ranks, within).withColumns(scores), order, within)
+
+    return _by_group_size(rows, within, in_one_task, in_slices)
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
@@ -90,25 +118,27 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str)
     return middle.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
-def _by_group_size(
-    rows: DataFrame, within: Sequence[str], windows: Mapping[str, Column], in_slices: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add the ``windows`` to the groups that fit one task, each as a single slice, and pass on the others.
+def _by_group_size(rows: DataFrame, within: Sequence[str], in_one_task: _Step, in_slices: _Step) -> DataFrame:
+    """Pass the groups that fit one task, each as a single slice, to ``in_one_task``, and the others to ``in_slices``.
 
     The rows are stored first, so that counting and sampling them doesn't repeat the work that made them.
     """
     stored, (total,) = materialize_and_measure(rows.withColumn(_SLICE, F.lit(0)), F.count("*"))
     if total <= limit_of(rows, MAX_GROUP_ROWS):
-        return stored.withColumns(windows).drop(_SLICE)
+        return in_one_task(stored).drop(_SLICE)
     if not within:
         return in_slices(stored.drop(_SLICE))
     keyed = stored.withColumn("_group", F.xxhash64(*within, _SLICE))
     oversized = keyed.groupBy("_group").count().where(F.col("count") > limit_of(rows, MAX_GROUP_ROWS))
     groups = Facts.store(oversized)
     if not groups.size:
-        return stored.withColumns(windows).drop(_SLICE)
+        return in_one_task(stored).drop(_SLICE)
     small, large = (groups.join(keyed, ["_group"], how).drop("_group") for how in ("left_anti", "left_semi"))
-    return small.withColumns(windows).drop(_SLICE).unionByName(in_slices(large.drop(_SLICE)))
+    return in_one_task(small).drop(_SLICE).unionByName(in_slices(large.drop(_SLICE)))
+
+
+def _window_ranks(rows: DataFrame, ranks: Mapping[str, Rank], within: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: _window_rank(rank, within) for name, rank in ranks.items()})
 
 
 def _window_rank(rank: Rank, within: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from marketloom.functions.text import empty_to_null
 from marketloom.operators import filters
 from marketloom.operators.field_types import cautious_rule, majority_types, number_value, with_types
 from marketloom.operators.joins import Facts
-from marketloom.operators.ordering import Rank, with_average_ranks, with_position
+from marketloom.operators.ordering import Rank, with_position, with_position_by_ranks
 from marketloom.operators.records import first_rows, without_nan
 from marketloom.operators.views import MERGED_KEY, StoredViews, merged_cells, owned_cell
 from marketloom.runtime import MAX_GROUP_ROWS, limit_of
@@ -82,14 +82,14 @@ def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
 def _kept_variants(views: StoredViews, screens: Facts, way: str, highest_limit: int) -> DataFrame:
     """Order and limit the screens that go one ``way``.
 
-    Of a ``top`` screen each task keeps only its own leading rows before the shuffle. A ``whole`` one is sorted in one
-    task, and a ``sliced`` one in many.
+    Of a ``top`` screen each task keeps only its own leading rows before the shuffle. A ``whole`` one fits one task, and
+    is both merged and sorted there, after a single shuffle. A ``sliced`` one is sorted in many.
     """
     chosen = screens.part("screen_id", "row_limit", "descends", "sort_entry", "sort_type", where=F.col("way") == way)
     cell, sort_type = owned_cell(F.col("sort_entry")), F.col("sort_type")
     text = F.when(sort_type == "ticker", F.col("ticker")).when(sort_type == "text", cell)
     keys = filters.sort_keys(number_value(cell, sort_type), text, F.col("descends"))
-    rows = chosen.join(views.variants(chosen), ["screen_id"]).withColumns(keys)
+    rows = chosen.join(views.variants(chosen, by_screen=way == "whole"), ["screen_id"]).withColumns(keys)
     rows, order = rows.select(*MERGED_KEY, "parts", "row_limit", *keys), [*filters.by_sort_keys(), *MERGED_KEY[1:]]
     if way == "sliced":
         numbered = with_position(rows, order, ["screen_id"])
@@ -142,7 +142,7 @@ def score_screens(merged: DataFrame, factors: Mapping[str, str] = SCORING_FACTOR
         return {prefix + name: Rank(name, factors[field] == "descending", group) for name, field in columns.items()}
 
     scores = {"score": ranks("rank_", None), "industry_score": ranks("industry_rank_", "industry")}
-    ranked = with_average_ranks(rows, MERGED_KEY, scores["score"] | scores["industry_score"], ["screen_id"])
-    scored = ranked.withColumns({name: sum(map(F.zeroifnull, parts), F.lit(0.0)) for name, parts in scores.items()})
-    numbered = with_position(scored, ["industry_score", "score", "ticker", "variant_no"], ["screen_id"])
-    return numbered.select("screen_id", "row_position", *scored.drop("screen_id").columns)
+    sums = {name: sum(map(F.zeroifnull, parts), F.lit(0.0)) for name, parts in scores.items()}
+    every_rank, order = scores["score"] | scores["industry_score"], ["industry_score", "score", "ticker", "variant_no"]
+    numbered = with_position_by_ranks(rows, MERGED_KEY, every_rank, sums, order, ["screen_id"])
+    return numbered.select("screen_id", "row_position", *numbered.drop("screen_id", "row_position").columns)

@@ -78,11 +78,15 @@ class StoredViews:
         self._crowded = self._repeated.part(*_LISTING, "sizes", where=F.col("row_count") > max_gathered_rows)
         self._is_crowded = self._repeated.measures[0] > max_gathered_rows
 
-    def variants(self, screens: Facts | None = None) -> DataFrame:
-        """The merged rows of all or some ``screens``, each with its row of every view in ``parts``."""
+    def variants(self, screens: Facts | None = None, by_screen: bool = False) -> DataFrame:
+        """The merged rows of all or some ``screens``, each with its row of every view in ``parts``.
+
+        ``by_screen`` merges each screen in a single task, where it can then be ordered without another shuffle. It is
+        for screens that are known to fit one.
+        """
         keyed = screens.join(self.rows, ["screen_id"], "left_semi") if screens else self.rows
         if not self._is_crowded:
-            return _gathered_variants(keyed)
+            return _gathered_variants(keyed.repartition("screen_id") if by_screen else keyed)
         ordinary = _gathered_variants(self._crowded.join(keyed, _LISTING, "left_anti"))
         return ordinary.unionByName(_scattered_variants(self._crowded.join(keyed, _LISTING)))
 

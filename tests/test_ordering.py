@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators import ordering
-from marketloom.operators.ordering import Rank, exact_medians, with_average_ranks, with_position
+from marketloom.operators.ordering import Rank, exact_medians, with_average_ranks, with_position, with_position_by_ranks
 from marketloom.operators.records import newest
 from marketloom.operators.reshape import explode_range
 from marketloom.operators.timelines import daily_periods, join_days, with_known_at, with_previous
@@ -53,6 +53,17 @@ def test_ranks_with_ties_across_slices(spark, slices):
     assert_same_rows(ranked.select("key", *ranks).collect(), expected)
 
 
+def test_positions_by_a_score_of_ranks(spark, slices):
+    rows, expected = skewed_rows(), []
+    for group in grouped(rows, lambda row: row[1]).values():
+        scores = [-(rank or 0.0) for rank in average_ranks([defined(row[2]) for row in group])]
+        ordered = sorted(zip(scores, (row[0] for row in group)))
+        expected += [(key, score, position) for position, (score, key) in enumerate(ordered, 1)]
+    frame, score = spark.createDataFrame(rows, SKEWED), {"score": -F.zeroifnull("rank")}
+    numbered = with_position_by_ranks(frame, ["key"], {"rank": Rank("value")}, score, ["score", "key"], ["label"])
+    assert_same_rows(numbered.select("key", "score", "row_position").collect(), expected)
+
+
 def test_positions_in_groups_across_slices(spark, slices):
     rows = skewed_rows()
     groups = grouped(reversed(rows), lambda row: row[1]).values()

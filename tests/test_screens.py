@@ -157,6 +157,13 @@ def test_limited_screens_store_their_cells_once_and_shuffle_only_leading_rows(sp
     assert sum("cells#" in output or "parts#" in output for output in outputs) == 1
 
 
+def test_a_whole_screen_that_fits_one_task_is_merged_and_ordered_in_one_shuffle(spark, stored_screen):
+    write_requests(stored_screen, {"filters": "a", "row_limit": 0})
+    answers = screens.run_screen(spark, stored_screen)
+    assert physical_plan(answers).count("Arguments: hashpartitioning") == 1
+    assert {row.ticker for row in answers.collect()} == {"aaa", "mmm", "zzz"}
+
+
 def test_a_huge_pager_gives_offsets_beyond_the_int_range(spark, stored_screen):
     pager = "<a class=screener-pages>2000000000</a><a class=screener-pages>next</a>"
     page = {"page_id": 1, "screen_id": 1, "view_code": 111, "page_offset": 0, "fetched_at": NOON, "body": pager}
