@@ -14,13 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.characters import CHARACTER_CLASSES, class_table, code_points
-from marketloom.llm.columns import carrying, in_slices, text_bytes, with_fields
+from marketloom.llm.columns import carrying, in_slices, text_bytes, use_small_batches, with_fields
 from marketloom.llm.windows import window_keys
-from marketloom.operators.joins import Facts, join_facts
+from marketloom.operators.joins import join_facts
+from marketloom.operators.records import first_rows
 from marketloom.runtime import materialize
 
 _RESULTS = {
@@ -33,6 +34,13 @@ _SYMBOLS = b"#*$%&|<>"
 _SIGNS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _COUNTED_AT_ONCE = 400_000
 
+# A language has one tally of its words, one of their total, and one of its texts for each class, by that class's share.
+_TALLY_FIELDS = "lang string, tally int, item string, uses bigint"
+_TALLY_SCHEMA = pa.schema({"lang": pa.string(), "tally": pa.int32(), "item": pa.string(), "uses": pa.int64()})
+_WORDS, _ALL_WORDS = -1, -2
+# Shares are binned by their square root, which is finest near zero, where the distance is most sensitive to them.
+_SHARE_BINS = 1000
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -60,25 +68,37 @@ def fit_references(
 ) -> DataFrame:
     """The reference of each ``lang`` that has ``min_documents`` texts which do not fail outright, from all of those.
 
-    ``class_shares`` are medians over the texts, which junk hardly moves. ``common_words`` are counted exactly, and are
-    those with at least ``min_word_share`` of the language's words, so their number is bounded; ``word_shares`` has
-    their shares. Texts whose language is null may be in any, so they give class shares but no words.
+    ``class_shares`` are medians over the texts, which junk hardly moves, true to a thousandth. ``common_words`` are
+    counted exactly, and are those with at least ``min_word_share`` of the language's words, so their number is bounded;
+    ``word_shares`` has their shares. Texts whose language is null may be in any, so they give class shares but no
+    words. The texts are read once, and the result doesn't depend on how they are partitioned.
     """
+    if not 0 < min_word_share <= 1:
+        raise ValueError("min_word_share must be above 0 and at most 1")
+    use_small_batches(docs)
     texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text"))
-    profile = partial(_profile, rules, class_table())
-    profiles = with_fields(texts, "words bigint, shares array<double>", profile, F.col("text")).where("words > 0")
-    medians = F.array(*(F.percentile_approx(F.col("shares")[number], 0.5) for number in range(len(CHARACTER_CLASSES))))
-    summary = profiles.groupBy("lang").agg(
-        F.count("*").alias("texts"), F.sum("words").alias("words"), medians.alias("class_shares")
+    counted = texts.mapInArrow(partial(_tally_batches, rules, class_table()), _TALLY_FIELDS)
+    totals = counted.groupBy("lang", "tally", "item").agg(F.sum("uses").alias("uses"))
+    # That is room for every bin of a class, and for every word that can be common.
+    room = max(_SHARE_BINS, math.ceil(1 / min_word_share))
+    leading = first_rows(totals, ["lang", "tally"], [F.desc("uses"), "item"], room, "place")
+
+    tally, uses = F.col("tally"), F.col("uses")
+    whole = Window.partitionBy("lang", "tally")
+    binned = leading.withColumn("share", (F.when(tally >= 0, F.col("item")).cast("int") / (_SHARE_BINS - 1)) ** 2)
+    halved = binned.withColumn("is_past_half", 2 * F.sum(uses).over(whole.orderBy("share")) >= F.sum(uses).over(whole))
+    upper_shares = F.when(F.col("is_past_half"), F.col("share"))
+    medians = (F.min(F.when(tally == number, upper_shares)) for number in range(len(CHARACTER_CLASSES)))
+    languages = halved.groupBy("lang").agg(
+        F.sum(F.when(tally == 0, uses)).alias("texts"),
+        F.sum(F.when(tally == _ALL_WORDS, uses)).alias("words"),
+        F.array(*medians).alias("class_shares"),
+        F.sort_array(F.collect_list(F.when(tally == _WORDS, F.struct("item", "uses")))).alias("leading"),
     )
-    languages = Facts.store(summary.where(F.col("texts") >= min_documents))
-
-    counted = texts.dropna().mapInArrow(partial(_count_words, rules), "lang string, word string, uses bigint")
-    uses = languages.part("lang", "words").join(counted.groupBy("lang", "word").sum("uses"), ["lang"])
-    entry = F.struct("word", (F.col("sum(uses)") / F.col("words")).alias("share"))
-    common = uses.where(entry.share >= min_word_share).groupBy("lang").agg(F.sort_array(F.collect_list(entry)))
-    both = languages.rows.join(common.toDF("lang", "common"), "lang", "left")
-    return materialize(both.selectExpr("lang", "class_shares", "common.word common_words", "common.share word_shares"))
+    common = F.filter("leading", lambda word: word["uses"] / F.col("words") >= min_word_share)
+    known = languages.where(F.col("texts") >= min_documents).withColumn("common", F.when(F.size(common) > 0, common))
+    shares = F.transform("common.uses", lambda count: count / F.col("words")).alias("word_shares")
+    return materialize(known.select("lang", "class_shares", F.col("common.item").alias("common_words"), shares))
 
 
 def with_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -139,26 +159,33 @@ def _is_usable(rules: QualityRules, text: bytes) -> bool:
     return bool(words) and not rules.fails_outright(len(words), _repeated_words(words, rules.repeat_window))
 
 
-def _profile(rules: QualityRules, classes: np.ndarray, text: bytes) -> tuple[int, np.ndarray | None]:
-    if not _is_usable(rules, text):
-        return 0, None
-    counts = _class_counts(classes, text)
-    return len(_plain_words(text)), counts / counts.sum()
-
-
-def _count_words(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema, counters = pa.schema({"lang": pa.string(), "word": pa.string(), "uses": pa.int64()}), defaultdict(Counter)
+def _tally_batches(
+    rules: QualityRules, classes: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The tallies of a task's usable texts, sent on whenever they grow large."""
+    tallies = defaultdict(Counter)
 
     def flush() -> Iterator[pa.RecordBatch]:
-        while counters:
-            lang, uses = counters.popitem()
-            yield pa.record_batch([[lang] * len(uses), list(uses), list(uses.values())], schema=schema)
+        while tallies:
+            (lang, tally), uses = tallies.popitem()
+            columns = [[lang] * len(uses), [tally] * len(uses), list(uses), list(uses.values())]
+            yield pa.record_batch(columns, schema=_TALLY_SCHEMA)
 
     for rows in (rows for batch in batches for rows in in_slices(*batch.columns)):
+        class_counts = defaultdict(list)
         for lang, text in zip(*rows):
-            if _is_usable(rules, text):
-                counters[lang].update(_plain_words(text))
-        if sum(map(len, counters.values())) >= _COUNTED_AT_ONCE:
+            if not _is_usable(rules, text):
+                continue
+            class_counts[lang].append(_class_counts(classes, text))
+            if lang is not None:
+                words = _plain_words(text)
+                tallies[lang, _WORDS].update(words)
+                tallies[lang, _ALL_WORDS][""] += len(words)
+        for lang, counts in class_counts.items():
+            roots = np.sqrt(counts / np.sum(counts, axis=1, keepdims=True))
+            for number, bins in enumerate(np.rint(roots.T * (_SHARE_BINS - 1)).astype(int).tolist()):
+                tallies[lang, number].update(map(str, bins))
+        if sum(map(len, tallies.values())) >= _COUNTED_AT_ONCE:
             yield from flush()
     yield from flush()
 

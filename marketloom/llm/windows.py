@@ -5,6 +5,9 @@ from itertools import accumulate, islice
 
 import numpy as np
 
+# A window's key is a polynomial in this odd number, with its words' hashes as coefficients, wrapping at 64 bits.
+_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
+
 
 def shingles(words: Sequence[bytes], length: int) -> Iterator[bytes]:
     """Every window of ``length`` words, joined by single spaces."""
@@ -18,5 +21,7 @@ def window_keys(words: Sequence[bytes], length: int) -> np.ndarray:
 
     It means nothing to another process, and equal keys only suggest equal windows: the words must confirm them.
     """
-    windows = zip(*(islice(words, skipped, None) for skipped in range(length)))
-    return np.fromiter(map(hash, windows), np.int64, max(len(words) - length + 1, 0))
+    if len(words) < length:
+        return np.empty(0, np.int64)
+    hashes = np.fromiter(map(hash, words), np.int64, len(words))
+    return np.correlate(hashes, np.full(length, _MULTIPLIER).cumprod())

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom.llm import jobs
+from marketloom.llm.characters import DIGIT, LOWER, SPACE
 from marketloom.llm.quality import fit_references, jensen_shannon_distance, with_quality
 from tests.llm import plain
 from tests.llm.corpus import LANGUAGES, Doc, carried_rows, documents, prose, with_clashes
@@ -27,6 +28,18 @@ def test_references_hold_each_language_s_common_words(references):
     assert sum(found["plain"].word_shares) == pytest.approx(0.4, abs=0.01)
 
 
+def test_class_shares_are_the_medians_however_the_texts_are_partitioned(spark):
+    texts = [prose(n, 60 + 10 * n) + " 7" * n for n in range(9)]
+    docs = documents(spark, [Doc(n, text, "plain") for n, text in enumerate(texts)])
+    (together,), (apart,) = (fit_references(docs.repartition(count)).collect() for count in (1, 5))
+    assert together == apart
+    for number, holds in ((DIGIT, str.isdigit), (SPACE, str.isspace), (LOWER, str.islower)):
+        median = np.median([sum(map(holds, text)) / len(text) for text in texts])
+        assert together.class_shares[number] == pytest.approx(median, abs=0.001)
+    with pytest.raises(ValueError, match="min_word_share"):
+        fit_references(docs, min_word_share=0)
+
+
 def test_texts_without_a_language_are_judged_by_their_characters_alone(spark):
     rows = [Doc(n, prose(n, 200, lang), None) for n, lang in enumerate([*LANGUAGES] * 3)]
     docs = documents(spark, [*rows, Doc(99, prose(0, 200).upper(), None)])
