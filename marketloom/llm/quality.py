@@ -40,6 +40,8 @@ _TALLY_SCHEMA = pa.schema({"lang": pa.string(), "tally": pa.int32(), "item": pa.
 _WORDS, _ALL_WORDS = -1, -2
 # Shares are binned by their square root, which is finest near zero, where the distance is most sensitive to them.
 _SHARE_BINS = 1000
+# The tasks' leading words are sifted in this many groups, so that those of a large language don't all meet in one task.
+_TASK_GROUPS = 64
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,13 @@ def fit_references(
     totals = counted.groupBy("lang", "tally", "item").agg(F.sum("uses").alias("uses"))
     # That is room for every bin of a class, and for every word that can be common.
     room = max(_SHARE_BINS, math.ceil(1 / min_word_share))
-    leading = first_rows(totals, ["lang", "tally"], [F.desc("uses"), "item"], room, "place")
+    tally, uses, group = F.col("tally"), F.col("uses"), ["lang", "tally", "group"]
+    grouped = totals.withColumn("group", F.spark_partition_id() % _TASK_GROUPS)
+    leading = first_rows(grouped, group, [F.desc("uses"), "item"], room, "place")
+    # A word that is common in its language is at least as common in any group of words, however those are formed.
+    leading = leading.withColumn("in_group", F.try_divide(uses, F.sum(uses).over(Window.partitionBy(*group))))
+    leading = leading.where((tally != _WORDS) | (F.col("in_group") >= min_word_share))
 
-    tally, uses = F.col("tally"), F.col("uses")
     whole = Window.partitionBy("lang", "tally")
     binned = leading.withColumn("share", (F.when(tally >= 0, F.col("item")).cast("int") / (_SHARE_BINS - 1)) ** 2)
     halved = binned.withColumn("is_past_half", 2 * F.sum(uses).over(whole.orderBy("share")) >= F.sum(uses).over(whole))
