@@ -11,11 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.characters import MARK, UPPER, class_table, code_points
 from marketloom.llm.columns import uniform_hash, use_small_batches, whole_text, with_fields, with_struct
+from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
 UNDETERMINED = "und"
@@ -23,6 +24,8 @@ UNDETERMINED = "und"
 _TEXTS_AT_ONCE = 64
 _FITTING_TASKS = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Code points that the JVM has not assigned may be letters of a newer Unicode.
+_MAYBE_LETTER = r"[\p{L}\p{Cn}]"
 
 
 @dataclass(frozen=True)
@@ -70,36 +73,39 @@ def fit_language_model(
     max_rows: int = 6000,
     landmarks: int = 256,
     ridge: float = 0.01,
-    max_languages: int = 64,
     spectrum: Spectrum | None = None,
+    min_rows_each: int = 20,
+    min_landmarks_each: int = 4,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows whose language is null, or whose text has no letter, teach nothing.
+    """Learn every ``lang`` from ``text``. Rows whose language is null, or whose text has no letter, teach nothing.
 
-    The fit uses the ``max_languages`` commonest languages and a sample of at most ``max_rows`` whole texts, which the
-    hash of the text draws about equally from each language. Its first ``landmarks`` are the landmarks; there should be
-    several for each language. Repeated texts count once. With nothing to learn from, the model knows no language.
+    The languages share a sample of ``max_rows`` whole texts equally, drawn by the hash of the text, and ``landmarks``
+    of those; what a rare language cannot fill goes to the others. However many languages there are, each gets
+    ``min_rows_each`` texts and ``min_landmarks_each`` landmarks, or all that it has, and the totals grow to allow it.
+    Repeated texts count once. With nothing to learn from, the model knows no language.
     """
+    if min(min_rows_each, min_landmarks_each) < 1:
+        raise ValueError("min_rows_each and min_landmarks_each must be at least 1")
     use_small_batches(labelled)
     spectrum = spectrum or Spectrum()
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    # A text's turn is about its rank within its language, so no later turn than max_rows can be needed.
-    turns = usable.join(F.broadcast(common), "lang").withColumn("turn", uniform_hash("text") * F.col("count"))
-    turns = materialize(turns.where(F.col("turn") <= max_rows).dropDuplicates(["lang", "turn"]))
+    usable = usable.withColumn("draw", uniform_hash("text"))
+    turns = _turns(usable.where(F.col("text").rlike(_MAYBE_LETTER)), max(max_rows, min_rows_each))
+    drawn = join_facts(usable, _equal_shares(turns, max_rows, min_rows_each), ["lang", "draw"])
+    drawn = drawn.dropDuplicates(["lang", "turn"]).repartition(_FITTING_TASKS)
 
     def ngrams_of(text: str) -> tuple[np.ndarray]:
         return (np.flatnonzero(spectrum.presence([text])[0] > 0).astype(np.int32),)
 
-    drawn = _earliest(turns, max_rows).repartition(_FITTING_TASKS)
     sample = with_fields(drawn, "ngrams array<int>", ngrams_of, F.col("text")).select("lang", "turn", "ngrams")
     sample = materialize(sample.where(F.size("ngrams") > 0))
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     weights = np.zeros((2**spectrum.bits, len(languages)), np.float32)
     if languages:
-        chosen = _earliest(sample, landmarks).orderBy("turn", "lang").limit(landmarks).select("ngrams").toArrow()
-        chosen = chosen["ngrams"].combine_chunks()
-        used, basis = _basis(chosen)
-        weights[used] = basis.T @ _solve(sample, languages, chosen, basis @ basis.T, ridge).astype(np.float32)
+        chosen = _equal_shares(sample, landmarks, min_landmarks_each).toArrow()
+        chosen = chosen.sort_by([("turn", "ascending"), ("lang", "ascending")])["ngrams"].combine_chunks()
+        for own, coefficients in zip(chosen, _solve(sample, languages, chosen, spectrum.bits, ridge)):
+            weights[own.values.to_numpy()] += (coefficients * len(own) ** -0.5).astype(np.float32)
     return LanguageModel(spectrum, languages, weights)
 
 
@@ -113,47 +119,59 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_struct(docs, "lang_pred string, score double", lambda texts: _predict(model, texts), whole_text())
 
 
-def _earliest(rows: DataFrame, count: int) -> DataFrame:
-    """The rows of the first ``count`` turns. Only turns are sorted, never texts."""
-    last = rows.select("turn").distinct().orderBy("turn").limit(count).agg(F.max("turn")).first()[0]
-    return rows.where(F.col("turn") <= F.lit(last))
+def _turns(texts: DataFrame, needed: int) -> DataFrame:
+    """Each language's lowest distinct values of ``draw``, numbered from 1 to ``needed`` in ``turn``."""
+    draws = materialize(texts.select("lang", "draw").distinct())
+    counted = join_facts(draws, draws.groupBy("lang").count(), ["lang"])
+    # A draw times the count is about its turn, so with a wide margin only these of a large language need sorting.
+    early = counted.where(F.col("draw") * F.col("count") <= needed + 10 * needed**0.5 + 50)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return materialize(early.select("lang", "draw", turn.alias("turn")).where(F.col("turn") <= needed))
 
 
-def _unit_rows(ngrams: pa.Array, used: np.ndarray) -> np.ndarray:
-    """Presence vectors of length 1, of which only the columns ``used`` by landmarks can add to a kernel."""
-    rows = np.zeros((len(ngrams), len(used)), np.float32)
+def _equal_shares(rows: DataFrame, total: int, min_each: int) -> DataFrame:
+    """The rows of as many whole turns as fit in ``total`` rows, and of ``min_each`` turns at least."""
+    sizes = [size for _, size in sorted(rows.groupBy("turn").count().collect())]
+    return rows.where(F.col("turn") <= max(int((np.cumsum(sizes) <= total).sum()), min_each))
+
+
+def _bit_rows(ngrams: pa.Array, bits: int) -> np.ndarray:
+    """Presence vectors with one bit for each n-gram, so that thousands of landmarks fit in a task."""
+    rows = np.zeros((len(ngrams), max(2**bits // 64, 1)), np.uint64)
     for row, own in zip(rows, ngrams):
-        row[np.isin(used, own.values.to_numpy(), kind="table")] = len(own) ** -0.5
+        present = np.zeros(64 * len(row), bool)
+        present[own.values.to_numpy()] = True
+        row[:] = np.packbits(present).view(np.uint64)
     return rows
 
 
-def _basis(landmarks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that landmarks use, and the landmarks' vectors over them."""
-    used = np.unique(landmarks.flatten())
-    return used, _unit_rows(landmarks, used)
+def _kernel(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The normalised kernel between two sets of ``_bit_rows``."""
+    shared = np.array([np.bitwise_count(row & others).sum(axis=1) for row in some])
+    return shared / np.sqrt(np.outer(*(np.bitwise_count(rows).sum(axis=1) for rows in (some, others))))
 
 
-def _solve(sample: DataFrame, languages: list[str], landmarks: pa.Array, among: np.ndarray, ridge: float) -> np.ndarray:
+def _solve(sample: DataFrame, languages: list[str], landmarks: pa.Array, bits: int, ridge: float) -> np.ndarray:
     """The landmarks' coefficients A in (K'K + ridge L) A = K'Y.
 
-    K is the kernel between the sample and the landmarks, L that ``among`` the landmarks, and Y marks the languages.
+    K is the kernel between the sample and the landmarks, L that among the landmarks, and Y marks the languages.
     """
-    parts = sample.mapInArrow(partial(_normal_equations, landmarks, languages), "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(among), -1)
-    system = sums[:, : len(among)] + ridge * among + 1e-6 * np.eye(len(among))
-    return np.linalg.solve(system, sums[:, len(among) :])
+    basis = _bit_rows(landmarks, bits)
+    parts = materialize(sample.mapInArrow(partial(_normal_equations, basis, bits, languages), "sums binary"))
+    sums = sum(np.frombuffer(part.sums) for part in parts.toLocalIterator()).reshape(len(basis), -1)
+    system = sums[:, : len(basis)] + ridge * _kernel(basis, basis) + 1e-6 * np.eye(len(basis))
+    return np.linalg.solve(system, sums[:, len(basis) :])
 
 
 def _normal_equations(
-    landmarks: pa.Array, languages: list[str], batches: Iterator[pa.RecordBatch]
+    basis: np.ndarray, bits: int, languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    used, basis = _basis(landmarks)
     sums = np.zeros((len(basis), len(basis) + len(languages)))
     for batch in batches:
         for start in range(0, len(batch), _TEXTS_AT_ONCE):
             part = batch.slice(start, _TEXTS_AT_ONCE)
-            kernel = (_unit_rows(part["ngrams"], used) @ basis.T).astype(np.float64)
-            marks = np.eye(len(languages))[[languages.index(lang) for lang in part["lang"].to_pylist()]]
+            kernel = _kernel(_bit_rows(part["ngrams"], bits), basis)
+            marks = [[lang == own for lang in languages] for own in part["lang"].to_pylist()]
             sums += kernel.T @ np.hstack([kernel, marks])
     yield pa.record_batch({"sums": [sums.tobytes()]})
 

@@ -1,11 +1,14 @@
 """The string-kernel classifier is accurate on texts that it never saw, and equals dense kernel ridge regression."""
 
+import random
+import string
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketloom.llm import jobs
 from marketloom.llm.language import Spectrum, fit_language_model, with_language
 from tests.llm.corpus import LANGUAGES, Doc, carried_rows, documents, prose, with_clashes
@@ -64,6 +67,34 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     assert [row.score for row in found] == pytest.approx(outputs.max(axis=1), abs=0.01)
 
 
+def many_languages(count, texts_each):
+    """Documents in languages made up for the test, each with its own syllables of the same alphabet."""
+    rows = []
+    for number in range(count):
+        chance = random.Random(number)
+        syllables = ["".join(chance.choices(string.ascii_lowercase, k=3)) for _ in range(12)]
+        for _ in range(texts_each):
+            text = " ".join("".join(chance.choices(syllables, k=2)) for _ in range(30))
+            rows.append(Doc(len(rows), text, f"l{number:03}"))
+    return rows
+
+
+def test_hundreds_of_languages_are_all_learned_and_kept(spark):
+    rows = many_languages(300, 10)
+    docs = documents(spark, rows).withColumn("lang", F.when(~jobs.is_held_out(), F.col("lang")))
+    kept = corpus_pipeline.identify_languages(spark, docs, "").select("doc_id", "lang").collect()
+    assert sum(lang == rows[doc_id].lang for doc_id, lang in kept) == len(kept) == len(rows)
+
+
+def test_neither_small_totals_nor_copies_nor_digits_crowd_a_language_out(spark):
+    rows = many_languages(70, 3)
+    digits = [Doc(1000 + n, str(n), rows[-1].lang) for n in range(2000)]
+    fitted = fit_language_model(documents(spark, [*rows, *rows[:1] * 2000, *digits]), max_rows=10, landmarks=5)
+    assert fitted.languages == sorted({row.lang for row in rows})
+    found = with_language(documents(spark, rows), fitted).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == [row.lang for row in rows]
+
+
 def test_without_labels_nothing_is_determined(spark, no_documents, model):
     assert with_language(no_documents, model).collect() == []
     unlabelled = documents(spark, [Doc(1, "some text", None), Doc(2, "123")])
