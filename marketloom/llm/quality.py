@@ -43,6 +43,9 @@ _SHARE_BINS = 1000
 # The tasks' leading words are sifted in this many groups, so that those of a large language don't all meet in one task.
 _TASK_GROUPS = 64
 
+# A language's class shares, its common words joined by spaces, and their shares.
+_Reference = tuple[list[float] | None, bytes | None, list[float] | None]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -114,16 +117,20 @@ def with_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = Q
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in windows that the
     text has twice or more). A null or empty text counts zero throughout, and fails.
 
-    A text is compared with the reference of its ``lang``, null being one of its own. A distance is null, and rejects
-    nothing, where the text is too short for it or there is nothing to compare with. One that ties its limit passes.
+    A text is compared with the reference of its ``lang``. If that is null, it is compared with the language that is
+    nearest by both distances, or with the other unlabelled texts if no language has a reference. For that search each
+    task holds all references, a few kilobytes a language. A distance is null, and rejects nothing, where the text is
+    too short for it or there is nothing to compare with. One that ties its limit passes.
     """
     shares = references.select(
         _language_key().alias("key"), "class_shares", F.array_join("common_words", " ").cast("binary"), "word_shares"
     ).toDF("key", "class_shares", "common_words", "word_shares")
+    unlabelled = F.col("key") == ""
+    languages = [tuple(row) for row in shares.where(~unlabelled).orderBy("key").drop("key").collect()]
     rows = join_facts(carrying(docs, _RESULTS, key=_language_key(), text=text_bytes()), shares, ["key"], "left")
     fields = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
-    inputs = map(F.col, ["text", *shares.columns[1:]])
-    return with_fields(rows, fields, partial(_judge, rules, class_table()), *inputs).select("row.*", *_RESULTS)
+    judge, inputs = partial(_judge, rules, class_table(), languages), map(F.col, ["text", *shares.columns[1:]])
+    return with_fields(rows, fields, judge, unlabelled, *inputs).select("row.*", *_RESULTS)
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> float:
@@ -206,13 +213,22 @@ def _compare(counts: np.ndarray, shares: list[float] | None, limit: float, guard
     return distance, bool(distance**2 <= limit**2 + 2 * by_chance)
 
 
+def _word_histograms(uses: Counter, reference: _Reference) -> tuple[np.ndarray, list[float] | None]:
+    """A text's counts of a language's common words, and the language's shares. The last bin holds all other words."""
+    _, common_words, shares = reference
+    common = [uses.get(word, 0) for word in (common_words or b"").split()]
+    return np.array([*common, uses.total() - sum(common)]), shares and [*shares, max(1 - sum(shares), 0)]
+
+
+def _divergence(class_counts: np.ndarray, uses: Counter, reference: _Reference) -> float:
+    """How far a text lies from a language by characters and words together, however short it is."""
+    pairs = (class_counts, reference[0]), _word_histograms(uses, reference)
+    usable = [(counts, np.array(shares)) for counts, shares in pairs if counts.any() and any(shares or ())]
+    return sum(jensen_shannon_distance(*pair) ** 2 for pair in usable)
+
+
 def _judge(
-    rules: QualityRules,
-    classes: np.ndarray,
-    text: bytes,
-    class_shares: list[float] | None,
-    common_words: bytes | None,
-    word_shares: list[float] | None,
+    rules: QualityRules, classes: np.ndarray, languages: list[_Reference], unlabelled: bool, text: bytes, *reference
 ) -> tuple:
     words, class_counts = text.split(), _class_counts(classes, text)
     word_chars = int(class_counts.sum()) - (len(text) - len(text.translate(None, _WHITE_SPACE)))
@@ -222,11 +238,10 @@ def _judge(
     failed = rules.fails_outright(len(words), repeated)
 
     uses = Counter(_plain_words(text))
-    common = [uses.get(word, 0) for word in (common_words or b"").split()]
-    # The last bin holds all other words.
-    word_counts = np.array([*common, uses.total() - sum(common)])
-    word_shares = word_shares and [*word_shares, max(1 - sum(word_shares), 0)]
-    char_distance, chars_fit = _compare(class_counts, class_shares, rules.max_char_distance, rules.guard_chars)
+    if unlabelled:
+        reference = min(languages, key=partial(_divergence, class_counts, uses), default=reference)
+    word_counts, word_shares = _word_histograms(uses, reference)
+    char_distance, chars_fit = _compare(class_counts, reference[0], rules.max_char_distance, rules.guard_chars)
     word_distance, words_fit = _compare(word_counts, word_shares, rules.max_word_distance, rules.guard_words)
 
     counts = (len(words), word_chars, symbols, len(lines) - len(set(lines)), repeated)

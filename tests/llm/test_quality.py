@@ -48,6 +48,22 @@ def test_texts_without_a_language_are_judged_by_their_characters_alone(spark):
     assert {row.word_distance for row in found} == {None}
 
 
+def test_a_text_without_a_label_is_judged_as_in_its_nearest_language(spark, references):
+    # Made-up prose, also corrupted for the test into a keyword list and into shouting.
+    rows = []
+    for lang in LANGUAGES:
+        text = prose("nearest", 400, lang)
+        for variant in (text, " ".join(word for word in text.split() if len(word) > 5), text.upper()):
+            rows.append(Doc(len(rows), variant, lang))
+    labelled, unlabelled = (
+        with_quality(documents(spark, some), references).orderBy("doc_id").select(*_ADDED).collect()
+        for some in (rows, [row._replace(lang=None) for row in rows])
+    )
+    assert [row.kept for row in unlabelled] == [True, False, False] * len(LANGUAGES)
+    assert all(row.char_distance is not None and row.word_distance > 0.3 for row in unlabelled[1::3])
+    assert unlabelled[::3] == labelled[::3]
+
+
 def test_odd_rows_are_counted_exactly(odd, references):
     rows, docs = odd
     for row in carried_rows(with_quality(with_clashes(docs), references), rows, _ADDED):
