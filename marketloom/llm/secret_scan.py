@@ -1,8 +1,8 @@
 """Finding credentials in text: by their known shapes, and by how badly they compress.
 
 A generated secret is new information, whereas a name, a path or a placeholder is made of words that the surrounding
-code or any programmer already knows. So each long string in a sensitive context is compressed with Zstandard, primed
-with a dictionary of common identifiers and of the text around it. If it still costs most of its length, it is reported.
+code or any programmer already knows. So each string in a sensitive context is compressed with Zstandard, primed with
+a dictionary of common identifiers and of the text around it. If it still costs most of its length, it is reported.
 """
 
 import re
@@ -10,7 +10,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -44,8 +44,7 @@ _MIN_ASSIGNED = 6
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile("[0-9a-f]{24,}")
 
-_MIN_CANDIDATE = 16
-_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.~!#$%^*-]{{{_MIN_CANDIDATE},}}={{0,2}}")
+_RUN_CHARACTER = "[A-Za-z0-9+/_.~!#$%^*-]"
 # What stands just before a sensitive string: a telling name, an HTTP scheme, or the user of a URL.
 _SENSITIVE_LEAD = re.compile(
     r"""(?:(?:key|secret|token|pass|pwd|credential|signature|session|cookie|salt|auth(?!or(?!iz)))[\w.-]{0,24}
@@ -55,6 +54,18 @@ _SENSITIVE_LEAD = re.compile(
     re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
 _LEAD_LENGTH = 64
+# The value given to a password: all that is in quotes, or else a run that only a URL's next parameter cuts short.
+_NAMED_PASSWORD = re.compile(
+    rf"""p(?:ass(?:word|wd|phrase|code)?|wd)(?:[\d_.-][\w.-]{{0,23}})?
+         ["'\]]{{0,2}}(?:\s*+[:=(,>]{{1,2}}\s*+|\x20is\x20|[\x20\t]++)
+         (?=(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[!-~])++)(?P=quote)
+          | ["'`]?(?P<bare>(?:{_RUN_CHARACTER}|@|[&?](?!\w++=))++={{0,2}}))""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+# The password of a URL's user runs to the last @ before the host.
+_URL_PASSWORD = re.compile(r"""://[^\s:/@]*+:(?P<bare>(?:(?![/"'`<>,])[!-~])+)@""", re.ASCII)
+# Words, dotted names and placeholders, which at the length of a password are too short to compress.
+_HARMLESS = re.compile(r"[$~./]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:[_./-]|[!?=]*+\Z))++|[$%]?[\[<{(]++[\w.-]++[\]>})]++s?")
 # Prefixes by which widely used services mark their tokens.
 _TOKEN_PREFIX = re.compile(r"gh[pousr]_|github_pat_|glpat-|[sr]k[_-]|xox[a-z]-|AIza|eyJ|hf_|npm_")
 _PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\r\n]{32,}[A-Za-z0-9+/=])")
@@ -76,11 +87,16 @@ class NoveltyTest:
 
     The dictionary holds the ``identifiers`` and ``context`` characters from either side of the string. Mixed cases and
     digits are dear; a string of letters in a single case is cheap even if it is random, and seldom counts as novel.
+
+    A string is measured if it has ``min_length`` characters, or ``min_password_length`` where it follows the name of a
+    password or the user of a URL.
     """
 
     identifiers: Sequence[str] = COMMON_IDENTIFIERS
     context: int = 1024
     min_share: float = 0.85
+    min_length: int = 16
+    min_password_length: int = _MIN_ASSIGNED
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
         """What ``text[start:end]`` adds to a frame. Its own copies are hidden, so a repeated secret is still new."""
@@ -138,18 +154,24 @@ def find_secrets(text: str, novelty: NoveltyTest = NoveltyTest()) -> list[tuple[
     spans.sort(key=lambda span: span[1])
 
     starts, covered_to = [span[1] for span in spans], list(accumulate((span[2] for span in spans), max, initial=0))
-    for start, end in _sensitive_strings(text):
-        if covered_to[bisect_right(starts, start)] < end and novelty.is_novel(text, start, end):
+    novel_to = 0
+    for start, end in sorted(set(_sensitive_strings(text, novelty)), key=lambda span: (span[0], -span[1])):
+        if max(covered_to[bisect_right(starts, start)], novel_to) < end and novelty.is_novel(text, start, end):
             spans.append((NOVEL_KIND, start, end))
+            novel_to = end
     return sorted(spans, key=lambda span: span[1])
 
 
-def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
-    for match in _CANDIDATE.finditer(text):
+def _sensitive_strings(text: str, novelty: NoveltyTest) -> Iterator[tuple[int, int]]:
+    for match in re.finditer(rf"{_RUN_CHARACTER}{{{novelty.min_length},}}={{0,2}}", text):
         start, length = match.start(), len(match[0].rstrip("."))
         is_sensitive = _TOKEN_PREFIX.match(text, start) or _SENSITIVE_LEAD.search(text, start - _LEAD_LENGTH, start)
-        if is_sensitive and length >= _MIN_CANDIDATE:
+        if is_sensitive and length >= novelty.min_length:
             yield start, start + length
+    for match in chain(_NAMED_PASSWORD.finditer(text), _URL_PASSWORD.finditer(text)):
+        start, password = match.start(match.lastgroup), match["bare"].rstrip(".") if match["bare"] else match["quoted"]
+        if len(password) >= novelty.min_password_length and not _HARMLESS.fullmatch(password):
+            yield start, start + len(password)
     for match in _PRIVATE_KEY.finditer(text):
         yield match.span(1)
 

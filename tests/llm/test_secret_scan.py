@@ -55,6 +55,42 @@ def test_random_strings_in_sensitive_places_are_novel(template, length):
         assert found_in(f"{prose(seed, 200)} {template.format(secret)} {prose(-1, 50)}") == [("novel", secret)]
 
 
+@pytest.mark.parametrize(
+    "template",
+    ["pwd={}", "redis://cache:{}@db", 'DB_PASS: "{}"', "login --password {} -v", "/in?pwd={}&user=me", "pass pwd={}"],
+)
+# The passwords are made up for the test.
+@pytest.mark.parametrize("password", ["Xk9fQ2", "Xk9fQ2z7Lm4p", "Xk9@fQ2&z7?Lm4p", f"{made_up(20)}@{made_up(9, 1)}"])
+def test_passwords_are_found_whole_even_if_short_or_with_signs(template, password):
+    assert found_in(template.format(password)) == [("novel", password)]
+
+
+def test_a_password_is_followed_past_its_assigned_part():
+    # The password is made up for the test.
+    assert found_in('password = "Xk9fQ2@z7;L(m4"') == [("assign", "Xk9fQ2"), ("novel", "Xk9fQ2@z7;L(m4")]
+
+
+def test_both_least_lengths_can_be_set():
+    secret = made_up(12)
+    assert find_secrets(f"key={secret}") == find_secrets(f"pwd={secret}", NoveltyTest(min_password_length=13)) == []
+    assert find_secrets(f"key={secret}", NoveltyTest(min_length=12)) == [("novel", 4, 16)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "pwd = os.getcwd()",
+        "PWD=/home/jack",
+        "redis://cache:${DB_PW}@db",
+        'pwd = "[REDACTED]"',
+        "We pass Zurich. Is the password tricky?",
+        "http://localhost:8080/users/@me",
+    ],
+)
+def test_short_words_and_placeholders_are_no_passwords(text):
+    assert found_in(text) == []
+
+
 def test_marked_tokens_and_private_keys_need_no_name():
     token, body = "ghp_" + made_up(36, seed=99), "\n".join(made_up(64, line) for line in range(12))
     text = f"see {token} and\n-----BEGIN PRIVATE KEY-----\n{body}\n-----END"
