@@ -10,6 +10,7 @@ import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,8 @@ _COMMIT = re.compile(r"(?P<number>[0-9]{8})-(?:(?P<full>full)|part|since-(?P<sin
 # Merging writes only the batch. Beyond this many commits, the recent ones are folded into one to keep reads short.
 MAX_PARTS = 32
 
-# A commit has at most this many partitions. Their number is a power of two, so each divides this one.
-_MAX_PARTITIONS = 2**14
-_PARTITION = re.compile(r"partition=(?P<number>[0-9]+)-of-(?P<count>[0-9]+)\Z")
+# The numbers of key buckets that a commit can have.
+_BUCKET_COUNTS = [2**power for power in range(15)]
 
 
 def _first_covered(commit: re.Match) -> int:
@@ -185,38 +185,35 @@ class KeyedTable(_IncrementalTable):
 class LookupTable(KeyedTable):
     """A keyed table from which each batch reads back the groups that it touched.
 
-    A commit is partitioned by a hash of the first key column, into about one partition for each
+    A commit is partitioned by ``key_bucket``, a hash of the first key column, into about one bucket for each
     ``spark.marketloom.maxGroupRows`` rows. So what a lookup reads depends on its keys, not on the table's size.
     """
 
     def lookup(self, touched: DataFrame) -> DataFrame:
         """The current rows that match ``touched``, a frame of the first key column and perhaps others."""
-        hashes = {row[0] for row in touched.select(self._partition(_MAX_PARTITIONS)).distinct().collect()}
-        current = self.current_folders()
-        folders = [partition for folder in current for partition in self._partitions(folder, hashes)]
-        rows = self._load(folders) if folders else self._load(current[-1:]).limit(0)
+        buckets = touched.select(F.explode(F.array(*map(self._bucket, _BUCKET_COUNTS)))).distinct().collect()
+        # A commit without the column is a single bucket.
+        is_touched = f"coalesce(key_bucket, 1) IN ({', '.join(str(row[0]) for row in buckets) or 'NULL'})"
+        folders = self.current_folders()
+        schema = self._load(folders[-1:]).withColumn("key_bucket", F.lit(1)).schema
+        commits = (self.spark.read.load(folder, self.file_format, schema).select(*schema.names) for folder in folders)
+        rows = reduce(DataFrame.union, commits).where(is_touched).drop("key_bucket")
         return self._without_obsolete(join_facts(rows, touched.distinct(), touched.columns, "left_semi"))
 
-    def _partition(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count))
-
-    def _partitions(self, folder: str, hashes: set[int]) -> list[str]:
-        found = list(filter(None, map(_PARTITION.match, files.child_names(self.spark, folder))))
-        if not found:
-            return [folder]
-        wanted = {number % int(found[0]["count"]) for number in hashes}
-        return [f"{folder}/{partition[0]}" for partition in found if int(partition["number"]) in wanted]
+    def _bucket(self, count: int) -> Column:
+        """One of ``count`` buckets. They are numbered from ``count``, so one filter serves commits of every size."""
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count)) + count
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         with cached(rows):
             return super()._commit(rows, kind)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        count = min(2 ** (rows.count() // limit_of(rows, MAX_GROUP_ROWS)).bit_length(), _MAX_PARTITIONS)
+        count = min(2 ** (rows.count() // limit_of(rows, MAX_GROUP_ROWS)).bit_length(), _BUCKET_COUNTS[-1])
         if count == 1:
             return rows.coalesce(1).write
-        named = rows.withColumn("partition", F.concat(self._partition(count), F.lit(f"-of-{count}")))
-        return named.hint("rebalance", "partition").write.partitionBy("partition")
+        bucketed = rows.withColumn("key_bucket", self._bucket(count))
+        return bucketed.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
 
 
 class GroupedTable(_IncrementalTable):

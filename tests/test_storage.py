@@ -60,6 +60,11 @@ def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert sorted(table.read().groupBy("version").count().collect()) == [(0, 49_997), (1, 1), (2, 1), (3, 1)]
 
 
+def file_scans(rows):
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+
+
 @pytest.mark.parametrize("name", LOOKUP_TABLES)
 def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, request, name):
     spark.conf.set(MAX_GROUP_ROWS, 100)
@@ -73,7 +78,19 @@ def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, request
     found = open_table(spark, str(tmp_path), name).lookup(spark.range(7, 8).toDF(group))
     assert sorted(found.select(other_keys[0], table.version[0]).collect()) == [(n, n < 300) for n in range(7, 700, 100)]
     assert (len(table.read().inputFiles()), table.read().count()) == (8 + 4 + 1, 700)
-    assert len(found.inputFiles()) == 3
+    assert sum(scan.selectedPartitions().totalNumberOfFiles() for scan in file_scans(found)) == 3
+    assert ["key_bucket" in scan.partitionFilters().toString() for scan in file_scans(found)] == [True, True, False]
+
+
+def test_a_lookup_reads_all_of_a_commit_that_is_partitioned_otherwise(spark, tmp_path):
+    rows = spark.range(8).withColumn("version", F.lit(0))
+    other = rows.withColumn("partition", F.concat(F.col("id") % 2, F.lit("-of-2")))
+    other.write.partitionBy("partition").parquet(f"{tmp_path}/keyed/00000001-part")
+    table = tables.LookupTable(spark, str(tmp_path), "keyed", ["id"], ["version"])
+    assert table.lookup(spark.range(3, 4)).collect() == [(3, 0)]
+    table.merge(spark.range(2).withColumn("version", F.lit(1)))
+    assert sorted(table.lookup(spark.range(1, 4)).collect()) == [(1, 1), (2, 0), (3, 0)]
+    assert table.lookup(spark.range(0)).collect() == []
 
 
 def test_shuffle_files_are_freed_once_their_result_is_stored(spark):
