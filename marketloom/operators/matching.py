@@ -1,5 +1,6 @@
 """The task that tests a block of filters on a partition of companies, on Arrow batches."""
 
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark import Broadcast
 from marketloom.runtime import shipped
 
 _ROWS_AT_ONCE = 100_000
+_QUESTIONS_AT_ONCE = 1000
 
 
 @shipped
@@ -21,14 +23,15 @@ def leading_matches(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     for companies in _in_tables(batches):
         values = {name: _comparable(companies[name]) for name in companies.column_names}
         orders = {}
-        for question_id, comparisons, field, descending, limit in block.value:
+        for question_id, comparisons, field, descending, limit in _questions(block.value):
             if (field, descending) not in orders:
                 orders[field, descending] = _in_order(companies, field, descending)
             order, listed = orders[field, descending]
             passes = np.ones(len(order), bool)
-            for measure, compare, bound in comparisons:
-                numbers, labels = values[measure]
-                passes &= compare(numbers, bound if labels is None else labels.get(bound, -1))
+            for test in comparisons:
+                numbers, labels = values[test["measure"]]
+                bound = test["bound"] if labels is None else labels.get(test["label"], -1)
+                passes &= getattr(operator, test["comparison"])(numbers, bound)
             matches = order[passes[order]]
             if len(leaders := matches[:limit]):
                 counts = np.zeros(len(leaders), np.int64)
@@ -37,6 +40,11 @@ def leading_matches(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
                 yield found.append_column("matches", pa.array(counts))
 
 
+def _questions(block: pa.Table) -> Iterator[tuple]:
+    for part in block.to_batches(_QUESTIONS_AT_ONCE):
+        yield from zip(*part.to_pydict().values())
+
+
 def _in_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:

@@ -5,7 +5,9 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketloom.operators import filters
 from marketloom.operators.views import merge_view_rows
 from marketloom.plans import market_export, screens, tools, typed_screens
 from marketloom.sources.tables import read_table
@@ -228,6 +230,19 @@ def test_the_whole_menu_of_filter_codes(spark, small_market):
     assert stored(spark, small_market, "unsupported_screen_requests").count() == len(expected) - 1
 
 
+def test_codes_parsed_into_columns_equal_those_parsed_one_by_one(spark):
+    bounded = ["fa_pe_u12", "fa_roa_o-5", "fa_pb_o0", "sh_price_7.5to20", "fa_roe_-0.1to0", f"fa_pe_u{'9' * 400}"]
+    codes = spark.createDataFrame([*filters._NAMED_CODES, *bounded, "sec_energy", "ind_3"], "string").toDF("code")
+    for code, tests in codes.select("code", filters.parsed(F.col("code"))).collect():
+        expected = [(measure, test.__name__, value) for measure, test, value in filters.comparisons(code)]
+        assert [(test.measure, test.comparison, test.label or test.bound) for test in tests] == expected
+
+
+def test_saved_screens_are_parsed_by_spark_alone(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr(filters, "comparisons")
+    assert typed_screens.run_custom_screens(spark, awkward_dir).where("match_count > 0").count() > 0
+
+
 def test_the_whole_menu_agrees_with_the_core_codes(spark, awkward_dir):
     core = typed_screens.saved_screens_top(spark, awkward_dir)
     whole = typed_screens.screen_any_filter(spark, awkward_dir).select(*core.columns)
