@@ -28,9 +28,19 @@ def use_small_batches(rows: DataFrame) -> None:
             settings.set(name, value)
 
 
+def valid_text(value: Column) -> Column:
+    """A column as text, empty where it is null, with U+FFFD in place of bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(value.cast("string")), F.lit(""))
+
+
 def whole_text() -> Column:
-    """The ``text`` column, empty where it is null, with U+FFFD in place of bytes that are no UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    """The ``text`` column as ``valid_text``."""
+    return valid_text(F.col("text"))
+
+
+def digest(text: Column) -> Column:
+    """Sixteen bytes that stand for a text in joins and groups: half of its SHA-256."""
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
 
 
 def text_bytes() -> Column:
