@@ -1,23 +1,38 @@
-"""Each corpus operator as a job over the ``documents`` or ``embeddings`` table of an input folder.
+"""Each corpus operator as a job over the ``documents``, ``pages`` or ``embeddings`` table of an input folder.
 
 A job reports on every row. It gives digests in place of texts and token ids, so that two runs are cheap to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.llm import url_filter
+from marketloom.llm.filter_audit import audit_filters, with_copy_flag, with_text_measures
 from marketloom.llm.language import fit_language_model, with_language
 from marketloom.llm.mixing import plan_mix
 from marketloom.llm.packing import place_pieces, token_pieces
 from marketloom.llm.quality import fit_references, with_quality
 from marketloom.llm.secret_scan import NOVEL_KIND, PATTERN_KINDS, with_secrets
+from marketloom.llm.segmentation import fit_word_model
 from marketloom.llm.sharding import assign_shards
 from marketloom.llm.simhash import simhash_groups
 from marketloom.llm.substrings import remove_repeated_passages
 from marketloom.llm.token_counts import with_token_count
+from marketloom.llm.url_filter import ABUSE_WORDS, ALLOW, BLOCK, Rule
 from marketloom.llm.vector_search import nearest_neighbours
+from marketloom.operators.joins import join_facts
+from marketloom.runtime import materialize
 from marketloom.sources.tables import table_path
 
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of four-word shingles, and the least id that links of up to four bits reach."""
@@ -100,6 +115,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Whether each of the ``pages`` is allowed or blocked: by the rule that fits its URL, or else by its words.
+
+    The words are learned from the pages' own text. The classifier learns from all URLs, taking those as its examples of
+    blocked ones whose host names itself by one of the ``ABUSE_WORDS``.
+    """
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    words = fit_word_model(pages.select(url_filter.visible_text(F.col("html")).alias("text")), ABUSE_WORDS)
+    urls = materialize(url_filter.with_url_words(pages.select("page_id", "url"), words).drop("url"))
+    judged = url_filter.with_url_verdict(urls, url_filter.fit_url_classifier(urls, url_filter.names_itself()), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "host_words")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in each of their orders, and how much of that is good or toxic.
+
+    They remove short texts (A), repetitive ones (B), those with many capitals (C) or with symbols (D), and copies (E).
+    """
+    texts = _documents(spark, data_dir).select("doc_id", "source", "text")
+    measured = materialize(with_text_measures(texts).drop("text"))
+    marks = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labels = spark.read.parquet(table_path(data_dir, "labels")).groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(holds).alias(name) for name, holds in marks.items()))
+    filters = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 2 * F.col("n_code_points"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    docs = join_facts(with_copy_flag(measured), labels, ["doc_id"], "left")
+    return audit_filters(docs, filters, F.col("source"), {name: F.col(name) for name in marks}, separator="")
+
+
 def is_held_out() -> Column:
     """The fixed quarter of the documents that no language model learns from, so that its accuracy can be measured."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
