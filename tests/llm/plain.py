@@ -1,5 +1,7 @@
 """Each exact operator once more, in the most direct way and with no regard for scale."""
 
+import hashlib
+import heapq
 import re
 from collections import Counter
 
@@ -106,3 +108,53 @@ def neighbours(vectors, query_ids, k):
         distances = np.sqrt(((matrix - np.array(vectors[query_id], np.float64)) ** 2).sum(axis=1))
         found[query_id] = sorted(pair for pair in zip(distances.tolist(), ids.tolist()) if pair[1] != query_id)[:k]
     return found
+
+
+def cheapest_repair(initials, faults, costs=(2, 3, 2, 1)):
+    """The cost, audit and resulting initials of the best repair, by trying edit lists from the cheapest on."""
+    rerole, delete, insert, truncated = costs
+    waiting, seen = [(0, "", 0, "")], set()
+    while True:
+        cost, audit, used, made = heapq.heappop(waiting)
+        if used == len(initials) and re.fullmatch("(s?(ua)+)?", made):
+            return cost, audit, made
+        if (used, made) in seen or not re.fullmatch("s?(ua)*u?", made):
+            continue
+        seen.add((used, made))
+        edits = [(insert, "I", 0, role) for role in "ua"]
+        if used < len(initials):
+            edits.append((delete, "D", 1, ""))
+            if faults[used] not in ("blank", "duplicate"):
+                extra = truncated * (faults[used] == "truncated")
+                edits += [(extra, "K", 1, initials[used]), *((extra + rerole, "R", 1, role) for role in "ua")]
+        for price, edit, step, role in edits:
+            heapq.heappush(waiting, (cost + price, audit + edit, used + step, made + role))
+
+
+def conversation_report(turns):
+    """For the (turn, role, text) of one conversation: its counts, cost and audit, and its repaired (role, text)."""
+    turns = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in turns)
+    numbers, said, faults = {turn for is_known, turn, *_ in turns if is_known}, [turn[2:] for turn in turns], []
+    for place, (role, text) in enumerate(said):
+        if not words_of(text):
+            faults.append("blank")
+        elif (role, text) in said[:place]:
+            faults.append("duplicate")
+        else:
+            faults.append(None if words_of(text)[-1][-1] in ".!?" else "truncated")
+    initials = [role[:1] or "?" for role, _ in said]
+    cost, audit, made = cheapest_repair(initials, faults)
+
+    repaired, remaining, roles = [], iter(said), iter(made)
+    for edit in audit:
+        role, text = (None, "") if edit == "I" else next(remaining)
+        if edit != "D":
+            due = {"u": "user", "a": "assistant"}.get(next(roles))
+            repaired.append((role if edit == "K" else due, text))
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(one + other not in ("su", "ua", "au") for one, other in zip(initials, initials[1:]))
+    return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), repaired
+
+
+def transcript_digest(repaired):
+    return hashlib.sha256("\n".join(f"{role}:{text}" for role, text in repaired).encode()).hexdigest()
