@@ -5,21 +5,48 @@ once, and the ids are gathered. The ids are those of the ``tokenizers`` library,
 """
 
 import json
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 
 # How a byte-level tokenizer splits text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORDS_AT_ONCE = 20_000
+# The fast engine's pattern keeps a stack entry for each character of a run of white space, and fails at a million.
+_MAX_FAST_LENGTH = 100_000
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
+@dataclass
+class Encoding:
+    """A tokenizer as a ``fast`` engine, and as the ``definition`` from which the library's own is built when needed."""
+
+    fast: tiktoken.Encoding
+    definition: str
+
+    def encode(self, word: str) -> list[int]:
+        """The ids of a word of any length, which may hold special tokens."""
+        if len(word) <= _MAX_FAST_LENGTH:
+            return self.fast.encode(word, allowed_special="all")
+        return self._original.encode(word, add_special_tokens=False).ids
+
+    @cached_property
+    def _original(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def load_encoding(path: str) -> Encoding:
     """Read a ``tokenizers`` JSON file of plain byte-level BPE. The text of a special token encodes as that token."""
     with open(path, encoding="utf-8") as file:
-        settings = json.load(file)
+        definition = file.read()
+    settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     special = {token["content"]: token["id"] for token in settings["added_tokens"]}
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model.get("merges", [])]
@@ -38,10 +65,11 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     hidden = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(visible)))}
     pieces = (piece for piece in model["vocab"] if piece not in special)
     ranks = {piece.translate(hidden).encode("latin-1"): model["vocab"][piece] for piece in pieces}
-    return tiktoken.Encoding("byte pairs", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte pairs", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return Encoding(fast, definition)
 
 
-def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> list[np.ndarray]:
+def encode_texts(encoding: Encoding, texts: pa.Array) -> list[np.ndarray]:
     """The ids of each of the non-null UTF-8 ``texts``, as unsigned 32-bit numbers."""
     words, first_words = _cut_into_words(texts)
     coded = words.dictionary_encode()
@@ -56,11 +84,11 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> list[np.ndarra
     return [gathered[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _encode_words(encoding: tiktoken.Encoding, words: list[str]) -> list[list[int]]:
+def _encode_words(encoding: Encoding, words: list[str]) -> list[list[int]]:
     joined = " ".join(words)
-    if any(token in joined for token in encoding.special_tokens_set):
-        return [encoding.encode(word, allowed_special="all") for word in words]
-    return list(map(encoding.encode_ordinary, words))
+    has_special = any(token in joined for token in encoding.fast.special_tokens_set)
+    are_ordinary = not has_special and max(map(len, words)) <= _MAX_FAST_LENGTH
+    return list(map(encoding.fast.encode_ordinary if are_ordinary else encoding.encode, words))
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
