@@ -1,7 +1,7 @@
 """Shuffling very many small records: those bound for one bucket travel together in one Spark row, a *parcel*.
 
-A record is a few whole numbers and, optionally, a 48-bit key. Each number is sent as its step from the record before,
-in one byte if it is small. That takes about a third of the space of a row per record.
+A record is a few whole numbers and, optionally, a 96-bit key. Each number is sent as its step from the record before,
+in one byte if it is small. That takes under half the space of a row per record.
 """
 
 import numpy as np
@@ -10,12 +10,14 @@ import pyarrow.compute as pc
 
 PARCEL_FIELDS = "bucket int, steps binary, jumps binary, keys binary"
 
-_KEY_BYTES = 6
+# A key is this many unsigned 32-bit numbers.
+KEY_PARTS = 3
+
 _JUMP = -128
 
 
 def pack_parcels(buckets: np.ndarray, records: np.ndarray, keys: np.ndarray | None = None) -> pa.RecordBatch:
-    """One parcel for each bucket, with its rows of ``records`` and the low 48 bits of their ``keys``, in order."""
+    """One parcel for each bucket, with its rows of ``records`` and of their ``keys``, in order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, records = buckets[order].astype(np.int32), records[order]
     firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -35,8 +37,7 @@ def pack_parcels(buckets: np.ndarray, records: np.ndarray, keys: np.ndarray | No
         "keys": pa.nulls(len(firsts), pa.binary()),
     }
     if keys is not None:
-        key_bytes = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-        columns["keys"] = _cut(key_bytes, bounds * _KEY_BYTES)
+        columns["keys"] = _cut(keys.astype("<u4", copy=False).take(order, axis=0), bounds * 4 * KEY_PARTS)
     return pa.record_batch(columns)
 
 
@@ -51,8 +52,7 @@ def unpack_records(parcels: pa.Table, width: int) -> np.ndarray:
 
 def unpack_keys(parcels: pa.Table) -> np.ndarray:
     """The keys of the parcels' records."""
-    key_bytes = _joined(parcels["keys"], np.uint8).reshape(-1, _KEY_BYTES)
-    return np.pad(key_bytes, ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
+    return _joined(parcels["keys"], "<u4").reshape(-1, KEY_PARTS)
 
 
 def _cut(values: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:

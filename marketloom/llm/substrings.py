@@ -6,8 +6,9 @@
 2. *Fetch.* The linked blocks are cut from their documents and sent to the documents that are linked to them.
 3. *Parse.* A document is greedily factored, word by word, against its blocks. Long factors become duplicate spans.
 
-Hashes only route: no word goes unless the words themselves match. They have 48 bits beyond those that choose a bucket,
-and a bucket holds about a million windows at any corpus size, so under one window in 10^8 is sent to a wrong block.
+Hashes only route: no word goes unless the words themselves match. Of a window's 128 bits, 32 choose a bucket and the
+others are its key there. A bucket holds about a million windows at any corpus size, so the chance that even one window
+of 100 TB of text is sent to a wrong block is below one in a billion.
 """
 
 from bisect import bisect_left
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.columns import in_slices, text_bytes, with_fields
-from marketloom.llm.parcels import PARCEL_FIELDS, pack_parcels, unpack_keys, unpack_records
+from marketloom.llm.parcels import KEY_PARTS, PARCEL_FIELDS, pack_parcels, unpack_keys, unpack_records
 from marketloom.llm.windows import shingles, window_keys
 from marketloom.runtime import materialize_and_free, shuffle_partitions
 
@@ -146,7 +147,8 @@ def _index_entries(doc_ids: list[int], digests: list[np.ndarray], buckets: int)
     sizes = np.array([len(own) for own in digests])
     positions = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
     places = np.column_stack([np.repeat(np.array(doc_ids, np.int64), sizes), positions // _BLOCK_WINDOWS])
-    keys, routes = np.concatenate(digests).view("<u8").reshape(-1, 2).T
+    parts = np.concatenate(digests).view("<u4").reshape(-1, KEY_PARTS + 1)
+    keys, routes = parts[:, :KEY_PARTS], parts[:, KEY_PARTS]
     is_first, links = _link_to_first(keys, places)
     yield pack_parcels(routes[is_first] % buckets, places[is_first], keys[is_first])
     yield _link_parcels(links, buckets)
@@ -161,11 +163,12 @@ def _match_bucket(parcels: pa.Table, buckets: int) -> pa.Table:
 
 def _link_to_first(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries are the earliest of their key, and a link to that one from each later document."""
-    order = np.argsort(keys)
-    opens = _differs_from_previous(keys[order, None])
+    heads = keys[:, 0].astype(np.uint64) << 32 | keys[:, 1]
+    order = np.argsort(heads)
+    opens = _differs_from_previous(heads[order, None])
     shared = order[~(opens & np.roll(opens, -1))]
-    shared = shared[np.lexsort((places[shared, 1], places[shared, 0], keys[shared]))]
-    opens = _differs_from_previous(keys[shared, None])
+    shared = shared[np.lexsort((places[shared, 1], places[shared, 0], keys[shared, 2], heads[shared]))]
+    opens = _differs_from_previous(keys[shared])
     later, first = shared[~opens], shared[opens][opens.cumsum() - 1][~opens]
 
     is_first = np.ones(len(keys), bool)

@@ -7,12 +7,13 @@ from importlib.resources import files
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketloom.llm import jobs
 from marketloom.llm.parcels import pack_parcels, unpack_keys, unpack_records
-from marketloom.llm.substrings import long_factors, remove_repeated_passages
+from marketloom.llm.substrings import _link_to_first, long_factors, remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpus import Doc, carried_rows, documents, prose, with_clashes
 
@@ -55,6 +56,20 @@ def test_the_remaining_words_keep_their_white_space(spark):
     assert kept == {1: passage, 2: "Before\tthis:\nand  after.", 3: rows[2].text}
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_window_with_a_similar_hash_hides_no_link(spark, partitions):
+    # The hashes of these two made-up windows agree in 48 bits and fall into one bucket.
+    first, second = (f"a b c d e f g h i j k l w{number}" for number in (18614130, 36974617))
+    docs = documents(spark, [Doc(1, first), Doc(2, second), Doc(3, second)]).repartitionByRange(partitions, "doc_id")
+    assert [row.n_removed for row in remove_repeated_passages(docs).orderBy("doc_id").collect()] == [0, 0, 13]
+
+
+def test_only_keys_that_agree_in_every_part_are_linked():
+    keys = np.array([[9, 2, 3], [1, 9, 3], [1, 2, 9], [1, 2, 3], [1, 2, 3]], "<u4")
+    is_first, links = _link_to_first(keys, np.array([[doc_id, 7] for doc_id in range(5)]))
+    assert is_first.tolist() == [True] * 4 + [False] and links.tolist() == [[4, 3, 7]]
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert remove_repeated_passages(no_documents).collect() == []
 
@@ -76,10 +91,10 @@ def test_factors_are_longest_matches_and_cover_every_shared_window(words, blocks
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.sampled_from([0, 3, 70_000]), any_long, any_long, st.integers(0, 2**48 - 1))))
+@given(st.lists(st.tuples(st.sampled_from([0, 3, 70_000]), any_long, any_long, *[st.integers(0, 2**32 - 1)] * 3)))
 def test_parcels_give_back_what_was_packed(entries):
-    table = np.array(entries, np.int64).reshape(-1, 4)
-    parcels = pa.Table.from_batches([pack_parcels(table[:, 0], table[:, 1:3], table[:, 3])])
+    table = np.array(entries, np.int64).reshape(-1, 6)
+    parcels = pa.Table.from_batches([pack_parcels(table[:, 0], table[:, 1:3], table[:, 3:])])
     unpacked = zip(unpack_records(parcels, 2).tolist(), unpack_keys(parcels).tolist())
-    assert [(*record, key) for record, key in unpacked] == [entry[1:] for entry in sorted(entries, key=lambda e: e[0])]
+    assert [(*record, *key) for record, key in unpacked] == [entry[1:] for entry in sorted(entries, key=lambda e: e[0])]
     assert parcels["bucket"].to_pylist() == sorted({entry[0] for entry in entries})
