@@ -14,15 +14,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.characters import CHARACTER_CLASSES, class_table, code_points
-from marketloom.llm.columns import carrying, in_slices, text_bytes, use_small_batches, with_fields
+from marketloom.llm.columns import carrying, in_slices, text_bytes, with_fields
 from marketloom.llm.windows import window_keys
-from marketloom.operators.joins import join_facts
+from marketloom.operators.joins import Facts
 from marketloom.operators.records import first_rows
-from marketloom.runtime import materialize
+from marketloom.runtime import MAX_BROADCAST_BYTES, limit_of, materialize
 
 _RESULTS = {
     **dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], "bigint"),
@@ -45,6 +46,8 @@ _TASK_GROUPS = 64
 
 # A language's class shares, its common words joined by spaces, and their shares.
 _Reference = tuple[list[float] | None, bytes | None, list[float] | None]
+_REFERENCE = {"class_shares": "array<double>", "common_words": "binary", "word_shares": "array<double>"}
+_MIN_BLOCK_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,6 @@ def fit_references(
     """
     if not 0 < min_word_share <= 1:
         raise ValueError("min_word_share must be above 0 and at most 1")
-    use_small_batches(docs)
     texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text"))
     counted = texts.mapInArrow(partial(_tally_batches, rules, class_table()), _TALLY_FIELDS)
     totals = counted.groupBy("lang", "tally", "item").agg(F.sum("uses").alias("uses"))
@@ -117,20 +119,26 @@ def with_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = Q
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in windows that the
     text has twice or more). A null or empty text counts zero throughout, and fails.
 
-    A text is compared with the reference of its ``lang``. If that is null, it is compared with the language that is
-    nearest by both distances, or with the other unlabelled texts if no language has a reference. For that search each
-    task holds all references, a few kilobytes a language. A distance is null, and rejects nothing, where the text is
-    too short for it or there is nothing to compare with. One that ties its limit passes.
+    A text is compared with the reference of its ``lang``. If that is null, or too rare to have one, it is compared with
+    the language that is nearest by both distances, or with the unlabelled texts if no language has a reference. For
+    that search the references are broadcast in blocks of a checked size. A distance is null, and rejects nothing, where
+    the text is too short for it or there is nothing to compare with. One that ties its limit passes.
     """
-    shares = references.select(
-        _language_key().alias("key"), "class_shares", F.array_join("common_words", " ").cast("binary"), "word_shares"
-    ).toDF("key", "class_shares", "common_words", "word_shares")
-    unlabelled = F.col("key") == ""
-    languages = [tuple(row) for row in shares.where(~unlabelled).orderBy("key").drop("key").collect()]
-    rows = join_facts(carrying(docs, _RESULTS, key=_language_key(), text=text_bytes()), shares, ["key"], "left")
-    fields = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
-    judge, inputs = partial(_judge, rules, class_table(), languages), map(F.col, ["text", *shares.columns[1:]])
-    return with_fields(rows, fields, judge, unlabelled, *inputs).select("row.*", *_RESULTS)
+    lang, text, is_stray, classes = F.col("lang").cast("string"), F.col("text"), F.col("is_stray"), class_table()
+    joined = references.withColumn("common_words", F.array_join("common_words", " ").cast("binary"))
+    shares = Facts.store(joined.select(lang, *_REFERENCE), F.count("lang"))
+    rows = shares.join(carrying(docs, _RESULTS, lang=lang, text=text_bytes()), ["lang"], "left")
+    rows, reference = rows.withColumn("is_stray", F.col("class_shares").isNull()), list(map(F.col, _REFERENCE))
+
+    *earlier, last = _in_blocks(shares.part(*_REFERENCE, where=lang.isNotNull() if shares.measures[0] else None))
+    if earlier:
+        strays = rows.where(is_stray)
+        for block in earlier:
+            nearer = partial(_nearer_reference, classes, block)
+            strays = materialize(with_fields(strays, _declared(_REFERENCE), nearer, text, *reference))
+        rows = rows.where(~is_stray).unionByName(strays)
+    judge = partial(_judge, rules, classes, last)
+    return with_fields(rows, _declared(_RESULTS), judge, is_stray, text, *reference).select("row.*", *_RESULTS)
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> float:
@@ -140,9 +148,16 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> float:
     return math.sqrt(max((both * np.log2(ratios)).sum() / 2, 0))
 
 
-def _language_key() -> Column:
-    """A key that is never null, so that texts without a language find their reference too."""
-    return F.coalesce(F.concat(F.lit(":"), F.col("lang").cast("string")), F.lit(""))
+def _declared(types: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
+def _in_blocks(references: Facts) -> Iterator[Broadcast]:
+    rows = references.rows
+    count = references.size // max(limit_of(rows, MAX_BROADCAST_BYTES), _MIN_BLOCK_BYTES) + 1
+    for number in range(count):
+        block = rows.where(F.pmod(F.xxhash64(*_REFERENCE), F.lit(count)) == number).collect()
+        yield rows.sparkSession.sparkContext.broadcast(sorted(map(tuple, block), key=repr))
 
 
 def _repeated_words(words: list[bytes], window: int) -> int:
@@ -227,8 +242,17 @@ def _divergence(class_counts: np.ndarray, uses: Counter, reference: _Reference)
     return sum(jensen_shannon_distance(*pair) ** 2 for pair in usable)
 
 
+def _nearest(class_counts: np.ndarray, uses: Counter, languages: Broadcast, so_far: _Reference) -> _Reference:
+    candidates = languages.value if so_far[0] is None else [so_far, *languages.value]
+    return min(candidates, key=partial(_divergence, class_counts, uses), default=so_far)
+
+
+def _nearer_reference(classes: np.ndarray, languages: Broadcast, text: bytes, *so_far) -> _Reference:
+    return _nearest(_class_counts(classes, text), Counter(_plain_words(text)), languages, so_far)
+
+
 def _judge(
-    rules: QualityRules, classes: np.ndarray, languages: list[_Reference], unlabelled: bool, text: bytes, *reference
+    rules: QualityRules, classes: np.ndarray, languages: Broadcast, is_stray: bool, text: bytes, *reference
 ) -> tuple:
     words, class_counts = text.split(), _class_counts(classes, text)
     word_chars = int(class_counts.sum()) - (len(text) - len(text.translate(None, _WHITE_SPACE)))
@@ -238,8 +262,8 @@ def _judge(
     failed = rules.fails_outright(len(words), repeated)
 
     uses = Counter(_plain_words(text))
-    if unlabelled:
-        reference = min(languages, key=partial(_divergence, class_counts, uses), default=reference)
+    if is_stray:
+        reference = _nearest(class_counts, uses, languages, reference)
     word_counts, word_shares = _word_histograms(uses, reference)
     char_distance, chars_fit = _compare(class_counts, reference[0], rules.max_char_distance, rules.guard_chars)
     word_distance, words_fit = _compare(word_counts, word_shares, rules.max_word_distance, rules.guard_words)

@@ -1,16 +1,21 @@
 """Quality rules count exactly, keep prose and reject what only looks like words."""
 
 import math
+import re
+import string
+from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from marketloom.llm import jobs
-from marketloom.llm.characters import DIGIT, LOWER, SPACE
+from marketloom.llm.characters import DIGIT, LOWER, SPACE, class_table
 from marketloom.llm.quality import fit_references, jensen_shannon_distance, with_quality
 from tests.llm import plain
 from tests.llm.corpus import LANGUAGES, Doc, carried_rows, documents, prose, with_clashes
+from tests.support.runs import as_if_large
 
 _ADDED = [*plain.text_counts(""), "kept", "char_distance", "word_distance"]
 
@@ -48,22 +53,57 @@ def test_texts_without_a_language_are_judged_by_their_characters_alone(spark):
     assert {row.word_distance for row in found} == {None}
 
 
-def test_a_text_without_a_label_is_judged_as_in_its_nearest_language(spark, references):
+@pytest.mark.parametrize(("label", "limits"), [(None, nullcontext), ("rare", nullcontext), ("rare", as_if_large)])
+def test_a_text_without_a_reference_is_judged_as_in_its_nearest_language(spark, references, label, limits):
     # Made-up prose, also corrupted for the test into a keyword list and into shouting.
     rows = []
     for lang in LANGUAGES:
         text = prose("nearest", 400, lang)
         for variant in (text, " ".join(word for word in text.split() if len(word) > 5), text.upper()):
             rows.append(Doc(len(rows), variant, lang))
-    labelled, unlabelled = (
-        with_quality(documents(spark, some), references).orderBy("doc_id").select(*_ADDED).collect()
-        for some in (rows, [row._replace(lang=None) for row in rows])
-    )
+    with limits(spark):
+        labelled, unlabelled = (
+            with_quality(documents(spark, some), references).orderBy("doc_id").select(*_ADDED).collect()
+            for some in (rows, [row._replace(lang=label) for row in rows])
+        )
     assert [row.kept for row in unlabelled] == [True, False, False] * len(LANGUAGES)
     assert all(row.char_distance is not None and row.word_distance > 0.3 for row in unlabelled[1::3])
     assert unlabelled[::3] == labelled[::3]
 
 
+def distance_and_verdict(counts, shares, limit, guard):
+    """The Jensen-Shannon distance as the entropy of the mixture less the mean entropy, and whether it passes."""
+    if sum(counts) < guard:
+        return None, True
+    one, other = ([value / sum(values) for value in values] for values in (counts, shares))
+    mixed, *own = (-sum(p * math.log2(p) for p in ps if p) for ps in (np.add(one, other) / 2, one, other))
+    divergence = mixed - sum(own) / 2
+    return divergence**0.5, divergence <= limit**2 + (len(counts) - 1) / (4 * math.log(2) * sum(counts))
+
+
+def test_distances_and_verdicts_are_those_of_the_plain_formula(spark, references):
+    # Made-up prose, corrupted for the test by degrees: ever more of it shouts, or is misspelled.
+    rows, classes = [], class_table()
+    for lang in LANGUAGES:
+        for length in (22, 60, 500):
+            words = prose(length, length, lang).split()
+            for cut in range(0, length + 1, length // 10):
+                for start in (map(str.upper, words[:cut]), ("q" + word[1:] for word in words[:cut])):
+                    rows.append(Doc(len(rows), " ".join([*start, *words[cut:]]), lang))
+    by_language, verdicts = {row.lang: row for row in references.collect()}, Counter()
+    for row in with_quality(documents(spark, rows), references).collect():
+        _, class_shares, common, shares = by_language[row.lang]
+        in_class = Counter(classes[ord(character)] for character in row.text)
+        by_class = distance_and_verdict([in_class[n] for n in range(len(class_shares))], class_shares, 0.18, 100)
+        words = re.sub(f"[{re.escape(string.punctuation)}]", " ", row.text.lower()).split()
+        counts = [*map(words.count, common), sum(word not in common for word in words)]
+        by_word = distance_and_verdict(counts, [*shares, 1 - sum(shares)], 0.3, 50)
+        assert (row.char_distance, row.word_distance) == pytest.approx((by_class[0], by_word[0]))
+        assert row.kept == (by_class[1] and by_word[1] and not row.base_failed)
+        verdicts[by_class[1], by_word[1]] += 1
+    assert min(verdicts[True, True], verdicts[True, False], verdicts[False, True]) >= 5
+
+
 def test_odd_rows_are_counted_exactly(odd, references):
     rows, docs = odd
     for row in carried_rows(with_quality(with_clashes(docs), references), rows, _ADDED):
@@ -79,7 +119,9 @@ def test_junk_is_rejected_by_its_histograms(spark, references):
         (" ".join(words), "plain", True),
         (prose(1, 200, "east"), "east", True),
         (" ".join(rare[:25]), "plain", True),
-        (" ".join(words).upper(), "unheard", True),
+        (" ".join(words), "unheard", True),
+        (" ".join(words).upper(), "unheard", False),
+        (" ".join(rare), "unheard", False),
         (" ".join(words).upper(), "plain", False),
         ("### ".join(words), "plain", False),
         (" | ".join(rare), "plain", False),
@@ -90,7 +132,7 @@ def test_junk_is_rejected_by_its_histograms(spark, references):
     found = with_quality(docs, references).orderBy("doc_id").collect()
     assert [row.kept for row in found] == [kept for _, _, kept in cases]
     assert not any(row.base_failed for row in found)
-    assert found[2].word_distance is None and found[3].char_distance is None
+    assert found[2].word_distance is None and found[3].char_distance == found[0].char_distance
 
 
 def test_the_job_agrees_with_the_labelled_samples(spark, sample_dir, sample_documents):
