@@ -5,8 +5,9 @@ that both contain, normalised so that a text scores 1 with itself. By the Nystr
 a few *landmark* texts. One ridge regression per language, that language against the rest, weighs the comparisons.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.characters import MARK, UPPER, class_table, code_points
-from marketloom.llm.columns import uniform_hash, use_small_batches, whole_text, with_fields, with_struct
+from marketloom.llm.columns import uniform_hash, whole_text, with_fields, with_struct
 from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
 
@@ -23,6 +24,7 @@ UNDETERMINED = "und"
 
 _TEXTS_AT_ONCE = 64
 _FITTING_TASKS = 8
+_MIN_BITS = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Code points that the JVM has not assigned may be letters of a newer Unicode.
 _MAYBE_LETTER = r"[\p{L}\p{Cn}]"
@@ -76,6 +78,7 @@ def fit_language_model(
     spectrum: Spectrum | None = None,
     min_rows_each: int = 20,
     min_landmarks_each: int = 4,
+    max_bytes: int = 128 * 2**20,
 ) -> LanguageModel:
     """Learn every ``lang`` from ``text``. Rows whose language is null, or whose text has no letter, teach nothing.
 
@@ -83,14 +86,16 @@ def fit_language_model(
     of those; what a rare language cannot fill goes to the others. However many languages there are, each gets
     ``min_rows_each`` texts and ``min_landmarks_each`` landmarks, or all that it has, and the totals grow to allow it.
     Repeated texts count once. With nothing to learn from, the model knows no language.
+
+    Neither the weights nor the normal equations exceed ``max_bytes``, which by default has room for 511 languages.
+    Beyond that every language is still learned, from shorter hashes and from landmarks of the commonest ones.
     """
     if min(min_rows_each, min_landmarks_each) < 1:
         raise ValueError("min_rows_each and min_landmarks_each must be at least 1")
-    use_small_batches(labelled)
-    spectrum = spectrum or Spectrum()
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     usable = usable.withColumn("draw", uniform_hash("text"))
     turns = _turns(usable.where(F.col("text").rlike(_MAYBE_LETTER)), max(max_rows, min_rows_each))
+    spectrum, most_landmarks = _sized(spectrum or Spectrum(), turns.where(F.col("turn") == 1).count(), max_bytes)
     drawn = join_facts(usable, _equal_shares(turns, max_rows, min_rows_each), ["lang", "draw"])
     drawn = drawn.dropDuplicates(["lang", "turn"]).repartition(_FITTING_TASKS)
 
@@ -102,8 +107,9 @@ def fit_language_model(
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     weights = np.zeros((2**spectrum.bits, len(languages)), np.float32)
     if languages:
-        chosen = _equal_shares(sample, landmarks, min_landmarks_each).toArrow()
-        chosen = chosen.sort_by([("turn", "ascending"), ("lang", "ascending")])["ngrams"].combine_chunks()
+        sized = sample.withColumn("texts", F.count("*").over(Window.partitionBy("lang")))
+        chosen = _equal_shares(sized, landmarks, min_landmarks_each).orderBy("turn", F.desc("texts"), "lang")
+        chosen = chosen.limit(most_landmarks).toArrow()["ngrams"].combine_chunks()
         for own, coefficients in zip(chosen, _solve(sample, languages, chosen, spectrum.bits, ridge)):
             weights[own.values.to_numpy()] += (coefficients * len(own) ** -0.5).astype(np.float32)
     return LanguageModel(spectrum, languages, weights)
@@ -116,7 +122,22 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Of languages that tie, the first by name wins. A low score marks a text unlike any that was learned. There is no
     shuffle.
     """
-    return with_struct(docs, "lang_pred string, score double", lambda texts: _predict(model, texts), whole_text())
+    # A last column counts a text's n-grams, for the kernel's normalisation.
+    weights = np.column_stack([model.weights, np.ones(len(model.weights), np.float32)])
+    spectrum, languages, shared = model.spectrum, model.languages, docs.sparkSession.sparkContext.broadcast(weights)
+
+    def predict(texts: pa.Array) -> pa.Array:
+        return _predict(spectrum, languages, shared.value, texts)
+
+    return with_struct(docs, "lang_pred string, score double", predict, whole_text())
+
+
+def _sized(spectrum: Spectrum, languages: int, max_bytes: int) -> tuple[Spectrum, int]:
+    """The spectrum whose weights fit ``max_bytes``, and the most landmarks whose normal equations do."""
+    bits = min(spectrum.bits, (max_bytes // (4 * (languages + 1))).bit_length() - 1)
+    if bits < min(spectrum.bits, _MIN_BITS):
+        raise ValueError(f"{languages} languages need over {max_bytes} bytes; clean the labels or allow more")
+    return replace(spectrum, bits=bits), (math.isqrt(languages**2 + max_bytes // 2) - languages) // 2
 
 
 def _turns(texts: DataFrame, needed: int) -> DataFrame:
@@ -176,18 +197,16 @@ def _normal_equations(
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    # The last column counts a text's n-grams, for the kernel's normalisation.
-    weights = np.column_stack([model.weights, np.ones(len(model.weights), np.float32)])
+def _predict(spectrum: Spectrum, languages: list[str], weights: np.ndarray, texts: pa.Array) -> pa.Array:
     products = np.zeros((len(texts), weights.shape[1]))
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
         some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
-        products[start : start + len(some)] = model.spectrum.presence(some) @ weights
+        products[start : start + len(some)] = spectrum.presence(some) @ weights
 
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    if model.languages:
+    if languages:
         known = products[:, -1] > 0
         outputs = products[known, :-1] / np.sqrt(products[known, -1:])
-        names[known] = np.array(model.languages, object)[outputs.argmax(axis=1)]
+        names[known] = np.array(languages, object)[outputs.argmax(axis=1)]
         scores[known] = outputs.max(axis=1).clip(0, 1)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])

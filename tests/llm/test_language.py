@@ -95,6 +95,16 @@ def test_neither_small_totals_nor_copies_nor_digits_crowd_a_language_out(spark):
     assert [row.lang_pred for row in found] == [row.lang for row in rows]
 
 
+def test_a_model_keeps_to_its_size_and_still_learns_every_language(spark):
+    rows = many_languages(70, 5)
+    docs = documents(spark, rows)
+    fitted = fit_language_model(docs, max_bytes=2**19)
+    assert fitted.weights.shape == (2**10, 70)
+    assert all(row.lang_pred == row.lang for row in with_language(docs, fitted).collect())
+    with pytest.raises(ValueError, match="70 languages"):
+        fit_language_model(docs, max_bytes=2**16)
+
+
 def test_without_labels_nothing_is_determined(spark, no_documents, model):
     assert with_language(no_documents, model).collect() == []
     unlabelled = documents(spark, [Doc(1, "some text", None), Doc(2, "123")])
