@@ -8,7 +8,7 @@ in bounded tiles, and the candidates of all tables are merged and ranked by thei
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _MAX_HASHES = 32
 _WIDTHS = (1, 1.5, 2, 3, 4, 6, 10)
 _ROWS_AT_ONCE = 512
 _FOUND_AT_ONCE = 500_000
+# Vectors of the commonest lengths are indexed. Those of any other are under a ninth of all, and are searched exactly.
+_INDEXED_LENGTHS = 8
 
 _Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -90,11 +92,9 @@ def fit_hash_tables(
 
     The fit collects a sample of ``sample_rows`` vectors, drawn by the hash of ``vec_id``. The first ``trial_queries``
     of them are searched by brute force among *all* rows, so recall is measured at the corpus's real density. Where no
-    choice reaches it there are no hashes, and the search is exhaustive.
+    choice reaches it there are no hashes, and the search is exhaustive. The tables are for the commonest length.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    exhaustive = HashTables(commonest.length if commonest else 1, 1, 1, seed, recall=1.0, visited=1.0)
+    exhaustive = HashTables(_common_lengths(vectors)[0], 1, 1, seed, recall=1.0, visited=1.0)
     rows = _usable(vectors, exhaustive.dimensions)
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()
     ids, sample = _as_arrays(drawn.to_struct_array().combine_chunks() if len(drawn) else None, exhaustive.dimensions)
@@ -122,26 +122,34 @@ def nearest_neighbours(
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. The score is the Euclidean distance in
     double precision, and ties go to the smaller id. A query never finds its own id, and a repeated id counts once, at
-    its least distance. Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite
-    number, or are not of the commonest length.
+    its least distance. Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
+    non-finite number. Vectors of different lengths have no distance, so a query searches those of its own.
 
-    A query whose buckets hold fewer than ``k`` rows is compared with all rows instead. Without ``index``,
-    ``fit_hash_tables`` makes one.
+    Without ``index``, ``fit_hash_tables`` makes one for each common length. A query that has none for its length, or
+    whose buckets hold fewer than ``k`` rows, is compared with all rows of that length instead.
     """
-    index = index or fit_hash_tables(vectors, k)
-    stored, asking = (_usable(rows, index.dimensions) for rows in (vectors, queries))
+    indexes = [index] if index else [fit_hash_tables(_usable(vectors, size), k) for size in _common_lengths(vectors)]
+
+    def search(asking: DataFrame, stored: DataFrame) -> DataFrame:
+        return _ranked(join_tiles(asking, stored, tile_rows).mapInArrow(partial(_search_tiles, k), _FOUND_FIELDS), k)
 
-    def search(askers: DataFrame, tables: HashTables) -> DataFrame:
-        tiles = join_tiles(_in_buckets(askers, tables, tables.probes), _in_buckets(stored, tables, 1), tile_rows)
-        return _ranked(tiles.mapInArrow(partial(_search_tiles, tables.dimensions, k), _FOUND_FIELDS), k)
+    def probe(tables: HashTables) -> DataFrame:
+        asking, stored = (_usable(rows, tables.dimensions) for rows in (queries, vectors))
+        return search(_in_buckets(asking, tables, tables.probes), _in_buckets(stored, tables, 1))
 
-    found = materialize(search(asking, index))
+    found = materialize(reduce(DataFrame.union, map(probe, indexes)))
     satisfied = found.where(F.col("rank") == k).select("query_id")
-    lonely = asking.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
+    lonely = _usable(queries).join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
     if lonely.isEmpty():
         return found
-    one_bucket = HashTables(index.dimensions, tables=1, probes=1)
-    return found.join(satisfied, "query_id", "left_semi").unionByName(search(lonely, one_bucket))
+    by_length = (F.size("embedding").alias("bucket"), F.struct("vec_id", "embedding").alias("member"))
+    exact = search(lonely.select(*by_length), _usable(vectors).select(*by_length))
+    return found.join(satisfied, "query_id", "left_semi").unionByName(exact)
+
+
+def _common_lengths(vectors: DataFrame) -> list[int]:
+    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+    return [row.length for row in lengths.orderBy(F.desc("count"), "length").take(_INDEXED_LENGTHS)] or [1]
 
 
 def _usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
@@ -202,9 +210,9 @@ def _brute_force(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
     return _ranked(rows.mapInArrow(search, _FOUND_FIELDS), k)
 
 
-def _search_tiles(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tiles = (tile for batch in batches for tile in zip(*batch.columns))
-    sides = ([part for side in tile for part in _as_arrays(side.values, dimensions)] for tile in tiles)
+    sides = ([part for side in tile for part in _as_arrays(side.values, len(side[0]["embedding"]))] for tile in tiles)
     return _merged((_closest(*tile, k) for tile in sides), k)
 
 
