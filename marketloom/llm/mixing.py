@@ -61,6 +61,10 @@ def plan_mix(
 
     A null source is a source. Documents without words, null texts among them, get no copies. The draw depends on
     ``seed``, id and size alone, so reruns agree, and rows that tie on these, as repeated rows do, fare alike.
+
+    Only whole copies are taken. Rounding to them misses a source's target by up to half of its longest document, so a
+    source of one document may get none. Chance adds to that, by under 26% of the words drawn beyond the certain copies,
+    as the sizes in a stratum differ by less; over many documents it evens out.
     """
     measure = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
     liking = F.lit(None) if preference is None else F.nanvl(preference.cast("double"), F.lit(0.0))

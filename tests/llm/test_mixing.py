@@ -1,8 +1,12 @@
 """Mixes come near their targets, by a fixed-size draw that is the same in every run."""
 
-from collections import Counter
+import math
+import random
+import struct
+from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from marketloom.llm import jobs
@@ -59,6 +63,47 @@ def test_the_sample_has_its_fixed_size_and_unequal_probabilities(spark):
     assert plan.where("source = 'other' AND copies > 0").isEmpty()
 
 
+def random_number(doc_id, size):
+    state = 42
+    for value in (struct.pack("<i", 0), struct.pack("<q", doc_id), struct.pack("<q", size)):
+        state = xxhash.xxh64(value, state).intdigest()
+    return ((state >> 12) + 0.5) / 2**52
+
+
+def plain_copies(sizes, target):
+    """The copies of one source's documents, by sorting each stratum by Pareto rank, from the longest stratum down."""
+    (certain, fraction), strata, owed = divmod(target / sum(sizes.values()), 1), defaultdict(dict), 0
+    copies = dict.fromkeys(sizes, int(certain))
+    for doc_id, size in sizes.items():
+        strata[math.floor(3 * math.log2(size + 0.5))][doc_id] = size
+    for _, own in sorted(strata.items(), reverse=True):
+        words = sum(own.values())
+        mean_drawn = sum(size**2 for size in own.values()) / words
+        count = min(len(own), max(0, math.floor((owed + fraction * words) / mean_drawn + 0.5)))
+        owed += fraction * words - (words if count == len(own) else count * mean_drawn)
+        ranks = {}
+        for doc_id, size in own.items():
+            chance, inclusion = random_number(doc_id, size), min(max(count * size / words, 1e-9), 1 - 1e-9)
+            ranks[doc_id] = chance / (1 - chance) / (inclusion / (1 - inclusion))
+        for doc_id in sorted(own, key=ranks.get)[:count]:
+            copies[doc_id] += 1
+    return copies
+
+
+def test_the_chosen_documents_are_those_of_a_plain_sort_and_miss_the_target_by_little(spark):
+    chance, sources = random.Random(0), {"a": 900, "b": 300, "c": 700, "d": 1, "e": 7, "f": 2}
+    rows = [(source, int(2 ** chance.uniform(0, 9))) for source, count in sources.items() for _ in range(count)]
+    rows = [(n, source, 1000 * size if source in "de" else size) for n, (source, size) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, words bigint")
+    found = plan_mix(docs, size=F.col("words")).collect()
+    for source, target in assert_right_targets(found).items():
+        own = [row for row in found if row.source == source]
+        assert {row.doc_id: row.copies for row in own} == plain_copies({row.doc_id: row.size for row in own}, target)
+        taken = sum(row.size * row.copies for row in own)
+        drawn = taken - target // own[0].source_size * own[0].source_size
+        assert abs(taken - target) <= max(row.size for row in own) / 2 + 0.26 * drawn
+
+
 def test_no_documents_give_no_mix(no_documents):
     assert mix_sources(no_documents).collect() == []
     with pytest.raises(ValueError, match="weights"):

@@ -159,3 +159,48 @@ def test_the_samples_have_no_false_alarms(spark, sample_dir, sample_documents):
 
 def test_no_documents_give_no_rows(no_documents):
     assert with_secrets(no_documents).collect() == []
+
+
+def plain_spans(text):
+    """The spans of the three known shapes, read character by character with no pattern."""
+
+    def skip(at, allowed, most=None):
+        return at + len(text[at:][:most]) - len(text[at:][:most].lstrip(allowed))
+
+    def assigned(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].isascii() and text[at : at + len(name)].lower() == name:
+                sign = skip(skip(at + len(name), "\"'", 1), " ")
+                start = skip(skip(sign + 1, " "), "\"'", 1)
+                end = skip(start, string.ascii_letters + string.digits + "+/_.=-")
+                return (start, end) if text[sign : sign + 1] in (":", "=") and end > start else None
+
+    def access(at):
+        return (at, skip(at, string.ascii_uppercase + string.digits)) if text.startswith("AKIA", at) else None
+
+    def hexadecimal(at):
+        return at, skip(at, "0123456789abcdef")
+
+    spans = []
+    for kind, match, least in (("assign", assigned, 6), ("access", access, 20), ("hex", hexadecimal, 24)):
+        at = 0
+        while at < len(text):
+            start, end = match(at) or (at, at)
+            spans += [(kind, start, end)] * (end - start >= least)
+            at = max(end, at + 1)
+    return sorted(spans, key=lambda span: span[1])
+
+
+def test_the_job_s_counts_and_digests_are_those_of_a_plain_scanner(spark, tmp_path):
+    chance, names = random.Random(0), ["password", "PASSWD", "Secret", "token", "api_key", "apiKey", "paſswd"]
+    pieces = [*(f"{name}{sign}" for name in names for sign in ("=", '" : "', " ", "':")), *" \n'=:😀-", "AKIA", "abc"]
+    pieces += [ACCESS_KEY, ACCESS_KEY[:19], HEX, HEX[:12], "Z"] * 2
+    rows = [Doc(n, "".join(chance.choices(pieces, k=n % 30))) for n in range(400)] + [Doc(400, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for doc, row in zip(rows, found, strict=True):
+        spans = plain_spans(doc.text or "")
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        assert list(row[1:5]) == [*counts, hashlib.sha256(listed.encode()).hexdigest()]
+    assert min(sum(row[column] for row in found) for column in (1, 2, 3)) > 100
