@@ -13,20 +13,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _ROWS_AT_ONCE = 256
 
-# Spark's own batch sizes suit narrow rows. With whole documents they take hundreds of megabytes for each core.
-_BATCH_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-}
-
-
-def use_small_batches(rows: DataFrame) -> None:
-    """Give the session of ``rows`` batch sizes that suit documents, unless it has chosen its own."""
-    settings = rows.sparkSession.conf
-    for name, value in _BATCH_SETTINGS.items():
-        if settings.get(name, None) is None:
-            settings.set(name, value)
-
 
 def valid_text(value: Column) -> Column:
     """A column as text, empty where it is null, with U+FFFD in place of bytes that are no UTF-8."""
@@ -84,7 +70,6 @@ def with_fields(rows: DataFrame, fields: str, function: Callable[..., tuple], *i
 
 def with_struct(rows: DataFrame, fields: str, compute: Callable[..., pa.Array], *inputs: Column) -> DataFrame:
     """Add the columns declared in ``fields``, which ``compute`` makes for a whole Arrow batch of ``inputs``."""
-    use_small_batches(rows)
     schema = DataType.fromDDL(fields)
     # Otherwise Spark would push a later filter below the function, and so call it twice for each row.
     function = F.arrow_udf(compute, schema).asNondeterministic()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import url_filter
+from marketloom.llm.batches import in_small_batches, small_batches
 from marketloom.llm.filter_audit import audit_filters, with_copy_flag, with_text_measures
 from marketloom.llm.language import fit_language_model, with_language
 from marketloom.llm.mixing import plan_mix
@@ -36,7 +37,8 @@ URL_RULES = (
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of four-word shingles, and the least id that links of up to four bits reach."""
-    groups = simhash_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    with small_batches(spark):
+        groups = simhash_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -53,6 +55,7 @@ def kd_tree_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     )
 
 
+@in_small_batches
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones in runs of 13 or more, and a digest of the words left."""
     cut = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"), min_words=13)
@@ -67,11 +70,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+@in_small_batches
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens under the default vocabulary, read as a unigram model."""
     return with_token_count(_documents(spark, data_dir)).select("doc_id", "n_tokens")
 
 
+@in_small_batches
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, their counts, and a digest of those that patterns found."""
 
@@ -90,6 +95,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the quarter of them that is ``held_out``."""
     docs = _documents(spark, data_dir).withColumn("held_out", is_held_out())
@@ -100,9 +106,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = 2048) -> DataFrame:
     """Where each piece of each tokenized document lies among the training sequences, with a digest of its ids."""
     pieces = token_pieces(_documents(spark, data_dir), capacity, end_id=0)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    with small_batches(spark):
+        return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+@in_small_batches
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its distances from its language's histograms, and whether it is kept."""
     docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
