@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before kept, and the input folder. Its result is written
 as Parquet and read back, so no stage depends on the lineage of another and a lost executor costs only its own tasks.
 
-All stages but the last return the columns of ``documents``, and drop any others. No rows in gives no rows out.
+All stages but the last return the columns of ``documents``, and drop any others. Texts of any length are processed
+whole. No rows in gives no rows out.
 """
 
 import argparse
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import files
-from marketloom.llm.jobs import is_held_out
+from marketloom.llm.batches import in_small_batches, small_batches
 from marketloom.llm.language import UNDETERMINED, fit_language_model, with_language
 from marketloom.llm.mixing import mix_sources
 from marketloom.llm.packing import assemble_sequences, place_pieces, token_pieces
@@ -29,13 +30,15 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.1
 
 
+@in_small_batches
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no learned language, and fill in a missing ``lang``.
 
-    The languages are learned from the documents' own labels. Without any labels, every text with a letter stays.
+    The languages are learned from all of the documents' own labels, however rare. Without any labels, every text with
+    a letter stays. Repeated rows fare alike.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    model = fit_language_model(docs.where(~is_held_out()))
+    model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -44,25 +47,40 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact or near copies: that with the smallest id."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
+    """Keep one row of each group of exact or near copies: that with the smallest id, a null id coming last.
+
+    Null, empty and blank texts are copies of each other. Of repeated rows one stays.
+    """
+    with small_batches(spark):
+        return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a mask, and bring ``n_chars`` up to date. Other documents are left as they are."""
+    """Replace each secret with a mask, and bring ``n_chars`` up to date.
+
+    Every row stays. One without secrets is left as it is, also if its text is null or empty.
+    """
     masked = redact_secrets(docs.select(*DOCUMENT_COLUMNS))
     length = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", length).select(*DOCUMENT_COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3 in turn. A document has one row, under its own id, for each time that it is taken."""
+    """Weigh the sources 1, 2, 3 in turn. A document has one row, under its own id, for each time that it is taken.
+
+    A null, empty or blank text adds no words, and is never taken. A null source is a source. Repeated rows fare alike.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), (1, 2, 3), max_copies=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row into sequences of 2048 tokens: a row per piece, with its ids and its place."""
-    return place_pieces(token_pieces(docs, capacity=2048), capacity=2048).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize and pack every row into sequences of 2048 tokens: a row per piece, with its ids and its place.
+
+    A null or empty text is the end token alone. Repeated rows are packed each time.
+    """
+    with small_batches(spark):
+        return place_pieces(token_pieces(docs, capacity=2048), capacity=2048).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -87,7 +105,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         path = next((attempt for attempt in attempts if files.is_complete(spark, attempt)), None)
         if path is None:
             path = f"{folder}/{name}/attempt-{len(attempts) + 1}"
-            stage(spark, docs, sf_dir).write.options(**files.MARK_SUCCESS).parquet(path)
+            with small_batches(spark):
+                stage(spark, docs, sf_dir).write.options(**files.MARK_SUCCESS).parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
