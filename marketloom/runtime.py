@@ -12,11 +12,15 @@ from marketloom import files
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even when nothing shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the hot key of a join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and their cells compress so well that Spark's least partition, a megabyte, is seconds of work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression takes several extra calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -78,9 +82,17 @@ def materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFra
     """``materialize``, and take some whole-number aggregates of the rows in the same pass. Null counts as 0."""
     observed = rows.observe("measures", *measures)
     stored = materialize(observed)
-    # An ``Observation`` would wait for an event that a busy cluster may drop. A plan known to be empty has no metrics.
-    found = observed._jdf.queryExecution().observedMetrics().get("measures")
-    return stored, [found.isDefined() and found.get().get(index) or 0 for index in range(len(measures))]
+    # Spark reports nothing for a plan that it has optimised away. Then the stored rows are asked.
+    return stored, [value or 0 for value in _observed(observed, "measures") or stored.agg(*measures).first()]
+
+
+def _observed(rows: DataFrame, name: str) -> list | None:
+    # An ``Observation`` would wait for an event that a busy cluster may drop.
+    found = rows._jdf.queryExecution().observedMetrics().get(name)
+    if not found.isDefined():
+        return None
+    values = found.get()
+    return [values.get(index) for index in range(values.size())]
 
 
 def materialize_and_free(rows: DataFrame) -> DataFrame:
