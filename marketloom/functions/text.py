@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from functools import cache
 from string import Formatter
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,25 +54,35 @@ def fill_template(template: str, **values: Column) -> Column:
     return F.concat(*parts)
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL reads it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column of exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
-def spellings(upper: str) -> Iterator[str]:
-    """Every text whose upper case this is. That includes ``ſ`` for ``S``, and ``ß`` for ``SS``."""
-    if not upper:
+def spellings(upper: str, most: int | None = None) -> Iterator[str]:
+    """Every text whose upper case this is, or the first ``most`` characters of each.
+
+    That includes ``ſ`` for ``S``, and ``ß`` for ``SS``.
+    """
+    if not upper or most == 0:
         yield ""
+        return
     for length in range(1, min(len(upper), 3) + 1):
         firsts = [upper[0]] * (length == 1) + _other_cases().get(upper[:length], [])
-        yield from (first + rest for first in firsts for rest in spellings(upper[length:]))
+        yield from (first + rest for first in firsts for rest in spellings(upper[length:], most and most - 1))
 
 
 @cache
 def _other_cases() -> dict[str, list[str]]:
     """The characters that upper-casing changes, by what they become. All lie in Unicode's first two planes."""
-    found = defaultdict(list)
-    for character in map(chr, range(0x20000)):
+    found, everything = defaultdict(list), np.arange(0x20000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    blocks = (everything[start : start + 256] for start in range(0, len(everything), 256))
+    for character in "".join(block for block in blocks if block.upper() != block):
         if character.upper() != character:
             found[character.upper()].append(character)
     return found

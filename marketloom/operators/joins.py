@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
+from marketloom.functions.text import quoted
 from marketloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, limit_of, materialize, materialize_and_measure
 
 # Only this many of the largest groups are split. Any other holds less than one part in this many of the rows.
@@ -41,7 +42,7 @@ class Facts:
 
         The size is the bytes that they take in Spark's memory: eight for each value, and the contents of longer ones.
         """
-        row = " + ".join(_size_sql(_quoted(field.name), field.dataType) for field in facts.schema)
+        row = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in facts.schema)
         stored, (size, *values) = materialize_and_measure(facts, F.expr(f"sum(8L + {row})"), *measures)
         return cls(stored, size, values)
 
@@ -65,7 +66,7 @@ def _salted_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str)
     # retried, also parts rows that are exact copies.
     plain = [field.name for field in rows.schema if _is_plain(field.dataType)]
     salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.hash(*map(_quoted, [*keys, *plain])).cast("bigint") + F.spark_partition_id(), salts)
+    salt = F.pmod(F.hash(*map(quoted, [*keys, *plain])).cast("bigint") + F.spark_partition_id(), salts)
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     copies = stored.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -77,7 +78,7 @@ def _size_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, VariantType):
         return _size_sql(f"to_json({value})", StringType())
     if isinstance(kind, StructType):
-        return " + ".join(["16L", *(_size_sql(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)])
+        return " + ".join(["16L", *(_size_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
     if isinstance(kind, MapType):
         sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
         return " + ".join(_size_sql(f"{side}({value})", ArrayType(element)) for side, element in sides.items())
@@ -91,7 +92,3 @@ def _size_sql(value: str, kind: DataType) -> str:
 
 def _is_plain(kind: DataType) -> bool:
     return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -6,10 +6,12 @@ from itertools import chain, islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.conditions import is_among, starts_with_any
 from marketloom.functions.numbers import nan_to_null
-from marketloom.functions.text import named, spellings
+from marketloom.functions.text import named, quoted, spellings
 
-_MAX_PUSHED_SPELLINGS = 4096
+_MAX_PUSHED_SPELLINGS = 20_000
+_MAX_PUSHED_PREFIXES = 128
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
@@ -39,15 +41,21 @@ def ticker_list(tickers: str | Iterable[str]) -> list[str]:
 def of_tickers(rows: DataFrame, tickers: str | Iterable[str] | None) -> DataFrame:
     """The rows of one ticker or many, in whatever case either side spells them; all rows for None.
 
-    A scan cannot skip data by ``upper(ticker)``. So unless there are very many, it is also given all the spellings.
+    A scan cannot skip data by ``upper(ticker)``. So it is also given all the spellings or, if those are very many,
+    the longest prefixes of them that are few.
     """
     if tickers is None:
         return rows
     wanted = ticker_list(tickers)
+    exact = rows.withColumn("_symbol", F.upper("ticker")).where(is_among("_symbol", wanted)).drop("_symbol")
     spelled = list(islice(chain.from_iterable(map(spellings, wanted)), _MAX_PUSHED_SPELLINGS + 1))
     if len(spelled) <= _MAX_PUSHED_SPELLINGS:
-        rows = rows.where(F.col("ticker").isin(spelled))
-    return rows.where(F.upper("ticker").isin(wanted))
+        return exact.where(is_among("ticker", spelled))
+    for length in (4, 3, 2, 1):
+        prefixes = {prefix for ticker in wanted for prefix in spellings(ticker, length)}
+        if len(prefixes) <= _MAX_PUSHED_PREFIXES:
+            return exact.where(starts_with_any("ticker", sorted(prefixes)))
+    return exact
 
 
 def first_rows(
@@ -63,5 +71,7 @@ def first_rows(
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One whole row per key: the one whose ``version`` columns are greatest."""
-    return first_rows(rows, keys, [F.desc(column) for column in version], 1, "_age").drop("_age")
+    """One whole row per key: the one whose ``version`` columns are greatest. It scales as ``first_rows`` does."""
+    partition, order = ", ".join(map(quoted, keys)), ", ".join(f"{quoted(column)} DESC" for column in version)
+    age = F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {order})")
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
