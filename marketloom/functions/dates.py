@@ -1,6 +1,7 @@
 """Calendar periods and look-back windows. Nothing here depends on the session's time zone."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,6 +20,17 @@ def period_start(day: Column, interval: str) -> Column:
     return day if interval == "1d" else F.trunc(day, INTERVAL_UNITS[interval])
 
 
+def in_periods(day: Column, intervals: Sequence[str]) -> Column:
+    """Generator: for each of the ``intervals`` a row with that ``bar_interval`` and the day's ``period_start``."""
+    if not intervals:
+        raise ValueError("name at least one interval")
+    periods = [
+        F.struct(F.lit(interval).alias("bar_interval"), period_start(day, interval).alias("period_start"))
+        for interval in dict.fromkeys(intervals)
+    ]
+    return F.inline(F.array(*periods))
+
+
 def hour_start(moment: Column) -> Column:
     """The start of a zoneless timestamp's clock hour; ``date_trunc`` would attach the session's zone."""
     return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.day(moment), F.hour(moment), F.lit(0), F.lit(0))
@@ -29,13 +41,16 @@ def in_look_back(day: Column, as_of: Column | date, years: Column | int) -> Colu
     return F.datediff(F.lit(as_of), day).between(0, F.lit(years).cast("long") * DAYS_PER_YEAR)
 
 
-def in_trailing_period(day: Column, as_of: date, period: str) -> Column:
-    """Whether ``day`` lies in a calendar period that ends on ``as_of``: ``5d``, ``6mo``, ``2y``, ``ytd`` or ``max``."""
+def trailing_period(as_of: date, period: str) -> tuple[Column | None, Column]:
+    """The first and last day of a calendar period that ends on ``as_of``: ``5d``, ``6mo``, ``2y`` or ``ytd``.
+
+    The period ``max`` has no first day.
+    """
     end = F.lit(as_of)
     if period == "max":
-        return day <= end
+        return None, end
     if period == "ytd":
-        return day.between(F.trunc(end, "year"), end)
+        return F.trunc(end, "year"), end
     match = re.fullmatch("([0-9]+)(d|wk|mo|y)", period)
     if not match:
         raise ValueError(f"unknown period {period!r}; use a count of d, wk, mo or y, or ytd or max")
@@ -46,4 +61,9 @@ def in_trailing_period(day: Column, as_of: date, period: str) -> Column:
         "mo": F.add_months(end, -count),
         "y": F.add_months(end, -12 * count),
     }
-    return day.between(starts[match[2]], end)
+    return starts[match[2]], end
+
+
+def in_range(value: Column, first: Column | None, last: Column | None) -> Column:
+    """Whether ``value`` lies in a range that includes its ends, either of which may be open."""
+    return (F.lit(True) if first is None else value >= first) & (F.lit(True) if last is None else value <= last)

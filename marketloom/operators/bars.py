@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.arrays import constant_array, count_at_most
-from marketloom.functions.dates import period_start
-from marketloom.functions.numbers import correlation, nan_to_null, positive, slope
+from marketloom.functions.dates import in_periods, period_start
+from marketloom.functions.numbers import correlation, positive, slope
 from marketloom.operators.joins import join_facts
 
 TRADING_DAYS_PER_YEAR = 252
@@ -26,41 +26,39 @@ MIN_WEEKS = 26
 
 def ohlc4() -> Column:
     """The mean of a bar's four prices; null if one is missing."""
-    return nan_to_null((F.col("open_price") + F.col("high_price") + F.col("low_price") + F.col("close_price")) / 4)
+    return F.expr("nanvl((open_price + high_price + low_price + close_price) / 4, NULL)")
+
+
+def start_column(interval: str) -> str:
+    """The name of the first day of a bar of this interval."""
+    return "week_start" if interval == "1wk" else "period_start"
 
 
 def bars_at(weeks: DataFrame, interval: str = "1wk") -> DataFrame:
-    """Bars of one interval with their ``ohlc4``. They start on ``week_start`` if weekly, else on ``period_start``."""
+    """Bars of one interval with their ``ohlc4``, each beginning on its ``start_column``."""
     start = "week_start" if interval == "1wk" else period_start(F.col("bar_date"), interval).alias("period_start")
     return _days(weeks).groupBy("ticker", start).agg(*_period_bar()).withColumn("ohlc4", ohlc4())
 
 
 def resample(weeks: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """Bars for each of the ``intervals``, from one pass."""
-    if not intervals:
-        raise ValueError("name at least one interval")
-    periods = [
-        F.struct(F.lit(interval).alias("bar_interval"), period_start(F.col("bar_date"), interval).alias("period_start"))
-        for interval in dict.fromkeys(intervals)
-    ]
-    placed = _days(weeks).select("*", F.inline(F.array(*periods)))
+    placed = _days(weeks).select("*", in_periods(F.col("bar_date"), intervals))
     return placed.groupBy("ticker", "bar_interval", "period_start").agg(*_period_bar())
 
 
 def _days(weeks: DataFrame) -> DataFrame:
-    return weeks.select("ticker", "week_start", F.inline("days")).where(F.col("bar_date").isNotNull())
+    return weeks.selectExpr("ticker", "week_start", "inline(days)").where("bar_date IS NOT NULL")
 
 
 def _period_bar() -> list[Column]:
     """Aggregates that make one bar of a period's days. A missing open or close yields to the nearest day's."""
-    day = F.col("bar_date")
     return [
-        F.min_by("open_price", F.when(F.col("open_price").isNotNull(), day)).alias("open_price"),
-        F.max("high_price").alias("high_price"),
-        F.min("low_price").alias("low_price"),
-        F.max_by("close_price", F.when(F.col("close_price").isNotNull(), day)).alias("close_price"),
-        F.sum("volume").alias("volume"),
-        F.count("*").alias("bar_count"),
+        F.expr("min_by(open_price, if(open_price IS NULL, NULL, bar_date)) AS open_price"),
+        F.expr("max(high_price) AS high_price"),
+        F.expr("min(low_price) AS low_price"),
+        F.expr("max_by(close_price, if(close_price IS NULL, NULL, bar_date)) AS close_price"),
+        F.expr("sum(volume) AS volume"),
+        F.expr("count(*) AS bar_count"),
     ]
 
 

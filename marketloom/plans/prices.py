@@ -1,4 +1,8 @@
-"""Jobs on daily price bars."""
+"""Jobs on daily price bars.
+
+Given a ``store_dir``, the output folder of a load, each reads the stored ``daily_bars`` in place of the raw downloads.
+Those are already deduplicated, and are laid out so that a few symbols or a short period cost next to nothing.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -6,16 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import in_trailing_period
+from marketloom.functions.dates import trailing_period
 from marketloom.models.components import principal_components
 from marketloom.operators import bars
-from marketloom.operators.records import of_tickers
 from marketloom.operators.reshape import widen
 from marketloom.runtime import materialize
 from marketloom.settings import AS_OF, BENCHMARK
 from marketloom.sinks.tables import publish
 from marketloom.sources.catalog import default_codes, default_entries, source_codes
-from marketloom.sources.price_bars import current_bars, current_weeks
+from marketloom.sources.price_history import read_prices
 from marketloom.sources.tables import read_whole_table
 
 # The columns of the standard panel, and the display names of the instruments that they show.
@@ -30,10 +33,15 @@ PANEL_COLUMNS = {
 
 
 def price_history_daily(
-    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, period: str = "2y", as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    period: str = "2y",
+    as_of: date = AS_OF,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Deliver the current daily bars of a trailing ``period``, for the ``symbols`` or else for every ticker."""
-    return current_bars(_recent_bars(spark, data_dir, symbols, period, as_of))
+    return read_prices(spark, data_dir, store_dir, symbols, trailing_period(as_of, period)).daily()
 
 
 def price_history_weekly(
@@ -44,18 +52,21 @@ def price_history_weekly(
     period: str = "2y",
     interval: str = "1wk",
     as_of: date = AS_OF,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Deliver bars with their four-price average; by default two years of Monday weeks for every ticker.
 
     Writes ``price_history_<interval>``.
     """
-    history = bars.bars_at(current_weeks(_recent_bars(spark, data_dir, symbols, period, as_of)), interval)
-    return publish(history, output_dir, f"price_history_{interval}")
+    weeks = read_prices(spark, data_dir, store_dir, symbols, trailing_period(as_of, period)).weeks()
+    return publish(bars.bars_at(weeks, interval), output_dir, f"price_history_{interval}")
 
 
-def resample_bars(spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1mo", "3mo")) -> DataFrame:
+def resample_bars(
+    spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1mo", "3mo"), store_dir: str | None = None
+) -> DataFrame:
     """Resample the whole price history to calendar periods; by default to months and quarters."""
-    return bars.resample(current_weeks(_all_bars(spark, data_dir)), intervals)
+    return bars.resample(read_prices(spark, data_dir, store_dir).weeks(), intervals)
 
 
 def market_panel(
@@ -65,19 +76,22 @@ def market_panel(
     instruments: Mapping[str, str] | None = None,
     period: str = "2y",
     as_of: date = AS_OF,
+    interval: str = "1wk",
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Align the weekly four-price averages of market instruments on one date axis, leaving gaps unfilled.
+    """Align the four-price averages of market instruments, weekly by default, on one date axis, leaving gaps unfilled.
 
     ``instruments`` maps display names to symbols, and an empty map means the catalog's defaults. Left out, the six
-    standard columns are returned. Writes ``market_panel``, whose columns have the display names.
+    standard columns are returned. The axis is ``week_start``, or ``period_start`` for any other ``interval``. Writes
+    ``market_panel``, whose columns have the display names.
     """
     catalog = read_whole_table(spark, data_dir, "series_catalog")
 
     def panel(symbols: Mapping[str, str | None]) -> DataFrame:
         tickers = {name: symbol and symbol.upper() for name, symbol in symbols.items()}
         known = [ticker for ticker in tickers.values() if ticker is not None]
-        weekly = price_history_weekly(spark, data_dir, symbols=known, period=period, as_of=as_of)
-        return widen(weekly, ["week_start"], "ticker", "ohlc4", tickers)
+        history = price_history_weekly(spark, data_dir, None, known, period, interval, as_of, store_dir)
+        return widen(history, [bars.start_column(interval)], "ticker", "ohlc4", tickers)
 
     if instruments is not None:
         return publish(panel(instruments or default_codes(catalog, "market")), output_dir, "market_panel")
@@ -86,48 +100,48 @@ def market_panel(
     return panel(source_codes(catalog, "market", PANEL_COLUMNS))
 
 
-def price_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_risk_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarise each ticker's whole price history by total return, volatility and deepest fall."""
-    return bars.risk_profile(current_bars(_all_bars(spark, data_dir)))
+    return bars.risk_profile(read_prices(spark, data_dir, store_dir).daily())
 
 
-def price_gaps(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+def price_gaps(
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK, store_dir: str | None = None
+) -> DataFrame:
     """Find the stretches of trading days that are missing from each ticker's prices, to download them again."""
-    downloaded = _all_bars(spark, data_dir)
-    calendar = bars.trading_days(current_bars(of_tickers(downloaded, benchmark)))
-    return bars.missing_stretches(current_bars(downloaded), calendar)
+    calendar = bars.trading_days(read_prices(spark, data_dir, store_dir, benchmark).daily())
+    return bars.missing_stretches(read_prices(spark, data_dir, store_dir).daily(), calendar)
 
 
-def price_trends(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def price_trends(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Give each ticker's moving averages, 52-week range and 52-week change on every day, to screen by price trend."""
-    return bars.trends(current_bars(of_tickers(_all_bars(spark, data_dir), symbols)))
+    return bars.trends(read_prices(spark, data_dir, store_dir, symbols).daily())
 
 
-def market_sensitivity(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def market_sensitivity(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Measure over two years how each ticker's weekly returns move with each default market instrument."""
-    growth = materialize(bars.weekly_growth(price_history_weekly(spark, data_dir, as_of=as_of)))
+    growth = materialize(bars.weekly_growth(price_history_weekly(spark, data_dir, as_of=as_of, store_dir=store_dir)))
     return bars.sensitivities(growth, default_entries(read_whole_table(spark, data_dir, "series_catalog"), "market"))
 
 
 def return_factor_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, factor_count: int = 3, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factor_count: int = 3,
+    as_of: date = AS_OF,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Learn the common movements in two years of all tickers' weekly returns, and each ticker's exposure to them.
 
     Writes the movements, week by week, as ``return_factors``.
     """
-    growth = bars.weekly_growth(price_history_weekly(spark, data_dir, as_of=as_of))
+    growth = bars.weekly_growth(price_history_weekly(spark, data_dir, as_of=as_of, store_dir=store_dir))
     returns = growth.withColumn("log_return", F.log("growth"))
     loadings, factors = principal_components(returns, factor_count, bars.MIN_WEEKS)
     publish(factors, output_dir, "return_factors")
     return loadings
-
-
-def _all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_whole_table(spark, data_dir, "price_bars")
-
-
-def _recent_bars(
-    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None, period: str, as_of: date
-) -> DataFrame:
-    return of_tickers(_all_bars(spark, data_dir), symbols).where(in_trailing_period(F.col("bar_date"), as_of, period))

@@ -3,28 +3,33 @@
 from pyspark.sql import SparkSession
 
 from marketloom.operators.snapshots import SNAPSHOT_VERSION
-from marketloom.sinks.tables import KeyedTable, LookupTable, PeriodTable, StoredTable, SummaryTable
+from marketloom.sinks.layout import BarTable, SortedTable
+from marketloom.sinks.tables import KeyedTable, PeriodTable, StoredTable, SummaryTable
+from marketloom.sources.info_payloads import PAYLOAD_VERSION
 from marketloom.sources.macro_payloads import OBSERVATION_KEY, OBSERVATION_VERSION
-from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION
 from marketloom.sources.screener_pages import PAGE_KEY, PAGE_VERSION
 from marketloom.sources.statement_lines import ITEM_KEY, LINE_VERSION
 from marketloom.sources.summary_pages import FETCH_VERSION
 
 # Tables of the newest row per key: the key, and the columns that tell which row is newest.
 KEYED_TABLES = {
-    "daily_bars": (BAR_KEY, BAR_VERSION),
+    "macro_observations": (OBSERVATION_KEY, OBSERVATION_VERSION),
     "statement_items": (ITEM_KEY, LINE_VERSION),
+    "statement_detail_items": (ITEM_KEY, LINE_VERSION),
+    "current_profiles": (("ticker",), PAYLOAD_VERSION),
+    "current_statistics": (("ticker",), PAYLOAD_VERSION),
     "current_metrics": (("ticker",), FETCH_VERSION),
     "current_fundamentals": (("ticker",), ("snapshot_date", *SNAPSHOT_VERSION)),
     "price_bars_quarantine": (("bar_id",), ("fetched_at",)),
     "statement_lines_quarantine": (("line_id",), ("fetched_at",)),
+    "statement_details_quarantine": (("line_id",), ("fetched_at",)),
+    "info_payloads_quarantine": (("payload_id",), ("fetched_at",)),
     "macro_payloads_quarantine": (("response_id", "entry_no"), ("fetched_at",)),
     "summary_pages_quarantine": (("fetch_id",), ("fetched_at",)),
 }
 
-# The same, for tables that are partitioned by their first key column because batches look up groups in them.
-LOOKUP_TABLES = {
-    "macro_observations": (OBSERVATION_KEY, OBSERVATION_VERSION),
+# The same, for tables that are sorted because batches look up values of their first key column.
+SORTED_TABLES = {
     "screener_page_records": (PAGE_KEY, PAGE_VERSION),
     "summary_readings": (("fetch_day", "ticker", "fetch_id"), ("fetched_at",)),
     "summary_fetches": (("hour_start", "fetch_id"), ("fetched_at",)),
@@ -46,8 +51,10 @@ def open_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
     """The Parquet table ``name`` of an output folder, as the kind of table that its job writes."""
     if name in KEYED_TABLES:
         return KeyedTable(spark, folder, name, *KEYED_TABLES[name])
-    if name in LOOKUP_TABLES:
-        return LookupTable(spark, folder, name, *LOOKUP_TABLES[name])
+    if name in SORTED_TABLES:
+        return SortedTable(spark, folder, name, *SORTED_TABLES[name])
+    if name == "daily_bars":
+        return BarTable(spark, folder, name)
     if name in SUMMARY_TABLES:
         return SummaryTable(spark, folder, name, SUMMARY_TABLES[name])
     if name in PERIOD_TABLES:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import period_start
-from marketloom.functions.numbers import nan_to_null
 from marketloom.operators.records import newest, upper_tickers
 
 BAR_KEY = ("ticker", "bar_date")
@@ -14,8 +13,8 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 def dated_bars(bars: DataFrame) -> DataFrame:
     """The bars that have a date, with upper-case tickers and null for NaN. Implausible prices stay as they are."""
-    dated = upper_tickers(bars).where(F.col("bar_date").isNotNull())
-    return dated.select(*BAR_KEY, *(nan_to_null(price).alias(price) for price in PRICES), "volume", *BAR_VERSION)
+    prices = (f"nanvl({price}, NULL) AS {price}" for price in PRICES)
+    return upper_tickers(bars).where("bar_date IS NOT NULL").selectExpr(*BAR_KEY, *prices, "volume", *BAR_VERSION)
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
@@ -32,10 +31,11 @@ def current_weeks(bars: DataFrame) -> DataFrame:
     This is a single aggregation with a buffer of fixed size. So it combines before the shuffle, leaves weekly bars
     nothing more to shuffle, and also serves as the state of a stream.
     """
-    bar = F.struct(*BAR_VERSION, "bar_date", *PRICES, "volume")
-    days = F.array(*(F.max(F.when(F.weekday("bar_date") == day, bar)) for day in range(7)))
+    bar = f"struct({', '.join([*BAR_VERSION, 'bar_date', *PRICES, 'volume'])})"
+    days = ", ".join(f"max({bar}) FILTER (WHERE weekday = {day})" for day in range(7))
     week_start = period_start(F.col("bar_date"), "1wk").alias("week_start")
-    return dated_bars(bars).groupBy("ticker", week_start).agg(days.alias("days"))
+    placed = dated_bars(bars).selectExpr("*", "weekday(bar_date) AS weekday")
+    return placed.groupBy("ticker", week_start).agg(F.expr(f"array({days}) AS days"))
 
 
 def rejected_bars(bars: DataFrame) -> DataFrame:
