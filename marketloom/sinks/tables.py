@@ -10,9 +10,8 @@ import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,16 +19,12 @@ from marketloom import files
 from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
 from marketloom.operators.timelines import join_days
-from marketloom.runtime import MAX_GROUP_ROWS, cached, limit_of
 
 _COMMIT = re.compile(r"(?P<number>[0-9]{8})-(?:(?P<full>full)|part|since-(?P<since>[0-9]+))\Z")
 
 # Merging writes only the batch. Beyond this many commits, the recent ones are folded into one to keep reads short.
 MAX_PARTS = 32
 
-# The numbers of key buckets that a commit can have.
-_BUCKET_COUNTS = [2**power for power in range(15)]
-
 
 def _first_covered(commit: re.Match) -> int:
     """The number of the first commit that this one stands for."""
@@ -182,40 +177,6 @@ class KeyedTable(_IncrementalTable):
         return newest(rows, self.keys, self.version)
 
 
-class LookupTable(KeyedTable):
-    """A keyed table from which each batch reads back the groups that it touched.
-
-    A commit is partitioned by ``key_bucket``, a hash of the first key column, into about one bucket for each
-    ``spark.marketloom.maxGroupRows`` rows. So what a lookup reads depends on its keys, not on the table's size.
-    """
-
-    def lookup(self, touched: DataFrame) -> DataFrame:
-        """The current rows that match ``touched``, a frame of the first key column and perhaps others."""
-        buckets = touched.select(F.explode(F.array(*map(self._bucket, _BUCKET_COUNTS)))).distinct().collect()
-        # A commit without the column is a single bucket.
-        is_touched = f"coalesce(key_bucket, 1) IN ({', '.join(str(row[0]) for row in buckets) or 'NULL'})"
-        folders = self.current_folders()
-        schema = self._load(folders[-1:]).withColumn("key_bucket", F.lit(1)).schema
-        commits = (self.spark.read.load(folder, self.file_format, schema).select(*schema.names) for folder in folders)
-        rows = reduce(DataFrame.union, commits).where(is_touched).drop("key_bucket")
-        return self._without_obsolete(join_facts(rows, touched.distinct(), touched.columns, "left_semi"))
-
-    def _bucket(self, count: int) -> Column:
-        """One of ``count`` buckets. They are numbered from ``count``, so one filter serves commits of every size."""
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(count)) + count
-
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        with cached(rows):
-            return super()._commit(rows, kind)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        count = min(2 ** (rows.count() // limit_of(rows, MAX_GROUP_ROWS)).bit_length(), _BUCKET_COUNTS[-1])
-        if count == 1:
-            return rows.coalesce(1).write
-        bucketed = rows.withColumn("key_bucket", self._bucket(count))
-        return bucketed.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
-
-
 class GroupedTable(_IncrementalTable):
     """A table of derived rows, in which a refreshed group's rows replace all that the group had before."""
 

@@ -10,6 +10,14 @@ from marketloom.operators.records import newest
 
 OBSERVATION_KEY = ("series_id", "obs_date")
 OBSERVATION_VERSION = ("fetched_at", "response_id", "entry_no")
+REJECT_FIELDS = {
+    "response_id": "bigint",
+    "entry_no": "int",
+    "series_id": "string",
+    "fetched_at": "timestamp_ntz",
+    "reason": "string",
+    "content": "string",
+}
 
 _ENTRY = "date:string,value:string"
 # What Spark reads, quotes included, in place of an unquoted number that is too large for a double.
@@ -49,13 +57,22 @@ def readings(parsed: DataFrame, where: Column | None = None) -> DataFrame:
     return chosen.select(*OBSERVATION_KEY, value.alias("obs_value"), *OBSERVATION_VERSION)
 
 
-def rejected_entries(parsed: DataFrame) -> DataFrame:
-    """What ``readings`` skips: unreadable payloads, which have no ``entry_no``, and entries without a real date."""
+def checked_entries(parsed: DataFrame) -> DataFrame:
+    """The ``readings`` and the ``rejected_entries`` together. Only the latter have a ``reason``."""
     has_bad_date = F.col("entry_no").isNotNull() & F.col("obs_date").isNull()
-    reason = F.when(F.col("is_unreadable"), "unreadable").when(has_bad_date, "bad_date").alias("reason")
-    content = F.coalesce("body", F.to_json("entry")).alias("content")
     entries = _dated_entries(parsed.withColumn("is_unreadable", F.col("entries").isNull()))
-    return entries.select("response_id", "entry_no", "series_id", "fetched_at", reason, content).dropna(subset="reason")
+    return entries.where(F.col("is_unreadable") | F.col("entry_no").isNotNull()).select(
+        *OBSERVATION_KEY,
+        parse_number(F.col("entry.value")).alias("obs_value"),
+        *OBSERVATION_VERSION,
+        F.when(F.col("is_unreadable"), "unreadable").when(has_bad_date, "bad_date").alias("reason"),
+        F.coalesce("body", F.to_json("entry")).alias("content"),
+    )
+
+
+def rejected_entries(parsed: DataFrame) -> DataFrame:
+    """What ``readings`` skips: unreadable payloads, which have no ``entry_no``, and entries without a real date."""
+    return checked_entries(parsed).dropna(subset="reason").select(*REJECT_FIELDS)
 
 
 def current_observations(payloads: DataFrame, where: Column | None = None) -> DataFrame:

@@ -12,13 +12,12 @@ from marketloom.functions.dates import hour_start
 from marketloom.operators.bars import bars_at
 from marketloom.operators.metrics import typed_metrics
 from marketloom.operators.records import upper_tickers
-from marketloom.operators.series import last_two_values
 from marketloom.operators.snapshots import SNAPSHOT_VERSION
 from marketloom.operators.valuation import MAGIC_INPUTS, magic_ratios, rank_by_magic_formula
-from marketloom.plans.loads import merge_observations
 from marketloom.runtime import cached, working_folder
 from marketloom.sinks.stores import open_table
 from marketloom.sources import macro_payloads, price_bars, screener_pages, summary_pages
+from marketloom.streaming import series_state
 from marketloom.streaming.arrivals import follow, landed_stream
 
 
@@ -96,19 +95,20 @@ def stream_macro_latest(
 ) -> DataFrame:
     """Keep ``latest_values`` current as responses and revisions arrive: each series' latest and previous value.
 
-    A revision can withdraw any value, so all of them are kept, in ``macro_observations``. What cannot be read goes to
-    ``macro_payloads_quarantine``.
+    A revision can withdraw any value, so all of them are kept, as the stream's state. A batch costs only the series
+    that it touches. What cannot be read goes to ``macro_payloads_quarantine``.
     """
     folder = f"{working_folder(spark, output_dir)}/stream_macro_latest"
-    observations = open_table(spark, folder, "macro_observations")
+    quarantine = open_table(spark, folder, "macro_payloads_quarantine")
     latest = open_table(spark, folder, "latest_values")
 
-    def apply(parsed: DataFrame) -> None:
-        touched = merge_observations(parsed, folder).select("series_id")
-        latest.refresh(last_two_values(observations.lookup(touched)))
+    def apply(updates: DataFrame) -> None:
+        with cached(updates):
+            quarantine.merge(series_state.rejects(updates))
+            latest.refresh(series_state.latest_values(updates))
 
-    payloads = landed_stream(spark, data_dir, "macro_payloads", folder)
-    follow(macro_payloads.parse_payloads(payloads), folder, apply, every)
+    parsed = macro_payloads.parse_payloads(landed_stream(spark, data_dir, "macro_payloads", folder))
+    follow(series_state.track_series(macro_payloads.checked_entries(parsed)), folder, apply, every)
     return latest.read().where(F.col("observation_count") > 0)
 
 
