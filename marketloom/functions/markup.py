@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketloom.runtime import shipped
 
+# Raise this whenever a reader would find something else in some page, so that cached readings are not used.
+READER_VERSION = 1
+
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -155,26 +158,31 @@ def read_pairs(body: str, class_name: str) -> list[tuple[str, str]]:
     return [(label, words(next_cell[cell])) for cell in labels if (label := words(cell))]
 
 
-def _per_page(read: Callable[..., list], item_type: pa.DataType, body: Column, *arguments: str) -> Column:
+def _per_page(read: Callable[..., list], item_type: pa.DataType, *arguments: str) -> Callable[[Column], Column]:
     list_type = pa.list_(item_type)
 
     def read_batch(bodies: pa.Array) -> pa.Array:
         return pa.array([read(page.as_py() or "", *arguments) for page in bodies], list_type)
 
-    # Calling it non-deterministic keeps the optimizer from copying it into filters, which would parse pages twice.
-    return F.arrow_udf(read_batch, from_arrow_type(list_type)).asNondeterministic()(body)
+    return F.arrow_udf(read_batch, from_arrow_type(list_type))
+
+
+def _only_once(reader: Callable[[Column], Column], body: Column) -> Column:
+    """Calling a reader non-deterministic keeps Spark from copying it into filters, which would parse pages twice."""
+    return reader.asNondeterministic()(body)
 
 
 def table_rows(body: Column, container_id: str, key_header: str) -> Column:
-    """``read_table`` for a column of pages."""
-    return _per_page(read_table, pa.list_(pa.string()), body, container_id, key_header)
+    """``read_table`` for a column of pages. Later filters on the pages' other columns still reach their scan."""
+    return _per_page(read_table, pa.list_(pa.string()), container_id, key_header)(body)
 
 
 def link_texts(body: Column, class_name: str) -> Column:
     """``read_links`` for a column of pages."""
-    return _per_page(read_links, pa.string(), body, class_name)
+    return _only_once(_per_page(read_links, pa.string(), class_name), body)
 
 
 def labelled_cells(body: Column, class_name: str) -> Column:
     """``read_pairs`` for a column of pages, as structs of ``label`` and ``raw_value``."""
-    return _per_page(read_pairs, pa.struct({"label": pa.string(), "raw_value": pa.string()}), body, class_name)
+    pair = pa.struct({"label": pa.string(), "raw_value": pa.string()})
+    return _only_once(_per_page(read_pairs, pair, class_name), body)

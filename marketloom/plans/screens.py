@@ -1,4 +1,7 @@
-"""Jobs that answer saved screens from the screener's stored result pages."""
+"""Jobs that answer saved screens from the screener's stored result pages.
+
+Those that parse the result tables take a ``cache_dir``, through which jobs and runs share what they have parsed.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -27,12 +30,14 @@ def resolve_screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir).drop("requested_at")
 
 
-def screener_table_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def screener_table_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
     """Extract the cells of the result table from the newest copy of every stored screener page.
 
     Writes ``screener_cells``, and ``screener_pages_without_table`` for the pages that need another fetch.
     """
-    tables = screener_pages.page_tables(read_bodies(spark, data_dir, "screener_pages"))
+    tables = screener_pages.page_tables(read_bodies(spark, data_dir, "screener_pages"), cache_dir)
     if output_dir:
         tables = materialize(tables)
         publish(screener_pages.pages_without_table(tables), output_dir, "screener_pages_without_table")
@@ -58,7 +63,11 @@ def screener_page_manifest(
 
 
 def run_screen(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, screen_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    screen_ids: Sequence[int] | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Answer every valid saved screen from its stored pages: four views merged, typed, ordered and limited.
 
@@ -67,7 +76,7 @@ def run_screen(
     """
     requests = _of_screens(read_requests(spark, data_dir), screen_ids)
     valid = requests.where("is_valid")
-    answers = screening.answer_screens(valid, _view_rows(spark, data_dir, screen_ids))
+    answers = screening.answer_screens(valid, _view_rows(spark, data_dir, screen_ids, cache_dir))
     if output_dir:
         answers = materialize(answers)
         publish(requests.where(~F.col("is_valid")), output_dir, "invalid_screen_requests")
@@ -81,13 +90,14 @@ def ranked_screen(
     output_dir: str | None = None,
     factors: Mapping[str, str] = SCORING_FACTORS,
     screen_ids: Sequence[int] | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Score each stored screen, without financials and utilities, by its factors' ranks overall and in industry.
 
     ``factors`` maps fields to ``ascending`` or ``descending``, best first. Given ``screen_ids``, only those screens
     are read. Writes ``ranked_screens``, in which each row has all its merged fields, typed, in the map ``fields``.
     """
-    rows = _view_rows(spark, data_dir, screen_ids)
+    rows = _view_rows(spark, data_dir, screen_ids, cache_dir)
     if output_dir:
         scored = _scored_with_fields(rows, factors, output_dir).drop("cells", "types")
     else:
@@ -102,19 +112,22 @@ def scored_screen_fields(
     output_dir: str | None = None,
     factors: Mapping[str, str] = SCORING_FACTORS,
     screen_ids: Sequence[int] | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Deliver every field of the rows of ``ranked_screen``, with percentages and all-number fields as numbers.
 
     Types are decided for each screen, after its financials and utilities are dropped. Writes ``ranked_screens``.
     """
-    scored = _scored_with_fields(_view_rows(spark, data_dir, screen_ids), factors, output_dir)
+    scored = _scored_with_fields(_view_rows(spark, data_dir, screen_ids, cache_dir), factors, output_dir)
     return typed_cells(scored.select("screen_id", "row_position", "ticker", "cells", "types"))
 
 
-def screen_with_summaries(spark: SparkSession, data_dir: str, metrics: Sequence[str] = FOLLOW_UP_METRICS) -> DataFrame:
+def screen_with_summaries(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] = FOLLOW_UP_METRICS, cache_dir: str | None = None
+) -> DataFrame:
     """Follow each screen's rows with their summary metrics, as known when the screen was requested."""
-    valid = read_requests(spark, data_dir).where("is_valid")
-    answers = materialize(screening.answer_screens(valid, _view_rows(spark, data_dir)).drop("cells", "types"))
+    valid, rows = read_requests(spark, data_dir).where("is_valid"), _view_rows(spark, data_dir, None, cache_dir)
+    answers = materialize(screening.answer_screens(valid, rows).drop("cells", "types"))
     pages = summary_pages.with_metrics(summary_pages.usable_pages(read_bodies(spark, data_dir, "summary_pages")))
     facts = pages.select("ticker", "fetched_at", "fetch_id", *metric_numbers(metrics))
     followed = with_known_at(answers, F.upper("ticker"), "requested_at", facts, "page")
@@ -125,8 +138,11 @@ def _of_screens(rows: DataFrame, screen_ids: Sequence[int] | None) -> DataFrame:
     return rows if screen_ids is None else rows.where(F.col("screen_id").isin(list(screen_ids)))
 
 
-def _view_rows(spark: SparkSession, data_dir: str, screen_ids: Sequence[int] | None = None) -> DataFrame:
-    return screener_pages.page_view_rows(_of_screens(read_bodies(spark, data_dir, "screener_pages"), screen_ids))
+def _view_rows(
+    spark: SparkSession, data_dir: str, screen_ids: Sequence[int] | None, cache_dir: str | None
+) -> DataFrame:
+    pages = _of_screens(read_bodies(spark, data_dir, "screener_pages"), screen_ids)
+    return screener_pages.page_view_rows(pages, cache_dir)
 
 
 def _scored_with_fields(rows: DataFrame, factors: Mapping[str, str], output_dir: str | None) -> DataFrame:

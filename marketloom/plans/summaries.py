@@ -1,4 +1,7 @@
-"""Jobs on the stored company summary pages."""
+"""Jobs on the stored company summary pages.
+
+Those that parse every page take a ``cache_dir``, through which jobs and runs share what they have parsed.
+"""
 
 from collections.abc import Sequence
 
@@ -47,12 +50,14 @@ def blocked_page_quarantine(
     return publish(blocked_pages(pages, url_template), output_dir, "blocked_summary_pages")
 
 
-def summary_metrics_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def summary_metrics_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
     """Extract the raw label and value pairs of every served page, in page order.
 
     Writes ``summary_pairs``.
     """
-    pages = once_per_fetch(parse_pages(read_bodies(spark, data_dir, "summary_pages")))
+    pages = once_per_fetch(parse_pages(read_bodies(spark, data_dir, "summary_pages"), cache_dir=cache_dir))
     pairs = pages.select("fetch_id", "ticker", F.posexplode("pairs").alias("index", "pair"))
     numbered = pairs.select("fetch_id", (F.col("index") + 1).alias("pair_no"), "ticker", "pair.*")
     return publish(numbered, output_dir, "summary_pairs")
@@ -64,13 +69,14 @@ def company_summary(
     output_dir: str | None = None,
     url_template: str = SUMMARY_URL,
     tickers: Sequence[str] | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Turn every stored summary page into typed metrics, or into a row that says it is blocked or empty.
 
     Given ``tickers``, only their pages are read. Writes ``summary_documents``, one per page.
     """
     fetched = of_tickers(read_bodies(spark, data_dir, "summary_pages"), tickers)
-    pages = with_metrics(once_per_fetch(parse_pages(fetched, url_template)))
+    pages = with_metrics(once_per_fetch(parse_pages(fetched, url_template, cache_dir)))
     if output_dir:
         pages = materialize(pages)
         publish_documents(summary_documents(pages, url_template), output_dir, "summary_documents")
@@ -88,15 +94,15 @@ def summary_metrics_wide(spark: SparkSession, data_dir: str, metrics: Sequence[s
     )
 
 
-def summary_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_layout_drift(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Track month by month which metrics the pages show, and flag those that a redesign has dropped."""
-    return monthly_presence(_usable_pages(spark, data_dir))
+    return monthly_presence(_usable_pages(spark, data_dir, cache_dir))
 
 
-def approx_metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_profile(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Estimate for each summary metric how many companies report it, how varied it is, and its typical value."""
-    return sketch_metrics(_usable_pages(spark, data_dir))
+    return sketch_metrics(_usable_pages(spark, data_dir, cache_dir))
 
 
-def _usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_metrics(once_per_fetch(usable_pages(read_bodies(spark, data_dir, "summary_pages"))))
+def _usable_pages(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
+    return with_metrics(once_per_fetch(usable_pages(read_bodies(spark, data_dir, "summary_pages"), cache_dir)))

@@ -9,6 +9,7 @@ from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
 from marketloom.operators.reshape import explode_range
 from marketloom.operators.views import VIEW_CODES, field_name
+from marketloom.sources.page_cache import with_reading
 
 ROWS_PER_PAGE = 20
 PAGE_KEY = ("screen_id", "view_code", "page_offset")
@@ -17,15 +18,18 @@ PAGE_VERSION = ("fetched_at", "page_id")
 _GROUPED_NUMBER = r"\A[+-]?[0-9][0-9,]*+(?:\.[0-9]+)?\z"
 
 
-def page_tables(pages: DataFrame) -> DataFrame:
+def page_tables(pages: DataFrame, cache_dir: str | None = None) -> DataFrame:
     """The result ``table`` of the newest copy of each page, header row first; empty where the page has none.
 
     The page at offset 0 repeats the first page and is skipped. Pages are parsed before the newest is chosen: retries
-    are few, and the table is much smaller to shuffle than its page.
+    are few, and the table is much smaller to shuffle than its page. With ``cache_dir``, only new bodies are.
     """
-    table = table_rows(F.col("body"), "screener-table", "ticker")
-    parsed = pages.where(F.col("page_offset") > 0).select(*PAGE_KEY, *PAGE_VERSION, table.alias("table"))
-    return newest(parsed, PAGE_KEY, PAGE_VERSION)
+    listing = pages.where(F.col("page_offset") > 0).select(*PAGE_KEY, *PAGE_VERSION, "body")
+    return newest(with_reading(listing, "page_id", _result_table, "table", cache_dir), PAGE_KEY, PAGE_VERSION)
+
+
+def _result_table(body: Column) -> Column:
+    return table_rows(body, "screener-table", "ticker")
 
 
 def pages_without_table(tables: DataFrame) -> DataFrame:
@@ -46,32 +50,25 @@ def table_cells(tables: DataFrame) -> DataFrame:
     )
 
 
-def page_view_rows(pages: DataFrame) -> DataFrame:
+def page_view_rows(pages: DataFrame, cache_dir: str | None = None) -> DataFrame:
     """The rows of the pages' tables, in the form that ``operators.views.merge_view_rows`` takes."""
-    return _data_rows(page_tables(pages), F.transform(F.get("table", 0), field_name)).select(
-        "screen_id",
-        "view_code",
-        (F.shiftleft(F.col("page_offset").cast("long"), 32) + F.col("row_pos")).alias("row_no"),
-        F.col("headers").alias("fields"),
-        "cells",
-    )
+    rows = _data_rows(page_tables(pages, cache_dir), F.transform(F.get("table", 0), field_name))
+    row_no = "shiftleft(bigint(page_offset), 32) + row_pos AS row_no"
+    return rows.selectExpr("screen_id", "view_code", row_no, "headers AS fields", "cells")
 
 
 def _data_rows(tables: DataFrame, headers: Column) -> DataFrame:
-    """One row per data row, with ``headers`` and ``cells`` cut to the same length."""
-    rows = tables.withColumn("headers", headers).select("*", F.posexplode("table").alias("row_pos", "row"))
-    return rows.where(F.col("row_pos") > 0).select(
+    """One row per data row, with ``headers`` and ``cells`` cut to the same length. Numbers lose their commas."""
+    rows = tables.withColumn("headers", headers).selectExpr("*", "posexplode(`table`) AS (row_pos, texts)")
+    ungrouped = f"if(contains(text, ',') AND text RLIKE r'{_GROUPED_NUMBER}', replace(text, ','), text)"
+    return rows.where("row_pos > 0").selectExpr(
         *PAGE_KEY,
         "row_pos",
-        F.slice("headers", 1, F.size("row")).alias("headers"),
-        F.transform(F.slice("row", 1, F.size("headers")), _without_grouping_commas).alias("cells"),
+        "slice(headers, 1, size(texts)) AS headers",
+        f"transform(slice(texts, 1, size(headers)), text -> {ungrouped}) AS cells",
     )
 
 
-def _without_grouping_commas(cell: Column) -> Column:
-    return F.when(cell.contains(",") & cell.rlike(_GROUPED_NUMBER), F.replace(cell, F.lit(","))).otherwise(cell)
-
-
 def page_records(pages: DataFrame) -> DataFrame:
     """The pages without their bodies. A page at offset 0 has the ``page_count`` of its view.
 

@@ -10,6 +10,7 @@ from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest, upper_tickers
 from marketloom.runtime import materialize
 from marketloom.settings import SUMMARY_URL
+from marketloom.sources.page_cache import with_reading
 from marketloom.sources.tables import spread
 
 FETCH_VERSION = ("fetched_at", "fetch_id")
@@ -46,10 +47,14 @@ def served_pages(pages: DataFrame) -> DataFrame:
     return once_per_fetch(pages.where(block_reason().isNull()))
 
 
-def parse_pages(pages: DataFrame, url_template: str = SUMMARY_URL) -> DataFrame:
-    """Replace each body by its label and value ``pairs``. A blocked page has a ``reason`` and ``detail``."""
-    pairs = labelled_cells(F.when(F.col("reason").isNull(), F.col("body")), "semi-bold")
-    return _classified(pages, url_template).select(*_FETCH_COLUMNS, pairs.alias("pairs"))
+def parse_pages(pages: DataFrame, url_template: str = SUMMARY_URL, cache_dir: str | None = None) -> DataFrame:
+    """Replace each body by its label and value ``pairs``. A blocked page has a ``reason`` and ``detail``.
+
+    With ``cache_dir``, only bodies that are new to it are parsed.
+    """
+    served_body = F.when(F.col("reason").isNull(), F.col("body")).alias("body")
+    fetches = _classified(pages, url_template).select(*_FETCH_COLUMNS, served_body)
+    return with_reading(fetches, "fetch_id", lambda body: labelled_cells(body, "semi-bold"), "pairs", cache_dir)
 
 
 def once_per_fetch(pages: DataFrame) -> DataFrame:
@@ -57,9 +62,10 @@ def once_per_fetch(pages: DataFrame) -> DataFrame:
     return newest(pages, ["fetch_id"], ["fetched_at"])
 
 
-def usable_pages(pages: DataFrame) -> DataFrame:
+def usable_pages(pages: DataFrame, cache_dir: str | None = None) -> DataFrame:
     """The parsed pages that have at least one metric, repeated deliveries included."""
-    return parse_pages(pages.where(block_reason().isNull())).where(_has_metric()).drop("reason", "detail")
+    parsed = parse_pages(pages.where(block_reason().isNull()), cache_dir=cache_dir)
+    return parsed.where(_has_metric()).drop("reason", "detail")
 
 
 def newest_usable_pages(pages: DataFrame) -> DataFrame:
