@@ -122,6 +122,33 @@ def membership_changes(history: DataFrame, presets: Mapping[str, str | Sequence[
     return _on_calendar(history).select(F.array(*moves).alias("moves")).select(F.inline(F.array_compact("moves")))
 
 
+def fair_values(history: DataFrame) -> DataFrame:
+    """Each ticker's latest ``snapshot_date`` and ``current_price``, and what it would cost at its own usual multiples.
+
+    Each of price to earnings, to book value and to free cash flow that is sound now and was on some earlier date gives
+    an estimate, from its median over those dates. ``fair_value`` is the mean of the ``estimate_count`` estimates.
+    """
+    day, price, is_latest = F.col("snapshot_date"), positive(F.col("current_price")), F.col("is_latest")
+    per_share = [price / positive(F.col(base)) for base in ("trailing_eps", "book_value")]
+
+    def now(value: Column) -> Column:
+        return F.max(F.when(is_latest, value))
+
+    estimates = (
+        F.try_divide(now(price) * F.median(F.when(~is_latest, multiple)), now(multiple))
+        for multiple in (*per_share, positive(F.col("p_fcf")))
+    )
+    dated = current_snapshots(history).withColumn("is_latest", day == F.max(day).over(Window.partitionBy("ticker")))
+    tickers = dated.groupBy("ticker").agg(
+        F.max(day).alias("snapshot_date"),
+        now(price).alias("current_price"),
+        F.array_compact(F.array(*estimates)).alias("estimates"),
+    )
+    mean = F.try_divide(F.aggregate("estimates", F.lit(0.0), lambda total, one: total + one), F.size("estimates"))
+    valued = tickers.withColumns({"estimate_count": F.size("estimates"), "fair_value": nan_to_null(mean)})
+    return valued.drop("estimates")
+
+
 def daily_price_ratios(daily: DataFrame, history: DataFrame) -> DataFrame:
     """Each close as a multiple of the Graham number and Lynch value, from the fundamentals fetched before that day.
 

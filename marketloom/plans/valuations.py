@@ -1,6 +1,7 @@
 """Jobs that value companies, from typed fundamentals or from raw statements and payloads."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from marketloom.operators.joins import Facts
 from marketloom.operators.quality import quality_scores
 from marketloom.operators.records import newest, upper_tickers
 from marketloom.operators.screening import leading_rows
+from marketloom.operators.selection import ascending
+from marketloom.operators.snapshots import fair_values
 from marketloom.operators.statements import latest_figures
 from marketloom.plans.summaries import summary_metrics_wide
 from marketloom.sinks.tables import publish
@@ -33,7 +36,7 @@ def magic_formula_top30(spark: SparkSession, data_dir: str, count: int = 30) ->
     """Pick the 30 companies that rank best by the magic formula."""
     companies = read_table(spark, data_dir, "companies")
     ranked = valuation.rank_by_magic_formula(companies, ["company_id"], keep=["company_name"])
-    best = leading_rows(ranked, [F.asc_nulls_last("total_rank"), "ticker", "company_id"], count)
+    best = leading_rows(ranked, [*ascending(F.col("total_rank")), "ticker", "company_id"], count)
     return best.select("row_position", "company_id", "ticker", "company_name", "sector_key", *_RATIOS, *_TOTALS)
 
 
@@ -90,18 +93,37 @@ def valuation_from_statements(spark: SparkSession, data_dir: str, output_dir: st
 def valuation_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ticker its price-to-Graham and price-to-Lynch ratios from its summary page, or else computed."""
     metrics = {"graham": "price_to_graham_number", "lynch": "price_to_lynch_fair_value"}
-    fetched = upper_tickers(read_table(spark, data_dir, "summary_pages")).select("ticker").distinct()
-    reported = fetched.join(summary_metrics_wide(spark, data_dir, list(metrics.values())), "ticker", "left")
+    reported = _reported(spark, data_dir, list(metrics.values()))
     listings = upper_tickers(read_table(spark, data_dir, "companies")).where(F.col("ticker").isNotNull())
     computed = newest(listings, ["ticker"], ["company_id"]).withColumns(valuation.price_ratios())
+    ratios = (
+        _stated_or_computed(F.col(metric), F.col(f"{name}_ratio"), f"{name}_ratio", f"{name}_source")
+        for name, metric in metrics.items()
+    )
+    return reported.join(computed, "ticker", "full").select("ticker", *chain.from_iterable(ratios))
+
+
+def fair_value_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each company at its own usual past multiples, as a fallback for its summary page's price to fair value.
+
+    ``ratio_source`` says whether ``price_to_fair_value`` is the page's or was computed. Pages never affect the value.
+    """
+    name = "price_to_fair_value"
+    valued = fair_values(read_table(spark, data_dir, "company_history"))
+    both = valued.join(_reported(spark, data_dir, [name]), "ticker", "full").fillna({"estimate_count": 0})
+    ratio = _stated_or_computed(F.col(name), F.try_divide("current_price", "fair_value"), name, "ratio_source")
+    return both.select("ticker", "snapshot_date", "estimate_count", "fair_value", *ratio)
+
+
+def _reported(spark: SparkSession, data_dir: str, metrics: Sequence[str]) -> DataFrame:
+    """Every ticker whose summary page was ever fetched, with what its newest usable one says of the ``metrics``."""
+    fetched = upper_tickers(read_table(spark, data_dir, "summary_pages")).select("ticker").distinct()
+    return fetched.join(summary_metrics_wide(spark, data_dir, metrics), "ticker", "left")
 
-    def ratio_and_source(name: str) -> tuple[Column, Column]:
-        stated, own = F.col(metrics[name]), F.col(f"{name}_ratio")
-        source = F.when(stated.isNotNull(), "summary").when(own.isNotNull(), "computed").otherwise("none")
-        return F.coalesce(stated, own).alias(f"{name}_ratio"), source.alias(f"{name}_source")
 
-    both = reported.join(computed, "ticker", "full")
-    return both.select("ticker", *ratio_and_source("graham"), *ratio_and_source("lynch"))
+def _stated_or_computed(stated: Column, own: Column, name: str, source_name: str) -> tuple[Column, Column]:
+    source = F.when(stated.isNotNull(), "summary").when(own.isNotNull(), "computed").otherwise("none")
+    return F.coalesce(stated, own).alias(name), source.alias(source_name)
 
 
 def quality_scores_from_statements(spark: SparkSession, data_dir: str, blocked_only: bool = True) -> DataFrame:
