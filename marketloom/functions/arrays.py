@@ -20,11 +20,6 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
-def first_match(keys: Column, values: Column, key: Column | str) -> Column:
-    """Of two parallel arrays, the value at the first occurrence of ``key``, or null."""
-    return F.get(values, F.array_position(keys, key).cast("int") - 1)
-
-
 def last_per_key(entries: Column, key: str) -> Column:
     """Of an array of structs, the last entry for each value of the field ``key``, in key order."""
     numbered = F.transform(entries, lambda entry, index: F.struct(entry[key].alias("key"), index, entry.alias("entry")))

@@ -8,10 +8,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketloom.functions.text import strip
+from marketloom.functions.text import WHITE_SPACE, strip
 
 # Spark's own cast is too generous for cells: it also reads '5F', '1.5D' and 'NaN'.
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -72,7 +72,7 @@ def slope(response: str, cause: str) -> Column:
 
 
 def _as_number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
 
 
 def parse_number(text: Column) -> Column:
@@ -83,3 +83,8 @@ def parse_number(text: Column) -> Column:
 def parse_cell(cell: Column) -> Column:
     """Read a screener cell: a number with any trailing percent signs, unscaled, so that ``12%`` is 12."""
     return _as_number(F.rtrim(strip(cell), F.lit("%")))
+
+
+def is_number_cell(cell: Column) -> Column:
+    """Whether ``parse_cell`` would give a number, at a fraction of its cost; null for null."""
+    return cell.rlike(rf"\A[{WHITE_SPACE}]*?{_NUMBER}%*+[{WHITE_SPACE}]*?\z")

@@ -9,13 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import parse_cell, parse_number
+from marketloom.functions.numbers import is_number_cell, parse_cell, parse_number
 from marketloom.functions.text import strip
 from marketloom.operators.joins import join_facts
 from marketloom.operators.reshape import column_names, computed_once, unused_names
 from marketloom.operators.views import StoredViews, layout
 from marketloom.runtime import materialize
 
+_HAS_MAJORITY = "parsed_count * 2 >= non_null_count"
+
 
 def long_cells(merged: DataFrame) -> DataFrame:
     """One row per merged row and field, with ``field_name`` and ``cell`` in place of ``cells``."""
@@ -40,7 +42,7 @@ def field_profile(merged: DataFrame) -> DataFrame:
 
 def majority_rule() -> Column:
     """A field is numeric if at least half its filled cells parse. Placeholders such as ``-`` vote against."""
-    return F.when(F.col("parsed_count") * 2 >= F.col("non_null_count"), "number").otherwise("text")
+    return F.when(F.expr(_HAS_MAJORITY), "number").otherwise("text")
 
 
 def cautious_rule() -> Column:
@@ -62,24 +64,23 @@ def majority_types(views: StoredViews) -> DataFrame:
 
     No row is merged for this: a cell votes once for each merged row that it would be in.
     """
-    weight, cell = F.col("weight"), F.col("cell")
-    by_view = views.weighted_cells().groupBy("screen_id", "field", "view_no")
-    votes = by_view.agg(
-        F.min("place").alias("place"),
-        F.sum(weight).alias("row_count"),
-        F.sum(F.when(cell.isNotNull(), weight).otherwise(0)).alias("non_null_count"),
-        F.sum(F.when(parse_cell(cell).isNotNull(), weight).otherwise(0)).alias("parsed_count"),
+    cells = views.weighted_cells().withColumn("parses", is_number_cell(F.col("cell")))
+    votes = cells.groupBy("screen_id", "field", "view_no").agg(
+        F.expr("min(place) AS place"),
+        F.expr("sum(weight) AS row_count"),
+        F.expr("sum(if(cell IS NULL, 0, weight)) AS non_null_count"),
+        F.expr("sum(if(parses, weight, 0)) AS parsed_count"),
     )
     by_field = votes.repartition("screen_id").groupBy("screen_id", "field")
     owned = by_field.agg(
-        F.min("place").alias("place"),
-        F.min_by(majority_rule(), "place").alias("typed_as"),
-        F.sum("row_count").alias("row_count"),
+        F.expr("min(place) AS place"),
+        F.expr(f"if(min_by({_HAS_MAJORITY}, place), 'number', 'text') AS typed_as"),
+        F.expr("sum(row_count) AS row_count"),
     )
     return owned.groupBy("screen_id").agg(
         layout().alias("layout"),
-        F.map_from_entries(F.collect_list(F.struct("field", "typed_as"))).alias("types"),
-        F.max("row_count").alias("most_rows"),
+        F.expr("map_from_entries(collect_list(struct(field, typed_as))) AS types"),
+        F.expr("max(row_count) AS most_rows"),
     )
 
 

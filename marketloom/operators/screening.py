@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import parse_cell
 from marketloom.functions.text import empty_to_null
 from marketloom.operators import filters
-from marketloom.operators.field_types import cautious_rule, majority_types, number_value, with_types
+from marketloom.operators.field_types import cautious_rule, majority_types, with_types
 from marketloom.operators.joins import Facts
 from marketloom.operators.ordering import Rank, with_position, with_position_by_ranks
 from marketloom.operators.records import first_rows, without_nan
+from marketloom.operators.selection import ascending, up_to_kth
 from marketloom.operators.views import MERGED_KEY, StoredViews, merged_cells, owned_cell
 from marketloom.runtime import MAX_GROUP_ROWS, limit_of
 
@@ -27,15 +28,20 @@ SCORING_FACTORS = {"roa": "descending", "p/fcf": "ascending"}
 _MAX_TOP_ROWS = 10_000
 # Spark does the same for each group of a window up to this many.
 _MAX_TOP_ROWS_PER_SCREEN = 1000
-_WAYS = ("top", "whole", "sliced")
+_WAYS = ("top", "whole", "selected", "sliced")
 
 
-def leading_rows(rows: DataFrame, order: Sequence, limit: int | None) -> DataFrame:
-    """The first ``limit`` rows, or all for 0 or None, with their ``row_position``."""
+def leading_rows(rows: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:
+    """The first ``limit`` rows by the ascending columns ``order``, or all for 0 or None, with their ``row_position``.
+
+    Whatever the limit, only those rows and their ties are sorted.
+    """
     if limit is not None and limit < 0:
         raise ValueError(f"a limit cannot be negative: {limit}")
     if limit and limit <= _MAX_TOP_ROWS:
         rows = rows.orderBy(*order).limit(limit)
+    elif limit:
+        rows = up_to_kth(rows, F.struct(*order), F.lit(limit))
     numbered = with_position(rows, order)
     return numbered.where(F.col("row_position") <= limit) if limit else numbered
 
@@ -46,8 +52,8 @@ def screen_companies(companies: DataFrame, codes: str | Sequence[str], order: st
     if field not in companies.columns:
         raise ValueError(f"unknown sort order {order!r}")
     matches = without_nan(companies.where(filters.all_conditions(codes))).withColumn("ticker", F.lower("ticker"))
-    direction = F.desc_nulls_last if order.startswith("-") else F.asc_nulls_last
-    return leading_rows(matches, [direction(field), F.asc_nulls_last("ticker"), "company_id"], limit)
+    first = ascending(F.col(field), dict(companies.dtypes)[field], order.startswith("-"))
+    return leading_rows(matches, [*first, *ascending(F.col("ticker")), "company_id"], limit)
 
 
 def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
@@ -56,47 +62,56 @@ def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
     Fields are typed over all of a screen's rows and the rows sorted before the limit applies, so a limit changes
     neither a field's type nor which rows lead. Until then only the cell to sort by is looked at.
     """
-    views = StoredViews(view_rows)
-    field, limit = filters.sort_field(F.col("sort_order")), F.nullif("row_limit", F.lit(0))
-    fits_one_task = F.col("most_rows") <= limit_of(requests, MAX_GROUP_ROWS)
-    way = F.when(limit <= _MAX_TOP_ROWS_PER_SCREEN, "top").when(fits_one_task, "whole").otherwise("sliced")
+    views, order = StoredViews(view_rows), F.col("sort_order")
     asked = majority_types(views).join(requests, "screen_id")
+    asked = asked.withColumns({"sort_field": filters.sort_field(order), "descends": filters.descends(order)})
+    way = f"""CASE WHEN row_limit BETWEEN 1 AND {_MAX_TOP_ROWS_PER_SCREEN} THEN 'top'
+                   WHEN most_rows <= {limit_of(requests, MAX_GROUP_ROWS)} THEN 'whole'
+                   WHEN row_limit BETWEEN 1 AND most_rows - 1 THEN 'selected'
+                   ELSE 'sliced' END"""
     screens = Facts.store(
-        asked.select(
-            *("screen_id", "requested_at", "layout", "types"),
-            F.coalesce(limit, "most_rows").alias("row_limit"),
-            way.alias("way"),
-            filters.descends(F.col("sort_order")).alias("descends"),
-            F.get(F.filter("layout", lambda entry: entry["field"] == field), 0).alias("sort_entry"),
-            F.when(field == "ticker", "ticker").otherwise(F.col("types")[field]).alias("sort_type"),
+        asked.selectExpr(
+            *("screen_id", "requested_at", "layout", "types", "descends"),
+            "coalesce(nullif(row_limit, 0), most_rows) AS row_limit",
+            f"{way} AS way",
+            "get(filter(layout, entry -> entry.field = sort_field), 0) AS sort_entry",
+            "if(sort_field = 'ticker', 'ticker', types[sort_field]) AS sort_type",
         ),
-        *(F.max(F.when(F.col("way") == name, F.col("row_limit"))) for name in _WAYS),
+        *(F.expr(f"max(if(way = '{name}', row_limit, NULL))") for name in _WAYS),
     )
+    rows = _with_sort_keys(views, screens)
     ways = [(name, highest) for name, highest in zip(_WAYS, screens.measures) if highest] or [("top", 1)]
-    kept = reduce(DataFrame.unionByName, (_kept_variants(views, screens, *taken) for taken in ways))
+    kept = reduce(DataFrame.union, (_kept_variants(rows, *taken) for taken in ways))
     answered = screens.part("screen_id", "requested_at", "layout", "types").join(kept, ["screen_id"])
     cells = merged_cells().alias("cells")
     return answered.select("screen_id", "requested_at", "row_position", "ticker", cells, "types")
 
 
-def _kept_variants(views: StoredViews, screens: Facts, way: str, highest_limit: int) -> DataFrame:
+def _with_sort_keys(views: StoredViews, screens: Facts) -> DataFrame:
+    variants = views.variants(screens.part("screen_id", "way", "row_limit", "descends", "sort_entry", "sort_type"))
+    cell = owned_cell("sort_entry")
+    number = parse_cell(F.expr(f"if(sort_type = 'number', {cell}, NULL)"))
+    text = F.expr(f"CASE sort_type WHEN 'ticker' THEN ticker WHEN 'text' THEN {cell} END")
+    keys = filters.sort_keys(number, text, F.col("descends"))
+    return variants.withColumns(keys).selectExpr(*MERGED_KEY, "parts", "way", "row_limit", *keys)
+
+
+def _kept_variants(variants: DataFrame, way: str, highest_limit: int) -> DataFrame:
     """Order and limit the screens that go one ``way``.
 
     Of a ``top`` screen each task keeps only its own leading rows before the shuffle. A ``whole`` one fits one task, and
-    is both merged and sorted there, after a single shuffle. A ``sliced`` one is sorted in many.
+    is sorted there. A ``sliced`` one is sorted in many; so is a ``selected`` one, but only up to its limit's key.
     """
-    chosen = screens.part("screen_id", "row_limit", "descends", "sort_entry", "sort_type", where=F.col("way") == way)
-    cell, sort_type = owned_cell(F.col("sort_entry")), F.col("sort_type")
-    text = F.when(sort_type == "ticker", F.col("ticker")).when(sort_type == "text", cell)
-    keys = filters.sort_keys(number_value(cell, sort_type), text, F.col("descends"))
-    rows = chosen.join(views.variants(chosen, by_screen=way == "whole"), ["screen_id"]).withColumns(keys)
-    rows, order = rows.select(*MERGED_KEY, "parts", "row_limit", *keys), [*filters.by_sort_keys(), *MERGED_KEY[1:]]
-    if way == "sliced":
+    rows, order = variants.where(f"way = '{way}'"), [*filters.by_sort_keys(), *MERGED_KEY[1:]]
+    if way == "selected":
+        key = F.struct(*filters.ascending_sort_keys(), *MERGED_KEY[1:])
+        rows = up_to_kth(rows, key, F.col("row_limit"), "screen_id")
+    if way in ("selected", "sliced"):
         numbered = with_position(rows, order, ["screen_id"])
     else:
         numbered = first_rows(rows, ["screen_id"], order, highest_limit, "row_position")
-    position = F.col("row_position")
-    return numbered.where(position <= F.col("row_limit")).select("screen_id", position.cast("long"), "ticker", "parts")
+    kept = numbered.where("row_position <= row_limit")
+    return kept.selectExpr("screen_id", "bigint(row_position) AS row_position", "ticker", "parts")
 
 
 def without_excluded_sectors(merged: DataFrame) -> DataFrame:

@@ -4,19 +4,17 @@ Views have whatever headers the site gave them, so a merged row keeps its fields
 screen have the same keys in the same order.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.arrays import first_match
-from marketloom.functions.text import empty_to_null
 from marketloom.operators.joins import Facts, join_facts
 from marketloom.operators.ordering import with_position
+from marketloom.operators.pruning import KeySet
 from marketloom.operators.records import first_rows, without_nan
 from marketloom.operators.reshape import explode_range
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, materialize_and_measure
 
 # Overview, valuation, financial and ownership, in the order in which they claim a shared field.
 VIEW_FIELDS = {
@@ -34,6 +32,17 @@ _LISTING = ["screen_id", "ticker"]
 # A ticker with more rows than this in one screen is merged across tasks.
 MAX_GATHERED_ROWS = 32
 
+_PART = "view_no, row_no, fields, cells"
+_VIEWS = range(len(VIEW_CODES))
+_SIZES = f"array({', '.join(f'count_if(view_no = {view})' for view in _VIEWS)}) AS sizes"
+
+# A ticker's variants count like an odometer with one wheel per view, the last turning fastest. These are each wheel's
+# positions, the variants between two of its turns, and all variants.
+_WHEELS = [f"greatest(sizes[{view}], 1)" for view in _VIEWS]
+_STRIDES = [f"({' * '.join(['1L', *_WHEELS[view + 1 :]])})" for view in _VIEWS]
+_VARIANTS = f"({' * '.join(_WHEELS)})"
+_OWN_WHEEL = "greatest(sizes[view_no], 1)"
+
 
 def field_name(header: Column) -> Column:
     """A header in lower case, with underscores for spaces: ``market_cap``, ``p/fcf``."""
@@ -42,7 +51,7 @@ def field_name(header: Column) -> Column:
 
 def rows_without_ticker(rows: DataFrame) -> DataFrame:
     """The rows of the four views that cannot be merged."""
-    return _with_ticker(rows).where(F.col("ticker").isNull()).select(*rows.columns)
+    return _with_ticker(rows).where("ticker IS NULL OR ticker = ''").select(*rows.columns)
 
 
 def merge_view_rows(
@@ -56,89 +65,112 @@ def merge_view_rows(
     before anything is stored or shuffled.
     """
     views = StoredViews(rows, fields, max_gathered_rows)
-    return _with_cells(views.variants(), views.rows)
+    return _with_cells(views.variants(), views.weighted_rows())
 
 
 def merge_first_rows(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The first variant of ``merge_view_rows`` for each ticker, here upper-cased, without forming the others."""
-    keyed = _stored(rows, fields, F.upper)
-    return _with_cells(_gathered_variants(first_rows(keyed, [*_LISTING, "view_no"], ["row_no"], 1, "repeat_no")), keyed)
+    firsts = first_rows(_keyed(rows, fields, "upper"), [*_LISTING, "view_no"], ["row_no"], 1, "repeat_no")
+    listings = materialize(_gathered(firsts))
+    return _with_cells(_gathered_variants(listings), listings.select("screen_id", F.inline("rows")))
 
 
 class StoredViews:
-    """The rows that ``merge_view_rows`` takes, stored once, for jobs that need not build every merged row."""
+    """The rows that ``merge_view_rows`` takes, shuffled once and stored with each ticker's rows side by side.
+
+    How often a view repeats a ticker, how much each cell's vote weighs and what the merged rows are can then all be
+    read off a stored row, with no further shuffle.
+
+    No task sends more of a ticker's rows than it takes to show that the ticker is crowded. Only the screens that have
+    such a ticker are read a second time, and its rows are stored one by one.
+    """
 
     def __init__(
         self, rows: DataFrame, fields: Sequence[str] | None = None, max_gathered_rows: int = MAX_GATHERED_ROWS
     ):
-        self.rows = _stored(rows, fields, F.lower)
-        counts = [F.count_if(F.col("view_no") == view) for view in range(len(VIEW_CODES))]
-        listings = self.rows.groupBy(*_LISTING).agg(F.array(*counts).alias("sizes"), F.count("*").alias("row_count"))
-        self._repeated = Facts.store(listings.where(F.array_max("sizes") > 1), F.max("row_count"))
-        self._crowded = self._repeated.part(*_LISTING, "sizes", where=F.col("row_count") > max_gathered_rows)
-        self._is_crowded = self._repeated.measures[0] > max_gathered_rows
-
-    def variants(self, screens: Facts | None = None, by_screen: bool = False) -> DataFrame:
-        """The merged rows of all or some ``screens``, each with its row of every view in ``parts``.
-
-        ``by_screen`` merges each screen in a single task, where it can then be ordered without another shuffle. It is
-        for screens that are known to fit one.
-        """
-        keyed = screens.join(self.rows, ["screen_id"], "left_semi") if screens else self.rows
-        if not self._is_crowded:
-            return _gathered_variants(keyed.repartition("screen_id") if by_screen else keyed)
-        ordinary = _gathered_variants(self._crowded.join(keyed, _LISTING, "left_anti"))
-        return ordinary.unionByName(_scattered_variants(self._crowded.join(keyed, _LISTING)))
+        keyed, is_crowded = _keyed(rows, fields, "lower"), F.size("rows") > max_gathered_rows
+        leading = first_rows(keyed, _LISTING, ["view_no", "row_no"], max_gathered_rows + 1, "repeat_no")
+        listings, (crowded,) = materialize_and_measure(_gathered(leading), F.count_if(is_crowded))
+        self._listings = listings.where(~is_crowded) if crowded else listings
+        self._crowded = _rows_of(listings.where(is_crowded).select(*_LISTING), keyed) if crowded else None
+
+    def variants(self, screens: Facts | None = None) -> DataFrame:
+        """The merged rows, each with its row of every view in ``parts``; or those of ``screens``, with their facts."""
+
+        def chosen(rows: DataFrame, how: str = "inner") -> DataFrame:
+            return screens.join(rows, ["screen_id"], how) if screens else rows
+
+        ordinary = _gathered_variants(chosen(self._listings))
+        if self._crowded is None:
+            return ordinary
+        return ordinary.unionByName(chosen(_scattered_variants(chosen(self._crowded, "left_semi"))))
+
+    def weighted_rows(self) -> DataFrame:
+        """Each view's rows, with as ``weight`` the number of merged rows that each is in."""
+        rows = self._listings.select(*_LISTING, "sizes", F.inline("rows"))
+        rows = rows if self._crowded is None else rows.unionByName(self._crowded)
+        return rows.selectExpr("screen_id", "view_no", "fields", "cells", f"{_VARIANTS} DIV {_OWN_WHEEL} AS weight")
 
     def weighted_cells(self) -> DataFrame:
-        """Each view's cells with their ``field`` and ``place``, and as ``weight`` the merged rows that each is in."""
-        wheels, _, total = _odometer([F.col("sizes")[view] for view in range(len(VIEW_CODES))])
-        weight = _quotient(total, F.array(*wheels)[F.col("view_no")])
-        placed = _placed_fields(self._repeated.join(self.rows, _LISTING, "left").withColumn("weight", weight))
-        counting = placed.where(F.array_position("fields", F.col("field")) == F.col("column_no") + 1)
-        cell = F.get("cells", "column_no").alias("cell")
-        return counting.select("screen_id", "view_no", "field", "place", cell, "weight")
+        """The cells of ``weighted_rows`` with their ``field`` and ``place``; of a repeated header, the first."""
+        counting = _placed_fields(self.weighted_rows()).where("array_position(fields, field) = column_no + 1")
+        return counting.selectExpr("screen_id", "view_no", "field", "place", "get(cells, column_no) AS cell", "weight")
 
 
 def layout() -> Column:
     """Aggregate: a screen's fields from left to right, from rows of each ``field`` and its first ``place``."""
-    entry = F.struct("place", F.shiftright("place", 32).cast("int").alias("view_no"), "field")
-    return F.sort_array(F.collect_list(F.when(F.col("field") != "ticker", entry)))
+    entry = "struct(place, int(shiftright(place, 32)) AS view_no, field)"
+    return F.expr(f"sort_array(collect_list(if(field != 'ticker', {entry}, NULL)))")
 
 
-def owned_cell(entry: Column) -> Column:
-    """The cell that a variant's ``parts`` have for an entry of its screen's layout."""
-    part = F.col("parts")[entry["view_no"]]
-    return first_match(part["fields"], part["cells"], entry["field"])
+def owned_cell(entry: str) -> str:
+    """SQL for the cell that a variant's ``parts`` have for an entry of its screen's layout."""
+    part = f"parts[{entry}.view_no]"
+    return _cell_under(f"{entry}.field", f"{part}.fields", f"{part}.cells")
 
 
 def merged_cells() -> Column:
     """The map of all cells of a variant that has its screen's ``layout``."""
-    return F.map_from_arrays("layout.field", F.transform("layout", owned_cell))
+    return F.expr(f"map_from_arrays(layout.field, transform(layout, entry -> {owned_cell('entry')}))")
 
 
-def _with_ticker(rows: DataFrame, spelling: Callable[[Column], Column] = F.lower) -> DataFrame:
-    return rows.where(F.col("view_code").isin(*VIEW_CODES)).withColumns(
-        {
-            "view_no": F.array_position(F.lit(list(VIEW_CODES)), F.col("view_code")) - 1,
-            "ticker": empty_to_null(spelling(first_match(F.col("fields"), F.col("cells"), "ticker"))),
-        }
+def _cell_under(field: str, fields: str = "fields", cells: str = "cells") -> str:
+    """SQL for the cell under the first header of this name, or null."""
+    return f"get({cells}, int(array_position({fields}, {field})) - 1)"
+
+
+def _with_ticker(rows: DataFrame, spelling: str = "lower") -> DataFrame:
+    ticker = _cell_under("'ticker'")
+    return rows.where(f"view_code IN {VIEW_CODES}").selectExpr(
+        "*", f"array_position(array{VIEW_CODES}, view_code) - 1 AS view_no", f"{spelling}({ticker}) AS ticker"
     )
 
 
-def _stored(rows: DataFrame, fields: Sequence[str] | None, spelling: Callable[[Column], Column]) -> DataFrame:
+def _keyed(rows: DataFrame, fields: Sequence[str] | None, spelling: str) -> DataFrame:
     keyed = _with_ticker(rows, spelling)
     if fields is not None:
-        wanted = F.array_intersect("fields", F.lit(["ticker", *fields]))
-        cells = F.transform(wanted, lambda field: first_match(F.col("fields"), F.col("cells"), field))
-        keyed = keyed.withColumn("cells", cells).withColumn("fields", wanted)
-    return materialize(keyed).where(F.col("ticker").isNotNull())
+        keyed = keyed.withColumn("wanted", F.array_intersect("fields", F.lit(["ticker", *fields])))
+        cells = f"transform(wanted, field -> {_cell_under('field')}) AS cells"
+        keyed = keyed.selectExpr(*_LISTING, "view_no", "row_no", "wanted AS fields", cells)
+    # Behind a generator the test for a ticker stays where it is. Pushed down, it would work out the cells again.
+    return keyed.selectExpr("screen_id", f"inline(array(struct(ticker, {_PART})))").where("ticker != ''")
+
+
+def _gathered(keyed: DataFrame) -> DataFrame:
+    """One row per screen and ticker, with its ``rows`` by view and as ``sizes`` how many each view has."""
+    return keyed.groupBy(*_LISTING).agg(F.expr(f"sort_array(collect_list(struct({_PART}))) AS rows"), F.expr(_SIZES))
+
+
+def _rows_of(listings: DataFrame, keyed: DataFrame) -> DataFrame:
+    """All rows of some screens' tickers, ungathered, each with its ticker's ``sizes``."""
+    rows = materialize(join_facts(KeySet.of(listings, "screen_id").narrow(keyed), listings, _LISTING, "left_semi"))
+    return join_facts(rows, rows.groupBy(*_LISTING).agg(F.expr(_SIZES)), _LISTING)
 
 
 def _placed_fields(keyed: DataFrame) -> DataFrame:
     """One row per header. The ``place`` orders them by view, and then from left to right."""
-    headers = keyed.select("*", F.posexplode("fields").alias("column_no", "field")).where(F.col("field") != "")
-    return headers.withColumn("place", F.shiftleft("view_no", 32) + F.col("column_no"))
+    headers = keyed.selectExpr("*", "posexplode(fields) AS (column_no, field)").where("field != ''")
+    return headers.selectExpr("*", "shiftleft(view_no, 32) + column_no AS place")
 
 
 def _with_cells(variants: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -147,52 +179,27 @@ def _with_cells(variants: DataFrame, keyed: DataFrame) -> DataFrame:
     return laid_out.select(*MERGED_KEY, merged_cells().alias("cells"))
 
 
-def _odometer(sizes: Sequence[Column]) -> tuple[list[Column], list[Column], Column]:
-    """Variants count like an odometer with one wheel per view, the last turning fastest.
-
-    Returns each wheel's positions, the variants between two of its turns, and the number of variants.
-    """
-    wheels = [F.greatest(size, F.lit(1)).cast("long") for size in sizes]
-    strides = [math.prod(wheels[view + 1 :], start=F.lit(1).cast("long")) for view in range(len(wheels))]
-    return wheels, strides, wheels[0] * strides[0]
-
+def _gathered_variants(listings: DataFrame) -> DataFrame:
+    """The variants of tickers with few rows, by counting through their combinations. Other columns are kept."""
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    def part(view: int) -> str:
+        earlier = "".join(f"sizes[{other}] + " for other in range(view))
+        return f"if(sizes[{view}] > 0, rows[{earlier}variant DIV {_STRIDES[view]} % {_WHEELS[view]}], NULL)"
 
-
-def _part_of(view: int) -> Column:
-    return F.when(F.col("view_no") == view, F.struct("row_no", "fields", "cells"))
-
-
-def _gathered_variants(keyed: DataFrame) -> DataFrame:
-    """The variants of tickers with few rows: gather the rows in one shuffle, then count through their combinations."""
-    names = [f"rows_{code}" for code in VIEW_CODES]
-    gathered = keyed.groupBy(*_LISTING).agg(
-        *(F.sort_array(F.collect_list(_part_of(view))).alias(name) for view, name in enumerate(names))
-    )
-    wheels, strides, total = _odometer([F.size(name) for name in names])
-    variant = F.col("variant")
-    parts = [
-        F.get(name, (_quotient(variant, stride) % wheel).cast("int"))
-        for name, wheel, stride in zip(names, wheels, strides)
-    ]
-    counted = gathered.withColumn("variant", F.explode(F.sequence(F.lit(0), total - 1)))
-    return counted.select(*_LISTING, (variant + 1).alias("variant_no"), F.array(*parts).alias("parts"))
+    counted = listings.selectExpr("*", f"explode(sequence(0L, {_VARIANTS} - 1)) AS variant")
+    parted = counted.selectExpr("*", "variant + 1 AS variant_no", f"array({', '.join(map(part, _VIEWS))}) AS parts")
+    return parted.drop("rows", "sizes", "variant")
 
 
 def _scattered_variants(keyed: DataFrame) -> DataFrame:
     """The variants of tickers with many rows: send each row to the variants that it takes part in."""
-    views = range(len(VIEW_CODES))
-    wheels, strides, total = _odometer([F.col("sizes")[view] for view in views])
-    wheel, stride = (F.array(*values)[F.col("view_no")] for values in (wheels, strides))
     numbered = with_position(keyed, ["row_no"], [*_LISTING, "view_no"], "repeat_no")
-    copies = explode_range(numbered, _quotient(total, wheel), "copy", ["screen_id", "view_no", "row_no"])
-    copy = F.col("copy")
-    variant = (_quotient(copy, stride) * wheel + F.col("repeat_no") - 1) * stride + copy % stride
-    return copies.groupBy(*_LISTING, (variant + 1).alias("variant_no")).agg(
-        F.array(*(F.first(_part_of(view), ignorenulls=True) for view in views)).alias("parts")
-    )
+    each = F.expr(f"{_VARIANTS} DIV {_OWN_WHEEL}")
+    copies = explode_range(numbered, each, "copy", ["screen_id", "view_no", "row_no"])
+    stride = f"array({', '.join(_STRIDES)})[view_no]"
+    variant_no = F.expr(f"(copy DIV {stride} * {_OWN_WHEEL} + repeat_no - 1) * {stride} + copy % {stride} + 1")
+    parts = (F.expr(f"first(if(view_no = {view}, struct({_PART}), NULL), true)") for view in _VIEWS)
+    return copies.groupBy(*_LISTING, variant_no.alias("variant_no")).agg(F.array(*parts).alias("parts"))
 
 
 def view_fields(view_code: int) -> tuple[str, ...]:
