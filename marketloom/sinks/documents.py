@@ -16,11 +16,15 @@ from marketloom.operators.metrics import typed_metrics
 # Sections of a summary page that are shown to subscribers only, and so are never among the metrics.
 PREMIUM_ONLY_SECTIONS = ("insider_trades", "guru_trades")
 
+# Beyond this many, the rows of a screen are joined into fragments of this many before they meet.
+BLOCK_ROWS = 1000
+
 
 def screen_documents(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """The fragments of one document for each valid request: its filters, order, row count and typed rows.
 
-    Reads ``answers`` twice.
+    The rows of a large screen are sorted by ranges of their positions, in many tasks, and each range becomes a single
+    fragment. That leaves the document's writer only the ranges to put in order. Reads ``answers`` three times.
     """
 
     def typed(field: Column, cell: Column) -> Column:
@@ -30,7 +34,9 @@ def screen_documents(requests: DataFrame, answers: DataFrame) -> DataFrame:
     ticker = F.create_map(F.lit("ticker"), F.col("ticker").cast("variant"))
     row = F.to_json(F.map_concat(ticker, F.transform_values("cells", typed)))
     position = F.col("row_position")
-    rows = _fragments(answers, (position, F.concat(F.when(position > 1, ",").otherwise(""), row)))
+    placed = (position, F.concat(F.when(position > 1, ",").otherwise(""), row))
+    leading, further = (_fragments(answers.where((position > BLOCK_ROWS) == side), placed) for side in (False, True))
+    rows = leading.union(_in_blocks(further))
 
     counted = requests.join(answers.groupBy("screen_id").count(), "screen_id", "left").fillna({"count": 0})
     count = F.col("count")
@@ -50,6 +56,13 @@ def _fragments(screens: DataFrame, *placed: tuple[Column, Column]) -> DataFrame:
     return screens.select(F.col("screen_id").alias("request_id"), F.inline(F.array(*fragments)))
 
 
+def _in_blocks(fragments: DataFrame) -> DataFrame:
+    block = ["request_id", "block"]
+    ranged = fragments.withColumn("block", F.expr(f"(position - 1) DIV {BLOCK_ROWS}")).repartition(*block)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "fragment")))["fragment"]
+    return ranged.groupBy(*block).agg(F.min("position"), F.array_join(in_order, "\t")).drop("block")
+
+
 def summary_documents(pages: DataFrame, url_template: str) -> DataFrame:
     """A document for each page: its metrics, with integers, floats, text and nulls kept apart, or why it is blocked."""
 
