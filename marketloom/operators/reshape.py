@@ -2,14 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketloom.functions.arrays import constant_array
 
 # Up to this many columns, testing each row against every label is cheaper than building a map.
 _FEW_COLUMNS = 16
 _RANGE_BLOCK = 10_000
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], fields: str) -> DataFrame:
+    """A few rows made of a job's parameters. Unlike ``createDataFrame``, reading them starts no Python worker."""
+    schema = StructType.fromDDL(fields)
+    records = constant_array([dict(zip(schema.names, row)) for row in rows], schema.simpleString())
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def column_names(labels: DataFrame) -> list[str]:
     """The distinct values of a one-column frame, sorted, to become the schema of a wide table."""
     return sorted(row[0] for row in labels.distinct().collect())

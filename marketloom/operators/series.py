@@ -4,9 +4,10 @@
 hold one row per payload entry, and a series can have any number of them.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.arrays import count_leading, last_per_key
@@ -14,6 +15,7 @@ from marketloom.functions.dates import DAYS_PER_YEAR, in_look_back
 from marketloom.functions.numbers import relative_change
 from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
+from marketloom.operators.reshape import literal_rows
 from marketloom.operators.timelines import with_previous
 from marketloom.runtime import materialize
 
@@ -23,6 +25,18 @@ _OBSERVATION = ["series_id", "obs_date"]
 _CALENDAR_DAYS = date.max.toordinal()
 
 
+def single_request(
+    spark: SparkSession, series: Mapping[str, str], look_back_years: int, as_of: date, latest_only: bool
+) -> DataFrame:
+    """A request that was never saved, in the form of those that were. Its id is 0."""
+    listed = [{"display_name": name, "series_id": code} for name, code in series.items()]
+    fields = (
+        "request_id bigint, requested_at date, series_list array<struct<display_name: string, series_id: string>>, "
+        "look_back_years int, latest_only boolean"
+    )
+    return literal_rows(spark, [(0, as_of, listed, look_back_years, latest_only)], fields)
+
+
 def with_request_defaults(requests: DataFrame) -> DataFrame:
     """Fill in the parameters that a saved request leaves open."""
     return requests.fillna({"look_back_years": LOOK_BACK_YEARS, "latest_only": False})
@@ -101,21 +115,6 @@ def latest_per_series(observations: DataFrame, as_of: date, look_back_years: int
     )
 
 
-def last_two_values(observations: DataFrame) -> DataFrame:
-    """Each series' number of values, and its latest and previous ones. A series without values has a count of 0."""
-    valued = F.when(F.col("obs_value").isNotNull(), F.struct("obs_date", "obs_value"))
-    histories = observations.groupBy("series_id").agg(F.sort_array(F.collect_list(valued), asc=False).alias("history"))
-    latest, previous = F.get("history", 0), F.get("history", 1)
-    return histories.select(
-        "series_id",
-        F.size("history").cast("long").alias("observation_count"),
-        latest["obs_date"].alias("latest_date"),
-        latest["obs_value"].alias("latest_value"),
-        previous["obs_date"].alias("previous_date"),
-        previous["obs_value"].alias("previous_value"),
-    )
-
-
 def period_and_year_changes(observations: DataFrame) -> DataFrame:
     """Each value's change on the previous value, and on the last value that is at least a year older."""
     days = Window.partitionBy("series_id").orderBy("day_no")

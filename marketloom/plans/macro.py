@@ -1,25 +1,28 @@
 """Jobs on economic series."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.dates import in_look_back
+from marketloom.functions.conditions import is_among
+from marketloom.functions.dates import DAYS_PER_YEAR, in_look_back, in_range
 from marketloom.operators import series as series_steps
 from marketloom.operators.bars import ohlc4
 from marketloom.operators.joins import join_facts
-from marketloom.operators.reshape import widen
+from marketloom.operators.panels import align_periods
+from marketloom.operators.pruning import KeySet
+from marketloom.operators.reshape import column_names, unused_names, widen
 from marketloom.operators.series import LOOK_BACK_YEARS
 from marketloom.plans.prices import price_history_weekly
 from marketloom.runtime import materialize
 from marketloom.settings import AS_OF, BENCHMARK
 from marketloom.sinks.documents import macro_documents
 from marketloom.sinks.tables import publish, publish_documents
-from marketloom.sources.catalog import default_codes, entries_of, source_codes
+from marketloom.sources.catalog import default_codes, entries_of, named_entries, source_codes
 from marketloom.sources.macro_payloads import current_observations, parse_payloads, readings, rejected_entries
-from marketloom.sources.price_bars import current_bars
+from marketloom.sources.price_history import read_prices
 from marketloom.sources.tables import read_bodies, read_whole_table, spread
 
 # The columns of the standard panel, and the display names of the series that they show.
@@ -35,23 +38,40 @@ def answer_macro_requests(requests: DataFrame, payloads: DataFrame, catalog: Dat
 
     Only the payloads of requested series are parsed, and dates before or after all their windows go no further.
     """
-    wanted = series_steps.requested_series(spread(requests), default_codes(catalog, "macro"))
+    wanted = series_steps.requested_series(requests, default_codes(catalog, "macro"))
     needed = join_facts(payloads, series_steps.requested_spans(wanted), ["series_id"])
     is_asked_for = F.unix_date("obs_date").between(F.col("first_day"), F.col("last_day"))
     return series_steps.answer_requests(wanted, current_observations(needed, is_asked_for))
 
 
-def macro_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def macro_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    request_ids: Sequence[int] | None = None,
+    series: Mapping[str, str] | None = None,
+    look_back_years: int = LOOK_BACK_YEARS,
+    as_of: date = AS_OF,
+    latest_only: bool = False,
+) -> DataFrame:
     """Answer every saved request for named series over its look-back window, in full or for the latest date only.
 
-    Writes ``macro_documents``, one per request, and what could not be read as ``skipped_macro_entries``.
+    Given ``request_ids``, only those are answered. Given ``series``, a map of display names to series ids in which
+    empty means the catalog's defaults, that and the parameters after it are answered instead, as request 0. Writes
+    ``macro_documents``, one per request, and what could not be read as ``skipped_macro_entries``.
     """
-    requests = read_whole_table(spark, data_dir, "macro_requests")
+    if series is not None:
+        requests = series_steps.single_request(spark, series, look_back_years, as_of, latest_only)
+    else:
+        requests = spread(read_whole_table(spark, data_dir, "macro_requests"))
+        requests = requests if request_ids is None else requests.where(is_among("request_id", request_ids))
     payloads = _payloads(spark, data_dir)
     answers = answer_macro_requests(requests, payloads, read_whole_table(spark, data_dir, "series_catalog"))
     if output_dir:
         answers = materialize(answers)
         documents = macro_documents(series_steps.with_request_defaults(requests), answers)
+        if series is not None or request_ids is not None:
+            payloads = KeySet.of(answers, "series_id").select(payloads)
         publish(rejected_entries(parse_payloads(payloads)).distinct(), output_dir, "skipped_macro_entries")
         publish_documents(documents, output_dir, "macro_documents")
     return answers
@@ -116,24 +136,73 @@ def macro_market_as_known(
     return lined_up.select("week_start", "series_id", "benchmark_ohlc4", "obs_date", "obs_value")
 
 
-def catalog_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def macro_market_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    series: Mapping[str, str] | None = None,
+    instruments: Mapping[str, str] | None = None,
+    intervals: Sequence[str] = ("1d", "1wk", "1mo", "3mo"),
+    look_back_years: int = LOOK_BACK_YEARS,
+    as_of: date = AS_OF,
+    latest_only: bool = False,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Bring economic series and market instruments of any frequency onto one date axis, at each of the ``intervals``.
+
+    ``series`` and ``instruments`` map display names to series ids and to symbols. Maps without any name mean the
+    catalog's defaults; with both left out, the whole catalog is shown. A period's value is a series' last value in it,
+    or the four-price average of an instrument's bar. Gaps stay null.
+
+    Writes ``macro_market_panel_<interval>``, whose columns have the display names, and the economic series as one
+    document in ``macro_documents``, in full or with ``latest_only``. Prices come from ``store_dir`` if it is given.
+    """
+    catalog = read_whole_table(spark, data_dir, "series_catalog")
+    if series or instruments:
+        catalog = named_entries(spark, {"macro": series or {}, "market": instruments or {}})
+    elif series is not None or instruments is not None:
+        catalog = catalog.where("is_default")
+    macro, market = _by_kind(catalog)
+    days = F.date_sub(F.lit(as_of), DAYS_PER_YEAR * look_back_years), F.lit(as_of)
+
+    payloads = KeySet.of(macro, "series_id").select(_payloads(spark, data_dir))
+    observations = current_observations(payloads, in_range(F.col("obs_date"), *days))
+    weeks = read_prices(spark, data_dir, store_dir, KeySet.of(market, "ticker"), days).weeks()
+    if not output_dir:
+        return align_periods(macro, observations, market, weeks, intervals)
+
+    observations = materialize(observations)
+    panel = materialize(align_periods(macro, observations, market, weeks, intervals))
+    columns = unused_names(column_names(macro.union(market).select("display_name")), ["period_start"])
+    for interval in dict.fromkeys(intervals):
+        rows = panel.where(F.col("bar_interval") == interval)
+        wide = widen(rows, ["period_start"], "display_name", "period_value", columns)
+        publish(wide, output_dir, f"macro_market_panel_{interval}")
+    series = dict(macro.select("display_name", "series_id").collect())
+    request = series_steps.single_request(spark, series, look_back_years, as_of, latest_only)
+    answers = series_steps.answer_requests(series_steps.requested_series(request, {}), observations)
+    publish_documents(macro_documents(request, answers), output_dir, "macro_documents")
+    return panel
+
+
+def catalog_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Label the whole history of every catalogued series and instrument with its display name, in one long table.
 
-    An instrument's value is its daily four-price average. Writes ``catalog_history``, and reports the entries that
-    have none as ``catalog_entries_without_data``.
+    The catalog's codes are handed to both scans, so that other series and tickers are skipped. An instrument's value
+    is its daily four-price average, from ``store_dir`` if that is given. Writes ``catalog_history``, and reports the
+    entries that have none as ``catalog_entries_without_data``.
     """
     catalog = read_whole_table(spark, data_dir, "series_catalog")
-    macro = entries_of(catalog, "macro").withColumn("series_id", F.col("source_code"))
-    market = entries_of(catalog, "market").withColumn("symbol", F.upper("source_code"))
+    macro, market = _by_kind(catalog)
+    observations = current_observations(KeySet.of(macro, "series_id").select(_payloads(spark, data_dir)))
+    daily = read_prices(spark, data_dir, store_dir, KeySet.of(market, "ticker")).daily()
+    prices = daily.select("ticker", F.col("bar_date").alias("obs_date"), ohlc4().alias("obs_value"))
 
-    payloads = _payloads(spark, data_dir).join(macro, "series_id", "left_semi")
-    bars = read_whole_table(spark, data_dir, "price_bars")
-    prices = current_bars(bars.join(market, F.upper("ticker") == F.col("symbol"), "left_semi")).select(
-        F.col("ticker").alias("symbol"), F.col("bar_date").alias("obs_date"), ohlc4().alias("obs_value")
-    )
     columns = ("display_name", "obs_date", "source_kind", "source_code", "is_default", "obs_value")
-    labelled = current_observations(payloads).join(macro, "series_id").select(*columns)
-    labelled = labelled.union(prices.join(market, "symbol").select(*columns))
+    labelled = observations.join(macro, "series_id").select(*columns)
+    labelled = labelled.union(prices.join(market, "ticker").select(*columns))
     if output_dir:
         labelled = publish(labelled, output_dir, "catalog_history")
         unused = catalog.join(labelled.select("display_name").distinct(), "display_name", "left_anti")
@@ -141,6 +210,12 @@ def catalog_lookup(spark: SparkSession, data_dir: str, output_dir: str | None =
     return labelled
 
 
+def _by_kind(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of series, with their ``series_id``, and those of instruments, with their ``ticker``."""
+    macro = entries_of(catalog, "macro").withColumn("series_id", F.col("source_code"))
+    return macro, entries_of(catalog, "market").withColumn("ticker", F.upper("source_code"))
+
+
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bodies(spark, data_dir, "macro_payloads")
 

@@ -19,7 +19,7 @@ from marketloom.sinks.tables import DocumentTable, StreamedDocumentTable
 from marketloom.sources.screen_requests import resolve_requests
 from marketloom.sources.screener_pages import page_view_rows
 from marketloom.sources.summary_pages import once_per_fetch, parse_pages, with_metrics
-from marketloom.sources.tables import SCHEMAS, read_bodies, read_whole_table
+from marketloom.sources.tables import SCHEMAS, read_bodies, read_whole_table, spread
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def _answer_summaries(pages: DataFrame) -> DataFrame:
 
 
 def _answer_macro(requests: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    answers = answer_macro_requests(requests, payloads, catalog)
+    answers = answer_macro_requests(spread(requests), payloads, catalog)
     return documents.macro_documents(with_request_defaults(requests), answers)
 
 

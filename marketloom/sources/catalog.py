@@ -2,9 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.reshape import literal_rows
+
+
+def named_entries(spark: SparkSession, codes: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """A catalog of a caller's own, from a map of display names to source codes for each kind."""
+    entries = [(name, kind, code) for kind, named in codes.items() for name, code in named.items()]
+    if len({name for name, *_ in entries}) < len(entries):
+        raise ValueError("a display name cannot stand for both a series and an instrument")
+    return literal_rows(spark, entries, "display_name string, source_kind string, source_code string")
+
 
 def entries_of(catalog: DataFrame, kind: str) -> DataFrame:
     """The catalog's entries of one kind."""
