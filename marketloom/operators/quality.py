@@ -1,51 +1,44 @@
 """Financial strength (Piotroski 2000), distress (Altman 1968) and earnings manipulation (Beneish 1999).
 
-Statements often lack an item. Each score is computed from what is there, and says how much that was.
+The scores are made of the same ratios as ``period_ratios``. Statements often lack an item, so each score is computed
+from what is there, and says how much that was and which ratios had to be approximated.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import finite, is_finite
+from marketloom.functions.numbers import finite, is_finite, sound_ratio
 from marketloom.operators.records import newest
-from marketloom.operators.statements import item_amounts
-
-_ITEMS = {
-    "income": ("total_revenue", "gross_profit", "ebit", "ebitda", "net_income", "selling_general_and_administration"),
-    "balance_sheet": (
-        "total_assets",
-        "total_liabilities",
-        "stockholders_equity",
-        "retained_earnings",
-        "current_assets",
-        "accounts_receivable",
-        "working_capital",
-        "total_debt",
-        "net_ppe",
-        "ordinary_shares_number",
-    ),
-    "cash_flow": ("operating_cash_flow",),
-}
+from marketloom.operators.statements import period_figures, ratio_columns
+
+# The items that stand in for those of the published formulas where these are not reported.
+_STAND_IN_ITEMS = {"income": ("ebitda",), "balance_sheet": ("stockholders_equity", "total_debt")}
 
 # A period counts as the year before if it ended this many days earlier.
 _PRIOR_YEAR_DAYS = (300, 430)
 
 # The published weights of the Z-score's ratios, and the scores that bound its grey zone.
-Z_WEIGHTS = {"liquidity": 1.2, "retention": 1.4, "operating_return": 3.3, "solvency": 0.6, "turnover": 1.0}
+Z_WEIGHTS = {
+    "working_to_assets": 1.2,
+    "retained_to_assets": 1.4,
+    "ebit_to_assets": 3.3,
+    "solvency": 0.6,
+    "asset_turnover": 1.0,
+}
 Z_DISTRESS, Z_SAFE = 1.81, 2.99
 
 # The published weights of the M-score's year-on-year indexes, its other terms, and the score that raises a flag.
 M_WEIGHTS = {
-    "receivables": 0.92,
+    "receivables_to_sales": 0.92,
     "gross_margin": 0.528,
     "soft_assets": 0.404,
     "revenue": 0.892,
-    "depreciation": 0.115,
-    "overhead": -0.172,
+    "depreciation_rate": 0.115,
+    "overhead_to_sales": -0.172,
     "leverage": -0.327,
 }
 M_INTERCEPT, M_ACCRUALS_WEIGHT, M_SUSPECT = -4.84, 4.679, -1.78
-_SUSPECT_WHEN_FALLING = ("gross_margin", "depreciation")
+_SUSPECT_WHEN_FALLING = ("gross_margin", "depreciation_rate")
 
 
 def quality_scores(items: DataFrame, market_caps: DataFrame) -> DataFrame:
@@ -55,10 +48,14 @@ def quality_scores(items: DataFrame, market_caps: DataFrame) -> DataFrame:
     the Z-score rests on ``retained_earnings`` or, as they are not reported, on ``equity``; the published zones hold
     only for the former. An M-score index that cannot be formed counts as "no change", and ``m_index_count`` says how
     many of the seven could.
+
+    ``stand_ins`` names the ratios that were approximated from other items. That happens only where the real ratio is
+    missing in one of the two years, and then for both, so that a change of basis never passes for a change in fact.
     """
-    years = items.where(is_finite("amount")).groupBy("ticker", "period_end").agg(*item_amounts(_ITEMS))
+    years = period_figures(items.where(is_finite("amount")), _STAND_IN_ITEMS)
     years = years.where((F.col("total_assets") > 0) & F.col("total_revenue").isNotNull())
-    years = years.join(market_caps, "ticker", "left").select("ticker", "period_end", _ratios().alias("now"))
+    year = F.struct(_as_struct(_real_ratios()).alias("real"), _as_struct(_stand_ins()).alias("rough"))
+    years = years.join(market_caps, "ticker", "left").select("ticker", "period_end", year.alias("now"))
 
     by_year = Window.partitionBy("ticker").orderBy("period_end")
     follows_a_year = F.datediff("period_end", F.lag("period_end").over(by_year)).between(*_PRIOR_YEAR_DAYS)
@@ -66,17 +63,19 @@ def quality_scores(items: DataFrame, market_caps: DataFrame) -> DataFrame:
 
     now, before = F.col("now"), F.col("before")
     signals, indexes = _strength_signals(now, before), _manipulation_indexes(now, before)
-    m_score = M_INTERCEPT + M_ACCRUALS_WEIGHT * (now["roa"] - now["cash_return"])
+    m_score = M_INTERCEPT + M_ACCRUALS_WEIGHT * now["accruals"]
     m_score += sum(M_WEIGHTS[name] * F.coalesce(index, F.lit(1.0)) for name, index in indexes.items())
-    scored = newest(paired, ["ticker"], ["period_end"]).select(
+    rests_on_equity = F.array_contains("stand_ins", "retained_to_assets")
+    scored = _on_one_basis(newest(paired, ["ticker"], ["period_end"])).select(
         "ticker",
         "period_end",
         sum(F.zeroifnull(signal.cast("int")) for signal in signals).alias("f_score"),
         F.size(F.array_compact(F.array(*signals))).alias("f_signal_count"),
         finite(sum(weight * now[name] for name, weight in Z_WEIGHTS.items())).alias("z_score"),
-        now["retention_basis"].alias("z_basis"),
+        F.when(rests_on_equity, "equity").otherwise("retained_earnings").alias("z_basis"),
         F.when(before.isNotNull(), m_score).alias("m_score"),
         F.size(F.array_compact(F.array(*indexes.values()))).alias("m_index_count"),
+        F.array_join("stand_ins", ",").alias("stand_ins"),
     )
     z_score = F.col("z_score")
     zone = F.when(z_score < Z_DISTRESS, "distress").when(z_score <= Z_SAFE, "grey").when(z_score > Z_SAFE, "safe")
@@ -89,46 +88,55 @@ def quality_scores(items: DataFrame, market_caps: DataFrame) -> DataFrame:
     )
 
 
-def _per(amount: Column, base: Column) -> Column:
-    return F.when(base > 0, amount / base)
-
-
-def _ratios() -> Column:
-    """The ratios of one year that the three scores are made of."""
-    assets, revenue = F.col("total_assets"), F.col("total_revenue")
-    current_assets, plant = F.col("current_assets"), F.col("net_ppe")
-    depreciation = F.col("ebitda") - F.col("ebit")
-    ratios = {
-        "revenue": revenue,
-        "shares": F.col("ordinary_shares_number"),
-        "roa": _per(F.col("net_income"), assets),
-        "cash_return": _per(F.col("operating_cash_flow"), assets),
-        "operating_return": _per(F.col("ebit"), assets),
-        "turnover": _per(revenue, assets),
-        "liquidity": _per(F.col("working_capital"), assets),
-        "retention": _per(F.coalesce("retained_earnings", "stockholders_equity"), assets),
-        "retention_basis": F.when(F.col("retained_earnings").isNull(), "equity").otherwise("retained_earnings"),
-        "debt": _per(F.col("total_debt"), assets),
-        "leverage": _per(F.col("total_liabilities"), assets),
-        "soft_assets": _per(assets - current_assets - plant, assets),
-        "gross_margin": _per(F.col("gross_profit"), revenue),
-        "receivables": _per(F.col("accounts_receivable"), revenue),
-        "overhead": _per(F.col("selling_general_and_administration"), revenue),
-        "current_ratio": _per(current_assets, current_assets - F.col("working_capital")),
-        "depreciation": _per(depreciation, depreciation + plant),
-        "solvency": _per(F.col("market_cap"), F.col("total_liabilities")),
+def _as_struct(columns: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+
+def _real_ratios() -> dict[str, Column]:
+    solvency = sound_ratio(F.col("market_cap"), F.col("total_liabilities"))
+    sizes = {"revenue": F.col("total_revenue"), "shares": F.col("ordinary_shares_number")}
+    return {**ratio_columns(), **sizes, "solvency": solvency}
+
+
+def _stand_ins() -> dict[str, Column]:
+    assets, current_assets = F.col("total_assets"), F.col("current_assets")
+    written_off = F.col("ebitda") - F.col("ebit")
+    return {
+        "current_ratio": sound_ratio(current_assets, current_assets - F.col("working_capital")),
+        "debt_to_assets": sound_ratio(F.col("total_debt"), assets),
+        "depreciation_rate": sound_ratio(written_off, written_off + F.col("net_ppe")),
+        "leverage": sound_ratio(F.col("total_liabilities"), assets),
+        "retained_to_assets": sound_ratio(F.col("stockholders_equity"), assets),
     }
-    return F.struct(*(ratio.alias(name) for name, ratio in ratios.items()))
+
+
+def _on_one_basis(paired: DataFrame) -> DataFrame:
+    """Choose between the ``real`` and the ``rough`` form of each ratio, for ``now`` and ``before`` alike."""
+
+    def is_complete(form: str, name: str) -> Column:
+        is_compared = F.col("before").isNotNull() & F.lit(name not in Z_WEIGHTS)
+        return F.col("now")[form][name].isNotNull() & (~is_compared | F.col("before")[form][name].isNotNull())
+
+    is_rough = {name: ~is_complete("real", name) & is_complete("rough", name) for name in _stand_ins()}
+
+    def chosen(year: Column) -> Column:
+        ratios = year["real"]
+        for name, holds in is_rough.items():
+            ratios = ratios.withField(name, F.when(holds, year["rough"][name]).otherwise(year["real"][name]))
+        return ratios
+
+    stand_ins = F.array_compact(F.array(*(F.when(holds, name) for name, holds in is_rough.items())))
+    return paired.withColumns({"now": chosen(F.col("now")), "before": chosen(F.col("before")), "stand_ins": stand_ins})
 
 
 def _strength_signals(now: Column, before: Column) -> list[Column]:
     return [
         now["roa"] > 0,
-        now["cash_return"] > 0,
-        now["cash_return"] > now["roa"],
-        now["debt"] < before["debt"],
+        now["cash_roa"] > 0,
+        now["accruals"] < 0,
+        now["debt_to_assets"] < before["debt_to_assets"],
         now["shares"] <= before["shares"],
-        *(now[ratio] > before[ratio] for ratio in ("roa", "current_ratio", "gross_margin", "turnover")),
+        *(now[ratio] > before[ratio] for ratio in ("roa", "current_ratio", "gross_margin", "asset_turnover")),
     ]
 
 
@@ -136,5 +144,5 @@ def _manipulation_indexes(now: Column, before: Column) -> dict[str, Column]:
     indexes = {}
     for name in M_WEIGHTS:
         upper, lower = (before, now) if name in _SUSPECT_WHEN_FALLING else (now, before)
-        indexes[name] = F.when(upper[name] > 0, _per(upper[name], lower[name]))
+        indexes[name] = F.when(upper[name] > 0, sound_ratio(upper[name], lower[name]))
     return indexes

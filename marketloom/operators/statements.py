@@ -64,10 +64,19 @@ def latest_figures(lines: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
 
 
 def period_ratios(items: DataFrame) -> DataFrame:
-    """Each company's and period's ratios of profitability, liquidity, debt and earnings quality, as fractions.
+    """Each company's and period's ratios of profitability, liquidity, debt and earnings quality, as fractions."""
+    ratios = (ratio.alias(name) for name, ratio in ratio_columns().items())
+    sizes = ("total_revenue", "total_liabilities", "ordinary_shares_number")
+    return period_figures(items).select("ticker", "period_end", *sizes, *ratios)
 
-    A ratio needs all its items, from that period's own statements, and a positive divisor.
-    """
+
+def period_figures(items: DataFrame, further: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """A row per company and period, with a column for each item of ``ratio_columns`` and any ``further`` ones."""
+    return items.groupBy("ticker", "period_end").agg(*item_amounts(_RATIO_ITEMS), *item_amounts(further or {}))
+
+
+def ratio_columns() -> dict[str, Column]:
+    """The ratios of ``period_figures``. Each needs all its items, from that very period, and a positive divisor."""
     assets, revenue, plant = F.col("total_assets"), F.col("total_revenue"), F.col("net_ppe")
     income, cash, debt = F.col("net_income"), F.col("operating_cash_flow"), F.col("long_term_debt")
     quotients = {
@@ -87,9 +96,7 @@ def period_ratios(items: DataFrame) -> DataFrame:
         "current_ratio": (F.col("current_assets"), F.col("current_liabilities")),
         "depreciation_rate": (F.col("depreciation"), F.col("depreciation") + plant),
     }
-    periods = items.groupBy("ticker", "period_end").agg(*item_amounts(_RATIO_ITEMS))
-    ratios = (sound_ratio(*operands).alias(name) for name, operands in quotients.items())
-    return periods.select("ticker", "period_end", revenue, "total_liabilities", "ordinary_shares_number", *ratios)
+    return {name: sound_ratio(*operands) for name, operands in quotients.items()}
 
 
 def item_growth(items: DataFrame) -> DataFrame:

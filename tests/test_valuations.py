@@ -98,6 +98,7 @@ def test_quality_scores_of_a_blocked_company(spark, tmp_path):
         "z_basis": "equity",
         "m_score": pytest.approx(-4.84 + indexes + 4.679 * 0.01),
         "m_index_count": 5,
+        "stand_ins": "current_ratio,debt_to_assets,depreciation_rate,leverage,retained_to_assets",
         "z_zone": None,
         "is_suspect": False,
         "block_reason": "status",
@@ -110,3 +111,27 @@ def test_quality_scores_of_a_blocked_company(spark, tmp_path):
     detailed = valuations.quality_scores_from_statements(spark, folder).where("ticker = 'A'").first()
     assert detailed.z_score == pytest.approx(1.2 * 0.2 + 1.4 * 0.3 + 3.3 * 0.15 + 0.6 * 2 + 1.2)
     assert (detailed.z_basis, detailed.z_zone) == ("retained_earnings", "safe")
+
+    def scored_with(details):
+        rows = [
+            {"statement_kind": kind, "period_end": date(year, 12, 31), "line_item": item, "amount": amount}
+            for (kind, item), amounts in details.items()
+            for year, amount in zip((2022, 2023), amounts)
+        ]
+        numbered = [row | {"line_id": n, "ticker": "A", "fetched_at": late} for n, row in enumerate(rows)]
+        write_table(folder, "statement_details", numbered)
+        return valuations.quality_scores_from_statements(spark, folder).where("ticker = 'A'").first()
+
+    # Long-term debt rises although all debt falls, and the current ratio falls although its stand-in rises.
+    details = {
+        ("income", "Depreciation"): (100, 400),
+        ("balance_sheet", "Long Term Debt"): (100, 200),
+        ("balance_sheet", "Current Liabilities"): (200, 250),
+        ("balance_sheet", "Retained Earnings"): (None, 300),
+    }
+    real, unchanged = scored_with(details), 0.92 + 0.528 * 0.4 / 0.35 + 0.404 * 1.5 + 0.892 * 1.2 - 0.172
+    assert (real.f_score, real.f_signal_count, real.stand_ins) == (4, 8, "")
+    assert real.m_score == pytest.approx(-4.84 + unchanged + 0.115 * 0.2 / 0.5 - 0.327 * 0.45 / 0.3 + 4.679 * 0.01)
+
+    one_year_only = scored_with(details | {("balance_sheet", "Long Term Debt"): (None, 200)})
+    assert (one_year_only.f_score, one_year_only.stand_ins) == (5, "debt_to_assets,leverage")
