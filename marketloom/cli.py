@@ -1,4 +1,4 @@
-"""The command line: list the jobs, describe one, run one, or answer the stored tool requests."""
+"""The command line: list the jobs, describe one, run one, answer the stored tool requests, or refresh the tables."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from datetime import date
 from typing import get_args
 
 from marketloom.jobs import JOBS
+from marketloom.plans.refresh import SOURCES, refresh_research_tables
 from marketloom.plans.tools import TOOLS, answer_tool_requests
 from marketloom.runtime import build_session
 from marketloom.sinks.tables import publish
@@ -46,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     answer = commands.add_parser("answer", parents=[folders], help="answer the stored requests that are still open")
     answer.add_argument("--tools", nargs="+", choices=TOOLS, default=list(TOOLS))
     answer.set_defaults(command=_answer)
+
+    refresh = commands.add_parser("refresh", parents=[folders], help="load new records into the stored tables")
+    refresh.add_argument("--sources", nargs="+", choices=SOURCES, default=list(SOURCES))
+    refresh.set_defaults(command=_refresh)
     return parser
 
 
@@ -77,6 +82,12 @@ def _answer(arguments: argparse.Namespace) -> None:
     report.groupBy("tool", "outcome").count().orderBy("tool", "outcome").show()
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    spark = build_session("marketloom refresh")
+    report = refresh_research_tables(spark, arguments.input, arguments.output, arguments.sources).drop("fetch_date")
+    report.groupBy("source_table").sum().toDF(*report.columns).orderBy("source_table").show()
+
+
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
     return {name: value for name, value in inspect.signature(job).parameters.items() if name not in _FOLDER_PARAMETERS}
 

@@ -14,6 +14,7 @@ from marketloom.plans import (
     market_export,
     peers,
     prices,
+    refresh,
     screens,
     statements,
     summaries,
@@ -38,6 +39,7 @@ _MODULES = (
     history,
     peers,
     loads,
+    refresh,
     streams,
 )
 

@@ -7,34 +7,24 @@ newer one, and a load that was stopped is simply run again. Without an output fo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.bars import ohlc4
 from marketloom.operators.metrics import daily_metric_periods
-from marketloom.runtime import cached, working_folder
+from marketloom.runtime import working_folder
+from marketloom.sinks.merges import merge_bars, merge_lines, merge_observations
 from marketloom.sinks.stores import open_table
-from marketloom.sources.macro_payloads import OBSERVATION_KEY, parse_payloads, readings, rejected_entries
-from marketloom.sources.price_bars import BAR_KEY, PRICES, dated_bars, rejected_bars
-from marketloom.sources.statement_lines import keyed_lines, rejected_lines
+from marketloom.sources.macro_payloads import OBSERVATION_KEY
+from marketloom.sources.price_bars import BAR_KEY, PRICES
 from marketloom.sources.summary_pages import usable_pages, with_metrics
 from marketloom.sources.tables import read_bodies, read_whole_table
 
 
-def merge_observations(parsed: DataFrame, folder: str) -> DataFrame:
-    """Merge parsed payloads into the observations and their quarantine, and return the batch's own observations."""
-    with cached(parsed):
-        open_table(parsed.sparkSession, folder, "macro_payloads_quarantine").merge(rejected_entries(parsed))
-        return open_table(parsed.sparkSession, folder, "macro_observations").merge(readings(parsed))
-
-
 def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge overlapping price downloads into ``daily_bars``, and return that table with the four-price average.
 
     Bars without a date go to ``price_bars_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_whole_table(spark, data_dir, "price_bars")
-    open_table(spark, folder, "price_bars_quarantine").merge(rejected_bars(batch))
-    table = open_table(spark, folder, "daily_bars")
-    table.merge(dated_bars(batch).withColumn("ohlc4", ohlc4()))
-    return table.read().select(*BAR_KEY, *PRICES, "volume", "ohlc4", "fetched_at")
+    merge_bars(batch, folder)
+    return open_table(spark, folder, "daily_bars").read().select(*BAR_KEY, *PRICES, "volume", "ohlc4", "fetched_at")
 
 
 def statement_items_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,10 +33,8 @@ def statement_items_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     Lines without a period or a label go to ``statement_lines_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_whole_table(spark, data_dir, "statement_lines")
-    open_table(spark, folder, "statement_lines_quarantine").merge(rejected_lines(batch))
-    table = open_table(spark, folder, "statement_items")
-    table.merge(keyed_lines(batch))
-    return table.read().drop("line_id")
+    merge_lines(batch, folder)
+    return open_table(spark, folder, "statement_items").read().drop("line_id")
 
 
 def macro_observations_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +43,7 @@ def macro_observations_upsert(spark: SparkSession, data_dir: str, output_dir: st
     Unreadable payloads and entries without a real date go to ``macro_payloads_quarantine``.
     """
     folder, batch = working_folder(spark, output_dir), read_bodies(spark, data_dir, "macro_payloads")
-    merge_observations(parse_payloads(batch), folder)
+    merge_observations(batch, folder)
     return open_table(spark, folder, "macro_observations").read().select(*OBSERVATION_KEY, "obs_value", "fetched_at")
 
 

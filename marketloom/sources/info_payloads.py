@@ -43,15 +43,16 @@ def unreadable_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.where(~json_text.is_object(F.col("body"))).distinct()
 
 
-def current_info(payloads: DataFrame) -> DataFrame:
+def current_info(payloads: DataFrame, *kept: str) -> DataFrame:
     """Each ticker's newest readable payload as ``info``, a map from snake-cased key to JSON member.
 
-    Of keys that are spelled differently but mean the same, the last in the payload wins.
+    Of keys that are spelled differently but mean the same, the last in the payload wins. ``kept`` names further
+    columns of the payload.
     """
     readable = payloads.where(json_text.is_object(F.col("body")))
     members = F.transform(json_text.members(F.col("body")), lambda m: m.withField("key", snake_case(m["key"])))
     info = bind(last_per_key(members, "key"), lambda kept: F.map_from_arrays(kept["key"], kept))
-    return newest(readable, ["ticker"], PAYLOAD_VERSION).select("ticker", info.alias("info"))
+    return newest(readable, ["ticker"], PAYLOAD_VERSION).select("ticker", *kept, info.alias("info"))
 
 
 def profile_field(key: str) -> Column:
@@ -71,7 +72,7 @@ def statistic(key: str) -> Column:
 
 def profiles(info: DataFrame) -> DataFrame:
     """The profile table of ``current_info``: one row per ticker, one column per profile key."""
-    return info.select("ticker", *map(profile_field, PROFILE_KEYS))
+    return info.select(*info.drop("info").columns, *map(profile_field, PROFILE_KEYS))
 
 
 def statistics(info: DataFrame) -> DataFrame:
@@ -79,17 +80,24 @@ def statistics(info: DataFrame) -> DataFrame:
     return typed_members(info).where(~F.col("stat_key").isin(*PROFILE_KEYS))
 
 
+def statistics_map() -> Column:
+    """The same for one row of ``current_info``, as a map that a newer payload can replace whole."""
+    others = F.map_filter("info", lambda key, _: ~key.isin(*PROFILE_KEYS))
+    return F.transform_values(others, lambda _, member: F.struct(*_typed(member)))
+
+
 def typed_members(info: DataFrame) -> DataFrame:
     """Every key of ``current_info`` as a row, with its JSON ``kind`` and either ``num_value`` or ``text_value``."""
-    member = F.col("member")
     entries = info.select("ticker", F.explode_outer("info").alias("stat_key", "member"))
-    return entries.dropna(subset="stat_key").select(
-        "ticker",
-        "stat_key",
+    return entries.dropna(subset="stat_key").select("ticker", "stat_key", *_typed(F.col("member")))
+
+
+def _typed(member: Column) -> list[Column]:
+    return [
         F.when(member["kind"].isin("array", "object"), "nested").otherwise(member["kind"]).alias("kind"),
         json_text.number_of(member).alias("num_value"),
         F.when(member["kind"] != "number", member["text"]).alias("text_value"),
-    )
+    ]
 
 
 def registrations(payloads: DataFrame) -> DataFrame:
