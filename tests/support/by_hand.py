@@ -198,6 +198,27 @@ class ByHand:
     def run_custom_screens(self):
         return self.screen_any_filter("custom_screens")
 
+    def saved_screen_backtest(self):
+        def returns(rows):
+            known = [row["forward_return"] for row in rows if row["forward_return"] is not None]
+            return len(known), sum(known) / len(known) if known else None
+
+        snapshots = self.defined_by_sql("current_snapshots").to_pylist()
+        snapshots = [row | {"ticker": row["ticker"].lower(), "symbol": row["ticker"]} for row in snapshots]
+        markets = grouped(sorted_by(sorted_by(snapshots, "snapshot_id"), "ticker"), lambda row: row["snapshot_date"])
+        runnable = {row[0] for row in self.run_custom_screens() if row[1] in ("ok", "no_match")}
+        sortable = SCHEMAS["companies"].keys() & SCHEMAS["company_history"].keys()
+        for request in (row for row in self.valid_requests_of("custom_screens") if row["screen_id"] in runnable):
+            tests = [code_test(code.strip(" ")) for code in request["filters"].lower().split(",") if code.strip(" ")]
+            order, held = request["sort_order"].replace("/", "_"), set()
+            for day in sorted(markets)[:-1]:
+                matches = [row for row in markets[day] if all(test(row) for test in tests)]
+                ordered = sorted_by(matches, order) if order.removeprefix("-") in sortable else matches
+                picks = ordered[: request["row_limit"] or None]
+                before, held = held, {row["symbol"] for row in picks}
+                counts = len(matches), len(picks), len(held - before)
+                yield request["screen_id"], day, *counts, *returns(picks), returns(markets[day])[1]
+
     @cached_property
     def pages(self):
         return {(p["screen_id"], p["view_code"], p["page_offset"]): p for p in self.oldest_first("screener_pages")}
@@ -390,6 +411,50 @@ class ByHand:
                 row += next((choice for choice in choices if choice[0] is not None), (None, "none"))
             yield tuple(row)
 
+    def fair_value_from_history(self):
+        computed = self.defined_by_sql("usual_multiple_values").to_pylist()
+        computed = {ticker: values for ticker, *values in map(dict.values, computed)}
+        for ticker in {*computed, *(page["ticker"] for page in self.summaries)}:
+            *valued, own = computed.get(ticker, (None, 0, None, None))
+            (stated,) = self.numbers_on(self.usable_by_ticker.get(ticker), "price_to_fair_value")
+            choices = [choice for choice in ((stated, "summary"), (own, "computed")) if choice[0] is not None]
+            yield ticker, *valued, *(choices or [(None, "none")])[0]
+
+    def refresh_research_tables(self):
+        def members(record):
+            try:
+                return _only(json.loads(record["body"] or ""), dict)
+            except json.JSONDecodeError:
+                return None
+
+        def line_keys(line):
+            if line["period_end"] and line["line_item"]:
+                return [(line["ticker"], line["statement_kind"], line["period_end"], snake(line["line_item"]))]
+
+        listed = {row["response_id"]: (members(row) or {}).get("observations") for row in self.table("macro_payloads")}
+        dates = {response_id: [] for response_id, entries in listed.items() if isinstance(entries, list)}
+        for row in self.defined_by_sql("macro_readings").to_pylist():
+            dates[row["response_id"]].append((row["series_id"], row["obs_date"]))
+        usable = {page["fetch_id"]: [page["ticker"]] for page in self.summaries if page["metrics"]}
+        # The keys of the rows that a record offers, or None if it is rejected.
+        offers = {
+            "price_bars": lambda bar: bar["bar_date"] and [(bar["ticker"].upper(), bar["bar_date"])],
+            "statement_lines": line_keys,
+            "statement_details": line_keys,
+            "macro_payloads": lambda response: dates.get(response["response_id"]),
+            "info_payloads": lambda payload: None if members(payload) is None else [payload["ticker"]],
+            "summary_pages": lambda page: usable.get(page["fetch_id"]),
+        }
+        for table, keys_of in offers.items():
+            records, fates = self.oldest_first(table), defaultdict(Counter)
+            current = set({key: n for n, record in enumerate(records) for key in keys_of(record) or ()}.values())
+            for n, record in enumerate(records):
+                fate = "rejected" if keys_of(record) is None else "current" if n in current else "unused"
+                fates[record["fetched_at"].date()][fate] += 1
+            for day, delivered in Counter(row["fetched_at"].date() for row in self.table(table)).items():
+                counts = [fates[day][fate] for fate in ("rejected", "current", "unused")]
+                yield table, day, delivered, delivered - sum(counts), *counts
+
     def info(self, spelling):
         """Each ticker's newest JSON object, with snake-cased keys."""
         objects = {}

@@ -1,5 +1,6 @@
 """Ways of running jobs in tests."""
 
+import itertools
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
@@ -7,12 +8,16 @@ from contextlib import contextmanager, nullcontext
 import pytest
 
 from marketloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from marketloom.sinks.tables import StoredTable
 
 
-@contextmanager
 def as_if_large(spark):
     """Treat every group of several rows as too large for one task, and nothing as small enough to broadcast."""
-    limits = {MAX_GROUP_ROWS: 1, MAX_BROADCAST_BYTES: 0}
+    return with_limits(spark, {MAX_GROUP_ROWS: 1, MAX_BROADCAST_BYTES: 0})
+
+
+@contextmanager
+def with_limits(spark, limits):
     for setting, value in limits.items():
         spark.conf.set(setting, value)
     try:
@@ -27,10 +32,36 @@ def limits_for(spark, tables):
     return as_if_large(spark) if os.path.basename(tables).startswith("awkward") else nullcontext()
 
 
+def stop_after_commit(monkeypatch, number):
+    """Make the job stop right after its ``number``-th commit to any table."""
+    commit, count = StoredTable._commit, itertools.count(1)
+
+    def commit_then_stop(*arguments):
+        stored = commit(*arguments)
+        if next(count) == number:
+            raise InterruptedError("stopped by the test")
+        return stored
+
+    monkeypatch.setattr(StoredTable, "_commit", commit_then_stop)
+
+
 def physical_plan(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def collect_and_count_reads(frame):
+    """A frame's rows, and the files and rows that its Parquet scans read for them after skipping what they could."""
+
+    def scans(node):
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            return scans(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        return [node] if node.nodeName().startswith("Scan parquet") else sum(map(scans, children), [])
+
+    rows, found = frame.collect(), scans(frame._jdf.queryExecution().executedPlan())
+    return rows, *(sum(scan.metrics().apply(name).value() for scan in found) for name in ("numFiles", "numOutputRows"))
+
+
 @contextmanager
 def recorded_plans(spark, record):
     """Pass on the plan of every frame that is checkpointed or written, which a job's final plan no longer shows."""

@@ -38,6 +38,13 @@ def test_one_tool_can_be_run_alone(spark, run, tmp_path, capsys):
     assert stored_documents(spark, tmp_path, "summary")
 
 
+def test_one_source_can_be_refreshed_alone(run, tmp_path, capsys):
+    run("refresh", "--sources", "price_bars")
+    assert "delivered_count" in capsys.readouterr().out
+    written = {folder.name for folder in tmp_path.iterdir()}
+    assert written == {"daily_bars", "price_bars_quarantine", "price_bars_records", "price_bars_files"}
+
+
 @pytest.mark.parametrize("setting", ["colour=red", "limit=-1", "filters=fa_moon_high"])
 def test_mistakes_end_with_a_message_and_write_nothing(run, tmp_path, setting):
     with pytest.raises(SystemExit, match="2"):

@@ -54,6 +54,8 @@ def test_cells_parse_strictly_and_unscaled(check):
         ["-", "", ".", "1.2B", "5F", "NaN", "Infinity", "1_000", "1,204.50", "5 %", "5\n%", "٣", None]
     )
     check(numbers.parse_cell, "cell string", cases.items())
+    parses = {cell: number is not None for cell, number in cases.items()}
+    check(numbers.is_number_cell, "cell string", (parses | {"\u3000\n1%\x1f": True, None: None}).items())
 
 
 def test_division_by_zero_takes_the_sign_of_the_numerator(check):
@@ -151,9 +153,10 @@ def test_look_back_years_ignore_leap_days_and_trailing_periods_do_not(check):
         "ytd": [False, False, False, True, False],
         "max": [True, True, True, True, False],
     }.items():
-        check(lambda day: dates.in_trailing_period(day, as_of, period), "day date", list(zip(days, inside)))
+        ends = dates.trailing_period(as_of, period)
+        check(lambda day: dates.in_range(day, *ends), "day date", list(zip(days, inside)))
     with pytest.raises(ValueError, match="fortnight"):
-        dates.in_trailing_period(F.col("day"), as_of, "fortnight")
+        dates.trailing_period(as_of, "fortnight")
 
 
 def test_an_hour_that_the_session_zone_skips_still_exists(check):

@@ -1,6 +1,7 @@
 """What jobs write when given an output folder, and the parameters that they take."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -87,6 +88,50 @@ def test_panels_take_names_and_windows(spark, awkward_dir):
     assert sorted(flat.collect()) == [(date(2024, 6, 3), 5.0), (date(2024, 6, 10), 5.0)]
 
 
+def test_the_market_panel_takes_an_interval(spark, awkward_dir):
+    panel = prices.market_panel(spark, awkward_dir, None, {"Flat": "flat"}, "ytd", date(2024, 6, 30), "3mo")
+    assert panel.columns == ["period_start", "Flat"]
+    assert sorted(panel.collect()) == [(date(2024, 1, 1), 5.0), (date(2024, 4, 1), 5.0)]
+
+
+def test_macro_requests_are_answered_by_id_or_on_demand(spark, awkward_dir, output):
+    every = macro.macro_snapshot(spark, awkward_dir).collect()
+    saved = next(row for row in every if row.observations and not row.latest_only)
+    alone = macro.macro_snapshot(spark, awkward_dir, request_ids=[saved.request_id])
+    assert_same_rows(alone.collect(), [row for row in every if row.request_id == saved.request_id])
+
+    (asked,) = (row for row in input_rows(awkward_dir, "macro_requests") if row["request_id"] == saved.request_id)
+    series = {"Mine": saved.series_id, "Unknown": "nothing"}
+    macro.macro_snapshot(spark, awkward_dir, output, None, series, saved.look_back_years, asked["requested_at"].date())
+    dated = [{"date": day.isoformat(), "value": value} for day, value in saved.observations]
+    parameters = {"request_id": 0, "series": series, "look_back_years": saved.look_back_years, "latest_only": False}
+    expected = parameters | {"observations": {"Mine": dated, "Unknown": []}}
+    assert stored_documents(spark, output, "macro_documents") == [expected]
+
+
+def test_series_and_instruments_are_written_on_one_axis_and_as_a_document(spark, awkward_dir, output):
+    window = {"look_back_years": 1, "as_of": date(2024, 3, 10), "latest_only": True}
+    panel = macro.macro_market_panel(spark, awkward_dir, output, {"M.2": "MONYQ"}, {"Flat": "flat"}, ["1mo"], **window)
+    wide = stored(spark, output, "macro_market_panel_1mo")
+    assert wide.columns == ["period_start", "Flat", "M.2"] and 5.0 in {row["Flat"] for row in wide.collect()}
+    cells = [(row.period_start, name, row[name]) for row in wide.collect() for name in wide.columns[1:]]
+    assert_same_rows(panel.select("period_start", "display_name", "period_value").collect(), cells)
+
+    written = stored_documents(spark, output, "macro_documents")
+    macro.macro_snapshot(spark, awkward_dir, output, series={"M.2": "MONYQ"}, **window)
+    assert written == stored_documents(spark, output, "macro_documents")
+
+
+def test_a_panel_request_without_names_means_the_defaults_and_mistakes_are_refused(spark, awkward_dir, output):
+    shown = {row.display_name for row in macro.macro_market_panel(spark, awkward_dir, series={}).collect()}
+    entries = [row for row in input_rows(awkward_dir, "series_catalog") if row["source_kind"] in ("macro", "market")]
+    assert shown == {row["display_name"] for row in entries if row["is_default"]}
+    for mistake in ({"intervals": ["1wk", "2h"]}, {"series": {"A": "MONYQ"}, "instruments": {"A": "flat"}}):
+        with pytest.raises(ValueError):
+            macro.macro_market_panel(spark, awkward_dir, output, **mistake)
+    assert not Path(output).exists()
+
+
 def test_price_history_takes_symbols_period_and_interval(spark, awkward_dir, output):
     prices.price_history_weekly(spark, awkward_dir, output, ["flat"], "ytd", "3mo", date(2024, 6, 30))
     written = stored(spark, output, "price_history_3mo").select("ticker", "period_start", "ohlc4")

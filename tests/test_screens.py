@@ -2,14 +2,17 @@
 
 import json
 import math
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators import filters
-from marketloom.operators.views import merge_view_rows
+from marketloom.operators.views import VIEW_CODES, StoredViews, merge_view_rows
 from marketloom.plans import market_export, screens, tools, typed_screens
+from marketloom.runtime import materialize
+from marketloom.sinks.documents import BLOCK_ROWS, screen_documents
 from marketloom.sources.tables import read_table
 from marketloom.sources.view_export import export_view_rows
 from tests.support.compare import assert_same_rows
@@ -156,7 +159,7 @@ def test_limited_screens_store_their_cells_once_and_shuffle_only_leading_rows(sp
     assert {row.ticker for row in answers.collect()} == {"zzz", "aaa"}
     assert "row_number(), 2, Partial" in physical_plan(answers)
     outputs = [plan.rpartition("AdaptiveSparkPlan")[2] for plan in stored_steps]
-    assert sum("cells#" in output or "parts#" in output for output in outputs) == 1
+    assert sum(bool(re.search(r"\b(cells|parts|rows)#", output)) for output in outputs) == 1
 
 
 def test_a_whole_screen_that_fits_one_task_is_merged_and_ordered_in_one_shuffle(spark, stored_screen):
@@ -166,6 +169,42 @@ def test_a_whole_screen_that_fits_one_task_is_merged_and_ordered_in_one_shuffle(
     assert {row.ticker for row in answers.collect()} == {"aaa", "mmm", "zzz"}
 
 
+def test_counting_repeats_voting_and_merging_share_one_shuffle(spark, awkward_dir):
+    rows, stored_steps = materialize(export_view_rows(read_table(spark, awkward_dir, "view_rows"))), []
+    with recorded_plans(spark, stored_steps.append):
+        views = StoredViews(rows, max_gathered_rows=999)
+    (gathering,) = stored_steps
+    assert gathering.count("Arguments: hashpartitioning") == 1 and "row_number(), 1000, Partial" in gathering
+    assert not any("Exchange" in physical_plan(step) for step in (views.variants(), views.weighted_cells()))
+    weights = views.weighted_rows().where("view_no = 0").agg(F.sum("weight")).first()[0]
+    assert weights == views.variants().where("parts[0] IS NOT NULL").count()
+
+
+def test_only_screens_with_a_crowded_ticker_are_parsed_again(spark, tmp_path):
+    def page(screen_id, tickers):
+        body = "<table id=screener-table><tr><td>Ticker" + "".join(f"<tr><td>{ticker}" for ticker in tickers)
+        return dict(page_id=screen_id, screen_id=screen_id, view_code=111, page_offset=1, fetched_at=NOON, body=body)
+
+    write_table(tmp_path, "screener_pages", [page(1, "AB"), page(2, "C" + "D" * 40)])
+    folder, stored_steps = write_requests(tmp_path, *[{"filters": "a", "row_limit": 0}] * 2), []
+    with recorded_plans(spark, stored_steps.append):
+        scored = screens.ranked_screen(spark, folder)
+    assert ["EqualTo(screen_id,2)" in plan for plan in stored_steps if "ArrowEvalPython" in plan] == [False, True]
+    assert sorted(scored.groupBy("screen_id").count().collect()) == [(1, 2), (2, 41)]
+
+
+def test_a_large_screen_s_document_is_sorted_in_ranges(spark):
+    count = 3 * BLOCK_ROWS + 1
+    answers = spark.range(count, 0, -1).selectExpr(
+        "1L AS screen_id", "id AS row_position", "string(id) AS ticker", "map('a', 'x') cells", "map('a', 'text') types"
+    )
+    request = spark.range(1, 2).selectExpr("id AS screen_id", "'f' AS filters", "'o' AS sort_order")
+    fragments = sorted(screen_documents(request, answers.repartition(4)).collect())
+    assert [row.position for row in fragments] == [*range(BLOCK_ROWS + 2), 2 * BLOCK_ROWS + 1, count, count + 1]
+    answer = json.loads("".join(row.fragment for row in fragments))
+    assert [int(row["ticker"]) for row in answer["rows"]] == list(range(1, count + 1))
+
+
 def test_a_huge_pager_gives_offsets_beyond_the_int_range(spark, stored_screen):
     pager = "<a class=screener-pages>2000000000</a><a class=screener-pages>next</a>"
     page = {"page_id": 1, "screen_id": 1, "view_code": 111, "page_offset": 0, "fetched_at": NOON, "body": pager}
@@ -264,6 +303,13 @@ def test_one_screen_takes_codes_order_and_limit(spark, small_market):
             tickers(**mistake)
 
 
+def test_a_pasted_url_can_show_all_four_views(spark, small_market):
+    url = "https://screener.example/list?f=fa_roa_pos&o=p/fcf"
+    usual, whole = (typed_screens.mega_cap_screen(spark, small_market, url=url, view_codes=v) for v in ((), VIEW_CODES))
+    assert whole.columns == [*usual.columns, "country", "current_price", "p_fcf", "roe", "insider_trans"]
+    assert whole.collect() == [(*usual.first(), "USA", 20.0, None, None, None)]
+
+
 def test_each_view_is_written_as_a_table(spark, small_market, tmp_path):
     with pytest.raises(ValueError, match="141"):
         typed_screens.view_projection(spark, small_market, small_market, [131, 141])

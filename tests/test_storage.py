@@ -8,10 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.runtime import MAX_GROUP_ROWS, materialize_and_free, shared_folder
+from marketloom.runtime import materialize_and_free, materialize_and_measure, shared_folder
 from marketloom.sinks import tables
-from marketloom.sinks.stores import LOOKUP_TABLES, open_table
+from marketloom.sinks.layout import SortedTable
+from marketloom.sinks.stores import SORTED_TABLES, open_table
 from marketloom.sinks.tables import GroupedTable, KeyedTable, StoredTable
+from tests.support.runs import collect_and_count_reads
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -60,15 +62,8 @@ def test_small_batches_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert sorted(table.read().groupBy("version").count().collect()) == [(0, 49_997), (1, 1), (2, 1), (3, 1)]
 
 
-def file_scans(rows):
-    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
-
-
-@pytest.mark.parametrize("name", LOOKUP_TABLES)
-def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, request, name):
-    spark.conf.set(MAX_GROUP_ROWS, 100)
-    request.addfinalizer(lambda: spark.conf.unset(MAX_GROUP_ROWS))
+@pytest.mark.parametrize("name", SORTED_TABLES)
+def test_a_lookup_reads_only_the_row_groups_of_its_keys(spark, tmp_path, name):
     table = open_table(spark, str(tmp_path), name)
     group, *other_keys = table.keys
     for version, size in enumerate([700, 300, 0]):
@@ -76,23 +71,29 @@ def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path, request
         table.merge(spark.range(size).selectExpr(f"id % 100 AS {group}", *columns))
 
     found = open_table(spark, str(tmp_path), name).lookup(spark.range(7, 8).toDF(group))
-    assert sorted(found.select(other_keys[0], table.version[0]).collect()) == [(n, n < 300) for n in range(7, 700, 100)]
-    assert (len(table.read().inputFiles()), table.read().count()) == (8 + 4 + 1, 700)
-    assert sum(scan.selectedPartitions().totalNumberOfFiles() for scan in file_scans(found)) == 3
-    assert ["key_bucket" in scan.partitionFilters().toString() for scan in file_scans(found)] == [True, True, False]
+    rows, _, rows_read = collect_and_count_reads(found.select(other_keys[0], table.version[0]))
+    assert sorted(rows) == [(n, n < 300) for n in range(7, 700, 100)]
+    assert table.read().count() == 700 and rows_read <= 1000 // 4
 
 
-def test_a_lookup_reads_all_of_a_commit_that_is_partitioned_otherwise(spark, tmp_path):
+def test_a_lookup_finds_its_keys_in_a_commit_that_is_laid_out_otherwise(spark, tmp_path):
     rows = spark.range(8).withColumn("version", F.lit(0))
     other = rows.withColumn("partition", F.concat(F.col("id") % 2, F.lit("-of-2")))
     other.write.partitionBy("partition").parquet(f"{tmp_path}/keyed/00000001-part")
-    table = tables.LookupTable(spark, str(tmp_path), "keyed", ["id"], ["version"])
+    table = SortedTable(spark, str(tmp_path), "keyed", ["id"], ["version"])
     assert table.lookup(spark.range(3, 4)).collect() == [(3, 0)]
     table.merge(spark.range(2).withColumn("version", F.lit(1)))
     assert sorted(table.lookup(spark.range(1, 4)).collect()) == [(1, 1), (2, 0), (3, 0)]
     assert table.lookup(spark.range(0)).collect() == []
 
 
+def test_measures_that_spark_does_not_report_are_taken_from_the_stored_rows(spark, monkeypatch):
+    measures = F.count("*"), F.sum("id"), F.max(F.when(F.col("id") < 0, 1))
+    assert materialize_and_measure(spark.range(5), *measures)[1] == [5, 10, 0]
+    monkeypatch.setattr("marketloom.runtime._observed", lambda rows, name: None)
+    assert materialize_and_measure(spark.range(5), *measures)[1] == [5, 10, 0]
+
+
 def test_shuffle_files_are_freed_once_their_result_is_stored(spark):
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
