@@ -129,7 +129,7 @@ def with_url_verdict(
 
     Of several rules the longest decides; on a tie that with the longer host, and then one that blocks. Without a rule,
     a URL is blocked if its score, the log odds of blocking, exceeds ``max_score``. Words that the classifier never saw
-    say nothing, so a null URL scores the prior.
+    say nothing, so a null URL scores the prior. The rules become one expression, which suits some hundreds of them.
     """
     results = ["rule", "verdict", "score"]
     rows = carrying(pages, results, host=F.col("host"), path=F.col("path"), words=_words())
