@@ -52,28 +52,28 @@ class BarTable(SortedTable):
     def __init__(self, spark: SparkSession, output_dir: str, name: str = "daily_bars"):
         super().__init__(spark, output_dir, name, BAR_KEY, BAR_VERSION)
 
-    def versions_between(self, *ends: Column | None) -> tuple[DataFrame, bool]:
-        """The ``versions`` from a first to a last date, which may be open, and whether all are surely current."""
-        folders, quarter = self.current_folders(), F.col("quarter")
-        in_folder = in_range(quarter, *(None if day is None else _quarter_of(day) for day in ends))
+    def commits_between(self, *ends: Column | None) -> list[DataFrame]:
+        """Each commit's bars from a first to a last date, either of which may be open; the oldest commit first."""
+        quarter = F.col("quarter")
         # A commit that has no such folders has no quarter either, and is read whole.
-        rows = self._in_quarters(folders).where(quarter.isNull() | in_folder).drop("quarter")
-        return rows.where(in_range(F.col("bar_date"), *ends)), len(folders) == 1
+        in_folder = quarter.isNull() | in_range(quarter, *(None if day is None else _quarter_of(day) for day in ends))
+        is_wanted = in_folder & in_range(F.col("bar_date"), *ends)
+        return [commit.where(is_wanted).drop("quarter") for commit in self._in_quarters(self.current_folders())]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         placed = rows.withColumn("quarter", _quarter_of(F.col("bar_date")))
         return super()._writer(placed, "quarter").partitionBy("quarter")
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self._in_quarters(folders).drop("quarter")
+        return reduce(DataFrame.union, self._in_quarters(folders)).drop("quarter")
 
-    def _in_quarters(self, folders: list[str]) -> DataFrame:
+    def _in_quarters(self, folders: list[str]) -> list[DataFrame]:
         if not folders:
             raise FileNotFoundError(f"no bars have been loaded into {self.folder}")
         types = {**SCHEMAS["price_bars"], "ohlc4": "double", "quarter": "int"}
         names = (*BAR_KEY, *PRICES, "volume", *BAR_VERSION, "ohlc4", "quarter")
         schema = ", ".join(f"{name} {types[name]}" for name in names)
-        return reduce(DataFrame.union, (self.spark.read.load(folder, self.file_format, schema) for folder in folders))
+        return [self.spark.read.load(folder, self.file_format, schema) for folder in folders]
 
 
 def _quarter_of(day: Column) -> Column:

@@ -2,33 +2,46 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.conditions import is_among
 from marketloom.functions.dates import in_range
+from marketloom.operators.joins import Facts
 from marketloom.operators.pruning import KeySet
 from marketloom.operators.records import of_tickers, ticker_list
+from marketloom.runtime import MAX_BROADCAST_BYTES, limit_of
 from marketloom.sinks.layout import BarTable
-from marketloom.sources.price_bars import BAR_VERSION, current_bars, current_weeks
+from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION, current_bars, current_weeks
 from marketloom.sources.tables import read_whole_table
 
 
 @dataclass(frozen=True)
 class PriceHistory:
-    """The chosen bars as ``rows``, among which there are older versions unless they ``are_current``."""
+    """The chosen bars: ``versions`` that may correct each other, or a ``base`` that has each bar once, or both."""
 
-    rows: DataFrame
-    are_current: bool
+    versions: DataFrame | None
+    base: DataFrame | None = None
 
     def daily(self) -> DataFrame:
-        """What ``current_bars`` gives. Bars that are known to be current need no shuffle for it."""
-        return self.rows.drop(*BAR_VERSION, "ohlc4") if self.are_current else current_bars(self.rows)
+        """What ``current_bars`` gives. Of the base, only the bars that the versions may correct are shuffled for it."""
+        if self.base is None:
+            return current_bars(self.versions)
+        if self.versions is None:
+            return self.base.drop(*BAR_VERSION)
+        changed = Facts.store(self.versions.select(*BAR_KEY), F.min(F.unix_date("bar_date")))
+        is_recent = F.col("bar_date") >= F.date_from_unix_date(F.lit(changed.measures[0]))
+        settled, contested = self.base.where(~is_recent), self.base.where(is_recent)
+        if changed.size <= limit_of(self.base, MAX_BROADCAST_BYTES):
+            settled = changed.join(self.base, BAR_KEY, "left_anti")
+            contested = changed.join(contested, BAR_KEY, "left_semi")
+        return settled.drop(*BAR_VERSION).union(current_bars(contested.union(self.versions)))
 
     def weeks(self) -> DataFrame:
         """What ``current_weeks`` gives."""
-        return current_weeks(self.rows)
+        return current_weeks(reduce(DataFrame.union, (part for part in (self.base, self.versions) if part is not None)))
 
 
 def read_prices(
@@ -43,14 +56,16 @@ def read_prices(
     They come from ``daily_bars`` in ``store_dir`` if that is given, and from the input table ``price_bars`` otherwise.
     Both choices reach the scan, but only the stored table is laid out for it to skip nearly everything else.
     """
-    if store_dir:
-        rows, are_current = BarTable(spark, store_dir).versions_between(*days)
+    if not store_dir:
+        rows = read_whole_table(spark, data_dir, "price_bars").where(in_range(F.col("bar_date"), *days))
+        return PriceHistory(symbols.select_tickers(rows) if isinstance(symbols, KeySet) else of_tickers(rows, symbols))
+
+    def chosen(*commits: DataFrame) -> DataFrame:
+        rows = reduce(DataFrame.union, commits).drop("ohlc4")
         if isinstance(symbols, KeySet):
-            rows = symbols.select(rows)
-        elif symbols is not None:
-            rows = rows.where(is_among("ticker", ticker_list(symbols)))
-        return PriceHistory(rows, are_current)
-
-    rows = read_whole_table(spark, data_dir, "price_bars").where(in_range(F.col("bar_date"), *days))
-    chosen = symbols.select_tickers(rows) if isinstance(symbols, KeySet) else of_tickers(rows, symbols)
-    return PriceHistory(chosen, False)
+            return symbols.select(rows)
+        return rows if symbols is None else rows.where(is_among("ticker", ticker_list(symbols)))
+
+    # Commits are folded by size, so the oldest is usually by far the largest.
+    oldest, *later = BarTable(spark, store_dir).commits_between(*days)
+    return PriceHistory(chosen(*later) if later else None, chosen(oldest))

@@ -1,6 +1,8 @@
 """Price jobs give the same rows from the stored bars as from the downloads, and read little of them."""
 
-from datetime import date
+from contextlib import nullcontext
+from datetime import date, datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +12,11 @@ from marketloom.sinks import layout
 from marketloom.sinks.layout import BarTable
 from marketloom.sinks.merges import merge_bars
 from marketloom.sinks.tables import StoredTable
+from marketloom.sources import price_history
+from marketloom.sources.price_bars import current_bars
 from tests.support.by_hand import by_hand
 from tests.support.compare import assert_same_rows
-from tests.support.runs import collect_and_count_reads, physical_plan
+from tests.support.runs import as_if_large, collect_and_count_reads, physical_plan
 from tests.support.tables import input_rows, rows_of, write_table
 
 
@@ -59,6 +63,24 @@ def test_one_symbol_and_period_reads_few_row_groups_and_needs_no_shuffle(spark,
     assert read("t123x")[::2] == ([], 0)
 
 
+@pytest.mark.parametrize(("limits", "shuffled"), [(nullcontext, 2 + 3), (as_if_large, 2 * 3 + 3)])
+def test_only_bars_that_later_loads_may_correct_are_deduplicated(spark, tmp_path, monkeypatch, limits, shuffled):
+    def load(fetch_day, keys):
+        fetch = {"volume": fetch_day, "fetched_at": datetime(2024, 6, fetch_day)}
+        bars = [fetch | {"bar_id": n, "ticker": t, "bar_date": date(2024, 5, day)} for n, (t, day) in enumerate(keys)]
+        JOBS["daily_bars_upsert"](spark, write_table(tmp_path / str(fetch_day), "price_bars", bars), str(tmp_path))
+
+    load(5, product("AB", range(1, 11)))
+    load(6, [("A", 10), ("A", 11)])
+    load(4, [("B", 8)])
+    counts = []
+    monkeypatch.setattr(price_history, "current_bars", lambda bars: counts.append(bars.count()) or current_bars(bars))
+    with limits(spark):
+        found = JOBS["price_history_daily"](spark, "", store_dir=str(tmp_path)).collect()
+    assert sorted((bar.ticker, bar.bar_date.day) for bar in found if bar.volume != 5) == [("A", 10), ("A", 11)]
+    assert len(found) == 21 and counts == [shuffled]
+
+
 def test_a_commit_without_quarters_is_read_too(spark, store_dir, tmp_path):
     StoredTable(spark, str(tmp_path), "daily_bars").append(BarTable(spark, store_dir).read())
     flat, laid_out = (JOBS["price_history_daily"](spark, "", store_dir=folder) for folder in (str(tmp_path), store_dir))
