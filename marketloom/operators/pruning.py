@@ -28,9 +28,14 @@ class KeySet:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "KeySet":
         """The keys of ``rows``, which are texts, whole numbers, dates or zoneless timestamps."""
-        stored = Facts.store(rows.select(column).dropna().distinct(), F.count("*"))
-        are_few = stored.measures[0] <= MAX_LISTED_KEYS and stored.size <= limit_of(rows, MAX_BROADCAST_BYTES)
-        return cls(column, stored, [key for key, in stored.rows.collect()] if are_few else None)
+        return cls.of_facts(Facts.store(rows.select(column).distinct(), F.count("*")), column)
+
+    @classmethod
+    def of_facts(cls, facts: Facts, column: str) -> "KeySet":
+        """The keys of facts that have one row for each, and whose first measure is their number."""
+        stored = facts.part(column, where=F.col(column).isNotNull())
+        are_few = facts.measures[0] <= MAX_LISTED_KEYS and facts.size <= limit_of(facts.rows, MAX_BROADCAST_BYTES)
+        return cls(column, stored, [row[0] for row in stored.rows.collect()] if are_few else None)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop, by a filter alone, rows that surely have none of the keys. Some others may be left."""

@@ -1,4 +1,4 @@
-"""Jobs on economic series."""
+"""Jobs on economic series. Those that also need prices read the stored bars in ``store_dir`` if that is given."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -10,7 +10,7 @@ from marketloom.functions.conditions import is_among
 from marketloom.functions.dates import DAYS_PER_YEAR, in_look_back, in_range
 from marketloom.operators import series as series_steps
 from marketloom.operators.bars import ohlc4
-from marketloom.operators.joins import join_facts
+from marketloom.operators.joins import Facts
 from marketloom.operators.panels import align_periods
 from marketloom.operators.pruning import KeySet
 from marketloom.operators.reshape import column_names, unused_names, widen
@@ -36,10 +36,11 @@ PANEL_COLUMNS = {
 def answer_macro_requests(requests: DataFrame, payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """The observations that each request asks for.
 
-    Only the payloads of requested series are parsed, and dates before or after all their windows go no further.
+    Only the payloads of requested series are read, and dates before or after all their windows go no further.
     """
-    wanted = series_steps.requested_series(requests, default_codes(catalog, "macro"))
-    needed = join_facts(payloads, series_steps.requested_spans(wanted), ["series_id"])
+    wanted = materialize(series_steps.requested_series(requests, default_codes(catalog, "macro")))
+    spans = Facts.store(series_steps.requested_spans(wanted), F.count("*"))
+    needed = spans.join(KeySet.of_facts(spans, "series_id").narrow(payloads), ["series_id"])
     is_asked_for = F.unix_date("obs_date").between(F.col("first_day"), F.col("last_day"))
     return series_steps.answer_requests(wanted, current_observations(needed, is_asked_for))
 
@@ -124,10 +125,10 @@ def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macro_market_as_known(
-    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK, as_of: date = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
     """Line up two years of the benchmark's weeks with each series' latest value as it was known before the week."""
-    weekly = price_history_weekly(spark, data_dir, symbols=[benchmark], as_of=as_of)
+    weekly = price_history_weekly(spark, data_dir, symbols=[benchmark], as_of=as_of, store_dir=store_dir)
     weeks = materialize(weekly.select("week_start", F.col("ohlc4").alias("benchmark_ohlc4")))
     first, last = weeks.agg(F.min("week_start"), F.max("week_start")).first()
     known = series_steps.known_by_week(_readings(spark, data_dir), first or as_of, last or as_of)
@@ -155,7 +156,7 @@ def macro_market_panel(
     or the four-price average of an instrument's bar. Gaps stay null.
 
     Writes ``macro_market_panel_<interval>``, whose columns have the display names, and the economic series as one
-    document in ``macro_documents``, in full or with ``latest_only``. Prices come from ``store_dir`` if it is given.
+    document in ``macro_documents``, in full or with ``latest_only``.
     """
     catalog = read_whole_table(spark, data_dir, "series_catalog")
     if series or instruments:
@@ -191,8 +192,8 @@ def catalog_lookup(
     """Label the whole history of every catalogued series and instrument with its display name, in one long table.
 
     The catalog's codes are handed to both scans, so that other series and tickers are skipped. An instrument's value
-    is its daily four-price average, from ``store_dir`` if that is given. Writes ``catalog_history``, and reports the
-    entries that have none as ``catalog_entries_without_data``.
+    is its daily four-price average. Writes ``catalog_history``, and reports the entries that have none as
+    ``catalog_entries_without_data``.
     """
     catalog = read_whole_table(spark, data_dir, "series_catalog")
     macro, market = _by_kind(catalog)
