@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,7 @@ def refresh_research_tables(
     folder = working_folder(spark, output_dir)
     intakes = {name: Intake(spark, data_dir, name, folder) for name in sources}
 
+    @inheritable_thread_target(spark)
     def refresh(name: str) -> DataFrame:
         intakes[name].load_new(partial(SOURCES[name].merge, folder=folder), bytes_per_commit)
         return _account(spark, folder, name, intakes[name])
@@ -73,7 +75,7 @@ def _account(spark: SparkSession, folder: str, name: str, intake: Intake) -> Dat
 
     tallies = {
         "delivered": intake.files.read().select("fetch_date", "row_count"),
-        "records": intake.records.read().select("fetch_date", F.lit(1)),
+        "records": intake.records.versions().select("fetch_date", F.lit(1)),
         "rejected": records_of(open_table(spark, folder, f"{name}_quarantine").read().where(source.is_whole_record)),
         "current": records_of(open_table(spark, folder, source.table).read()),
     }

@@ -128,8 +128,8 @@ def screen_with_summaries(
     """Follow each screen's rows with their summary metrics, as known when the screen was requested."""
     valid, rows = read_requests(spark, data_dir).where("is_valid"), _view_rows(spark, data_dir, None, cache_dir)
     answers = materialize(screening.answer_screens(valid, rows).drop("cells", "types"))
-    pages = summary_pages.with_metrics(summary_pages.usable_pages(read_bodies(spark, data_dir, "summary_pages")))
-    facts = pages.select("ticker", "fetched_at", "fetch_id", *metric_numbers(metrics))
+    pages = summary_pages.usable_pages(read_bodies(spark, data_dir, "summary_pages"), cache_dir)
+    facts = summary_pages.with_metrics(pages).select("ticker", "fetched_at", "fetch_id", *metric_numbers(metrics))
     followed = with_known_at(answers, F.upper("ticker"), "requested_at", facts, "page")
     return followed.select("screen_id", "row_position", "ticker", "page.*").drop("fetched_at")
 

@@ -27,18 +27,21 @@ _NEWS = pa.schema({"series_id": pa.string(), "readings": pa.binary(), "rejected"
 _STATE_FIELDS = "readings binary"
 _UPDATE_FIELDS = "series_id string, valued bigint, days array<int>, values array<double>, rejected string"
 _READINGS_AT_ONCE = 1_000_000
+_REJECT_LANES = 16
 _WHOLE_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def track_series(entries: DataFrame) -> DataFrame:
     """Turn a stream of ``checked_entries`` into updates, from which ``latest_values`` and ``rejects`` pick theirs.
 
-    The rejected entries ride along, so that a response is parsed only once.
+    The rejected entries ride along, so that a response is parsed only once. They keep to lanes that have no state.
     """
     rejected = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*REJECT_FIELDS), _WHOLE_TIMESTAMPS))
     sent = entries.select("series_id", *_READING.names, rejected.alias("rejected"))
-    news = sent.mapInArrow(_combine, "series_id string, readings binary, rejected string").groupBy("series_id")
-    return news.applyInPandasWithState(_update, _UPDATE_FIELDS, _STATE_FIELDS, "update", GroupStateTimeout.NoTimeout)
+    news = sent.mapInArrow(_combine, "series_id string, readings binary, rejected string")
+    lane = F.when(F.col("rejected").isNull(), 0).otherwise(F.pmod(F.hash("rejected"), F.lit(_REJECT_LANES)) + 1)
+    keyed = news.withColumn("lane", lane).groupBy("series_id", "lane")
+    return keyed.applyInPandasWithState(_update, _UPDATE_FIELDS, _STATE_FIELDS, "update", GroupStateTimeout.NoTimeout)
 
 
 def latest_values(updates: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def _histories(entries: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([series.dictionary, packed, [None] * len(packed)], schema=_NEWS)
 
 
-def _update(key: tuple[str], news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update(key: tuple[str, int], news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     def update(valued: np.ndarray, rejected: str | None = None) -> dict:
         last_two = valued[:-3:-1]
         days, values = last_two["obs_date"].tolist(), last_two["obs_value"].tolist()
