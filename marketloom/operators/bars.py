@@ -1,7 +1,7 @@
 """Resampling and summarising price bars.
 
-Inputs hold one bar per ticker and date, as ``daily`` rows or packed into ``weeks``, so the calendar bounds every window
-by ticker.
+Inputs hold one bar per ticker and date, so the calendar bounds every window by ticker. Those called ``days`` also have
+their ``week_start``, by which they may already be partitioned.
 """
 
 import math
@@ -34,22 +34,18 @@ def start_column(interval: str) -> str:
     return "week_start" if interval == "1wk" else "period_start"
 
 
-def bars_at(weeks: DataFrame, interval: str = "1wk") -> DataFrame:
+def bars_at(days: DataFrame, interval: str = "1wk") -> DataFrame:
     """Bars of one interval with their ``ohlc4``, each beginning on its ``start_column``."""
     start = "week_start" if interval == "1wk" else period_start(F.col("bar_date"), interval).alias("period_start")
-    return _days(weeks).groupBy("ticker", start).agg(*_period_bar()).withColumn("ohlc4", ohlc4())
+    return days.groupBy("ticker", start).agg(*_period_bar()).withColumn("ohlc4", ohlc4())
 
 
-def resample(weeks: DataFrame, intervals: Sequence[str]) -> DataFrame:
+def resample(days: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """Bars for each of the ``intervals``, from one pass."""
-    placed = _days(weeks).select("*", in_periods(F.col("bar_date"), intervals))
+    placed = days.select("*", in_periods(F.col("bar_date"), intervals))
     return placed.groupBy("ticker", "bar_interval", "period_start").agg(*_period_bar())
 
 
-def _days(weeks: DataFrame) -> DataFrame:
-    return weeks.selectExpr("ticker", "week_start", "inline(days)").where("bar_date IS NOT NULL")
-
-
 def _period_bar() -> list[Column]:
     """Aggregates that make one bar of a period's days. A missing open or close yields to the nearest day's."""
     return [

@@ -13,18 +13,18 @@ _PERIOD = ["bar_interval", "period_start"]
 
 
 def align_periods(
-    series: DataFrame, observations: DataFrame, instruments: DataFrame, weeks: DataFrame, intervals: Sequence[str]
+    series: DataFrame, observations: DataFrame, instruments: DataFrame, days: DataFrame, intervals: Sequence[str]
 ) -> DataFrame:
     """A row for each interval, each period in which any entry has a reading, and each entry, even one without data.
 
     The entries of ``series`` have a ``series_id`` of the current ``observations``, and those of ``instruments`` a
-    ``ticker`` of the bars in ``weeks``. ``reading_count`` counts an entry's dates in the period, with or without a
+    ``ticker`` of the bars in ``days``. ``reading_count`` counts an entry's dates in the period, with or without a
     value. ``period_value`` is a series' last value there, or the four-price average of an instrument's bar.
     """
     last_value = F.max_by("obs_value", F.when(F.col("obs_value").isNotNull(), F.col("obs_date")))
     placed = observations.select("*", in_periods(F.col("obs_date"), intervals)).groupBy("series_id", *_PERIOD)
     levels = placed.agg(F.count("*").alias("reading_count"), last_value.alias("period_value")).join(series, "series_id")
-    bars = resample(weeks, intervals).join(instruments, "ticker").select(*_PERIOD, "display_name", "bar_count", ohlc4())
+    bars = resample(days, intervals).join(instruments, "ticker").select(*_PERIOD, "display_name", "bar_count", ohlc4())
     values = materialize(levels.select(*_PERIOD, "display_name", "reading_count", "period_value").union(bars))
 
     # The calendar bounds the axis.

@@ -164,16 +164,16 @@ def macro_market_panel(
     elif series is not None or instruments is not None:
         catalog = catalog.where("is_default")
     macro, market = _by_kind(catalog)
-    days = F.date_sub(F.lit(as_of), DAYS_PER_YEAR * look_back_years), F.lit(as_of)
+    span = F.date_sub(F.lit(as_of), DAYS_PER_YEAR * look_back_years), F.lit(as_of)
 
     payloads = KeySet.of(macro, "series_id").select(_payloads(spark, data_dir))
-    observations = current_observations(payloads, in_range(F.col("obs_date"), *days))
-    weeks = read_prices(spark, data_dir, store_dir, KeySet.of(market, "ticker"), days).weeks()
+    observations = current_observations(payloads, in_range(F.col("obs_date"), *span))
+    days = read_prices(spark, data_dir, store_dir, KeySet.of(market, "ticker"), span).days()
     if not output_dir:
-        return align_periods(macro, observations, market, weeks, intervals)
+        return align_periods(macro, observations, market, days, intervals)
 
     observations = materialize(observations)
-    panel = materialize(align_periods(macro, observations, market, weeks, intervals))
+    panel = materialize(align_periods(macro, observations, market, days, intervals))
     columns = unused_names(column_names(macro.union(market).select("display_name")), ["period_start"])
     for interval in dict.fromkeys(intervals):
         rows = panel.where(F.col("bar_interval") == interval)

@@ -58,15 +58,15 @@ def price_history_weekly(
 
     Writes ``price_history_<interval>``.
     """
-    weeks = read_prices(spark, data_dir, store_dir, symbols, trailing_period(as_of, period)).weeks()
-    return publish(bars.bars_at(weeks, interval), output_dir, f"price_history_{interval}")
+    days = read_prices(spark, data_dir, store_dir, symbols, trailing_period(as_of, period)).days()
+    return publish(bars.bars_at(days, interval), output_dir, f"price_history_{interval}")
 
 
 def resample_bars(
     spark: SparkSession, data_dir: str, intervals: Sequence[str] = ("1mo", "3mo"), store_dir: str | None = None
 ) -> DataFrame:
     """Resample the whole price history to calendar periods; by default to months and quarters."""
-    return bars.resample(read_prices(spark, data_dir, store_dir).weeks(), intervals)
+    return bars.resample(read_prices(spark, data_dir, store_dir).days(), intervals)
 
 
 def market_panel(

@@ -38,6 +38,11 @@ def current_weeks(bars: DataFrame) -> DataFrame:
     return placed.groupBy("ticker", week_start).agg(F.expr(f"array({days}) AS days"))
 
 
+def days_of(weeks: DataFrame) -> DataFrame:
+    """The bars of ``current_weeks`` as rows again, each with its ``week_start``."""
+    return weeks.selectExpr("ticker", "week_start", "inline(days)").where("bar_date IS NOT NULL")
+
+
 def rejected_bars(bars: DataFrame) -> DataFrame:
     """The bars that ``dated_bars`` skips, with the ``reason``."""
     return bars.where(F.col("bar_date").isNull()).withColumn("reason", F.lit("no_date"))

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.conditions import is_among
-from marketloom.functions.dates import in_range
+from marketloom.functions.dates import in_range, period_start
 from marketloom.operators.joins import Facts
 from marketloom.operators.pruning import KeySet
 from marketloom.operators.records import of_tickers, ticker_list
 from marketloom.runtime import MAX_BROADCAST_BYTES, limit_of
 from marketloom.sinks.layout import BarTable
-from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION, current_bars, current_weeks
+from marketloom.sources.price_bars import BAR_KEY, BAR_VERSION, current_bars, current_weeks, days_of
 from marketloom.sources.tables import read_whole_table
 
 
@@ -39,9 +39,11 @@ class PriceHistory:
             contested = changed.join(contested, BAR_KEY, "left_semi")
         return settled.drop(*BAR_VERSION).union(current_bars(contested.union(self.versions)))
 
-    def weeks(self) -> DataFrame:
-        """What ``current_weeks`` gives."""
-        return current_weeks(reduce(DataFrame.union, (part for part in (self.base, self.versions) if part is not None)))
+    def days(self) -> DataFrame:
+        """The same bars with their ``week_start``, to be resampled. Weekly bars then take a single shuffle in all."""
+        if self.base is None:
+            return days_of(current_weeks(self.versions))
+        return self.daily().withColumn("week_start", period_start(F.col("bar_date"), "1wk"))
 
 
 def read_prices(
@@ -49,15 +51,15 @@ def read_prices(
     data_dir: str,
     store_dir: str | None = None,
     symbols: str | Sequence[str] | KeySet | None = None,
-    days: tuple[Column | None, Column | None] = (None, None),
+    span: tuple[Column | None, Column | None] = (None, None),
 ) -> PriceHistory:
-    """The bars of ``symbols``, or of all tickers, from the first to the last of ``days``, either of which may be open.
+    """The bars of ``symbols``, or of all tickers, from the first to the last day of a ``span`` that may be open.
 
     They come from ``daily_bars`` in ``store_dir`` if that is given, and from the input table ``price_bars`` otherwise.
     Both choices reach the scan, but only the stored table is laid out for it to skip nearly everything else.
     """
     if not store_dir:
-        rows = read_whole_table(spark, data_dir, "price_bars").where(in_range(F.col("bar_date"), *days))
+        rows = read_whole_table(spark, data_dir, "price_bars").where(in_range(F.col("bar_date"), *span))
         return PriceHistory(symbols.select_tickers(rows) if isinstance(symbols, KeySet) else of_tickers(rows, symbols))
 
     def chosen(*commits: DataFrame) -> DataFrame:
@@ -67,5 +69,5 @@ def read_prices(
         return rows if symbols is None else rows.where(is_among("ticker", ticker_list(symbols)))
 
     # Commits are folded by size, so the oldest is usually by far the largest.
-    oldest, *later = BarTable(spark, store_dir).commits_between(*days)
+    oldest, *later = BarTable(spark, store_dir).commits_between(*span)
     return PriceHistory(chosen(*later) if later else None, chosen(oldest))

@@ -32,7 +32,7 @@ def stream_weekly_bars(
     folder = f"{working_folder(spark, output_dir)}/stream_weekly_bars"
     weekly = open_table(spark, folder, "weekly_bars")
     weeks = price_bars.current_weeks(landed_stream(spark, data_dir, "price_bars", folder))
-    follow(weeks, folder, lambda changed: weekly.refresh(bars_at(changed)), every)
+    follow(weeks, folder, lambda changed: weekly.refresh(bars_at(price_bars.days_of(changed))), every)
     return weekly.read()
 
 
