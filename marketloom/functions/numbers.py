@@ -71,20 +71,25 @@ def slope(response: str, cause: str) -> Column:
     return F.try_divide(covariance(response, cause), covariance(cause, cause))
 
 
-def _as_number(text: Column) -> Column:
-    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
-
-
 def parse_number(text: Column) -> Column:
     """Read trimmed text such as ``+3``, ``.5``, ``7.`` or ``1e2``; anything else is null."""
-    return _as_number(strip(text))
+    return F.when(text.rlike(_padded(_NUMBER)), _as_number(text))
 
 
 def parse_cell(cell: Column) -> Column:
     """Read a screener cell: a number with any trailing percent signs, unscaled, so that ``12%`` is 12."""
-    return _as_number(F.rtrim(strip(cell), F.lit("%")))
+    return F.when(is_number_cell(cell), _as_number(F.replace(cell, F.lit("%"))))
 
 
 def is_number_cell(cell: Column) -> Column:
-    """Whether ``parse_cell`` would give a number, at a fraction of its cost; null for null."""
-    return cell.rlike(rf"\A[{WHITE_SPACE}]*?{_NUMBER}%*+[{WHITE_SPACE}]*?\z")
+    """Whether ``parse_cell`` would give a number; null for null."""
+    return cell.rlike(_padded(f"{_NUMBER}%*+"))
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A[{WHITE_SPACE}]*?{pattern}[{WHITE_SPACE}]*?\z"
+
+
+def _as_number(text: Column) -> Column:
+    """A cast ignores ASCII white space by itself. Stripping the other kinds is slow, and seldom needed."""
+    return F.coalesce(text.try_cast("double"), strip(text).try_cast("double"))

@@ -60,28 +60,23 @@ def with_types(merged: DataFrame, rule: Callable[[], Column]) -> DataFrame:
 
 
 def majority_types(views: StoredViews) -> DataFrame:
-    """Each screen's ``layout``, its ``types`` by the majority rule, and ``most_rows``, a bound on its merged rows.
+    """Each screen's ``layout``, ``typed_as`` the majority rule says, and ``most_rows``, a bound on its merged rows.
 
     No row is merged for this: a cell votes once for each merged row that it would be in.
     """
-    cells = views.weighted_cells().withColumn("parses", is_number_cell(F.col("cell")))
+    cells = views.tallied_cells(is_number_cell).withColumnRenamed("kind", "parses")
     votes = cells.groupBy("screen_id", "field", "view_no").agg(
         F.expr("min(place) AS place"),
         F.expr("sum(weight) AS row_count"),
-        F.expr("sum(if(cell IS NULL, 0, weight)) AS non_null_count"),
+        F.expr("sum(if(parses IS NULL, 0, weight)) AS non_null_count"),
         F.expr("sum(if(parses, weight, 0)) AS parsed_count"),
     )
-    by_field = votes.repartition("screen_id").groupBy("screen_id", "field")
-    owned = by_field.agg(
+    owned = votes.groupBy("screen_id", "field").agg(
         F.expr("min(place) AS place"),
         F.expr(f"if(min_by({_HAS_MAJORITY}, place), 'number', 'text') AS typed_as"),
         F.expr("sum(row_count) AS row_count"),
     )
-    return owned.groupBy("screen_id").agg(
-        layout().alias("layout"),
-        F.expr("map_from_entries(collect_list(struct(field, typed_as))) AS types"),
-        F.expr("max(row_count) AS most_rows"),
-    )
+    return owned.groupBy("screen_id").agg(layout("typed_as").alias("layout"), F.expr("max(row_count) AS most_rows"))
 
 
 def number_value(cell: Column, typed_as: Column) -> Column:

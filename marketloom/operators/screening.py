@@ -62,6 +62,22 @@ def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
     Fields are typed over all of a screen's rows and the rows sorted before the limit applies, so a limit changes
     neither a field's type nor which rows lead. Until then only the cell to sort by is looked at.
     """
+    answered = _answered(requests, view_rows).withColumn("cells", merged_cells())
+    types = "map_from_arrays(layout.field, layout.typed_as) AS types"
+    return answered.selectExpr("screen_id", "requested_at", "row_position", "ticker", "cells", types)
+
+
+def answer_cells(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
+    """The same answers with a row per ``field_name``, as ``num_value`` or ``text_value``. It builds no map."""
+    key, cell = ("screen_id", "row_position", "ticker"), f"{owned_cell('entry')} AS cell"
+    entries = _answered(requests, view_rows).selectExpr(*key, "parts", "explode(layout) AS entry")
+    cells = entries.selectExpr(*key, "entry.field AS field_name", "entry.typed_as = 'text' AS is_text", cell)
+    numbers = cells.withColumn("num_value", parse_cell(F.expr("if(is_text, NULL, cell)")))
+    return numbers.selectExpr(*key, "field_name", "num_value", "if(is_text, cell, NULL) AS text_value")
+
+
+def _answered(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
+    """The kept variants of each screen, with its ``layout``."""
     views, order = StoredViews(view_rows), F.col("sort_order")
     asked = majority_types(views).join(requests, "screen_id")
     asked = asked.withColumns({"sort_field": filters.sort_field(order), "descends": filters.descends(order)})
@@ -71,27 +87,24 @@ def answer_screens(requests: DataFrame, view_rows: DataFrame) -> DataFrame:
                    ELSE 'sliced' END"""
     screens = Facts.store(
         asked.selectExpr(
-            *("screen_id", "requested_at", "layout", "types", "descends"),
+            *("screen_id", "requested_at", "layout", "descends", "sort_field"),
             "coalesce(nullif(row_limit, 0), most_rows) AS row_limit",
             f"{way} AS way",
             "get(filter(layout, entry -> entry.field = sort_field), 0) AS sort_entry",
-            "if(sort_field = 'ticker', 'ticker', types[sort_field]) AS sort_type",
         ),
         *(F.expr(f"max(if(way = '{name}', row_limit, NULL))") for name in _WAYS),
     )
     rows = _with_sort_keys(views, screens)
     ways = [(name, highest) for name, highest in zip(_WAYS, screens.measures) if highest] or [("top", 1)]
     kept = reduce(DataFrame.union, (_kept_variants(rows, *taken) for taken in ways))
-    answered = screens.part("screen_id", "requested_at", "layout", "types").join(kept, ["screen_id"])
-    cells = merged_cells().alias("cells")
-    return answered.select("screen_id", "requested_at", "row_position", "ticker", cells, "types")
+    return screens.part("screen_id", "requested_at", "layout").join(kept, ["screen_id"])
 
 
 def _with_sort_keys(views: StoredViews, screens: Facts) -> DataFrame:
-    variants = views.variants(screens.part("screen_id", "way", "row_limit", "descends", "sort_entry", "sort_type"))
+    variants = views.variants(screens.part("screen_id", "way", "row_limit", "descends", "sort_field", "sort_entry"))
     cell = owned_cell("sort_entry")
-    number = parse_cell(F.expr(f"if(sort_type = 'number', {cell}, NULL)"))
-    text = F.expr(f"CASE sort_type WHEN 'ticker' THEN ticker WHEN 'text' THEN {cell} END")
+    number = parse_cell(F.expr(f"if(sort_entry.typed_as = 'number', {cell}, NULL)"))
+    text = F.expr(f"CASE WHEN sort_field = 'ticker' THEN ticker WHEN sort_entry.typed_as = 'text' THEN {cell} END")
     keys = filters.sort_keys(number, text, F.col("descends"))
     return variants.withColumns(keys).selectExpr(*MERGED_KEY, "parts", "way", "row_limit", *keys)
 

@@ -4,7 +4,7 @@ Views have whatever headers the site gave them, so a merged row keeps its fields
 screen have the same keys in the same order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,15 +111,22 @@ class StoredViews:
         rows = rows if self._crowded is None else rows.unionByName(self._crowded)
         return rows.selectExpr("screen_id", "view_no", "fields", "cells", f"{_VARIANTS} DIV {_OWN_WHEEL} AS weight")
 
-    def weighted_cells(self) -> DataFrame:
-        """The cells of ``weighted_rows`` with their ``field`` and ``place``; of a repeated header, the first."""
-        counting = _placed_fields(self.weighted_rows()).where("array_position(fields, field) = column_no + 1")
-        return counting.selectExpr("screen_id", "view_no", "field", "place", "get(cells, column_no) AS cell", "weight")
+    def tallied_cells(self, kind_of: Callable[[Column], Column]) -> DataFrame:
+        """The ``kind`` of each cell with its ``field``, ``place`` and ``weight``; of a repeated header, the first.
 
+        A screen's tickers lie scattered over all tasks, so its single cells would hardly combine before a shuffle.
+        Whole rows are therefore counted first, by their pattern of kinds, of which even a huge screen has few. The
+        result is partitioned by screen.
+        """
+        rows = self.weighted_rows().withColumn("kinds", F.transform("cells", kind_of))
+        patterns = rows.groupBy("screen_id", "view_no", "fields", "kinds").agg(F.expr("sum(weight) AS weight"))
+        counting = _placed_fields(patterns).where("array_position(fields, field) = column_no + 1")
+        return counting.selectExpr("screen_id", "view_no", "field", "place", "get(kinds, column_no) AS kind", "weight")
 
-def layout() -> Column:
-    """Aggregate: a screen's fields from left to right, from rows of each ``field`` and its first ``place``."""
-    entry = "struct(place, int(shiftright(place, 32)) AS view_no, field)"
+
+def layout(*facts: str) -> Column:
+    """Aggregate: a screen's fields from left to right, from rows of a ``field``, its first ``place`` and ``facts``."""
+    entry = f"struct(place, int(shiftright(place, 32)) AS view_no, {', '.join(['field', *facts])})"
     return F.expr(f"sort_array(collect_list(if(field != 'ticker', {entry}, NULL)))")
 
 
@@ -167,14 +174,15 @@ def _rows_of(listings: DataFrame, keyed: DataFrame) -> DataFrame:
     return join_facts(rows, rows.groupBy(*_LISTING).agg(F.expr(_SIZES)), _LISTING)
 
 
-def _placed_fields(keyed: DataFrame) -> DataFrame:
-    """One row per header. The ``place`` orders them by view, and then from left to right."""
-    headers = keyed.selectExpr("*", "posexplode(fields) AS (column_no, field)").where("field != ''")
-    return headers.selectExpr("*", "shiftleft(view_no, 32) + column_no AS place")
+def _placed_fields(patterns: DataFrame) -> DataFrame:
+    """One row per header, partitioned by screen. The ``place`` orders them by view, and then from left to right."""
+    headers = patterns.repartition("screen_id").selectExpr("*", "posexplode(fields) AS (column_no, field)")
+    return headers.where("field != ''").selectExpr("*", "shiftleft(view_no, 32) + column_no AS place")
 
 
 def _with_cells(variants: DataFrame, keyed: DataFrame) -> DataFrame:
-    owned = _placed_fields(keyed).groupBy("screen_id", "field").agg(F.min("place").alias("place"))
+    headers = keyed.select("screen_id", "view_no", "fields").distinct()
+    owned = _placed_fields(headers).groupBy("screen_id", "field").agg(F.min("place").alias("place"))
     laid_out = join_facts(variants, owned.groupBy("screen_id").agg(layout().alias("layout")), ["screen_id"])
     return laid_out.select(*MERGED_KEY, merged_cells().alias("cells"))
 

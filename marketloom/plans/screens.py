@@ -75,12 +75,12 @@ def run_screen(
     ``screen_documents``, one for each screen whatever its size, and ``invalid_screen_requests``.
     """
     requests = _of_screens(read_requests(spark, data_dir), screen_ids)
-    valid = requests.where("is_valid")
-    answers = screening.answer_screens(valid, _view_rows(spark, data_dir, screen_ids, cache_dir))
-    if output_dir:
-        answers = materialize(answers)
-        publish(requests.where(~F.col("is_valid")), output_dir, "invalid_screen_requests")
-        StreamedDocumentTable(spark, output_dir, "screen_documents").replace(screen_documents(valid, answers))
+    valid, rows = requests.where("is_valid"), _view_rows(spark, data_dir, screen_ids, cache_dir)
+    if not output_dir:
+        return screening.answer_cells(valid, rows)
+    answers = materialize(screening.answer_screens(valid, rows))
+    publish(requests.where(~F.col("is_valid")), output_dir, "invalid_screen_requests")
+    StreamedDocumentTable(spark, output_dir, "screen_documents").replace(screen_documents(valid, answers))
     return typed_cells(answers).drop("requested_at", "typed_as")
 
 

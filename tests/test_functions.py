@@ -49,7 +49,7 @@ def test_templates_keep_percent_signs_and_reject_unknown_names(check):
 
 
 def test_cells_parse_strictly_and_unscaled(check):
-    cases = {"+3": 3.0, ".5": 0.5, "7.": 7.0, "1e2": 100.0, " 12%% ": 12.0}
+    cases = {"+3": 3.0, ".5": 0.5, "7.": 7.0, "1e2": 100.0, " 12%% ": 12.0, "\x1f\t4\u3000": 4.0}
     cases |= dict.fromkeys(
         ["-", "", ".", "1.2B", "5F", "NaN", "Infinity", "1_000", "1,204.50", "5 %", "5\n%", "٣", None]
     )

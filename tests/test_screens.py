@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.operators import filters
+from marketloom.operators.field_types import majority_types
 from marketloom.operators.views import VIEW_CODES, StoredViews, merge_view_rows
 from marketloom.plans import market_export, screens, tools, typed_screens
 from marketloom.runtime import materialize
@@ -114,7 +115,8 @@ def test_missing_data_improves_a_score_and_factors_are_parameters(spark, tmp_pat
 
 def test_a_rerun_leaves_one_document_per_valid_request(spark, stored_screen):
     for _ in range(2):
-        screens.run_screen(spark, stored_screen, stored_screen)
+        returned = screens.run_screen(spark, stored_screen, stored_screen)
+    assert_same_rows(rows_of(returned), rows_of(screens.run_screen(spark, stored_screen)))
     rows = [
         {"ticker": "zzz", "roa": 1009.0, "note": None},
         {"ticker": "aaa", "roa": 1.0, "note": "x"},
@@ -175,7 +177,9 @@ def test_counting_repeats_voting_and_merging_share_one_shuffle(spark, awkward_di
         views = StoredViews(rows, max_gathered_rows=999)
     (gathering,) = stored_steps
     assert gathering.count("Arguments: hashpartitioning") == 1 and "row_number(), 1000, Partial" in gathering
-    assert not any("Exchange" in physical_plan(step) for step in (views.variants(), views.weighted_cells()))
+    assert not any("Exchange" in physical_plan(step) for step in (views.variants(), views.weighted_rows()))
+    tallies = re.findall(r"\) Exchange\nInput .*", physical_plan(majority_types(views)))
+    assert tallies and not any(re.search(r"\b(cells|rows|ticker)#", shuffled) for shuffled in tallies)
     weights = views.weighted_rows().where("view_no = 0").agg(F.sum("weight")).first()[0]
     assert weights == views.variants().where("parts[0] IS NOT NULL").count()
 
