@@ -1,13 +1,19 @@
 """Run-time filters: handing the keys of one table to the scan of another, so that it can skip files and row groups.
 
 A join tells a scan nothing but that its key is not null. So the wanted keys are found first, and measured. A few become
-a list in the scan's own filter. Of many, only their range does, and the join picks among the rows that are left.
+a list in the scan's own filter. Many become a few ranges that leave out the widest gaps between them, so that one stray
+key doesn't open the whole table, and the join picks among the rows that are left.
 """
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
 
 from marketloom.functions.conditions import is_among
 from marketloom.operators.joins import Facts
@@ -15,6 +21,12 @@ from marketloom.operators.records import of_tickers
 from marketloom.runtime import MAX_BROADCAST_BYTES, limit_of
 
 MAX_LISTED_KEYS = 10_000
+MAX_RANGES = 16
+
+# The keys' whole range is cut into this many equal cells, and only the ends of each cell's keys are collected.
+_CELLS = 4096
+# A text is placed by this many of its first bytes, which a double holds exactly.
+_PLACING_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -41,9 +53,25 @@ class KeySet:
         """Drop, by a filter alone, rows that surely have none of the keys. Some others may be left."""
         if self.listed is not None:
             return rows.where(is_among(self.column, self.listed))
-        ends = self.stored.rows.agg(F.min(self.column).cast("string"), F.max(self.column).cast("string")).first()
         kind = self.stored.rows.schema[0].dataType
-        return rows.where(F.col(self.column).between(*(F.lit(end).cast(kind) for end in ends)))
+        in_ranges = (F.col(self.column).between(*(F.lit(end).cast(kind) for end in ends)) for ends in self.ranges)
+        return rows.where(reduce(or_, in_ranges, F.lit(False)))
+
+    @cached_property
+    def ranges(self) -> list[tuple[str, str]]:
+        """The first and last key, as texts, of up to ``MAX_RANGES`` ascending ranges that hold all the keys."""
+        key = F.col(self.column)
+        placed = self.stored.rows.select(key.alias("key"), _place(key, self.stored.rows.schema[0].dataType).alias("at"))
+        least, greatest = placed.agg(F.min("at"), F.max("at")).first()
+        if least is None:
+            return []
+        number = F.floor((F.col("at") - least) / ((greatest - least) or 1.0) * (_CELLS - 1)).alias("number")
+        ends = F.min("key").cast("string").alias("first"), F.max("key").cast("string").alias("last")
+        cells = sorted(placed.groupBy(number).agg(*ends).collect())
+
+        gaps = {index: cell.number - before.number - 1 for index, (before, cell) in enumerate(pairwise(cells), 1)}
+        cuts = sorted(nlargest(MAX_RANGES - 1, filter(gaps.get, gaps), key=gaps.get))
+        return [(cells[start].first, cells[end - 1].last) for start, end in pairwise([0, *cuts, len(cells)])]
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
@@ -56,3 +84,14 @@ class KeySet:
             return of_tickers(rows, self.listed)
         wanted = Facts(self.stored.rows.toDF("_symbol"), self.stored.size)
         return wanted.join(rows.withColumn("_symbol", F.upper("ticker")), ["_symbol"], "left_semi").drop("_symbol")
+
+
+def _place(key: Column, kind: DataType) -> Column:
+    """A number that never falls as the key rises, by which gaps are measured."""
+    if isinstance(kind, StringType):
+        key = F.conv(F.hex(F.rpad(key.cast("binary"), _PLACING_BYTES, F.lit(b"\0"))), 16, 10)
+    elif isinstance(kind, DateType):
+        key = F.unix_date(key)
+    elif isinstance(kind, TimestampNTZType):
+        key = (F.unix_date(key.cast("date")).cast("bigint") * 24 + F.hour(key)) * 60 + F.minute(key)
+    return key.cast("double")
