@@ -8,7 +8,8 @@ Turns go by their number, null first; those that share one go by role, by how th
 A null role or text is empty. A repeated row is a duplicate. Rows without a ``conv_id`` form one conversation.
 
 Texts are never gathered. A conversation is worked on in *sections* of consecutive turn numbers, so a very long one is
-spread over tasks, and only its signature and its audit, a letter for each turn, are ever whole.
+spread over tasks, and only its signature and its audit, a letter for each turn, are ever whole. Where very many rows
+share their numbers or have none, their section is sorted across tasks and cut into pieces, each a section of its own.
 """
 
 import hashlib
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 
 from marketloom.llm.columns import WORD, carrying, digest, in_slices, valid_text, whole_text, with_fields
 from marketloom.llm.role_automaton import DELETE, INSERT, KEEP, REROLE, UNUSABLE, EditCosts, SuffixAutomaton
+from marketloom.operators.joins import Facts
+from marketloom.operators.ordering import with_position
 from marketloom.runtime import materialize_and_free
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -36,6 +39,9 @@ _LEGAL_STEP = "s(?=u)|u(?=a)|a(?=u)"
 # The edits that belong to one input turn: its own, the insertions before it, and any that end the conversation.
 _EDITS_OF_A_TURN = f"{INSERT}*[^{INSERT}](?:{INSERT}+$)?"
 _OPENING_LENGTH = 32
+_TURN_ORDER = ("turn", "role", "opening", "content")
+# A section with more rows than this is cut into pieces.
+_MAX_SECTION_ROWS = 4 * SECTION_TURNS
 _DIGESTS_AT_ONCE = 10_000
 
 
@@ -103,14 +109,33 @@ def transcript_digests(repaired: DataFrame) -> DataFrame:
 def _in_order(turns: DataFrame, results: list[str]) -> DataFrame:
     """The turns with their ``section`` and their ``place`` in it, from 1."""
     turn, role, text = F.col("turn").cast("bigint"), valid_text(F.col("role")), whole_text()
-    # As a struct, the key equals itself even where it holds nulls.
-    section = F.struct(F.col("conv_id").alias("conv_id"), (turn - F.pmod(turn, F.lit(SECTION_TURNS))).alias("start"))
+    section = _section(turn - F.pmod(turn, F.lit(SECTION_TURNS)), F.lit(0))
     content = digest(F.concat(F.length(role), F.lit(":"), role, text))
     opening = F.left(text, F.lit(_OPENING_LENGTH))
     flaw = F.when(~text.rlike(WORD), "blank").when(~text.rlike(_ENDS_A_SENTENCE), "truncated")
     working = {"section": section, "turn": turn, "role": role, "text": text, "opening": opening, "content": content}
-    order = Window.partitionBy("section").orderBy("turn", "role", "opening", "content")
-    return carrying(turns, results, **working, flaw=flaw).withColumn("place", F.row_number().over(order))
+    rows = carrying(turns, results, **working, flaw=flaw)
+    place = F.row_number().over(Window.partitionBy("section").orderBy(*_TURN_ORDER))
+
+    crowded = Facts.store(rows.groupBy("section").count().where(F.col("count") > _MAX_SECTION_ROWS))
+    if not crowded.size:
+        return rows.withColumn("place", place)
+    small, large = (crowded.join(rows, ["section"], how) for how in ("left_anti", "left_semi"))
+    return small.withColumn("place", place).unionByName(_in_pieces(large))
+
+
+def _section(start: Column, piece: Column) -> Column:
+    """The key of a section. As a struct, it equals itself even where it holds nulls."""
+    return F.struct(F.col("conv_id").alias("conv_id"), start.alias("start"), piece.cast("bigint").alias("piece"))
+
+
+def _in_pieces(rows: DataFrame) -> DataFrame:
+    """Cut sections of any size, in the order of their turns, into pieces of ``SECTION_TURNS`` rows."""
+    # Copies are told apart so that they too are spread. The numbers are stored before they are sorted by.
+    apart = rows.withColumn("copy", F.monotonically_increasing_id())
+    numbered = with_position(apart, [*_TURN_ORDER, "copy"], ["section"], "place").drop("copy")
+    piece, place = F.expr(f"(place - 1) DIV {SECTION_TURNS}"), F.expr(f"int((place - 1) % {SECTION_TURNS} + 1)")
+    return numbered.withColumns({"section": F.col("section").withField("piece", piece), "place": place})
 
 
 def _with_fault(turns: DataFrame) -> DataFrame:
@@ -145,19 +170,22 @@ def _signatures(turns: DataFrame) -> DataFrame:
         F.size(F.collect_set("turn")).alias("numbers"),
         *(F.count_if(fault == name).alias(name) for name in FAULTS),
     )
+    extent = ("section.start", "section.piece", F.size("parts").alias("size"), "least", "greatest")
     whole = sections.groupBy(F.col("section.conv_id").alias("conv_id")).agg(
-        in_order("section.start", F.size("parts").alias("size"), joined("initial"), joined("symbol")),
-        F.try_subtract(F.max("greatest"), F.min("least") + (F.sum("numbers") - 1)).alias("gaps"),
-        F.sum("numbers").alias("numbers"),
-        *(F.sum(name).alias(name) for name in FAULTS),
+        in_order(*extent, joined("initial"), joined("symbol")),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        *(F.sum(name).alias(name) for name in ("numbers", *FAULTS)),
     )
-    initials = joined("initial")
+    # A turn number that runs on from one piece into the next has been counted in both.
+    running_on = F.filter("parts", lambda part, index: part["least"] == F.get("parts", index - 1)["greatest"])
+    numbers, initials = F.col("numbers") - F.size(running_on), joined("initial")
     return whole.select(
         "conv_id",
-        F.when(F.col("numbers") > 0, F.col("gaps")).otherwise(0).alias("gaps"),
+        F.when(numbers > 0, F.try_subtract("greatest", F.col("least") + (numbers - 1))).otherwise(0).alias("gaps"),
         *FAULTS,
         (F.length(initials) - 1 - F.regexp_count(initials, F.lit(_LEGAL_STEP))).cast("bigint").alias("illegal"),
-        F.transform("parts", lambda part: part.dropFields("initial", "symbol")).alias("sections"),
+        F.transform("parts", lambda part: part.dropFields("least", "greatest", "initial", "symbol")).alias("sections"),
         F.reverse(joined("symbol")).alias("backwards"),
     )
 
@@ -175,7 +203,7 @@ def _section_edits(plans: DataFrame) -> DataFrame:
     fields = "cuts array<struct<edits: string, first_turn: bigint>>, turn_count bigint"
     cut = with_fields(plans, fields, _cut_audit, F.col("audit"), F.col("sections.size"))
     return cut.select("conv_id", "turn_count", F.inline(F.arrays_zip("sections", "cuts"))).select(
-        F.struct("conv_id", F.col("sections.start").alias("start")).alias("section"),
+        _section(F.col("sections.start"), F.col("sections.piece")).alias("section"),
         F.regexp_extract_all("cuts.edits", F.lit(_EDITS_OF_A_TURN), 0).alias("steps"),
         "cuts.first_turn",
         "turn_count",

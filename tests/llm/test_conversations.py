@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from marketloom.llm import conversations
 from marketloom.llm.conversations import (
     SECTION_TURNS,
     apply_repairs,
@@ -19,9 +20,10 @@ from marketloom.llm.conversations import (
 from marketloom.llm.role_automaton import EditCosts, SuffixAutomaton
 from tests.llm import plain
 from tests.llm.corpus import CLASHING_NAMES, prose, with_clashes
+from tests.support.runs import as_if_large
 
 _SCHEMA = "conv_id bigint, turn bigint, role string, text string"
-_OWN_NAMES = ["section", "place", "content", "steps", "made", "first_turn"]
+_OWN_NAMES = ["section", "place", "content", "steps", "made", "first_turn", "piece", "copy"]
 signatures = st.text("suaoSUAOx", max_size=9)
 
 
@@ -90,6 +92,32 @@ def test_a_conversation_of_many_sections_is_repaired_across_them(spark):
     assert all(row.source_turn == row.turn for row in repaired if row.edit != "I")
 
 
+def test_cutting_every_section_into_pieces_changes_no_repair(spark, odd_turns, monkeypatch):
+    monkeypatch.setattr(conversations, "SECTION_TURNS", 2)
+    monkeypatch.setattr(conversations, "_MAX_SECTION_ROWS", 1)
+    turns, expected = odd_turns
+    with as_if_large(spark):
+        cut = plan_repairs(turns)
+        digests = dict(transcript_digests(apply_repairs(turns, cut)).collect())
+    assert cut.where(F.array_contains("sections.piece", 1)).count() > 10
+    found = {conv_id: tuple(report) for conv_id, *report in cut.drop("sections").collect()}
+    assert found == {conv_id: report for conv_id, (report, _) in expected.items()}
+    assert digests == {conv_id: plain.transcript_digest(lines) for conv_id, (_, lines) in expected.items() if lines}
+
+
+@pytest.mark.parametrize(("number", "gaps"), [(None, 0), (5, 3)])
+def test_many_rows_with_one_turn_number_or_none_are_never_gathered(spark, number, gaps):
+    # A made-up question that was logged ten thousand times, and its answer.
+    rows = [(1, number, "user", "Hello?")] * 10_000 + [(1, 9, "assistant", "Yes.")]
+    turns = spark.createDataFrame(rows, _SCHEMA)
+    plans = plan_repairs(turns)
+    (plan,) = plans.collect()
+    assert max(section["size"] for section in plan.sections) == SECTION_TURNS
+    assert (plan.gaps, plan.duplicate, plan.audit) == (gaps, 9999, "K" + "D" * 9999 + "K")
+    repaired = apply_repairs(turns, plans).select("turn", "text", "source_turn")
+    assert sorted(repaired.collect()) == [(0, "Hello?", number), (1, "Yes.", 9)]
+
+
 def test_no_turns_give_no_rows(spark):
     repaired = repair_conversations(spark.createDataFrame([], _SCHEMA))
     assert repaired.collect() == transcript_digests(repaired).collect() == []
