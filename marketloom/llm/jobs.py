@@ -3,8 +3,6 @@
 A job reports on every row. It gives digests in place of texts and token ids, so that two runs are cheap to compare.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from marketloom.llm.sharding import assign_shards
 from marketloom.llm.simhash import simhash_groups
 from marketloom.llm.substrings import remove_repeated_passages
 from marketloom.llm.token_counts import with_token_count
-from marketloom.llm.url_filter import ABUSE_WORDS, ALLOW, BLOCK, Rule
+from marketloom.llm.url_filter import ABUSE_WORDS
+from marketloom.llm.url_rules import ALLOW, BLOCK, Rule, Rules
 from marketloom.llm.vector_search import nearest_neighbours
 from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize
@@ -123,7 +122,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Rules = URL_RULES) -> DataFrame:
     """Whether each of the ``pages`` is allowed or blocked: by the rule that fits its URL, or else by its words.
 
     The words are learned from the pages' own text. The classifier learns from all URLs, taking those as its examples of

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import constant_array
 from marketloom.llm.columns import carrying, digest, valid_text
 from marketloom.llm.segmentation import LOG_UNITS, WordModel, in_log_units, names_in, segment_names
+from marketloom.llm.url_rules import ALLOW, BLOCK, Rules, with_ruling
 from marketloom.operators.joins import join_facts
 from marketloom.runtime import materialize, materialize_and_measure
 
-ALLOW, BLOCK = "allow", "block"
-
 # Words by which the kinds of site that block lists commonly cover name themselves.
 ABUSE_WORDS = (
     *("adult", "escort", "porn", "xxx"),
@@ -35,26 +34,6 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*+>?
 _PARTS = ("host", "path")
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A ``verdict`` for a host and all its subdomains, on the paths that start with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
-
-    def __str__(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule covers this address."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
-
 @dataclass(frozen=True)
 class UrlClassifier:
     """The log odds of blocking: the ``prior``, and a table of the ``weight`` that each ``part`` and ``word`` adds."""
@@ -123,34 +102,26 @@ def fit_url_classifier(examples: DataFrame, is_blocked: Column, smoothing: float
 
 
 def with_url_verdict(
-    pages: DataFrame, classifier: UrlClassifier, rules: Sequence[Rule] = (), max_score: float = 0.0
+    pages: DataFrame, classifier: UrlClassifier, rules: Rules = (), max_score: float = 0.0
 ) -> DataFrame:
     """Add to rows of ``with_url_words`` the ``rule`` that fits, if any, the ``verdict`` and the classifier's ``score``.
 
-    Of several rules the longest decides; on a tie that with the longer host, and then one that blocks. Without a rule,
-    a URL is blocked if its score, the log odds of blocking, exceeds ``max_score``. Words that the classifier never saw
-    say nothing, so a null URL scores the prior. The rules become one expression, which suits some hundreds of them.
+    ``rules`` are a short list or a table of any size, and decide as ``with_ruling`` says. Without a rule, a URL is
+    blocked if its score, the log odds of blocking, exceeds ``max_score``. Words that the classifier never saw say
+    nothing, so a null URL scores the prior.
     """
     results = ["rule", "verdict", "score"]
     rows = carrying(pages, results, host=F.col("host"), path=F.col("path"), words=_words())
     weighed = join_facts(_distinct_entries(rows, F.col("words"), "word"), classifier.weights, ["part", "word"])
     evidence = weighed.groupBy("spelling").agg(F.sum("weight").alias("evidence"))
-    scored = join_facts(rows.withColumn("spelling", _spelling(F.col("words"))), evidence, ["spelling"], "left")
+    ruled = with_ruling(rows, rules).withColumn("spelling", _spelling(F.col("words")))
+    scored = join_facts(ruled, evidence, ["spelling"], "left")
 
-    rule, score = _deciding_rule(rules), (F.zeroifnull("evidence") + classifier.prior) / LOG_UNITS
+    rule, score = F.col("ruling"), (F.zeroifnull("evidence") + classifier.prior) / LOG_UNITS
     verdict = F.coalesce(rule["verdict"], F.when(score > max_score, BLOCK).otherwise(ALLOW))
     return scored.select("row.*", rule["name"].alias("rule"), verdict.alias("verdict"), score.alias("score"))
 
 
-def _deciding_rule(rules: Sequence[Rule]) -> Column:
-    def decision(rule: Rule) -> Column:
-        outcome = F.struct(F.lit(str(rule)).alias("name"), F.lit(rule.verdict).alias("verdict"))
-        return F.when(rule.fits(F.col("host"), F.col("path")), outcome)
-
-    by_precedence = sorted(rules, key=lambda rule: (-len(str(rule)), -len(rule.host), rule.verdict != BLOCK))
-    return F.coalesce(*map(decision, by_precedence), F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
 def _words() -> Column:
     return F.array("host_words", "path_words")
 
