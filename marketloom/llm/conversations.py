@@ -109,7 +109,7 @@ def transcript_digests(repaired: DataFrame) -> DataFrame:
 def _in_order(turns: DataFrame, results: list[str]) -> DataFrame:
     """The turns with their ``section`` and their ``place`` in it, from 1."""
     turn, role, text = F.col("turn").cast("bigint"), valid_text(F.col("role")), whole_text()
-    section = _section(turn - F.pmod(turn, F.lit(SECTION_TURNS)), F.lit(0))
+    section = _section(turn - F.pmod(turn, F.lit(SECTION_TURNS)), F.lit(None))
     content = digest(F.concat(F.length(role), F.lit(":"), role, text))
     opening = F.left(text, F.lit(_OPENING_LENGTH))
     flaw = F.when(~text.rlike(WORD), "blank").when(~text.rlike(_ENDS_A_SENTENCE), "truncated")
@@ -125,7 +125,7 @@ def _in_order(turns: DataFrame, results: list[str]) -> DataFrame:
 
 
 def _section(start: Column, piece: Column) -> Column:
-    """The key of a section. As a struct, it equals itself even where it holds nulls."""
+    """The key of a section, whose ``piece`` is null unless it was cut. As a struct, it equals itself despite nulls."""
     return F.struct(F.col("conv_id").alias("conv_id"), start.alias("start"), piece.cast("bigint").alias("piece"))
 
 

@@ -19,8 +19,8 @@ from marketloom.llm.conversations import (
 )
 from marketloom.llm.role_automaton import EditCosts, SuffixAutomaton
 from tests.llm import plain
-from tests.llm.corpus import CLASHING_NAMES, prose, with_clashes
-from tests.support.runs import as_if_large
+from tests.llm.corpus import CLASHING_NAMES, physical_plan, prose, with_clashes
+from tests.support.runs import as_if_large, with_limits
 
 _SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 _OWN_NAMES = ["section", "place", "content", "steps", "made", "first_turn", "piece", "copy"]
@@ -75,6 +75,11 @@ def test_repaired_turns_follow_the_audit_and_keep_their_other_columns(odd_turns,
     assert digests == {conv_id: plain.transcript_digest(lines) for conv_id, lines in found.items()}
 
 
+def test_the_turns_and_their_edits_are_each_shuffled_once(spark, odd_turns, plans):
+    with with_limits(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert physical_plan(apply_repairs(odd_turns[0], plans)).count("Exchange") == 2
+
+
 def test_a_conversation_of_many_sections_is_repaired_across_them(spark):
     # A made-up dialogue in which each section's first question repeats the very first, and the last answer is missing.
     count = 5 * SECTION_TURNS - 1
