@@ -1,0 +1,143 @@
+"""Dealing companies into shards so that a screen's question need not visit them all.
+
+Any question can be answered from the shards of the whole market, but then the work is the questions times the shards.
+Many questions, though, share a narrow code, such as an industry or a size class. The companies that pass such a code
+form a *segment*. They are copied into a few shards of their own, a partial index, and a question goes only to the
+narrowest segment among its codes.
+
+A segment is made where the answers that it saves cost more than indexing its companies again. Which segments are made
+never changes a result.
+"""
+
+from collections.abc import Container, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.functions.arrays import constant_array
+from marketloom.operators import filters
+
+# Only this many of the commonest codes are considered, and only short ones, so what is collected is bounded.
+MAX_SEGMENTS = 256
+_MAX_CODE_LENGTH = 100
+# Together the segments hold at most this many times the market's companies.
+MAX_COPIES = 4
+
+
+class Segment(NamedTuple):
+    """The companies that pass a ``code``, or all for None, dealt by a hash into ``shards`` from ``first_shard`` on."""
+
+    code: str | None
+    first_shard: int
+    shards: int
+
+
+@dataclass(frozen=True)
+class ShardPlan:
+    """The ``segments`` from the narrowest to the whole market. Each of the ``markets`` has all of their shards."""
+
+    segments: Sequence[Segment]
+    market: Column
+    markets: Column
+    market_count: int
+
+    @classmethod
+    def of(
+        cls, questions: DataFrame, companies: DataFrame, market: str | None, shard_rows: int, indexing_cost: int
+    ) -> "ShardPlan":
+        """Plan for ``questions`` with known ``codes``, and ``companies`` with a column for all that these compare.
+
+        Each value of the column ``market`` is sharded apart; there must be few. A shard holds about ``shard_rows``
+        companies at most, and indexing it takes as long as answering ``indexing_cost`` questions from it.
+        """
+        key, kind = (F.col(market), dict(companies.dtypes)[market]) if market else (F.lit(True), "boolean")
+        sizes = dict(companies.groupBy(key).count().collect())
+        whole = max(sizes.values(), default=0)
+
+        def shards_for(rows: int) -> int:
+            return max(-(-rows // shard_rows), 1)
+
+        def pays_off(asked: Column | int, rows: int) -> Column | bool:
+            return asked * (shards_for(whole) - shards_for(rows)) > indexing_cost * shards_for(rows)
+
+        chosen = {}
+        if whole > shard_rows:
+            popular = _popular_codes(questions, pays_off(F.col("count"), 0))
+            passing = _passing_rows(companies, key, list(popular))
+            narrow = [code for code in sorted(popular, key=passing.get) if pays_off(popular[code], passing[code])]
+            # A question counts for all of its codes so far, but will go to one.
+            for code, asked in _questions_taken(questions, narrow).items():
+                if pays_off(asked, passing[code]) and sum(chosen.values()) + passing[code] <= MAX_COPIES * whole:
+                    chosen[code] = passing[code]
+
+        shards = [shards_for(rows) for rows in (*chosen.values(), whole)]
+        segments = list(map(Segment, [*chosen, None], accumulate(shards, initial=0), shards))
+        return cls(segments, key, constant_array(sizes, kind), max(len(sizes), 1))
+
+    @property
+    def shard_count(self) -> int:
+        """The shards of all segments and markets, which are numbered from 0."""
+        return self.market_count * sum(segment.shards for segment in self.segments)
+
+    def route(self, questions: DataFrame) -> DataFrame:
+        """Replace each question's ``codes`` by the ``first_shard`` and the ``shards`` of its segment."""
+        extents = constant_array(map(Segment._asdict, self.segments), "struct<first_shard: int, shards: int>")
+        extent = extents[_first_among([segment.code for segment in self.segments[:-1]])]
+        return questions.withColumn("codes", extent).select("*", "codes.*").drop("codes")
+
+    def shards_of_question(self) -> Column:
+        """The numbers of the shards that a routed question goes to."""
+        first, count = (F.col(name) * self.market_count for name in ("first_shard", "shards"))
+        return F.sequence(first, first + count - 1)
+
+    def shards_of_company(self, routed: DataFrame) -> Column:
+        """The numbers of a company's shards: one for each segment that holds it and that these questions ask."""
+        asked = self._first_shards(routed)
+        market_number = F.array_position(self.markets, self.market).cast("int") - 1
+
+        def shard_in(segment: Segment) -> Column:
+            shard = segment.first_shard + F.pmod(F.hash("company_id"), F.lit(segment.shards))
+            return F.when(filters.condition(segment.code, F.col), shard) if segment.code else shard
+
+        own = F.array(*(shard_in(segment) for segment in self.segments if segment.first_shard in asked))
+        return F.transform(F.array_compact(own), lambda shard: shard * self.market_count + market_number)
+
+    def _first_shards(self, routed: DataFrame) -> Container[int]:
+        if len(self.segments) == 1:
+            return {0}
+        return {first for (first,) in routed.select("first_shard").distinct().collect()}
+
+
+def _popular_codes(questions: DataFrame, is_enough: Column) -> dict[str, int]:
+    """The commonest codes whose ``count`` of questions is enough, with that count."""
+    codes = questions.select(F.explode("codes").alias("code")).where(F.length("code") <= _MAX_CODE_LENGTH)
+    counted = codes.groupBy("code").count().where(is_enough)
+    return dict(counted.orderBy(F.desc("count"), "code").limit(MAX_SEGMENTS).collect())
+
+
+def _passing_rows(companies: DataFrame, market: Column, codes: list[str]) -> dict[str, int]:
+    """How many companies pass each code, in the market where they are most."""
+    if not codes:
+        return {}
+    passed = F.array(*(F.when(filters.condition(code, F.col), number) for number, code in enumerate(codes)))
+    counts = companies.select(market.alias("market"), F.explode(F.array_compact(passed)).alias("number"))
+    most = dict(counts.groupBy("market", "number").count().groupBy("number").agg(F.max("count")).collect())
+    return {code: most.get(number, 0) for number, code in enumerate(codes)}
+
+
+def _questions_taken(questions: DataFrame, codes: list[str]) -> dict[str, int]:
+    """How many questions have each code, but none that is listed before it."""
+    if not codes:
+        return {}
+    counts = dict(questions.groupBy(_first_among(codes)).count().collect())
+    return {code: counts.get(number, 0) for number, code in enumerate(codes)}
+
+
+def _first_among(codes: list[str]) -> Column:
+    """The place, from 0, of the first of these that is one of a question's ``codes``; their number if none is."""
+    listed = constant_array(codes, "string")
+    places = F.array_remove(F.transform("codes", lambda code: F.array_position(listed, code).cast("int")), 0)
+    return F.coalesce(F.array_min(places) - 1, F.lit(len(codes)))

@@ -1,0 +1,100 @@
+"""A question visits only the shards of its narrowest segment, and gets the answer that the whole market would give."""
+
+from collections import Counter
+
+import pytest
+
+from marketloom.operators import saved_screens, segments
+from marketloom.operators.segments import Segment, ShardPlan
+from marketloom.plans.history import saved_screen_backtest
+from marketloom.plans.typed_screens import run_custom_screens
+from marketloom.runtime import MAX_GROUP_ROWS
+from tests.support.by_hand import by_hand
+from tests.support.compare import assert_same_rows
+from tests.support.runs import with_limits
+
+
+def asking(spark, *groups):
+    """Questions for pairs of some codes and how many questions have them."""
+    return spark.createDataFrame([(codes,) for codes, count in groups for _ in range(count)], "codes array<string>")
+
+
+@pytest.fixture
+def companies(spark):
+    """A thousand companies: sector ``big`` has a third, ``small`` 50, and ten of the latter are in Japan."""
+    sector = "CASE WHEN id < 50 THEN 'small' WHEN id < 383 THEN 'big' END AS sec"
+    return spark.range(1000).selectExpr("id AS company_id", sector, "if(id < 10, 'japan', '') AS geo", "1D AS roa")
+
+
+def plan_for(questions, companies, market=None):
+    return ShardPlan.of(questions, companies, market, shard_rows=100, indexing_cost=20)
+
+
+def test_only_codes_that_are_both_popular_and_narrow_get_a_segment(spark, companies):
+    questions = asking(spark, (["sec_big"], 14), (["sec_small"], 3), (["geo_japan"], 2), (["fa_roa_pos"], 500))
+    assert plan_for(questions, companies).segments == [("sec_small", 0, 1), ("sec_big", 1, 4), (None, 5, 10)]
+
+
+def test_a_code_whose_questions_all_have_a_narrower_one_gets_no_segment(spark, companies):
+    plan = plan_for(asking(spark, (["geo_japan", "sec_small"], 50)), companies)
+    assert [segment.code for segment in plan.segments] == ["geo_japan", None]
+
+
+def test_the_copies_are_bounded_and_the_other_questions_go_to_the_whole_market(spark, companies, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_COPIES", 0.1)
+    questions = asking(spark, (["sec_big"], 50), (["sec_small"], 40))
+    assert Counter(plan_for(questions, companies).route(questions).collect()) == {(0, 1): 40, (1, 10): 50}
+
+
+def test_companies_are_dealt_only_to_segments_that_are_asked(spark, companies):
+    questions = asking(spark, (["sec_small"], 9), (["geo_japan"], 9), (["sec_absent"], 9))
+    plan = plan_for(questions, companies)
+    dealt = companies.select(plan.shards_of_company(plan.route(questions))).collect()
+    assert Counter(shard for (shards,) in dealt for shard in shards) == {1: 10, 2: 50}
+
+
+def test_markets_never_share_a_shard(spark, companies):
+    dated = companies.selectExpr("*", "date_add(DATE '2024-03-31', int(company_id % 2)) AS day")
+    questions = asking(spark, (["sec_small"], 9), (["fa_roa_pos"], 1))
+    plan = plan_for(questions, dated, "day")
+    dealt = dated.select("day", plan.shards_of_company(plan.route(questions))).collect()
+    assert len({(day, shard) for day, shards in dealt for shard in shards}) == plan.shard_count == 2 * (1 + 5)
+    visited = plan.route(questions).select(plan.shards_of_question()).distinct().collect()
+    assert sorted(shards for (shards,) in visited) == [[0, 1], list(range(2, 12))]
+
+
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_market_of_one_shard_has_no_segments(spark, companies, size):
+    assert plan_for(asking(spark, (["sec_small"], 99)), companies.limit(size)).segments == [Segment(None, 0, 1)]
+
+
+def test_an_industry_s_questions_are_answered_by_one_shard_of_twenty(spark):
+    figures = "string(id) AS ticker", "double(id % 97) AS roa", "concat('Trade ', id % 25) AS industry"
+    companies = spark.range(20_000).selectExpr("id AS company_id", *figures)
+    codes = "array(concat('fa_roa_o', id % 90), concat('ind_trade', if(id < 400, id % 2, 7))) AS codes"
+    questions = spark.range(401).selectExpr("id AS question", codes, "'-roa' AS sort_order", "3L AS most_rows")
+    with with_limits(spark, {MAX_GROUP_ROWS: 250}):
+        found = saved_screens.find_leaders(questions, companies).collect()
+
+    in_order = sorted(companies.collect(), key=lambda row: (-row.roa, row.ticker))
+    for question, trade in [(0, 0), (89, 1), (398, 0), (400, 7)]:
+        matches = [row.company_id for row in in_order if row.company_id % 25 == trade and row.roa > question % 90]
+        own = [row for row in found if row.question == question]
+        kept = sorted((row.row_position, row.company_id) for row in own if row.row_position)
+        assert (sum(row.matches for row in own), kept) == (len(matches), list(enumerate(matches[:3], 1)))
+    assert Counter(Counter(row.question for row in found).values()) == {3: 400, 20 * 3: 1}
+
+
+@pytest.mark.parametrize("job", [run_custom_screens, saved_screen_backtest])
+def test_a_segment_for_every_narrow_code_changes_no_row(spark, awkward_dir, monkeypatch, job):
+    plans, make_plan = [], ShardPlan.of
+
+    def free_indexing(*arguments):
+        plans.append(make_plan(*arguments[:-1], indexing_cost=0))
+        return plans[-1]
+
+    monkeypatch.setattr(ShardPlan, "of", free_indexing)
+    monkeypatch.setattr(saved_screens, "_QUOTA_MARGIN", 0)
+    with with_limits(spark, {MAX_GROUP_ROWS: 1}):
+        assert_same_rows(job(spark, awkward_dir).collect(), getattr(by_hand(awkward_dir), job.__name__)())
+    assert len(plans[0].segments) > 3
