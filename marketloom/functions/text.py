@@ -77,6 +77,15 @@ def spellings(upper: str, most: int | None = None) -> Iterator[str]:
         yield from (first + rest for first in firsts for rest in spellings(upper[length:], most and most - 1))
 
 
+def openings(upper: str) -> Iterator[str]:
+    """The ways in which a text can begin if its upper case begins with this: for ``AS`` also ``aß``."""
+    yield from spellings(upper)
+    for cut in range(len(upper)):
+        for grown, characters in _other_cases().items():
+            if len(grown) > len(upper) - cut and grown.startswith(upper[cut:]):
+                yield from (start + last for start in spellings(upper[:cut]) for last in characters)
+
+
 @cache
 def _other_cases() -> dict[str, list[str]]:
     """The characters that upper-casing changes, by what they become. All lie in Unicode's first two planes."""

@@ -2,7 +2,8 @@
 
 A join tells a scan nothing but that its key is not null. So the wanted keys are found first, and measured. A few become
 a list in the scan's own filter. Many become a few ranges that leave out the widest gaps between them, so that one stray
-key doesn't open the whole table, and the join picks among the rows that are left.
+key doesn't open the whole table, and the join picks among the rows that are left. Tickers, whose case varies, lie in no
+such ranges; for many of them the scan gets the beginnings that they share.
 """
 
 from dataclasses import dataclass
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType
 
-from marketloom.functions.conditions import is_among
+from marketloom.functions.conditions import is_among, starts_with_any
+from marketloom.functions.text import openings
 from marketloom.operators.joins import Facts
-from marketloom.operators.records import of_tickers
+from marketloom.operators.records import MAX_PUSHED_PREFIXES, PREFIX_LENGTHS, first_rows, of_tickers
 from marketloom.runtime import MAX_BROADCAST_BYTES, limit_of
 
 MAX_LISTED_KEYS = 10_000
@@ -82,9 +84,24 @@ class KeySet:
         """Exactly the rows whose ``ticker``, in whatever case, is one of the keys, which are in upper case."""
         if self.listed is not None:
             return of_tickers(rows, self.listed)
+        if self.prefixes is not None:
+            rows = rows.where(starts_with_any("ticker", self.prefixes))
         wanted = Facts(self.stored.rows.toDF("_symbol"), self.stored.size)
         return wanted.join(rows.withColumn("_symbol", F.upper("ticker")), ["_symbol"], "left_semi").drop("_symbol")
 
+    @cached_property
+    def prefixes(self) -> list[str] | None:
+        """Every spelling of the longest beginnings of upper-case keys that are few; None if even initials are not."""
+        lengths = self.stored.rows.toDF("key").withColumn("length", F.explode(F.lit(list(PREFIX_LENGTHS))))
+        starts = lengths.select("length", F.left("key", "length").alias("start")).distinct()
+        # One more than may be pushed shows that there are too many.
+        leading = first_rows(starts, ["length"], ["start"], MAX_PUSHED_PREFIXES + 1, "place").collect()
+        for length in PREFIX_LENGTHS:
+            spelled = {opening for row in leading if row.length == length for opening in openings(row.start)}
+            if len(spelled) <= MAX_PUSHED_PREFIXES:
+                return sorted(spelled)
+        return None
+
 
 def _place(key: Column, kind: DataType) -> Column:
     """A number that never falls as the key rises, by which gaps are measured."""

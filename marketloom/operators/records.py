@@ -11,7 +11,8 @@ from marketloom.functions.numbers import nan_to_null
 from marketloom.functions.text import named, quoted, spellings
 
 _MAX_PUSHED_SPELLINGS = 20_000
-_MAX_PUSHED_PREFIXES = 128
+MAX_PUSHED_PREFIXES = 128
+PREFIX_LENGTHS = (4, 3, 2, 1)
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
@@ -51,9 +52,9 @@ def of_tickers(rows: DataFrame, tickers: str | Iterable[str] | None) -> DataFram
     spelled = list(islice(chain.from_iterable(map(spellings, wanted)), _MAX_PUSHED_SPELLINGS + 1))
     if len(spelled) <= _MAX_PUSHED_SPELLINGS:
         return exact.where(is_among("ticker", spelled))
-    for length in (4, 3, 2, 1):
+    for length in PREFIX_LENGTHS:
         prefixes = {prefix for ticker in wanted for prefix in spellings(ticker, length)}
-        if len(prefixes) <= _MAX_PUSHED_PREFIXES:
+        if len(prefixes) <= MAX_PUSHED_PREFIXES:
             return exact.where(starts_with_any("ticker", sorted(prefixes)))
     return exact
 
