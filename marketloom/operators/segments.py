@@ -5,11 +5,11 @@ Many questions, though, share a narrow code, such as an industry or a size class
 form a *segment*. They are copied into a few shards of their own, a partial index, and a question goes only to the
 narrowest segment among its codes.
 
-A segment is made where the answers that it saves cost more than indexing its companies again. Which segments are made
-never changes a result.
+A segment is made where the answers that it saves cost more than finding and indexing its companies again. Its size is
+estimated for that. Neither which segments are made nor how many shards they get ever changes a result.
 """
 
-from collections.abc import Container, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,6 +25,10 @@ MAX_SEGMENTS = 256
 _MAX_CODE_LENGTH = 100
 # Together the segments hold at most this many times the market's companies.
 MAX_COPIES = 4
+# Testing a company against one more code costs this share of dealing and indexing it.
+_TEST_SHARE = 1 / 200
+# Sizes are estimated from this many companies for each shard, so a full shard's to within a few percent.
+_SAMPLED_ROWS = 2000
 
 
 class Segment(NamedTuple):
@@ -46,12 +50,12 @@ class ShardPlan:
 
     @classmethod
     def of(
-        cls, questions: DataFrame, companies: DataFrame, market: str | None, shard_rows: int, indexing_cost: int
+        cls, questions: DataFrame, companies: DataFrame, market: str | None, shard_rows: int, indexing_cost: float
     ) -> "ShardPlan":
         """Plan for ``questions`` with known ``codes``, and ``companies`` with a column for all that these compare.
 
-        Each value of the column ``market`` is sharded apart; there must be few. A shard holds about ``shard_rows``
-        companies at most, and indexing it takes as long as answering ``indexing_cost`` questions from it.
+        Each value of the column ``market`` is sharded apart; there must be few. A full shard has about
+        ``shard_rows`` companies. Dealing and indexing them takes as long as answering ``indexing_cost`` questions.
         """
         key, kind = (F.col(market), dict(companies.dtypes)[market]) if market else (F.lit(True), "boolean")
         sizes = dict(companies.groupBy(key).count().collect())
@@ -61,12 +65,13 @@ class ShardPlan:
             return max(-(-rows // shard_rows), 1)
 
         def pays_off(asked: Column | int, rows: int) -> Column | bool:
-            return asked * (shards_for(whole) - shards_for(rows)) > indexing_cost * shards_for(rows)
+            cost = indexing_cost * (rows + _TEST_SHARE * whole) / shard_rows
+            return asked * (shards_for(whole) - shards_for(rows)) > cost
 
         chosen = {}
         if whole > shard_rows:
             popular = _popular_codes(questions, pays_off(F.col("count"), 0))
-            passing = _passing_rows(companies, key, list(popular))
+            passing = _passing_rows(companies, key, list(popular), max(shard_rows // _SAMPLED_ROWS, 1))
             narrow = [code for code in sorted(popular, key=passing.get) if pays_off(popular[code], passing[code])]
             # A question counts for all of its codes so far, but will go to one.
             for code, asked in _questions_taken(questions, narrow).items():
@@ -100,10 +105,9 @@ class ShardPlan:
 
         def shard_in(segment: Segment) -> Column:
             shard = segment.first_shard + F.pmod(F.hash("company_id"), F.lit(segment.shards))
-            return F.when(filters.condition(segment.code, F.col), shard) if segment.code else shard
+            return shard * self.market_count + market_number
 
-        own = F.array(*(shard_in(segment) for segment in self.segments if segment.first_shard in asked))
-        return F.transform(F.array_compact(own), lambda shard: shard * self.market_count + market_number)
+        return _for_passed_codes({own.code: shard_in(own) for own in self.segments if own.first_shard in asked})
 
     def _first_shards(self, routed: DataFrame) -> Container[int]:
         if len(self.segments) == 1:
@@ -118,14 +122,25 @@ def _popular_codes(questions: DataFrame, is_enough: Column) -> dict[str, int]:
     return dict(counted.orderBy(F.desc("count"), "code").limit(MAX_SEGMENTS).collect())
 
 
-def _passing_rows(companies: DataFrame, market: Column, codes: list[str]) -> dict[str, int]:
-    """How many companies pass each code, in the market where they are most."""
+def _passing_rows(companies: DataFrame, market: Column, codes: list[str], step: int) -> dict[str, int]:
+    """About how many companies pass each code in the market where they are most, going by one in ``step``."""
     if not codes:
         return {}
-    passed = F.array(*(F.when(filters.condition(code, F.col), number) for number, code in enumerate(codes)))
-    counts = companies.select(market.alias("market"), F.explode(F.array_compact(passed)).alias("number"))
+    passed = _for_passed_codes({code: F.lit(number) for number, code in enumerate(codes)})
+    sample = companies.where(F.xxhash64("company_id") % step == 0)
+    counts = sample.select(market.alias("market"), F.explode(passed).alias("number"))
     most = dict(counts.groupBy("market", "number").count().groupBy("number").agg(F.max("count")).collect())
-    return {code: most.get(number, 0) for number, code in enumerate(codes)}
+    return {code: step * most.get(number, 0) for number, code in enumerate(codes)}
+
+
+def _for_passed_codes(numbers: Mapping[str | None, Column]) -> Column:
+    """The ``numbers``, none negative, of the codes that a company passes. It always passes None."""
+    each = (
+        F.when(filters.condition(code, F.col), number).otherwise(-1) if code else number
+        for code, number in numbers.items()
+    )
+    # Dropping nulls instead would take a higher-order function, under which Spark compiles none of the conditions.
+    return F.array_remove(F.array(*each), -1)
 
 
 def _questions_taken(questions: DataFrame, codes: list[str]) -> dict[str, int]:

@@ -31,8 +31,8 @@ def plan_for(questions, companies, market=None):
 
 
 def test_only_codes_that_are_both_popular_and_narrow_get_a_segment(spark, companies):
-    questions = asking(spark, (["sec_big"], 14), (["sec_small"], 3), (["geo_japan"], 2), (["fa_roa_pos"], 500))
-    assert plan_for(questions, companies).segments == [("sec_small", 0, 1), ("sec_big", 1, 4), (None, 5, 10)]
+    questions = asking(spark, (["sec_big"], 14), (["sec_small"], 1), (["geo_japan"], 2), (["fa_roa_pos"], 500))
+    assert plan_for(questions, companies).segments == [("geo_japan", 0, 1), ("sec_big", 1, 4), (None, 5, 10)]
 
 
 def test_a_code_whose_questions_all_have_a_narrower_one_gets_no_segment(spark, companies):
@@ -53,6 +53,12 @@ def test_companies_are_dealt_only_to_segments_that_are_asked(spark, companies):
     assert Counter(shard for (shards,) in dealt for shard in shards) == {1: 10, 2: 50}
 
 
+def test_a_large_segment_s_size_is_estimated(spark):
+    companies = spark.range(200_000).selectExpr("id AS company_id", "if(id % 4 = 0, 'big', '') AS sec")
+    plan = ShardPlan.of(asking(spark, (["sec_big"], 9)), companies, None, shard_rows=20_000, indexing_cost=1)
+    assert plan.segments == [("sec_big", 0, 3), (None, 3, 10)]
+
+
 def test_markets_never_share_a_shard(spark, companies):
     dated = companies.selectExpr("*", "date_add(DATE '2024-03-31', int(company_id % 2)) AS day")
     questions = asking(spark, (["sec_small"], 9), (["fa_roa_pos"], 1))
