@@ -1,10 +1,12 @@
 """Splitting run-together names such as ``cheappills`` into words, by Viterbi search under a unigram model.
 
 The model is a table of every word of the corpus, and is never collected. Each distinct name is joined to it by its
-substrings, which gives the name's lattice of known words, and the search needs only that lattice.
+substrings, which gives the name's lattice of known words, and the search needs only that lattice. A long name is looked
+up in overlapping *stretches*, which are spread over tasks, and is then searched whole, in time linear in its lattice.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,17 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.arrays import constant_array
-from marketloom.llm.columns import whole_text, with_fields
+from marketloom.llm.columns import digest, whole_text, with_fields
 from marketloom.operators.joins import join_facts
-from marketloom.runtime import materialize_and_measure
+from marketloom.runtime import materialize, materialize_and_measure
 
-# The most letters that one label of a host name can have.
-MAX_NAME_LETTERS = 63
+# The most letters that a known word can have: those of one label of a host name.
+MAX_WORD_LETTERS = 63
 # Logarithms are kept as whole millionths, so that sums and ties don't depend on the order of their terms.
 LOG_UNITS = 1_000_000
 
 # Each letter makes a word that the model lacks ten times less likely.
 _LETTER_COST = round(LOG_UNITS * math.log(10))
+_WORD = rf"\p{{L}}{{1,{MAX_WORD_LETTERS}}}"
+# A stretch starts every ``MAX_WORD_LETTERS`` letters, and holds every word that starts before the next one does.
+_STRETCH = rf"(?=(.{{1,{2 * MAX_WORD_LETTERS - 1}}})).{{1,{MAX_WORD_LETTERS}}}"
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,8 @@ class WordModel:
 
 
 def names_in(text: Column) -> Column:
-    """The lower-cased runs of letters. One that is longer than a host's label can be is cut into runs that are not."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{1,{MAX_NAME_LETTERS}}}"), 0)
+    """The lower-cased runs of letters, however long."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
 
 
 def in_log_units(ratio: Column) -> Column:
@@ -48,9 +53,10 @@ def fit_word_model(docs: DataFrame, extra_words: Sequence[str] = (), extra_share
     """Count the words of every whole ``text``. Null and empty texts have none, and repeated rows count each time.
 
     Each of ``extra_words`` is counted ``extra_share`` of the total more, and once at least, so that it is recognised
-    even where the corpus never uses it.
+    even where the corpus never uses it. A run of over ``MAX_WORD_LETTERS`` letters counts as several words.
     """
-    counts = docs.select(F.explode(names_in(whole_text())).alias("word")).groupBy("word").count()
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
     counts, (total,) = materialize_and_measure(counts, F.sum("count"))
     extra, bonus = sorted({word.lower() for word in extra_words}), max(round(extra_share * total), 1)
     total = max(total + bonus * len(extra), 1)
@@ -65,32 +71,36 @@ def fit_word_model(docs: DataFrame, extra_words: Sequence[str] = (), extra_share
 
 def segment_names(names: DataFrame, model: WordModel) -> DataFrame:
     """For a frame of distinct values of ``name``, as ``names_in`` gives them, the likeliest ``words`` of each."""
-    name, start, end = F.col("name"), F.col("start"), F.col("end")
-    spans = (
-        names.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(name) - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.length(name))))
-        .withColumn("word", name.substr(start + 1, end - start))
-    )
-    # Only the words that some name holds go on to the join in which a substring such as "e" is a hot key.
-    held = model.words.join(spans.select("word").distinct(), "word", "left_semi")
-    edge = F.when(F.col("cost").isNotNull(), F.struct(start, end, "cost"))
-    lattices = join_facts(spans, held, ["word"], "left").groupBy("name").agg(F.collect_list(edge).alias("edges"))
+    name = F.col("name")
+    # Behind a generator the key is worked out once for a name, and not again for each of its stretches.
+    keyed = names.select(name, F.explode(F.array(digest(name))).alias("key"))
+    cut = F.posexplode(F.regexp_extract_all(name, F.lit(_STRETCH), 1)).alias("number", "stretch")
+    stretches = materialize(keyed.select("key", cut))
+    looked_up = join_facts(stretches, _lattices(stretches.select("stretch").distinct(), model), ["stretch"])
+
+    parts = F.sort_array(F.collect_list(F.struct("number", "stretch", "edges"))).alias("parts")
     search = partial(_segment_row, model.rarest_cost)
-    return with_fields(lattices, "words array<string>", search, name, F.col("edges")).drop("edges")
+    found = with_fields(looked_up.groupBy("key").agg(parts), "name string, words array<string>", search, F.col("parts"))
+    return found.select("name", "words")
 
 
 def viterbi(name: str, costs: dict[tuple[int, int], int], rarest_cost: int) -> list[str]:
     """The cheapest way to cut ``name`` into words, given the ``costs`` of the known ones by their start and end.
 
-    Of ways that cost the same, that with the fewest words wins, and then that with the longest last word.
+    Any other word costs ``rarest_cost``, which no known one exceeds, and more for each letter. Of ways that cost the
+    same, that with the fewest words wins, and then that with the longest last word.
     """
-    best = [(0, 0, 0)]
+    known = defaultdict(list)
+    for (start, end), cost in costs.items():
+        known[end].append((start, cost))
+    # A way is its cost, its number of words and the start of the last. Each letter adds the same to all ways that end
+    # in an unknown word, so only the best of them is followed.
+    best, unknown = [(0, 0, 0)], (rarest_cost, 1, 0)
     for end in range(1, len(name) + 1):
-        ways = (
-            (cost + costs.get((start, end), rarest_cost + _LETTER_COST * (end - start)), count + 1, start)
-            for start, (cost, count, _) in enumerate(best)
-        )
-        best.append(min(ways))
+        unknown = (unknown[0] + _LETTER_COST, *unknown[1:])
+        ways = ((best[start][0] + cost, best[start][1] + 1, start) for start, cost in known.pop(end, ()))
+        best.append(min([unknown, *ways]))
+        unknown = min(unknown, (best[end][0] + rarest_cost, best[end][1] + 1, end))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][2] : end])
@@ -98,5 +108,28 @@ def viterbi(name: str, costs: dict[tuple[int, int], int], rarest_cost: int) -> l
     return words[::-1]
 
 
-def _segment_row(rarest_cost: int, name: str, edges: list[dict]) -> tuple[list[str]]:
-    return (viterbi(name, {(edge["start"], edge["end"]): edge["cost"] for edge in edges}, rarest_cost),)
+def _lattices(stretches: DataFrame, model: WordModel) -> DataFrame:
+    """The ``edges`` of each ``stretch``: the known words that start before the next stretch does."""
+    stretch, start, end = F.col("stretch"), F.col("start"), F.col("end")
+    spans = (
+        stretches.withColumn("start", F.explode(F.sequence(F.lit(0), _reach(stretch, F.lit(0)) - 1)))
+        .withColumn("end", F.explode(F.sequence(start + 1, _reach(stretch, start))))
+        .withColumn("word", stretch.substr(start + 1, end - start))
+    )
+    # Only the words that some name holds go on to the join in which a substring such as "e" is a hot key.
+    held = model.words.join(spans.select("word").distinct(), "word", "left_semi")
+    edge = F.when(F.col("cost").isNotNull(), F.struct(start, end, "cost"))
+    return join_facts(spans, held, ["word"], "left").groupBy("stretch").agg(F.collect_list(edge).alias("edges"))
+
+
+def _reach(stretch: Column, start: Column) -> Column:
+    """The furthest that a known word from ``start`` can end."""
+    return F.least(F.length(stretch), start + MAX_WORD_LETTERS)
+
+
+def _segment_row(rarest_cost: int, parts: list[dict]) -> tuple[str, list[str]]:
+    name, costs = "".join(part["stretch"][:MAX_WORD_LETTERS] for part in parts), {}
+    for part in parts:
+        offset = part["number"] * MAX_WORD_LETTERS
+        costs.update({(offset + edge["start"], offset + edge["end"]): edge["cost"] for edge in part["edges"]})
+    return name, viterbi(name, costs, rarest_cost)
