@@ -106,6 +106,24 @@ def audit_filters(
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """For each ``part`` of an audit, the ``filter_order`` that takes the least work: its ``cost``, and ``worst_cost``.
+
+    ``costs`` gives for every filter what testing one row takes, in whole units such as microseconds, and a filter tests
+    the rows that the earlier ones kept. Sorting filters by cost per removal would be right only if they were
+    independent; this allows for their overlaps. Of equally cheap orders the least name wins. No parts give no rows.
+    """
+    name = F.col("filter")
+    listed = F.map_from_arrays(constant_array(costs, "string"), F.lit(list(costs.values())).cast("array<bigint>"))
+    each = F.coalesce(listed[name], F.raise_error(F.concat(F.lit("no cost is given for the filter "), name)))
+    orders = audit.groupBy("part", "filter_order").agg(F.sum(each * (F.col("kept") + F.col("removed"))).alias("cost"))
+    return orders.groupBy("part").agg(
+        F.min_by("filter_order", F.struct("cost", "filter_order")).alias("filter_order"),
+        F.min("cost").alias("cost"),
+        F.max("cost").alias("worst_cost"),
+    )
+
+
 def coalition_removals(
     rows: DataFrame, fails: Sequence[Column], part: Column | None = None, conditions: Sequence[Column] = ()
 ) -> DataFrame:
