@@ -77,7 +77,10 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @in_small_batches
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, their counts, and a digest of those that patterns found."""
+    """Every document's secrets as ``kind:start:end``, their counts, and a digest of those that patterns found.
+
+    A pattern's span is all that it matched, so that of an assignment takes in the name as well as the value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -85,7 +88,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return with_secrets(_documents(spark, data_dir)).select(
+    return with_secrets(_documents(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -124,16 +124,18 @@ class NoveltyTest:
         return self.marginal_bytes(text, start, end) >= min(self.min_share * length, 16 + length / 2)
 
 
-def with_secrets(docs: DataFrame, novelty: NoveltyTest = NoveltyTest()) -> DataFrame:
+def with_secrets(docs: DataFrame, novelty: NoveltyTest = NoveltyTest(), whole_assignments: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points from 0, the end excluded.
 
     The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access`` (a cloud access key
     id), ``hex`` (24 or more hex digits) and ``novel`` (an incompressible string in a sensitive context, unless a span
     of another kind holds it). Spans are in order of start, and of these kinds where they tie; they may overlap. A
     null or empty text has none. There is no shuffle.
+
+    With ``whole_assignments``, an ``assign`` span starts at the name that the value is given to.
     """
     fields = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
-    return with_fields(docs, fields, lambda text: (find_secrets(text, novelty),), whole_text())
+    return with_fields(docs, fields, lambda text: (find_secrets(text, novelty, whole_assignments),), whole_text())
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", novelty: NoveltyTest = NoveltyTest()) -> DataFrame:
@@ -146,9 +148,12 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", novelty: NoveltyTe
     return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
-def find_secrets(text: str, novelty: NoveltyTest = NoveltyTest()) -> list[tuple[str, int, int]]:
+def find_secrets(
+    text: str, novelty: NoveltyTest = NoveltyTest(), whole_assignments: bool = False
+) -> list[tuple[str, int, int]]:
     """The kind, start and end of the secrets in one text."""
-    spans = [("assign", *match.span(2)) for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _MIN_ASSIGNED]
+    group = 0 if whole_assignments else 2
+    spans = [("assign", *match.span(group)) for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _MIN_ASSIGNED]
     spans += [("access", *match.span()) for match in _ACCESS_KEY.finditer(text)]
     spans += [("hex", *match.span()) for match in _HEX_RUN.finditer(text)]
     spans.sort(key=lambda span: span[1])

@@ -44,6 +44,12 @@ def test_known_shapes(text, expected):
     assert found_in(text) == expected
 
 
+def test_a_whole_assignment_starts_at_its_name_but_is_judged_by_its_value():
+    text = f'😀 password=short, my_Token = "{HEX}"'
+    assert find_secrets(text, whole_assignments=True) == [("assign", 21, 62), ("hex", 30, 62)]
+    assert find_secrets(text) == [("assign", 30, 62), ("hex", 30, 62)]
+
+
 @pytest.mark.parametrize(
     "template",
     ["Authorization: Bearer {}", 'signingKey = "{}"', "redis://cache:{}@db.example", "export SESSION_ID={}\n"],
@@ -145,7 +151,7 @@ def test_redaction_leaves_nothing_to_find(spark):
 def test_the_job_lists_and_digests_the_spans(spark, tmp_path):
     rows = [Doc(1, f"apikey={HEX} key: {made_up(30)} {ACCESS_KEY}"), Doc(2, None)]
     spark.createDataFrame(as_table(rows)).write.parquet(f"{tmp_path}/documents.parquet")
-    base, spans = "assign:7:39,hex:7:39,access:76:96", "assign:7:39,hex:7:39,novel:45:75,access:76:96"
+    base, spans = "assign:0:39,hex:7:39,access:76:96", "assign:0:39,hex:7:39,novel:45:75,access:76:96"
     assert sorted(jobs.secret_spans(spark, str(tmp_path)).collect()) == [
         (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), spans, 1),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
@@ -186,7 +192,7 @@ def plain_spans(text):
         at = 0
         while at < len(text):
             start, end = match(at) or (at, at)
-            spans += [(kind, start, end)] * (end - start >= least)
+            spans += [(kind, at, end)] * (end - start >= least)
             at = max(end, at + 1)
     return sorted(spans, key=lambda span: span[1])
 
