@@ -10,7 +10,7 @@ from marketloom.functions.markup import read_links, read_pairs, read_table
 from marketloom.models.clipping import _clip_locally
 from marketloom.models.components import _add_products
 from marketloom.operators.graph import _contract_batches
-from marketloom.operators.predicate_index import answer_tiles
+from marketloom.operators.predicate_index import answer_tiles, list_tiles
 from marketloom.streaming.series_state import _combine, _update
 
 _LOAD_WITHOUT_PACKAGE = "import pickle, sys; sys.modules['marketloom'] = None; pickle.load(sys.stdin.buffer)"
@@ -19,7 +19,7 @@ _LOAD_WITHOUT_PACKAGE = "import pickle, sys; sys.modules['marketloom'] = None; p
 @pytest.mark.parametrize(
     "function",
     [read_links, read_pairs, read_table, _clip_locally, _add_products, _contract_batches]
-    + [answer_tiles, _combine, _update],
+    + [answer_tiles, list_tiles, _combine, _update],
 )
 def test_a_task_function_carries_its_own_code(function):
     subprocess.run([sys.executable, "-c", _LOAD_WITHOUT_PACKAGE], input=cloudpickle.dumps(function), check=True)
