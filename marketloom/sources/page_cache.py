@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.markup import READER_VERSION
+from marketloom.functions.markup import READER_VERSION, read_pages
 from marketloom.operators.pruning import KeySet
 from marketloom.operators.records import newest
 from marketloom.runtime import materialize
@@ -27,7 +27,7 @@ def with_reading(
     each once, and are added to it in a single commit. Like every table, a cache has one writer at a time.
     """
     if not cache_dir:
-        return pages.withColumn(name, read(F.col("body"))).drop("body")
+        return read_pages(pages, read, name)
 
     cache = SortedTable(pages.sparkSession, cache_dir, f"page_{name}_v{READER_VERSION}", [_HASH], [_HASH])
     hashed = pages.withColumn(_HASH, F.sha2(F.coalesce("body", F.lit("")), 256))
@@ -42,5 +42,5 @@ def with_reading(
     if new_ids.stored.size or is_first_run:
         bodies = newest(new_ids.select(hashed.select(page_id, _HASH, "body")), [_HASH], [page_id])
         # Sorting for the table samples its rows first, which would read every page twice.
-        cache.append(materialize(bodies.select(_HASH, read(F.col("body")).alias(name))))
+        cache.append(materialize(read_pages(bodies.select(_HASH, "body"), read, name)))
     return listed.join(wanted.narrow(cache.versions()), _HASH).drop(_HASH)

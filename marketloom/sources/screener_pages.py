@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.markup import link_texts, table_rows
+from marketloom.functions.markup import link_texts, read_pages, table_rows
 from marketloom.functions.text import fill_template
 from marketloom.operators.joins import join_facts
 from marketloom.operators.records import newest
@@ -75,7 +75,8 @@ def page_records(pages: DataFrame) -> DataFrame:
     The count is the text of the pager's second-to-last link, the last being "next". It is 1 if that is no number.
     """
     is_counting_page = F.col("page_offset") == 0
-    linked = pages.withColumn("links", link_texts(F.when(is_counting_page, F.col("body")), "screener-pages"))
+    counting = pages.select(*PAGE_KEY, *PAGE_VERSION, F.when(is_counting_page, F.col("body")).alias("body"))
+    linked = read_pages(counting, lambda body: link_texts(body, "screener-pages"), "links")
     text = F.try_element_at("links", F.lit(-2))
     count = F.coalesce(F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int")), F.lit(1))
     return linked.select(*PAGE_KEY, *PAGE_VERSION, F.when(is_counting_page, count).alias("page_count"))
