@@ -59,3 +59,8 @@ def rows_from_small_batches(spark, long_pages, monkeypatch):
 def test_layout_drift(rows_from_small_batches):
     rows = rows_from_small_batches("summary_layout_drift")
     assert [row[1:] for row in rows] == [("roa", PAGES, PAGES, PAGES, 1.0, False)]
+
+
+def test_company_summary(rows_from_small_batches):
+    rows = rows_from_small_batches("company_summary")
+    assert sorted(rows) == [(n, f"T{n}", "roa", "float", 1.5, None) for n in range(PAGES)]
