@@ -64,3 +64,8 @@ def test_layout_drift(rows_from_small_batches):
 def test_company_summary(rows_from_small_batches):
     rows = rows_from_small_batches("company_summary")
     assert sorted(rows) == [(n, f"T{n}", "roa", "float", 1.5, None) for n in range(PAGES)]
+
+
+def test_fair_values(rows_from_small_batches):
+    rows = rows_from_small_batches("fair_value_from_history")
+    assert sorted(rows) == sorted((f"T{n}", None, 0, None, None, "none") for n in range(PAGES))
