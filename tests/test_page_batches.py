@@ -69,3 +69,8 @@ def test_company_summary(rows_from_small_batches):
 def test_fair_values(rows_from_small_batches):
     rows = rows_from_small_batches("fair_value_from_history")
     assert sorted(rows) == sorted((f"T{n}", None, 0, None, None, "none") for n in range(PAGES))
+
+
+def test_scored_fields(rows_from_small_batches):
+    rows = rows_from_small_batches("scored_screen_fields")
+    assert sorted(rows) == [(n, 1, "t", "roa", "factor", 1.5, None) for n in range(PAGES)]
