@@ -74,3 +74,8 @@ def test_fair_values(rows_from_small_batches):
 def test_scored_fields(rows_from_small_batches):
     rows = rows_from_small_batches("scored_screen_fields")
     assert sorted(rows) == [(n, 1, "t", "roa", "factor", 1.5, None) for n in range(PAGES)]
+
+
+def test_table_cells(rows_from_small_batches):
+    rows, cells = rows_from_small_batches("screener_table_extract"), [(1, "Ticker", "T"), (2, "ROA", "1.5%")]
+    assert sorted(rows) == [(n, 111, 1, 1, *cell) for n in range(PAGES) for cell in cells]
