@@ -79,3 +79,8 @@ def test_scored_fields(rows_from_small_batches):
 def test_table_cells(rows_from_small_batches):
     rows, cells = rows_from_small_batches("screener_table_extract"), [(1, "Ticker", "T"), (2, "ROA", "1.5%")]
     assert sorted(rows) == [(n, 111, 1, 1, *cell) for n in range(PAGES) for cell in cells]
+
+
+def test_metric_profile(rows_from_small_batches):
+    rows = rows_from_small_batches("approx_metric_profile")
+    assert [(row.metric, row.page_count, row.median_value) for row in rows] == [("roa", PAGES, 1.5)]
