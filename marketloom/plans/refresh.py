@@ -73,10 +73,12 @@ def _account(spark: SparkSession, folder: str, name: str, intake: Intake) -> Dat
     def records_of(rows: DataFrame) -> DataFrame:
         return rows.select(intake.record_id, fetch_date()).distinct().select("fetch_date", F.lit(1))
 
+    # A quarantine already has one row for a whole record.
+    quarantined = open_table(spark, folder, f"{name}_quarantine").read().where(source.is_whole_record)
     tallies = {
         "delivered": intake.files.read().select("fetch_date", "row_count"),
         "records": intake.records.versions().select("fetch_date", F.lit(1)),
-        "rejected": records_of(open_table(spark, folder, f"{name}_quarantine").read().where(source.is_whole_record)),
+        "rejected": quarantined.select(fetch_date(), F.lit(1)),
         "current": records_of(open_table(spark, folder, source.table).read()),
     }
     marked = (rows.toDF("fetch_date", "amount").withColumn("tally", F.lit(tally)) for tally, rows in tallies.items())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.conditions import is_among
 from marketloom.operators.joins import join_facts
+from marketloom.runtime import materialize
 from marketloom.sinks.layout import SortedTable
 from marketloom.sinks.tables import KeyedTable
 from marketloom.sources.tables import SCHEMAS, read_whole_table, spread
@@ -43,19 +44,27 @@ class Intake:
 
         A batch is noted only after it has been loaded. So a stop repeats one at most, and ``load`` must be idempotent.
         """
-        for files in self._batches(batch_bytes):
-            rows = self._landed.where(is_among("file", files))
+        is_first_run = not self.files.exists()
+        counts = self._landed.groupBy(*_FILE, fetch_date()).agg(F.count("*").alias("row_count"))
+        if is_first_run:
+            # Every file has to be counted, so the counts can name the files too.
+            counts = materialize(counts)
+        batches = list(self._batches(counts if is_first_run else self._landed, batch_bytes))
+        # Spark tests a file's name again on each of its rows, which is in vain where a batch is the whole table.
+        is_whole_table = is_first_run and len(batches) == 1
+        for files in batches:
+            rows = self._landed if is_whole_table else self._landed.where(is_among("file", files))
             new = rows.drop(*_FILE)
             if self.records.exists():
                 known = self.records.lookup(new.select(self.record_id)).select(self.record_id)
                 new = join_facts(new, known, [self.record_id], "left_anti")
             load(spread(new) if "body" in new.columns else new)
             self.records.merge(new.select(self.record_id, fetch_date()))
-            self.files.merge(rows.groupBy(*_FILE, fetch_date()).agg(F.count("*").alias("row_count")))
+            self.files.merge(counts.where(is_among("file", files)))
 
-    def _batches(self, batch_bytes: int) -> Iterator[list[str]]:
+    def _batches(self, landed: DataFrame, batch_bytes: int) -> Iterator[list[str]]:
         """The first run has a batch even if nothing has landed, which creates the tables."""
-        waiting, is_first_run = self._landed.select(*_FILE).distinct(), not self.files.exists()
+        waiting, is_first_run = landed.select(*_FILE).distinct(), not self.files.exists()
         if not is_first_run:
             waiting = waiting.join(self.files.read(), _FILE, "left_anti")
         batch, size = [], 0

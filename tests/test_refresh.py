@@ -1,6 +1,7 @@
 """The refresh ends with the same tables and the same account whatever the batches, stops and reruns."""
 
 import random
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from marketloom.sinks.stores import open_table
 from marketloom.sources.intake import Intake
 from tests.support.by_hand import by_hand
 from tests.support.compare import assert_same_rows
-from tests.support.runs import collect_and_count_reads, stop_after_commit
+from tests.support.runs import collect_and_count_reads, physical_plan, recorded_plans, stop_after_commit
 from tests.support.tables import input_rows, write_table
 
 
@@ -67,6 +68,35 @@ def test_only_new_files_are_read_and_only_new_records_handed_on(spark, tmp_path,
     assert loaded_batches(spark, tmp_path) == []
 
 
+def test_a_first_load_goes_over_its_files_and_its_rejects_once(spark, tmp_path, bars, monkeypatch):
+    landing, plans, frame_class = write_table(tmp_path, "price_bars", bars), [], type(spark.range(0))
+    collect = frame_class.collect
+    monkeypatch.setattr(frame_class, "collect", lambda frame: plans.append(physical_plan(frame)) or collect(frame))
+    with recorded_plans(spark, plans.append):
+        report = refresh_research_tables(spark, landing, f"{landing}/output", ["price_bars"])
+    scans = [plan for plan in plans if "price_bars.parquet" in plan]
+    assert len(scans) == 4
+    assert sum("regexp_extract" in plan for plan in scans) == 1
+    assert physical_plan(report).count(") Exchange") == 2
+
+
+@pytest.mark.parametrize("bytes_per_commit", [1, 2**30])
+def test_nulls_repeated_ids_and_an_empty_file_are_accounted_for(spark, tmp_path, bytes_per_commit):
+    bar = {"bar_id": 1, "ticker": "a", "bar_date": date(2024, 5, 1), "fetched_at": datetime(2024, 6, 1)}
+    undated = bar | {"bar_id": 2, "bar_date": None}
+    parts = [
+        [bar, bar, bar | {"ticker": None}, undated, undated],
+        [],
+        [undated, bar | {"bar_id": 3, "fetched_at": None}, {"bar_id": 4}],
+    ]
+    for part, rows in enumerate(parts):
+        landing = write_table(tmp_path, "price_bars", rows, part=part)
+    for _ in range(2):
+        report = refresh_research_tables(spark, landing, f"{landing}/output", ["price_bars"], bytes_per_commit)
+        found = {row.fetch_date: row[2:] for row in report.collect()}
+        assert found == {date(2024, 6, 1): (6, 4, 1, 1, 0), None: (2, 0, 1, 0, 1)}
+
+
 def test_a_file_that_has_grown_is_not_counted_twice(spark, tmp_path, bars):
     for rows in (bars[:3], bars + bars[:1]):
         folder = write_table(tmp_path, "price_bars", rows)
