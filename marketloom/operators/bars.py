@@ -90,11 +90,13 @@ def trends(daily: DataFrame) -> DataFrame:
     A mean needs all its closes, but may span gaps. The change is measured from ``base_date``, the last close that is
     at least 52 weeks old. No row depends on a later one.
     """
-    close, day = F.col("close_price"), F.col("day")
-    closes = daily.where(positive(close).isNotNull()).withColumn("day", F.unix_date("bar_date"))
-    days = Window.partitionBy("ticker").orderBy(day)
-    year = days.rangeBetween(-_DAYS_IN_52_WEEKS, 0)
-    before = days.rangeBetween(Window.unboundedPreceding, -_DAYS_IN_52_WEEKS)
+    close = F.col("close_price")
+    closes = daily.where(positive(close).isNotNull())
+    days = Window.partitionBy("ticker").orderBy("bar_date")
+    # SQL can range over the date itself. ``rangeBetween`` needs a day number, which would be shuffled beside it.
+    dates = "PARTITION BY ticker ORDER BY bar_date RANGE BETWEEN"
+    year = f"({dates} {_DAYS_IN_52_WEEKS} PRECEDING AND CURRENT ROW)"
+    before = f"({dates} UNBOUNDED PRECEDING AND {_DAYS_IN_52_WEEKS} PRECEDING)"
     means = [
         F.when(F.row_number().over(days) >= count, F.avg(close).over(days.rowsBetween(1 - count, 0)))
         for count in MOVING_AVERAGES
@@ -104,10 +106,10 @@ def trends(daily: DataFrame) -> DataFrame:
         "bar_date",
         close,
         *(mean.alias(f"mean_{count}") for mean, count in zip(means, MOVING_AVERAGES)),
-        F.max(close).over(year).alias("high_52w"),
-        F.min(close).over(year).alias("low_52w"),
-        F.last("bar_date").over(before).alias("base_date"),
-        (close / F.last(close).over(before) - 1).alias("change_52w"),
+        F.expr(f"max(close_price) OVER {year} AS high_52w"),
+        F.expr(f"min(close_price) OVER {year} AS low_52w"),
+        F.expr(f"last(bar_date) OVER {before} AS base_date"),
+        F.expr(f"close_price / last(close_price) OVER {before} - 1 AS change_52w"),
     )
 
 

@@ -14,7 +14,7 @@ from marketloom.functions.dates import trailing_period
 from marketloom.models.components import principal_components
 from marketloom.operators import bars
 from marketloom.operators.reshape import widen
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, shuffle_partitions
 from marketloom.settings import AS_OF, BENCHMARK
 from marketloom.sinks.tables import publish
 from marketloom.sources.catalog import default_codes, default_entries, source_codes
@@ -117,7 +117,11 @@ def price_trends(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Give each ticker's moving averages, 52-week range and 52-week change on every day, to screen by price trend."""
-    return bars.trends(read_prices(spark, data_dir, store_dir, symbols).daily())
+    daily = read_prices(spark, data_dir, store_dir, symbols).daily()
+    if symbols is None:
+        # The windows cost far more than the closes' few bytes suggest, so Spark should not merge the market's tasks.
+        daily = daily.repartition(shuffle_partitions(daily), "ticker")
+    return bars.trends(daily)
 
 
 def market_sensitivity(
