Shuffle whole pages in summary_metric_history

Symptom: summary_metric_history wrote 368 MB of shuffle and read 401 MB for 0.01 GB of pages.
Evidence: 27,491 pages became 2.4 million metric rows, which were shuffled to choose the newest reading (64 MB) and again to form periods (92 MB).
Fix: Pages are partitioned by ticker and minute before they are split into metrics, and both steps share that partitioning and one sort. A busy ticker is still spread by its minutes.
Effect: at 1 GB of input CPU 1062 -> 961 s, shuffle 3.71 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.29 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 4530 -> 4264 s, shuffle 24.40 -> 14.70 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 1.76 GB, longest task 108 -> 119 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 999 -> 955 s, shuffle 3.71 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.29 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.arrays import bind
 from marketloom.functions.text import WHITE_SPACE
 from marketloom.operators.records import newest
-from marketloom.operators.timelines import daily_periods
+from marketloom.operators.timelines import MINUTE_KEY, daily_periods, gather_minutes
 from marketloom.runtime import materialize
 
 VALUE_COLUMNS = ("kind", "num_value", "text_value")
@@ -78,7 +78,9 @@ def summary_rows(pages: DataFrame) -> DataFrame:
 
 def daily_metric_periods(pages: DataFrame) -> DataFrame:
     """For how long each ticker's metrics kept their value on each day. A page without a metric says nothing of it."""
-    readings = newest(metric_rows(pages), ["ticker", "metric", "fetched_at"], ["fetch_id"])
+    # Shuffling whole pages spares sending the ticker and the time along with each of their metrics.
+    gathered = gather_minutes(pages, ["ticker"], "fetched_at")
+    readings = newest(metric_rows(gathered), ["ticker", "metric", *MINUTE_KEY, "fetched_at"], ["fetch_id"])
     return daily_periods(readings, ["ticker", "metric"], "fetched_at", VALUE_COLUMNS)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import join_facts
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, shuffle_partitions
+
+MINUTE_KEY = ("day", "_minute")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -24,22 +26,30 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return minutes.withColumn(name, F.coalesce(name, F.lag(value).over(ends))).drop("_minute", "_inner")
 
 
+def gather_minutes(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add the ``MINUTE_KEY`` of ``time``, and bring each key's rows of one minute into the same task.
+
+    Steps that group by at least those columns, as ``daily_periods`` does, then need no shuffle. The tasks are never
+    coalesced, as the rows may yet multiply.
+    """
+    return _with_minute(rows, time).repartition(shuffle_partitions(rows), *keys, *MINUTE_KEY)
+
+
 def daily_periods(readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """Collapse the runs of equal ``values`` within each minute of each ``day``.
 
     A key has at most one reading at a time. A day's rows depend on no other day's readings, and ``join_days`` makes
     whole periods of them.
     """
-    single = readings.select(
+    single = _with_minute(readings, time).select(
         *keys,
         F.struct(*values).alias("_value"),
         F.col(time).alias("valid_from"),
         F.lit(None).cast(readings.schema[time].dataType).alias("valid_to"),
         F.lit(1).alias("reading_count"),
-        F.col(time).cast("date").alias("day"),
-        _minute(time).alias("_minute"),
+        *MINUTE_KEY,
     )
-    return _join_runs(single, [*keys, "day", "_minute"])
+    return _join_runs(single, [*keys, *MINUTE_KEY])
 
 
 def join_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,6 +68,13 @@ def _minute(time: str) -> Column:
     return (F.unix_date(F.col(time).cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
 
 
+def _with_minute(rows: DataFrame, time: str) -> DataFrame:
+    """Rows that have their ``MINUTE_KEY`` keep it, or Spark would forget that they are partitioned by it."""
+    if "_minute" in rows.columns:
+        return rows
+    return rows.withColumns({"day": F.col(time).cast("date"), "_minute": _minute(time)})
+
+
 def _join_runs(runs: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Join each run that has no end yet to the next one if their values are equal, and end it there otherwise."""
     along = Window.partitionBy(*partition).orderBy("valid_from")
